@@ -19,44 +19,59 @@ PEER_WEIGHT = 5
 # Even an account that always pays the same is granted a spread of about 10%.
 LEAST_VARIANCE = 0.01
 
-# Degrees of freedom of the Student distribution that log amounts are taken to follow.
+# Degrees of freedom of the Student distribution that sizes are taken to follow.
 TAIL_FREEDOM = 10
 
 PAYER = "debet_account_rk"
 PAIR = [PAYER, "credit_account_rk"]
 SURPRISES = ("amount", "counterparty", "weekday")
+WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
-# Sums from which the habits follow; they add up from pairs to accounts to peers.
+# Sums from which the habits follow; they add up from pairs to accounts to peers. A posting's
+# size is the asinh of its amount: a logarithm that also covers zero and negative amounts.
 TALLIES = {
     "postings": "count(*)",
     "sized": "count(size)",
     "size_sum": "coalesce(sum(size), 0)",
     "size_squares": "coalesce(sum(size * size), 0)",
-    **{f"weekday_{day}": f"count_if(weekday(oper_date) = {day})" for day in range(7)},
+    **{day: f"count_if(weekday(oper_date) = {number})" for number, day in enumerate(WEEKDAYS)},
 }
 
 
 def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every posting with its three surprises, their sum ``score`` and the largest as ``main_reason``."""
-    sized = postings.selectExpr(
-        *POSTING_VALUES, "signum(debet_amount) * log1p(abs(debet_amount)) as size"
-    )
-    pairs = checkpoint(
-        sized.groupBy(*PAIR).agg(*(F.expr(f"{tally} as {name}") for name, tally in TALLIES.items()))
-    )
-    pair_habits = salted_join(
-        pairs.selectExpr(*PAIR, "postings as pair_postings"), _habits(pairs, accounts), [PAYER], by=PAIR
+    """Every posting with its three surprises, their sum ``score`` and their ``main_reason``."""
+    sized = postings.selectExpr(*POSTING_VALUES, "asinh(double(debet_amount)) as size")
+    tallies = (F.expr(f"{tally} as {name}") for name, tally in TALLIES.items())
+    pairs = checkpoint(sized.groupBy(*PAIR).agg(*tallies))
+    pair_counts = pairs.selectExpr(*PAIR, "postings as pair_postings")
+    pair_habits = salted_join(pair_counts, _habits(pairs, accounts), [PAYER], by=PAIR).selectExpr(
+        "* except (pair_postings, usual_pair_postings)",
+        "greatest(ln(usual_pair_postings / pair_postings), 0) as counterparty_surprise",
     )
-    scored = _with_surprises(salted_join(sized, pair_habits, PAIR, by=["oper_date"]))
+    mean = "((size_sum - size) / others)"
+    mean_square = "(size_squares - size * size) / others"
+    variance = f"greatest({mean_square} - {mean} * {mean}, {LEAST_VARIANCE})"
+    distance = f"(size - {mean}) * (size - {mean}) / {variance} / {TAIL_FREEDOM}"
     parts = [f"{name}_surprise" for name in SURPRISES]
-    ranked = ", ".join(f"({name}_surprise as surprise, '{name}' as name)" for name in SURPRISES)
-    return scored.selectExpr(*POSTING_VALUES, *parts, f"{' + '.join(parts)} as score").selectExpr(
-        "*", f"if(score > 0, greatest({ranked}).name, null) as main_reason"
+    reasons = " ".join(f"when {name}_surprise then '{name}'" for name in SURPRISES)
+    return (
+        salted_join(sized, pair_habits, PAIR, by=["oper_date"])
+        .selectExpr(
+            *POSTING_VALUES,
+            f"coalesce({TAIL_FREEDOM + 1} / 2 * log1p({distance}), 0) as amount_surprise",
+            "counterparty_surprise",
+            "weekday_surprises[weekday(oper_date)] as weekday_surprise",
+        )
+        .selectExpr(
+            "*",
+            f"{' + '.join(parts)} as score",
+            f"case greatest({', '.join(parts)}) when 0 then null {reasons} end as main_reason",
+        )
     )
 
 
 def _habits(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per paying account, its own tallies and what is usual among its peers."""
+    """Per paying account, its tallies blended with its peers'; ``others`` weighs all but one."""
     peer_groups = current_accounts(accounts, "ledger_account", "currency_rk").selectExpr(
         f"account_rk as {PAYER}", "concat(currency_rk, '/', ledger_account) as peers"
     )
@@ -69,32 +84,21 @@ def _habits(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(peer_groups, PAYER, "left")
         .fillna({"peers": "unknown"})
     )
-    weekday_shares = ", ".join(f"(sum(weekday_{day}) + 1) / (sum(postings) + 7)" for day in range(7))
     peers = payers.groupBy("peers").agg(
         F.expr("try_divide(sum(size_sum), sum(sized)) as peer_size"),
         F.expr("try_divide(sum(size_squares), sum(sized)) as peer_square"),
-        F.expr(f"array({weekday_shares}) as peer_weekdays"),
+        *(F.expr(f"(sum({day}) + 1) / (sum(postings) + 7) as peer_{day}") for day in WEEKDAYS),
     )
-    return payers.join(broadcast_if_small(peers), "peers")
-
-
-def _with_surprises(rows: DataFrame) -> DataFrame:
-    def blended(own_sum: str, own_count: str, peer_mean: str) -> str:
-        return f"({own_sum} + {PEER_WEIGHT} * {peer_mean}) / ({own_count} - 1 + {PEER_WEIGHT})"
-
-    weekdays = f"array({', '.join(f'weekday_{day}' for day in range(7))})"
-    weekday_share = blended(
-        f"{weekdays}[weekday(oper_date)] - 1", "postings", "peer_weekdays[weekday(oper_date)]"
+    shares = (
+        f"({day} - 1 + {PEER_WEIGHT} * peer_{day}) / (postings - 1 + {PEER_WEIGHT})"
+        for day in WEEKDAYS
     )
-    variance = f"greatest(usual_square - usual_size * usual_size, {LEAST_VARIANCE}d)"
-    distance = f"pow(size - usual_size, 2) / {variance} / {TAIL_FREEDOM}"
-    return rows.selectExpr(
-        "*",
-        f"{blended('size_sum - size', 'sized', 'peer_size')} as usual_size",
-        f"{blended('size_squares - size * size', 'sized', 'peer_square')} as usual_square",
-    ).selectExpr(
-        "*",
-        f"coalesce({TAIL_FREEDOM + 1} / 2 * log1p({distance}), 0) as amount_surprise",
-        "greatest(ln(usual_pair_postings / pair_postings), 0) as counterparty_surprise",
-        f"greatest(-ln(7 * {weekday_share}), 0) as weekday_surprise",
+    weekday_surprises = ", ".join(f"greatest(-ln(7 * {share}), 0)" for share in shares)
+    return payers.join(broadcast_if_small(peers), "peers").selectExpr(
+        PAYER,
+        "usual_pair_postings",
+        f"sized - 1 + {PEER_WEIGHT} as others",
+        f"size_sum + {PEER_WEIGHT} * peer_size as size_sum",
+        f"size_squares + {PEER_WEIGHT} * peer_square as size_squares",
+        f"array({weekday_surprises}) as weekday_surprises",
     )

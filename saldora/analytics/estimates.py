@@ -46,12 +46,13 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     Spark's sketch holds floating-point numbers, which cannot spell every amount. A second pass
     therefore turns each estimate back into the exact amount that it stands for.
     """
-    versions = until_next_start(accounts, "account_rk").select("account_rk", "currency_rk", *VALIDITY)
+    history = until_next_start(accounts, "account_rk")
+    versions = history.select("account_rk", "currency_rk", *VALIDITY)
     lanes = account_lanes(postings, ["debet"])
     lookup = VersionLookup(versions, "account_rk", booking_months(postings), lanes)
+    valued = postings.dropna(subset="debet_amount")
     amounts = checkpoint(
-        lookup.join(postings.dropna(subset="debet_amount"), "debet_account_rk", "oper_date", how="inner")
-        .selectExpr(
+        lookup.join(valued, "debet_account_rk", "oper_date", how="inner").selectExpr(
             "trunc(oper_date, 'month') as month_start",
             "currency_rk",
             "debet_amount",

@@ -40,6 +40,7 @@ def forecast_ledger_activity(
     )
     history = counts.where(training.contains("oper_date"))
     bank_by_day = dict(history.groupBy("oper_date").sum("actual_postings").collect())
+    age = F.datediff(F.lit(training.last), "oper_date")
     ledger = "over (partition by ledger_account)"
     weekday = "over (partition by ledger_account, weekday(oper_date))"
     return (
@@ -52,7 +53,7 @@ def forecast_ledger_activity(
             {
                 "common": _calendar_factor(bank_by_day, training),
                 "is_past": training.contains("oper_date").cast("int"),
-                "recency": F.pow(0.5, F.datediff(F.lit(training.last), "oper_date") / HALF_LIFE_DAYS),
+                "recency": F.pow(0.5, age / HALF_LIFE_DAYS),
             }
         )
         .selectExpr("*", "actual_postings * is_past as seen", "common * is_past as past_common")
@@ -79,6 +80,7 @@ def _calendar_factor(bank_by_day: dict[date, int], training: Period) -> Column:
     month_ends = [day for day in training.month_ends if day <= training.last]
     ordinary = [day for day in training.days if day not in month_ends]
     week = [typical([d for d in ordinary if d.weekday() == n] or ordinary) for n in range(7)]
-    uplift = typical(month_ends) / fmean(week[d.weekday()] for d in month_ends) if month_ends else 1.0
+    by_weekday_alone = [week[day.weekday()] for day in month_ends]
+    uplift = typical(month_ends) / fmean(by_weekday_alone) if month_ends else 1.0
     month_end = F.when(F.expr("oper_date = last_day(oper_date)"), uplift).otherwise(1.0)
     return F.lit(week)[F.weekday("oper_date")] * month_end

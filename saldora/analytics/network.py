@@ -28,7 +28,9 @@ def mutual_groups(postings: DataFrame) -> DataFrame:
     )
     accounts = legs(postings).selectExpr("account_rk as node").distinct()
     return accounts.join(connected_components(ties), "node", "left").selectExpr(
-        "node as account_rk", "coalesce(smallest, node) as group_rk", "coalesce(size, 1) as group_size"
+        "node as account_rk",
+        "coalesce(smallest, node) as group_rk",
+        "coalesce(size, 1) as group_size",
     )
 
 
@@ -44,7 +46,7 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame, max_hops: int = 5) -> DataFrame:
-    """The known accounts that money paid out of unknown ones can have reached, moving forward in time.
+    """The known accounts that money paid out of unknown ones can have reached afterwards.
 
     ``hops`` is the length of the shortest chain of postings and ``earliest_date`` the first day on
     which any chain arrives.

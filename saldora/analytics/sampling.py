@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from saldora.operators.ordering import ascending, with_running_total
+from saldora.operators.ordering import ascending, systematic_sample
 
 SAMPLE_ORDER = ("oper_date", "debet_account_rk", "credit_account_rk", "debet_amount_rub")
 
@@ -14,10 +14,4 @@ def monetary_unit_sample(rouble_postings: DataFrame, points: int = 1000) -> Data
     picked; ``hits`` is its number of marks. The arithmetic is exact, so the sample is repeatable.
     """
     population = rouble_postings.where("debet_amount_rub > 0").select(*SAMPLE_ORDER)
-    laid_out = with_running_total(
-        population, ascending(SAMPLE_ORDER), "debet_amount_rub", "so_far", "overall"
-    )
-    marks_so_far = f"(so_far * {points}) div overall"
-    marks_before = f"(cast(so_far - debet_amount_rub as decimal(33, 8)) * {points}) div overall"
-    hits = f"int({marks_so_far} - {marks_before}) as hits"
-    return laid_out.selectExpr(*SAMPLE_ORDER, hits).where("hits > 0")
+    return systematic_sample(population, ascending(SAMPLE_ORDER), "debet_amount_rub", points)

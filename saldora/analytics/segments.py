@@ -10,9 +10,12 @@ from saldora.session import checkpoint
 # All three vary over orders of magnitude, so accounts are compared by their logarithms.
 FEATURES = ("log1p(legs)", "log1p(counterparties)", "log1p(mean_amount)")
 
+# A feature whose deviation is no more than rounding noise tells accounts apart by nothing.
+CONSTANT_BELOW = 1e-12
+
 
 def account_behaviour(postings: DataFrame) -> DataFrame:
-    """Per account: its ``legs``, its distinct ``counterparties`` and its absolute ``mean_amount``."""
+    """Per account: its ``legs``, distinct ``counterparties`` and absolute ``mean_amount``."""
     return (
         legs(postings)
         .groupBy("account_rk")
@@ -28,16 +31,19 @@ def segment_accounts(postings: DataFrame, segments: int = 4, seed: int = 1) -> D
     """Give each account a ``segment`` by k-means over its standardised behaviour."""
     behaviour = checkpoint(account_behaviour(postings))
     shown = ["account_rk", "legs", "counterparties"]
-    account_count, *moments = behaviour.selectExpr(
-        "count(*)", *(f"array(avg({feature}), stddev_pop({feature}))" for feature in FEATURES)
-    ).first()
-    if account_count == 0:
-        return behaviour.selectExpr(*shown, "0 as segment")
-    # A feature that is the same for all accounts has no deviation and becomes 0.
-    standardised = (
-        F.expr(f"coalesce(try_divide({feature} - {mean}d, {round(deviation, 12)}d), 0)")
+    moments = behaviour.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in FEATURES)).first()
+    standardised = [
+        f"coalesce(({feature} - {mean}d) / {deviation}d, 0)"
         for feature, (mean, deviation) in zip(FEATURES, moments)
+        if deviation is not None and deviation > CONSTANT_BELOW
+    ]
+    if not standardised:
+        return behaviour.selectExpr(*shown, "0 as segment")
+    points = behaviour.withColumn("features", F.expr(f"array({', '.join(standardised)})"))
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    distances = ", ".join(
+        " + ".join(f"pow(features[{axis}] - {value}d, 2)" for axis, value in enumerate(centre))
+        for centre in model.clusterCenters()
     )
-    points = behaviour.withColumn("features", F.array(*standardised))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
-    return model.transform(points).select(*shown, "segment")
+    nearest = "int(array_position(distances, array_min(distances)) - 1) as segment"
+    return points.selectExpr("*", f"array({distances}) as distances").selectExpr(*shown, nearest)

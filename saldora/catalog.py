@@ -1,4 +1,4 @@
-"""Finding the queries by name. A query is a function of ``(spark, data_dir)``."""
+"""Finding queries and tables by name. A query is a function of ``(spark, data_dir)``."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from saldora import tables
+from saldora.schema import Table
+from saldora.streaming import tables as streaming_tables
+
 PACKAGES = ("plans", "marts", "controls", "reports", "loans", "analytics", "streaming")
 
 
@@ -18,3 +22,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_tables() -> dict[str, Table]:
+    """Every table that a warehouse can hold."""
+    definitions = [*vars(streaming_tables).values(), *vars(tables).values()]
+    return {table.name: table for table in definitions if isinstance(table, Table)}

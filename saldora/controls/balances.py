@@ -11,7 +11,9 @@ from saldora.operators.merge import union_all
 from saldora.operators.ordering import ascending, with_neighbour
 
 
-def reconcile_snapshots(snapshots: DataFrame, postings: DataFrame, accounts: DataFrame) -> DataFrame:
+def reconcile_snapshots(
+    snapshots: DataFrame, postings: DataFrame, accounts: DataFrame
+) -> DataFrame:
     """Compare each snapshot with the account's previous one plus the postings in between.
 
     Snapshots, daily sums and version starts form one timeline per account, so the movement between
@@ -30,7 +32,10 @@ def reconcile_snapshots(snapshots: DataFrame, postings: DataFrame, accounts: Dat
         timeline.withColumns(
             {
                 "char_type": F.last("char_type", ignorenulls=True).over(by_day),
-                **{side: F.coalesce(F.sum(f"{side}_amount").over(by_day), F.lit(0)) for side in SIDES},
+                **{
+                    side: F.coalesce(F.sum(f"{side}_amount").over(by_day), F.lit(0))
+                    for side in SIDES
+                },
             }
         )
         .where("is_snapshot")

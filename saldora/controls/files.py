@@ -9,7 +9,8 @@ from saldora.functions.csv_fields import field_text, is_of_type
 from saldora.operators.skew import salted_join
 from saldora.schema import MONEY
 from saldora.session import checkpoint
-from saldora.sources.extracts import check_files, split_lines
+from saldora.sources.deliveries import file_lines
+from saldora.sources.extracts import check_files, decoded, fields_of
 from saldora.sources.feeds import ALL_FEEDS, Feed
 
 # From the narrowest type to the widest; a column gets the widest that any of its fields needs.
@@ -21,7 +22,8 @@ def validate_files(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataF
 
     A file is resent if its feed got the same bytes earlier, under whatever name.
     """
-    verdicts = checkpoint(check_files(files.withColumn("digest", F.sha2("file_bytes", 256)), feeds))
+    lines = file_lines(files.withColumn("digest", F.sha2("file_bytes", 256)))
+    verdicts = checkpoint(check_files(lines, feeds))
     content = ["feed", "digest"]
     originals = verdicts.groupBy(*content).agg(
         F.expr("min(struct(arrived_at, file_id)).file_id as original_id")
@@ -31,7 +33,7 @@ def validate_files(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataF
     )
 
 
-def infer_column_types(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+def infer_column_types(lines: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Per file and header field: its name, the type its values suggest, and its empty fields.
 
     Only records as wide as the header count. ``leading_zeros`` warns of codes such as ``007``,
@@ -43,9 +45,13 @@ def infer_column_types(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> D
     column = ["file_id", "width", "place"]
     type_names = ", ".join(f"'{name}'" for name in INFERRED_TYPES)
     summaries = (
-        split_lines(files, feeds)
+        decoded(lines, feeds)
+        .withColumn("fields", fields_of("line", feeds))
         .selectExpr(
-            "file_id", "is_header", "array_size(fields) as width", "posexplode_outer(fields) as (place, field)"
+            "file_id",
+            "is_header",
+            "array_size(fields) as width",
+            "posexplode_outer(fields) as (place, field)",
         )
         .where("place is not null")
         .withColumn("text", F.expr(field_text("field")))
@@ -67,6 +73,11 @@ def infer_column_types(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> D
         )
         .where("in_header")
         .selectExpr(
-            "file_id", "place + 1 as column_no", "column_name", "inferred_type", "null_count", "leading_zeros"
+            "file_id",
+            "place + 1 as column_no",
+            "column_name",
+            "inferred_type",
+            "null_count",
+            "leading_zeros",
         )
     )

@@ -32,7 +32,7 @@ FOREIGN_KEYS = (
 def orphans(
     read: Callable[[Table], DataFrame], foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS
 ) -> DataFrame:
-    """Each key value that a table uses and its parent lacks, with the number of rows that use it."""
+    """Each key value that a table uses and its parent lacks, with its number of rows."""
 
     def missing(link: ForeignKey) -> DataFrame:
         parents = read(link.parent).selectExpr(f"{link.parent_column} as missing_key").distinct()
@@ -44,21 +44,26 @@ def orphans(
             .agg(F.expr("count(*) as row_count"))
             .join(parents.withColumn("found", F.lit(True)), "missing_key", "left")
             .where("found is null")
-            .selectExpr(f"'{link.table.name}.{link.column}' as source_column", "missing_key", "row_count")
+            .selectExpr(
+                f"'{link.table.name}.{link.column}' as source_column", "missing_key", "row_count"
+            )
         )
 
     return union_all(map(missing, foreign_keys))
 
 
 def version_conflicts(accounts: DataFrame) -> DataFrame:
-    """Account versions that ``overlap`` earlier ones, leave a ``gap`` after them or are ``reversed``.
+    """Account versions that ``overlap`` earlier ones, leave a ``gap`` or are ``reversed``.
 
     Overlaps double an account's turnover and gaps reset its balance. ``day_count`` is the number
     of days overlapped or left out.
     """
-    earlier = Window.partitionBy("account_rk").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy("account_rk").orderBy("first")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        accounts.selectExpr("account_rk", "data_actual_date as first", "data_actual_end_date as last")
+        accounts.selectExpr(
+            "account_rk", "data_actual_date as first", "data_actual_end_date as last"
+        )
         .withColumn("covered_until", F.max(F.expr("if(first <= last, last, null)")).over(earlier))
         .selectExpr(
             "*",

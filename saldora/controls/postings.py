@@ -7,7 +7,7 @@ from saldora.functions.accounts import is_rouble
 from saldora.functions.money import money, total
 from saldora.marts.dimensions import stated_rates
 from saldora.marts.postings import SIDES, booking_months, legs, side_amount
-from saldora.operators.skew import repeat_rows
+from saldora.operators.skew import repeat_rows, screen_groups
 from saldora.operators.temporal import join_latest_in_force, with_validity
 from saldora.tables import POSTING_VALUES
 
@@ -41,7 +41,11 @@ def leg_fates(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         )
         .where("legs > 0")
         .groupBy("oper_date", "side", "fate")
-        .agg(F.expr("sum(legs) as legs"), F.expr("count(*) as accounts"), total("amount").alias("amount"))
+        .agg(
+            F.expr("sum(legs) as legs"),
+            F.expr("count(*) as accounts"),
+            total("amount").alias("amount"),
+        )
     )
 
 
@@ -70,7 +74,8 @@ def double_entry(rouble_postings: DataFrame, tolerance_rub: int = 1) -> DataFram
 def duplicates(postings: DataFrame) -> DataFrame:
     """Postings stored more than once. More than one of ``loads`` points to a reloaded file."""
     return (
-        postings.groupBy(*POSTING_VALUES)
+        screen_groups(postings, POSTING_VALUES, "count(*) > 1")
+        .groupBy(*POSTING_VALUES)
         .agg(
             F.expr("count(*) as copies"),
             F.expr("count(distinct loaded_at) as loads"),
@@ -96,21 +101,30 @@ def reversals(postings: DataFrame, within_days: int = 7) -> DataFrame:
             F.col(credited).alias("credit"),
             F.col(debited).alias("debet"),
             F.col(f"to_{credited}").alias("copies"),
-            F.expr(f"max(if(to_{debited} > 0, oper_date, null))").over(recent).alias("original_date"),
+            F.expr(f"max(if(to_{debited} > 0, oper_date, null))")
+            .over(recent)
+            .alias("original_date"),
             F.sum(f"to_{debited}").over(recent).alias("originals"),
         )
         for credited, debited in (("low", "high"), ("high", "low"))
     ]
-    mirrors = (
-        postings.where("credit_account_rk != debet_account_rk and credit_amount > 0 and debet_amount > 0")
+    transfers = (
+        postings.where("credit_account_rk != debet_account_rk")
+        .where("credit_amount > 0 and debet_amount > 0")
         .selectExpr(
             "oper_date",
             f"least({credit}, {debit}) as low",
             f"greatest({credit}, {debit}) as high",
             "credit_account_rk < debet_account_rk as credits_low",
         )
+    )
+    mirrors = (
+        screen_groups(transfers, ["low", "high"], "any(credits_low) and any(not credits_low)")
         .groupBy("low", "high", "oper_date")
-        .agg(F.expr("count_if(credits_low) as to_low"), F.expr("count_if(not credits_low) as to_high"))
+        .agg(
+            F.expr("count_if(credits_low) as to_low"),
+            F.expr("count_if(not credits_low) as to_high"),
+        )
         .select("oper_date", F.array(*directions).alias("directions"))
         .select("oper_date", F.inline("directions"))
         .where("copies > 0 and originals > 0")
@@ -144,13 +158,16 @@ def rate_gaps(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Dat
     problem = """case when rate_versions = 0 then 'missing'
                       when rate_versions > 1 then 'overlap'
                       when rates = 0 then 'null_rate' end"""
+    versions = with_validity(accounts)
     return (
-        join_latest_in_force(account_days, with_validity(accounts), "account_rk", "oper_date", "inner")
+        join_latest_in_force(account_days, versions, "account_rk", "oper_date", "inner")
         .where(~is_rouble())
         .groupBy("oper_date", "currency_rk")
         .agg(F.expr("sum(legs) as legs"), total("amount").alias("amount"))
         .join(coverage, ["oper_date", "currency_rk"], "left")
         .fillna({"rate_versions": 0})
-        .selectExpr("oper_date", "currency_rk", f"{problem} as problem", "rate_versions", "legs", "amount")
+        .selectExpr(
+            "oper_date", "currency_rk", f"{problem} as problem", "rate_versions", "legs", "amount"
+        )
         .where("problem is not null")
     )

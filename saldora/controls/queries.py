@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldora.controls import balances, files, integrity, postings
 from saldora.marts.queries import postings_in_roubles
+from saldora.operators.constraints import count_violations
 from saldora.operators.merge import union_all
 from saldora.plans.loading import quarantine_bad_records
-from saldora.sources.datasets import read_table, read_tables, trial_warehouse
+from saldora.sources.datasets import read_table, read_tables, trial_warehouse, waiting_lines
 from saldora.tables import (
     ACCOUNTS,
     EXTRACT_FILES,
+    LEDGERS,
     POSTINGS,
     QUARANTINED_RECORDS,
     RATES,
@@ -31,13 +33,13 @@ def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records of the waiting files: where each one is and what is wrong with it."""
     warehouse = trial_warehouse(spark, data_dir)
-    quarantine_bad_records(warehouse, read_table(spark, data_dir, EXTRACT_FILES))
+    quarantine_bad_records(warehouse, waiting_lines(spark, data_dir))
     return warehouse.read(QUARANTINED_RECORDS).drop("line_bytes")
 
 
 def extract_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that each waiting file suggests by itself."""
-    return files.infer_column_types(read_table(spark, data_dir, EXTRACT_FILES))
+    return files.infer_column_types(waiting_lines(spark, data_dir))
 
 
 def posting_leg_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the postings explain each balance snapshot."""
-    return balances.reconcile_snapshots(*read_tables(spark, data_dir, SNAPSHOTS, POSTINGS, ACCOUNTS))
+    return balances.reconcile_snapshots(
+        *read_tables(spark, data_dir, SNAPSHOTS, POSTINGS, ACCOUNTS)
+    )
 
 
 def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +95,11 @@ def detail_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         integrity.profile(read_table(spark, data_dir, table), table.name)
         for table in (POSTINGS, SNAPSHOTS, ACCOUNTS)
     )
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each declared constraint of the detail tables."""
+    return union_all(
+        count_violations(read_table(spark, data_dir, table), table)
+        for table in (POSTINGS, SNAPSHOTS, ACCOUNTS, RATES, LEDGERS)
+    )

@@ -5,7 +5,7 @@ character of the same number. Files are therefore cut into lines in that *raw* f
 nothing, and each line is then mapped to the characters of its real encoding.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +15,18 @@ RAW = "iso-8859-1"
 UTF8_MARK = "X'EFBBBF'"
 
 
-def first_fitting_encoding(content: str, encodings: Sequence[str]) -> Column:
-    """The first of ``encodings`` that decodes all of the binary ``content``; null if none does."""
-    cases = " ".join(f"when {_fits(content, name)} then '{name}'" for name in encodings)
-    return F.expr(f"case {cases} end")
+def fits(content: str, encoding: str) -> str:
+    """SQL condition: ``encoding`` decodes all of the binary ``content``."""
+    if encoding == UTF8:
+        return f"is_valid_utf8(string({content}))"
+    undefined = sorted(set(range(128, 256)) - set(_upper_half(encoding)))
+    return " and ".join(f"not contains({content}, X'{byte:X}')" for byte in undefined) or "true"
+
+
+def first_encoding(conditions: Mapping[str, str]) -> Column:
+    """The first encoding whose condition holds; null if none does."""
+    cases = " ".join(f"when {condition} then '{name}'" for name, condition in conditions.items())
+    return F.expr(f"case {cases} end").alias("encoding")
 
 
 def raw_text(content: str) -> Column:
@@ -33,7 +41,8 @@ def raw_bytes(raw: str) -> Column:
 
 def decode_raw(raw: str, encoding: str, single_byte_encodings: Sequence[str]) -> Column:
     """Decode raw text by the column ``encoding``; by default as UTF-8, giving null if it is not."""
-    text = F.when(F.col(encoding) == RAW, F.col(raw))
+    is_ascii = f"octet_length({raw}) = length({raw})"
+    text = F.when(F.expr(f"{is_ascii} or {encoding} = '{RAW}'"), F.col(raw))
     for name in sorted(set(single_byte_encodings) - {RAW, UTF8}):
         characters = _upper_half(name)
         mapped = F.translate(raw, "".join(map(chr, characters)), "".join(characters.values()))
@@ -41,13 +50,6 @@ def decode_raw(raw: str, encoding: str, single_byte_encodings: Sequence[str]) ->
     return text.otherwise(F.try_validate_utf8(raw_bytes(raw).cast("string")))
 
 
-def _fits(content: str, encoding: str) -> str:
-    if encoding == UTF8:
-        return f"is_valid_utf8(string({content}))"
-    undefined = sorted(set(range(128, 256)) - set(_upper_half(encoding)))
-    return " and ".join(f"not contains({content}, X'{byte:X}')" for byte in undefined) or "true"
-
-
 def _upper_half(encoding: str) -> dict[int, str]:
     """The character of each byte above ASCII that a single-byte encoding defines."""
     decoded = {byte: bytes([byte]).decode(encoding, errors="ignore") for byte in range(128, 256)}

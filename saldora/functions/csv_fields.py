@@ -4,13 +4,46 @@ Spark's CSV reader forgives too much for a ledger: it closes open quotes, drops
 ``12,50`` and accepts ``1e3``. A load has to reject such a file and say why.
 """
 
-from saldora.schema import ISO_DATE
+from collections.abc import Mapping, Sequence
+
+from saldora.schema import ISO_DATE, MONEY, RATE, CsvDialect, Field
 
 QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 INTEGER = r"\A-?[0-9]++\z"
 DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 DATE_PARTS = {"dd": "([0-9]{1,2})", "MM": "([0-9]{1,2})", "yyyy": "((?!0000)[0-9]{4})"}
 
+# Numbers too short to overflow their type, and days that every year has.
+SAFE_NUMBERS = {
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    MONEY: r"-?[0-9]{1,14}+(?:\.[0-9]++)?+",
+    RATE: r"-?[0-9]{1,5}+(?:\.[0-9]++)?+",
+}
+SAFE_DAYS = (
+    {"dd": "(?:1[0-9]|2[0-8]|0?[1-9])", "MM": "(?:1[0-2]|0?[1-9])"},
+    {"dd": "(?:29|30)", "MM": "(?:1[0-2]|0?[13-9])"},
+    {"dd": "31", "MM": "(?:1[02]|0?[13578])"},
+)
+
+
+def is_plainly_good(line: str, fields: Sequence[Field], dialect: CsvDialect) -> str:
+    """One pattern that only good records match, and nearly all of them.
+
+    It spares those records the much slower check field by field.
+    """
+
+    def pattern(field: Field) -> str:
+        if field.type == "date":
+            return "|".join(_spell_date(dialect.date_format, DATE_PARTS | d) for d in SAFE_DAYS)
+        if field.type == "string":
+            length = f"{{1,{field.max_length or ''}}}+"
+            return f'[^"{dialect.separator}]{length}|"[^"]{length}"'
+        return SAFE_NUMBERS[field.type]
+
+    record = dialect.separator.join(f"(?:{pattern(f)}){'' if f.required else '?'}" for f in fields)
+    return rf"{line} rlike r'\A{record}\z'"
+
 
 def split_fields(line: str, separator: str) -> str:
     """The fields of a line as an array, still in their quotes; null if a quote is left open."""
@@ -47,15 +80,20 @@ def is_of_type(text: str, value_type: str, date_format: str = ISO_DATE) -> str:
         spelling = _date_pattern(date_format)
     else:
         spelling = DECIMAL if value_type.startswith("decimal") else INTEGER
-    return f"({text} rlike r'{spelling}' and {typed_value(text, value_type, date_format)} is not null)"
+    value = typed_value(text, value_type, date_format)
+    return f"({text} rlike r'{spelling}' and {value} is not null)"
 
 
 def _date_pattern(date_format: str) -> str:
     """Days and months may have one digit or two."""
+    return rf"\A{_spell_date(date_format, DATE_PARTS)}\z"
+
+
+def _spell_date(date_format: str, parts: Mapping[str, str]) -> str:
     pattern = date_format.replace(".", r"\.")
-    for part, digits in DATE_PARTS.items():
+    for part, digits in parts.items():
         pattern = pattern.replace(part, digits)
-    return rf"\A{pattern}\z"
+    return pattern
 
 
 def _iso_order(date_format: str) -> str:

@@ -25,7 +25,8 @@ def loan_book(
         return on_days(with_validity(versions.dropna(subset=key), *EFFECTIVE_DATES), days, "day")
 
     def newest(versions: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
-        return greatest_per_key(in_force(versions, key).select(key, "day", *order), [key, "day"], order)
+        rivals = in_force(versions, key).select(key, "day", *order)
+        return greatest_per_key(rivals, [key, "day"], order)
 
     paused = (
         in_force(holidays, "deal_rk")
@@ -41,7 +42,9 @@ def loan_book(
         newest(deals, "deal_rk", DEAL_TERMS)
         .join(paused, ["deal_rk", "day"], "left")
         .join(names.drop("effective_from_date"), ["product_rk", "day"], "left")
-        .selectExpr("day", "deal_rk", *DEAL_TERMS, "product_name", "paused is not null as on_holiday")
+        .selectExpr(
+            "day", "deal_rk", *DEAL_TERMS, "product_name", "paused is not null as on_holiday"
+        )
     )
 
 

@@ -27,7 +27,7 @@ def source_gaps(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> D
     """
 
     def mentions(rows: DataFrame, link: str, defines: bool) -> DataFrame:
-        return rows.selectExpr(
+        return rows.dropna(subset="effective_from_date").selectExpr(
             "effective_from_date", f"'{link}' as link", f"{link} as key", f"{defines} as defines"
         )
 

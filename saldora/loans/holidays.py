@@ -20,7 +20,7 @@ HOLIDAY_COLUMNS = ("loan_holiday_type_cd", "loan_holiday_start_date", "loan_holi
 
 
 def overlapping_versions(deals: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each distinct deal row and holiday row of one deal that hold on a common day, with those days.
+    """Each distinct deal row with each distinct row of its holidays that shares days with it.
 
     Two spans overlap exactly if one starts inside the other. That makes two point-in-time
     lookups, so a deal's versions are not compared with all of its holidays.

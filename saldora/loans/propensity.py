@@ -2,11 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.session import checkpoint
@@ -31,12 +29,23 @@ def score_holiday_propensity(deals: DataFrame, holidays: DataFrame, cut_off: dat
     if paused in (0, seen):
         smoothed_rate = (paused + 1) / (seen + 2)
         return newer.select("deal_rk", "took_holiday", F.lit(smoothed_rate).alias("score"))
-    features = FeatureHasher(
+    hasher = FeatureHasher(
         inputCols=["log_sum", *CATEGORIES], outputCol="features", numFeatures=FEATURE_SLOTS
     )
-    model = Pipeline(stages=[features, LogisticRegression(regParam=PENALTY, tol=1e-4)]).fit(older)
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(newer).select("deal_rk", "took_holiday", score.alias("score"))
+    model = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(hasher.transform(older))
+    return hasher.transform(newer).select("deal_rk", "took_holiday", _chance(model).alias("score"))
+
+
+def _chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability for the sparse ``features``, as a plain expression.
+
+    ``model.transform`` would send the model's training summary, and with it the session, to the
+    executors. That fails in any session that has used ``DataFrame.observe``.
+    """
+    weights = F.expr(f"array({', '.join(f'{weight}d' for weight in model.coefficients.toArray())})")
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda slot, x: weights[slot] * x)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
 
 
 def _examples(deals: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def balance_spans(
     ambiguity = F.expr(
         """case when opening_rows > 1 then 'several_openings'
                 when turnover_rows > 1 then 'several_turnover_rows'
-                when active_until >= first_day and passive_until >= first_day then 'both_types' end"""
+                when active_until >= first_day and passive_until >= first_day then 'both_types'
+           end"""
     )
     char_type = F.expr(
         f"""case when active_until >= first_day then '{ACTIVE}'
@@ -145,7 +146,8 @@ def _eventful_days(
             f"if(char_type = '{PASSIVE}', {until}, null) as passive_until",
         )
     )
-    seeded = opening.where(Period.day(period.eve).contains("on_date")).selectExpr("*", "1 as seeded")
+    eve = Period.day(period.eve)
+    seeded = opening.where(eve.contains("on_date")).selectExpr("*", "1 as seeded")
     moved = turnover.where(period.contains("on_date")).selectExpr("*", "1 as moved")
     amounts = [name for balance, sides in MOVED_BY.items() for name in (balance, *sides)]
     return (
@@ -154,6 +156,9 @@ def _eventful_days(
         .agg(
             F.expr("count(seeded) as opening_rows"),
             F.expr("count(moved) as turnover_rows"),
-            *(F.expr(f"max({name}) as {name}") for name in ("active_until", "passive_until", *amounts)),
+            *(
+                F.expr(f"max({name}) as {name}")
+                for name in ("active_until", "passive_until", *amounts)
+            ),
         )
     )

@@ -1,4 +1,4 @@
-"""Opening and closing sums as the raw layer delivers them, and the repair of breaks between days."""
+"""Opening and closing sums from the raw layer, and the repair of breaks between days."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,14 @@ from saldora.tables import DAILY_BALANCE_MART
 UNKNOWN_CURRENCY = "-1"
 
 # An account's rows go by date. The other columns only make the order of rival rows repeatable.
-ROW_ORDER = ("effective_date", "account_out_sum", "currency_name", "department_rk", "account_in_sum")
+ROW_ORDER = (
+    "effective_date", "account_out_sum", "currency_name", "department_rk", "account_in_sum"
+)
 
 
-def daily_balance_mart(accounts: DataFrame, balances: DataFrame, currencies: DataFrame) -> DataFrame:
+def daily_balance_mart(
+    accounts: DataFrame, balances: DataFrame, currencies: DataFrame
+) -> DataFrame:
     """Every account with its currency's name and each of its daily balances, if it has any.
 
     The dictionary's dates are ignored, so a code with several versions gives a row for each.

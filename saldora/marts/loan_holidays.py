@@ -5,6 +5,7 @@ rows on any side multiply. The mart's effective dates are the holiday's, not the
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saldora.operators.skew import splittable_left_join
 from saldora.tables import LOAN_HOLIDAY_MART
@@ -35,6 +36,5 @@ def _mart_rows(matched: DataFrame, products: DataFrame) -> DataFrame:
     named = matched.join(
         products.drop("effective_to_date"), ["product_rk", "effective_from_date"], "left"
     )
-    return LOAN_HOLIDAY_MART.conform(
-        named.drop("effective_from_date").withColumnRenamed("holiday_from_date", "effective_from_date")
-    )
+    dated = named.withColumn("effective_from_date", F.col("holiday_from_date"))
+    return LOAN_HOLIDAY_MART.conform(dated)

@@ -18,7 +18,7 @@ SIDES = ("credit", "debet")
 
 
 def legs(postings: DataFrame) -> DataFrame:
-    """Two rows per posting: ``side``, its ``account_rk`` and ``amount``, and ``counterparty_rk``."""
+    """Two rows per posting: ``side``, ``account_rk``, ``amount`` and ``counterparty_rk``."""
     credit, debit = (
         postings.selectExpr(
             "oper_date",
@@ -56,7 +56,11 @@ def in_roubles(
     """
     months = booking_months(postings)
     versions = until_next_start(accounts, "account_rk").select(
-        "account_rk", ledger_of().alias("ledger"), "currency_rk", is_rouble().alias("rouble"), *VALIDITY
+        "account_rk",
+        ledger_of().alias("ledger"),
+        "currency_rk",
+        is_rouble().alias("rouble"),
+        *VALIDITY,
     )
     lookup = VersionLookup(versions, "account_rk", months, account_lanes(postings, sides))
     daily_rates = last_known_rates(rates, months, "oper_date")

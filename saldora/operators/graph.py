@@ -3,12 +3,12 @@
 Every iteration ends in a checkpoint, so plans stay short and a lost executor costs one iteration.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.operators.merge import union_all
 from saldora.operators.skew import LANE, Lanes, salted_join
-from saldora.session import checkpoint
+from saldora.session import checkpoint, checkpoint_as_table, side_by_side
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor per iteration whatever its shape, so even a long chain takes only a few.
     """
     merges = []
-    edges = checkpoint(edges.select("source", "target"))
+    edges = checkpoint_as_table(edges.select("source", "target"))
     while not merges or not edges.isEmpty():
-        merge = checkpoint(_least_hashed_neighbours(edges, seed=len(merges)))
+        merge = checkpoint_as_table(_least_hashed_neighbours(edges, seed=len(merges)))
         merges.append(merge)
-        edges = checkpoint(_contract(edges, merge))
+        edges = checkpoint_as_table(_contract(edges, merge))
     members = merges.pop()
     for merge in reversed(merges):
         later = members.toDF("root", "later_root")
@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", "coalesce(later_root, root) as root"
         )
     members = checkpoint(members)
-    components = members.groupBy("root").agg(F.expr("min(node) as smallest"), F.expr("count(*) as size"))
+    components = members.groupBy("root").agg(
+        F.expr("min(node) as smallest"), F.expr("count(*) as size")
+    )
     return salted_join(members, components, ["root"], by=["node"]).drop("root")
 
 
@@ -44,40 +46,50 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = checkpoint(edges)
     lanes = Lanes.measure(edges, ["source"])
-    ends = union_all([edges.selectExpr("source as node", "weight"), edges.selectExpr("target as node")])
+    ends = union_all(
+        [edges.selectExpr("source as node", "weight"), edges.selectExpr("target as node")]
+    )
     nodes = checkpoint(ends.groupBy("node").agg(F.expr("sum(weight) as outgoing")))
     node_count = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    nothing_yet = nodes.selectExpr("node", "outgoing is not null as has_edges", "0d as passed")
     if node_count == 0:
-        return scores
+        return nothing_yet.selectExpr("node", "passed as score")
 
-    def at_sources(per_node: DataFrame) -> DataFrame:
-        return lanes.replicate(per_node.withColumnRenamed("node", "source"), ["source"])
+    def at_sources(per_node: DataFrame, column: str) -> DataFrame:
+        return lanes.replicate(per_node.selectExpr("node as source", column), ["source"])
 
     routes = (
         lanes.scatter(edges, ["source"], by=["target"])
-        .join(at_sources(nodes), ["source", LANE])
+        .join(at_sources(nodes, "outgoing"), ["source", LANE])
         .selectExpr("source", LANE, "target", f"{damping}d * weight / outgoing as share")
         .repartition("source", LANE)
         .persist()
     )
-    nothing_yet = nodes.selectExpr("node", "0d as passed")
+
+    def next_scores(scores: DataFrame) -> DataFrame:
+        arriving = routes.join(at_sources(scores, "score"), ["source", LANE]).selectExpr(
+            "target as node", "false as has_edges", "share * score as passed"
+        )
+        per_node = (
+            arriving.union(nothing_yet)
+            .groupBy("node")
+            .agg(F.expr("any(has_edges) as has_edges"), F.expr("sum(passed) as passed"))
+        )
+        received, (passing,) = side_by_side(
+            edges.sparkSession,
+            lambda: checkpoint(per_node),
+            lambda: scores.selectExpr("sum(if(has_edges, score, 0))").first(),
+        )
+        spread = (1 - damping * passing) / node_count
+        return received.selectExpr("node", "has_edges", f"passed + {spread}d as score")
+
+    scores = nothing_yet.withColumn("score", F.lit(1 / node_count))
     try:
         for _ in range(iterations):
-            flow = Observation()
-            received = checkpoint(
-                routes.join(at_sources(scores), ["source", LANE])
-                .selectExpr("target as node", "share * score as passed")
-                .union(nothing_yet)
-                .groupBy("node")
-                .agg(F.expr("sum(passed) as passed"))
-                .observe(flow, F.expr("sum(passed) as passed"))
-            )
-            spread = (1 - flow.get["passed"]) / node_count
-            scores = received.selectExpr("node", f"passed + {spread}d as score")
+            scores = next_scores(scores)
     finally:
         routes.unpersist()
-    return scores
+    return scores.select("node", "score")
 
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> DataFrame:
@@ -99,7 +111,8 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> Da
             .agg(F.expr("min(day) as day"))
         )
         arrivals.append(frontier.withColumn("hops", F.lit(hops)))
-    return union_all(arrivals).groupBy("node").agg(F.expr("min(hops) as hops"), F.expr("min(day) as day"))
+    reached = union_all(arrivals).groupBy("node")
+    return reached.agg(F.expr("min(hops) as hops"), F.expr("min(day) as day"))
 
 
 def _least_hashed_neighbours(edges: DataFrame, seed: int) -> DataFrame:

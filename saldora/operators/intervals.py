@@ -80,11 +80,14 @@ def _with_latest_covering(pieces: DataFrame, spans: DataFrame, key: str) -> Data
         spans.join(pieces, key, "left_semi")
         .selectExpr("*", level)
         .selectExpr(
-            "*", "-shiftright(-version.first, level) as low", "shiftright(version.last + 1, level) as high"
+            "*",
+            "-shiftright(-version.first, level) as low",
+            "shiftright(version.last + 1, level) as high",
         )
         .where("low < high")
         .selectExpr(
-            "*", "explode(array(if(low & 1 = 1, low, null), if(high & 1 = 1, high - 1, null))) as block"
+            "*",
+            "explode(array(if(low & 1 = 1, low, null), if(high & 1 = 1, high - 1, null))) as block",
         )
         .where("block is not null")
         .groupBy(key, "level", "block")

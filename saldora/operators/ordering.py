@@ -1,4 +1,4 @@
-"""Row numbers, running totals and neighbours over orders too long for one task.
+"""Row numbers, weighted samples and neighbours over orders too long for one task.
 
 A window puts each of its partitions into a single task. Here the rows are range-partitioned into
 blocks instead, and only one total per block is collected to tell each block where it starts.
@@ -14,6 +14,7 @@ from saldora.operators.skew import broadcast_if_small
 from saldora.session import checkpoint
 
 ROWS_PER_WINDOW = 100_000
+STRETCH_ROWS = 64
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -33,25 +34,43 @@ def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> Data
     return blocks.withColumn(name, number).drop("_block", "_serial")
 
 
-def with_running_total(
-    rows: DataFrame, order: Sequence[Column], amount: str, name: str, grand_total: str
+def systematic_sample(
+    rows: DataFrame, order: Sequence[Column], weight: str, marks: int
 ) -> DataFrame:
-    """Add the sum of the non-null column ``amount`` up to each row, and over all rows."""
-    blocks = _sorted_blocks(rows, order)
-    sums = blocks.groupBy("_block").agg(F.sum(amount).alias("amount"))
-    sum_type = sums.schema["amount"].dataType.simpleString()
+    """Lay rows end to end by their positive decimal ``weight``; keep those under evenly set marks.
+
+    The last mark lies at the very end, and ``hits`` counts a row's marks, in exact arithmetic.
+    Short stretches of sorted rows are summed first, so only those under a mark are shuffled again.
+    """
+    blocks = _sorted_blocks(rows, order).selectExpr("*", f"_serial div {STRETCH_ROWS} as _stretch")
+    stretches = checkpoint(blocks.groupBy("_block", "_stretch").agg(F.sum(weight).alias("_length")))
+    sum_type = stretches.schema["_length"].dataType.simpleString()
     starts, overall = {}, 0
     with localcontext(prec=MAX_PREC):
-        for block, block_sum in sorted(sums.collect()):
+        for block, length in sorted(stretches.groupBy("_block").sum("_length").collect()):
             starts[block] = overall
-            overall += block_sum
-    so_far = Window.partitionBy("_block").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.withColumns(
-        {
-            name: (_per_block(starts, sum_type) + F.sum(amount).over(so_far)).cast(sum_type),
-            grand_total: F.lit(str(overall)).cast(sum_type),
-        }
-    ).drop("_block", "_serial")
+            overall += length
+
+    def hits(length: str) -> Column:
+        before, through = (
+            f"cast({point} as {sum_type}) * {marks} div cast('{overall}' as {sum_type})"
+            for point in (f"_end - {length}", "_end")
+        )
+        return F.expr(f"int({through} - {before})")
+
+    in_block = F.sum("_length").over(Window.partitionBy("_block").orderBy("_stretch"))
+    in_stretch = F.sum(weight).over(Window.partitionBy("_stretch").orderBy("_serial"))
+    at_most_one_per_mark = (
+        stretches.withColumn("_end", _per_block(starts, sum_type) + in_block.cast(sum_type))
+        .where(hits("_length") > 0)
+        .selectExpr("_stretch", "_end - _length as _start")
+    )
+    return (
+        blocks.join(F.broadcast(at_most_one_per_mark), "_stretch")
+        .withColumn("_end", F.col("_start") + in_stretch)
+        .select(*rows.columns, hits(weight).alias("hits"))
+        .where("hits > 0")
+    )
 
 
 def with_neighbour(
@@ -71,7 +90,9 @@ def with_neighbour(
 
     def by_window(part: DataFrame) -> DataFrame:
         window = Window.partitionBy(key).orderBy(*order)
-        return part.withColumns({new: F.lead(old, step).over(window) for new, old in columns.items()})
+        return part.withColumns(
+            {new: F.lead(old, step).over(window) for new, old in columns.items()}
+        )
 
     def by_position(part: DataFrame) -> DataFrame:
         numbered = with_row_number(part, [F.asc(key), *order], "_place")
@@ -86,7 +107,7 @@ def with_neighbour(
     hot_keys = rows.groupBy(F.col(key).alias("_hot")).count().where(f"count > {rows_per_window}")
     if hot_keys.isEmpty():
         return by_window(rows)
-    hot_keys = broadcast_if_small(hot_keys)
+    rows, hot_keys = checkpoint(rows), broadcast_if_small(hot_keys)
     is_hot = F.expr(f"{key} <=> _hot")
     return by_window(rows.join(hot_keys, is_hot, "left_anti")).unionByName(
         by_position(rows.join(hot_keys, is_hot, "left_semi"))

@@ -104,8 +104,20 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(rows) if rows.count() <= most_rows else rows
 
 
+def screen_groups(rows: DataFrame, key: Sequence[str], having: str) -> DataFrame:
+    """Drop most rows whose group fails the aggregate condition ``having``, before a costly step.
+
+    Groups are told apart by a 64-bit hash, which is far cheaper to shuffle than a wide key. Two of
+    them may pass as one, so ``having`` must stay true when rows are added, and the next step must
+    still apply the exact rule.
+    """
+    hashed = rows.withColumn("_group", F.expr(_hash(key)))
+    passing = hashed.groupBy("_group").agg(F.expr(f"{having} as passes")).where("passes")
+    return hashed.join(broadcast_if_small(passing), "_group", "left_semi").drop("_group")
+
+
 def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Undo a ``groupBy().count()``: give each row ``copies`` times, sharing out the large counts."""
+    """Undo a ``groupBy().count()``: give each row ``copies`` times, sharing out large counts."""
     columns = [name for name in rows.columns if name != copies]
     return (
         rows.withColumn("_first", F.expr(f"explode(sequence(1L, {copies}, {per_task}L))"))

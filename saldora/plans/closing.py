@@ -15,8 +15,8 @@ from saldora.marts import balances
 from saldora.marts.form101 import boundary_days, form101
 from saldora.marts.turnover import daily_sums, standard_turnover
 from saldora.plans.audit import stage_logged_days
-from saldora.plans.steps import Step, run_steps, side_by_side
-from saldora.session import checkpoint
+from saldora.plans.steps import Step, run_steps
+from saldora.session import checkpoint, side_by_side
 from saldora.sources.warehouse import Change, Warehouse
 from saldora.tables import (
     ACCOUNTS,
@@ -38,8 +38,13 @@ BALANCE_PROCEDURE = "ds.fill_account_balance_f"
 FORM101_PROCEDURE = "dm.fill_f101_round_f"
 
 
-def fill_turnover(warehouse: Warehouse, first: date, last: date | None = None, **rules: bool) -> None:
-    """Fill the turnover mart for one day or a period. ``rules`` go to ``standard_turnover``."""
+def fill_turnover(
+    warehouse: Warehouse, first: date, last: date | None = None, **rules: bool
+) -> None:
+    """Fill the turnover mart for one day or a period.
+
+    The keywords ``require_both_sides=False`` and ``end_inclusive=True`` relax its rules.
+    """
     warehouse.publish(*stage_turnover(warehouse, Period(first, last or first).days, **rules))
 
 
@@ -58,13 +63,15 @@ def fill_balance_day(warehouse: Warehouse, day: date) -> None:
         warehouse.read(TURNOVER, [day]),
         day,
     )
-    warehouse.publish(*stage_logged_days(warehouse, BALANCES, rows, [day], F.lit(BALANCE_PROCEDURE)))
+    warehouse.publish(
+        *stage_logged_days(warehouse, BALANCES, rows, [day], F.lit(BALANCE_PROCEDURE))
+    )
 
 
 def fill_balances(
     warehouse: Warehouse, first: date, last: date, *, from_snapshot: bool = False
 ) -> None:
-    """Fill the balance mart for a period; see ``stage_balances``."""
+    """Fill the balance mart for a period, from its stored eve or from that day's snapshot."""
     warehouse.publish(*stage_balances(warehouse, Period(first, last), from_snapshot=from_snapshot))
 
 
@@ -91,7 +98,9 @@ def backfill(
     run_steps(warehouse, f"backfill {period}", steps)
 
 
-def closing_steps(warehouse: Warehouse, months: Period, *, from_snapshot: bool = True) -> list[Step]:
+def closing_steps(
+    warehouse: Warehouse, months: Period, *, from_snapshot: bool = True
+) -> list[Step]:
     return [
         lambda: stage_turnover(warehouse, months.days),
         lambda: stage_balances(warehouse, months, from_snapshot=from_snapshot),

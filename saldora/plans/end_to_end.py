@@ -13,14 +13,14 @@ from saldora.sources.warehouse import Change, Warehouse
 from saldora.tables import FORM101_EXPORT
 
 
-def report_from_files(warehouse: Warehouse, files: DataFrame, month: date) -> None:
+def report_from_files(warehouse: Warehouse, lines: DataFrame, month: date) -> None:
     """Load the detail layer, build the month's marts and report, export it and import the copy.
 
     After a stop, the same call goes on from the last published stage.
     """
 
     def load() -> list[Change]:
-        load_feeds(warehouse, files)
+        load_feeds(warehouse, lines)
         return []
 
     period = Period.month(month)

@@ -11,9 +11,10 @@ from saldora.functions.money import total
 from saldora.functions.periods import Period
 from saldora.operators.constraints import require_valid
 from saldora.plans.audit import SUCCESS, load_run
-from saldora.plans.steps import side_by_side
-from saldora.session import checkpoint
-from saldora.sources import formats
+from saldora.plans.loading import load_feed
+from saldora.session import checkpoint, side_by_side
+from saldora.sources import feeds, formats
+from saldora.sources.deliveries import landed_lines
 from saldora.sources.warehouse import Change, Warehouse
 from saldora.tables import FORM101, FORM101_COPY, FORM101_EXPORT, POSTING_ARCHIVE, POSTINGS
 
@@ -29,14 +30,16 @@ def export_form101(warehouse: Warehouse, *, single_file: bool = False) -> str:
 
 
 def import_form101(warehouse: Warehouse, path: str) -> None:
-    """Replace the report's copy with the CSV at ``path``. A faulty file leaves the copy as it is."""
+    """Replace the report's copy with the CSV at ``path``. A faulty file changes nothing."""
     warehouse.publish(*stage_form101_import(warehouse, path))
 
 
 def stage_form101_export(warehouse: Warehouse, *, single_file: bool = False) -> list[Change]:
     with load_run(warehouse, FORM101_EXPORT.name) as run:
         report = warehouse.read(FORM101)
-        export = warehouse.stage_replace(FORM101_EXPORT, report.coalesce(1) if single_file else report)
+        export = warehouse.stage_replace(
+            FORM101_EXPORT, report.coalesce(1) if single_file else report
+        )
         return [export, run.stage_success(f"{FORM101_EXPORT.name}/{export.folders[0]}", report)]
 
 
@@ -86,6 +89,13 @@ def archive_postings(warehouse: Warehouse, period: Period | None = None) -> Data
     return found
 
 
+def restore_postings(warehouse: Warehouse, day_folders: list[str]) -> None:
+    """Append archived days through the ordinary posting load, which skips files that it has had."""
+    if day_folders:
+        lines = landed_lines(warehouse.spark, feeds.POSTINGS, day_folders)
+        load_feed(warehouse, lines, feeds.POSTINGS)
+
+
 def control_totals(postings: DataFrame) -> DataFrame:
     """Per booking day: its postings, the sums of both sides whatever their currency, and nulls."""
     return postings.groupBy("oper_date").agg(

@@ -2,6 +2,7 @@
 
 Each file counts whole or not at all. The outcome is as if the files were applied one by one in
 order of arrival and their records in line order, but all files of a feed are processed together.
+``lines`` is always a DataFrame from ``sources.deliveries``.
 """
 
 from collections.abc import Sequence
@@ -12,56 +13,50 @@ from pyspark.sql import functions as F
 
 from saldora.operators.merge import upsert
 from saldora.plans.audit import FAILED, SUCCESS, load_run
-from saldora.plans.steps import side_by_side
-from saldora.session import checkpoint
-from saldora.sources.extracts import bad_records, check_files, of_feeds, read_records
+from saldora.session import checkpoint, side_by_side
+from saldora.sources.deliveries import of_feeds
+from saldora.sources.extracts import bad_records, check_files, of_sound_files, read_records
 from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER, Feed, LoadMode
 from saldora.sources.warehouse import Change, Warehouse, partitions_of
 from saldora.tables import LOAD_LOG, QUARANTINED_RECORDS
 
 
-def load_feed(warehouse: Warehouse, files: DataFrame, feed: Feed, *, reload: bool = False) -> str:
+def load_feed(warehouse: Warehouse, lines: DataFrame, feed: Feed, *, reload: bool = False) -> str:
     """Load the feed's files and log each of them. Return the ``run_id`` of the log rows.
 
     Table and log are published in one step, and files that the log already has are skipped unless
     ``reload`` is set. A stopped load can therefore be started again without doubling anything.
     """
     with load_run(warehouse, feed.name) as run:
-        files = of_feeds(files, [feed])
         if not reload:
-            files = files.join(of_feeds(warehouse.read(LOAD_LOG), [feed]), "file_id", "left_anti")
-        verdicts = checkpoint(check_files(files, [feed]))
-        changes, outcomes = _STAGE_BY_MODE[feed.mode](warehouse, feed, files, verdicts)
+            lines = lines.join(of_feeds(warehouse.read(LOAD_LOG), [feed]), "file_id", "left_anti")
+        verdicts = checkpoint(check_files(lines, [feed]))
+        changes, outcomes = _STAGE_BY_MODE[feed.mode](warehouse, feed, lines, verdicts)
         warehouse.publish(*changes, run.stage_log(with_status(outcomes)))
     return run.run_id
 
 
 def load_feeds(
     warehouse: Warehouse,
-    files: DataFrame,
+    lines: DataFrame,
     feeds: Sequence[Feed] = DETAIL_LAYER,
     *,
     reload: bool = False,
-) -> None:
-    """Load several feeds side by side, by default the six tables of the detail layer."""
-    loads = (partial(load_feed, warehouse, files, f, reload=reload) for f in dict.fromkeys(feeds))
-    side_by_side(warehouse.spark, *loads)
+) -> list[str]:
+    """Load several feeds side by side, by default the detail layer's six. Return their runs."""
+    loads = (partial(load_feed, warehouse, lines, f, reload=reload) for f in dict.fromkeys(feeds))
+    return side_by_side(warehouse.spark, *loads)
 
 
 def quarantine_bad_records(
-    warehouse: Warehouse, files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS
+    warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS
 ) -> None:
     """Keep every bad record with its original bytes, once, so that its sender can correct it."""
     known = warehouse.read(QUARANTINED_RECORDS)
-    found = bad_records(files, feeds).join(known, list(QUARANTINED_RECORDS.key), "left_anti")
+    found = bad_records(lines, feeds).join(known, list(QUARANTINED_RECORDS.key), "left_anti")
     warehouse.publish(warehouse.stage_append(QUARANTINED_RECORDS, found))
 
 
-def sound_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Unsound files are the smaller list, so they are the one that is joined."""
-    return files.join(verdicts.where("not sound"), "file_id", "left_anti")
-
-
 def with_status(verdicts: DataFrame) -> DataFrame:
     """Verdicts as rows of the load log: a rejected file has loaded no records."""
     return verdicts.withColumns(
@@ -73,33 +68,34 @@ def with_status(verdicts: DataFrame) -> DataFrame:
 
 
 def _stage_append(
-    warehouse: Warehouse, feed: Feed, files: DataFrame, verdicts: DataFrame
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, verdicts: DataFrame
 ) -> tuple[list[Change], DataFrame]:
     """Add every record, repeats included. A table with ``loaded_at`` gets the arrival time."""
-    records = read_records(sound_files(files, verdicts), feed)
-    change = warehouse.stage_append(feed.table, records.withColumnRenamed("arrived_at", "loaded_at"))
-    return [change], verdicts
+    records = read_records(of_sound_files(lines, verdicts), feed)
+    stamped = records.withColumnRenamed("arrived_at", "loaded_at")
+    return [warehouse.stage_append(feed.table, stamped)], verdicts
 
 
 def _stage_refresh(
-    warehouse: Warehouse, feed: Feed, files: DataFrame, verdicts: DataFrame
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, verdicts: DataFrame
 ) -> tuple[list[Change], DataFrame]:
     """Each sound file replaces the whole table, so only the last one has to be read."""
-    last_id = verdicts.where("sound").selectExpr("max(struct(arrived_at, file_id)).file_id").first()[0]
+    sound = verdicts.where("sound")
+    last_id = sound.selectExpr("max(struct(arrived_at, file_id)).file_id").first()[0]
     if last_id is None:
         return [], verdicts
-    records = read_records(files.where(F.col("file_id") == last_id), feed)
+    records = read_records(lines.where(F.col("file_id") == last_id), feed)
     return [warehouse.stage_replace(feed.table, records)], verdicts
 
 
 def _stage_upsert(
-    warehouse: Warehouse, feed: Feed, files: DataFrame, verdicts: DataFrame
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, verdicts: DataFrame
 ) -> tuple[list[Change], DataFrame]:
-    """The last record of a key wins. Its first is an insert if the key is new; all others update."""
+    """A key's last record wins. Its first is an insert if the key is new; all others update."""
     table, key = feed.table, list(feed.table.key)
     values = [field.name for field in table.delivered_fields if field.name not in key]
     by_key = checkpoint(
-        read_records(sound_files(files, verdicts), feed)
+        read_records(of_sound_files(lines, verdicts), feed)
         .groupBy(*key)
         .agg(
             F.max_by(F.struct(*values), F.struct("arrived_at", "file_id", "line_no")).alias("last"),

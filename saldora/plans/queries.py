@@ -17,20 +17,9 @@ from saldora.plans import closing, exporting, loading, rebuilding, restating
 from saldora.plans.audit import procedure_log
 from saldora.plans.end_to_end import report_from_files
 from saldora.sources import feeds
-from saldora.sources.datasets import read_table, trial_warehouse
+from saldora.sources.datasets import trial_warehouse, waiting_lines
 from saldora.sources.warehouse import Warehouse
 
-# Every table that a dataset holds apart from its waiting files. Currencies come only as a feed.
-DATASET_TABLES = (
-    tables.POSTINGS,
-    tables.SNAPSHOTS,
-    tables.ACCOUNTS,
-    tables.RATES,
-    tables.LEDGERS,
-    *rebuilding.LOAN_TABLES,
-    *rebuilding.DAILY_BALANCE_TABLES,
-)
-
 
 def load_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance snapshots after upserting their waiting files."""
@@ -75,7 +64,7 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after loading all six detail tables, with the final size of each table."""
     warehouse = _start(spark, data_dir)
-    loading.load_feeds(warehouse, _files(spark, data_dir))
+    loading.load_feeds(warehouse, waiting_lines(spark, data_dir))
     sizes = union_all(
         warehouse.read(feed.table).selectExpr(f"'{feed.name}' as feed", "count(*) as table_rows")
         for feed in feeds.DETAIL_LAYER
@@ -87,10 +76,10 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each snapshot file inserts and updates when it is loaded, and when it is loaded again."""
-    warehouse, files = _start(spark, data_dir), _files(spark, data_dir)
-    first_run = loading.load_feed(warehouse, files, feeds.SNAPSHOTS)
-    loading.load_feed(warehouse, files, feeds.SNAPSHOTS, reload=True)
+    """What each snapshot file inserts and updates on a first load and on a second."""
+    warehouse, lines = _start(spark, data_dir), waiting_lines(spark, data_dir)
+    first_run = loading.load_feed(warehouse, lines, feeds.SNAPSHOTS)
+    loading.load_feed(warehouse, lines, feeds.SNAPSHOTS, reload=True)
     run_no = F.when(F.col("run_id") == first_run, 1).otherwise(2).alias("run_no")
     log = warehouse.read(tables.LOAD_LOG)
     return log.select(run_no, "file_id", "status", "inserted_count", "updated_count")
@@ -106,6 +95,17 @@ def turnover_period(spark: SparkSession, data_dir: str, period: Period = MONTH)
     return _with_turnover(spark, data_dir, period).read(tables.TURNOVER)
 
 
+def turnover_period_relaxed(
+    spark: SparkSession, data_dir: str, period: Period = MONTH
+) -> DataFrame:
+    """The turnover mart with one-sided days kept and versions holding on their end date."""
+    warehouse = _start(spark, data_dir)
+    closing.fill_turnover(
+        warehouse, period.first, period.last, require_both_sides=False, end_inclusive=True
+    )
+    return warehouse.read(tables.TURNOVER)
+
+
 def balance_seed(spark: SparkSession, data_dir: str, day: date = MONTH.eve) -> DataFrame:
     """The balance mart opened with a snapshot converted to roubles."""
     warehouse = _start(spark, data_dir)
@@ -124,9 +124,12 @@ def balance_day(spark: SparkSession, data_dir: str, day: date = MONTH.first) ->
 
 def balance_period(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The balance mart rolled from a snapshot through a period, without ambiguous accounts."""
-    warehouse = _with_turnover(spark, data_dir, period)
-    closing.fill_balances(warehouse, period.first, period.last, from_snapshot=True)
-    return warehouse.read(tables.BALANCES)
+    return _with_balances(spark, data_dir, period).read(tables.BALANCES)
+
+
+def rejected_accounts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """The accounts that the balance mart leaves out as ambiguous, each with the reason."""
+    return _with_balances(spark, data_dir, period).read(tables.REJECTED_ACCOUNTS)
 
 
 def f101_report(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
@@ -134,7 +137,9 @@ def f101_report(spark: SparkSession, data_dir: str, month: Period = MONTH) -> Da
     return _with_report(spark, data_dir, month).read(tables.FORM101)
 
 
-def f101_quarter_backfill(spark: SparkSession, data_dir: str, months: Period = QUARTER) -> DataFrame:
+def f101_quarter_backfill(
+    spark: SparkSession, data_dir: str, months: Period = QUARTER
+) -> DataFrame:
     """Form 101 for several months, with balances carried across the month ends."""
     return _with_report(spark, data_dir, months).read(tables.FORM101)
 
@@ -163,7 +168,7 @@ def month_close(spark: SparkSession, data_dir: str, month: Period = MONTH) -> Da
 def extracts_to_f101(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """The report's copy after loading the waiting files and closing the month on top of them."""
     warehouse = _start(spark, data_dir)
-    report_from_files(warehouse, _files(spark, data_dir), month.first)
+    report_from_files(warehouse, waiting_lines(spark, data_dir), month.first)
     return warehouse.read(tables.FORM101_COPY)
 
 
@@ -172,6 +177,14 @@ def posting_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return exporting.archive_postings(_start(spark, data_dir))
 
 
+def posting_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: the postings of an empty warehouse that was restored from the archive."""
+    original, restored = _start(spark, data_dir), trial_warehouse(spark, data_dir)
+    exporting.archive_postings(original)
+    exporting.restore_postings(restored, original.folders(tables.POSTING_ARCHIVE))
+    return restored.read(tables.POSTINGS).select(*tables.POSTING_VALUES)
+
+
 def late_posting_rerun(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2018, 4, 1)
 ) -> DataFrame:
@@ -198,7 +211,7 @@ def rate_correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     """The rouble turnover that changes when the waiting rate files are loaded."""
     warehouse = _start(spark, data_dir)
     restating.fill_movements(warehouse)
-    loading.load_feed(warehouse, _files(spark, data_dir), feeds.RATES)
+    loading.load_feed(warehouse, waiting_lines(spark, data_dir), feeds.RATES)
     return restating.restate_movements(warehouse)
 
 
@@ -212,7 +225,7 @@ def loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_holiday_info_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan holiday mart after loading the waiting deal and product files."""
     warehouse = _start(spark, data_dir)
-    rebuilding.reload_loan_holiday_mart(warehouse, _files(spark, data_dir))
+    rebuilding.reload_loan_holiday_mart(warehouse, waiting_lines(spark, data_dir))
     return warehouse.read(tables.LOAN_HOLIDAY_MART)
 
 
@@ -244,16 +257,12 @@ def deal_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _start(spark: SparkSession, data_dir: str) -> Warehouse:
-    return trial_warehouse(spark, data_dir, *DATASET_TABLES)
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, tables.EXTRACT_FILES)
+    return trial_warehouse(spark, data_dir, *tables.SOURCE_TABLES)
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = _start(spark, data_dir)
-    loading.load_feed(warehouse, _files(spark, data_dir), feed)
+    loading.load_feed(warehouse, waiting_lines(spark, data_dir), feed)
     return warehouse.read(feed.table)
 
 
@@ -263,6 +272,12 @@ def _with_turnover(spark: SparkSession, data_dir: str, period: Period) -> Wareho
     return warehouse
 
 
+def _with_balances(spark: SparkSession, data_dir: str, period: Period) -> Warehouse:
+    warehouse = _with_turnover(spark, data_dir, period)
+    closing.fill_balances(warehouse, period.first, period.last, from_snapshot=True)
+    return warehouse
+
+
 def _with_report(spark: SparkSession, data_dir: str, months: Period) -> Warehouse:
     warehouse = _start(spark, data_dir)
     closing.backfill(warehouse, months.first, months.last)

@@ -31,16 +31,18 @@ def rebuild(
 
 
 def build_loan_holiday_mart(warehouse: Warehouse) -> None:
+    """Store each deal version with its repayment holiday and product name."""
     rebuild(warehouse, tables.LOAN_HOLIDAY_MART, loan_holiday_mart, *LOAN_TABLES)
 
 
-def reload_loan_holiday_mart(warehouse: Warehouse, files: DataFrame) -> None:
+def reload_loan_holiday_mart(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load the waiting deal and product files, then rebuild the mart on the completed sources."""
-    load_feeds(warehouse, files, LOAN_SOURCES)
+    load_feeds(warehouse, lines, LOAN_SOURCES)
     build_loan_holiday_mart(warehouse)
 
 
 def build_daily_balance_mart(warehouse: Warehouse) -> None:
+    """Store each raw account with its currency name and its daily openings and closings."""
     rebuild(warehouse, tables.DAILY_BALANCE_MART, daily_balance_mart, *DAILY_BALANCE_TABLES)
 
 
@@ -50,7 +52,7 @@ def repair_daily_balance_mart(warehouse: Warehouse) -> None:
 
 
 def build_account_history(warehouse: Warehouse) -> None:
-    """Store the clean history next to the dimension, whose delivered versions loads still update."""
+    """Store the accounts' clean history beside the dimension, which loads go on updating."""
     rebuild(warehouse, tables.ACCOUNT_HISTORY, clean_history, tables.ACCOUNTS)
 
 

@@ -58,7 +58,7 @@ def top_accounts(movements: DataFrame, accounts: DataFrame, places: int = 10) ->
 def spikes(
     postings: DataFrame, look_back_days: int = 28, least_active_days: int = 5, factor: int = 5
 ) -> DataFrame:
-    """Days on which an account paid out over ``factor`` times the mean of its recent active days."""
+    """Days on which an account paid out over ``factor`` times its recent active days' mean."""
     recent = Window.partitionBy("account_rk").orderBy(F.unix_date("oper_date"))
     recent = recent.rangeBetween(-look_back_days, -1)
     return (
@@ -66,7 +66,10 @@ def spikes(
         .groupBy(F.col("debet_account_rk").alias("account_rk"), "oper_date")
         .agg(total("debet_amount").alias("debet_amount"))
         .withColumns(
-            {"prior_days": F.count("*").over(recent), "prior_amount": F.sum("debet_amount").over(recent)}
+            {
+                "prior_days": F.count("*").over(recent),
+                "prior_amount": F.sum("debet_amount").over(recent),
+            }
         )
         .withColumn("prior_amount", money("prior_amount"))
         .where(f"prior_days >= {least_active_days}")

@@ -7,11 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from saldora.defaults import MONTH, QUARTER
 from saldora.functions.periods import Period
 from saldora.marts.balances import balance_spans, daily_balances, seed_balances
+from saldora.marts.form101 import form101
 from saldora.marts.queries import postings_in_roubles, turnover_all_movements
 from saldora.marts.turnover import all_movements, daily_sums, standard_turnover
+from saldora.plans.closing import fill_balances, fill_turnover
 from saldora.reports import flows, positions, trial_balance
-from saldora.sources.datasets import read_table, read_tables
-from saldora.tables import ACCOUNTS, LEDGERS, POSTINGS, RATES, SNAPSHOTS
+from saldora.sources.datasets import read_table, read_tables, trial_warehouse
+from saldora.tables import (
+    ACCOUNTS,
+    BALANCES,
+    LEDGERS,
+    POSTINGS,
+    RATES,
+    SNAPSHOTS,
+    SOURCE_TABLES,
+    TURNOVER,
+)
 
 
 def account_turnover_sheet(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
@@ -27,6 +38,17 @@ def f101_corrected(spark: SparkSession, data_dir: str, month: Period = MONTH) ->
     return trial_balance.corrected_form101(sheet, read_table(spark, data_dir, LEDGERS), month)
 
 
+def f101_reconciliation(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
+    """By how much each ledger's figures in Form 101 differ from those that add up."""
+    warehouse = trial_warehouse(spark, data_dir, *SOURCE_TABLES)
+    fill_turnover(warehouse, month.first, month.last)
+    fill_balances(warehouse, month.first, month.last, from_snapshot=True)
+    standard = form101(
+        *map(warehouse.read, (ACCOUNTS, LEDGERS, BALANCES, TURNOVER)), month, merge_keys=True
+    )
+    return trial_balance.form101_differences(standard, f101_corrected(spark, data_dir, month))
+
+
 def ledger_rollup(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """The month's trial balance with subtotals at every level of the chart of accounts."""
     sheet = account_turnover_sheet(spark, data_dir, month)
@@ -46,7 +68,9 @@ def fx_revaluation(spark: SparkSession, data_dir: str, period: Period = MONTH) -
     return positions.open_currency_positions(balances, accounts, rates, period)
 
 
-def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+def negative_balance_spells(
+    spark: SparkSession, data_dir: str, period: Period = MONTH
+) -> DataFrame:
     """The stretches of days in which an account's rolled balance was negative."""
     return positions.negative_spells(_balances(spark, data_dir, period))
 

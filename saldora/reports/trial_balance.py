@@ -1,5 +1,7 @@
 """Trial balances that add up: per account, per ledger, up the chart of accounts and per day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ CHART_LEVELS = ("chapter", "section_number", "ledger1_account", "ledger_account"
 
 
 def account_sheet(
-    snapshots: DataFrame, movements: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period
+    snapshots: DataFrame,
+    movements: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    period: Period,
 ) -> DataFrame:
     """One row per account with opening, debit, credit and closing in roubles.
 
@@ -36,9 +42,15 @@ def account_sheet(
         "account_rk", "debet_amount_rub as debet_rub", "credit_amount_rub as credit_rub"
     )
     given = SHEET_MEASURES[:-1]
-    amounts = union_all([opening, moved]).groupBy("account_rk").agg(*(total(m).alias(m) for m in given))
+    amounts = union_all([opening, moved]).groupBy("account_rk").agg(
+        *(total(m).alias(m) for m in given)
+    )
     versions = touching(with_validity(accounts), period).select(
-        "account_rk", "valid_from", ledger_of().alias("ledger_account"), "char_type", "currency_code"
+        "account_rk",
+        "valid_from",
+        ledger_of().alias("ledger_account"),
+        "char_type",
+        "currency_code",
     )
     return (
         greatest_per_key(versions, ["account_rk"], ["valid_from"])
@@ -63,6 +75,31 @@ def corrected_form101(sheet: DataFrame, ledgers: DataFrame, period: Period) -> D
     )
 
 
+def form101_differences(standard: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The ledger totals in which the established report differs from the corrected one.
+
+    ``standard`` must be built with ``merge_keys``, so that all its rows belong to a ledger. Its
+    turnover and closing repeat on each row of a ledger and count once here.
+    """
+
+    def totals(report: DataFrame, name: str, repeated: Sequence[str] = ()) -> DataFrame:
+        per_ledger = report.groupBy("ledger_account").agg(
+            *(
+                money(f"{'max' if measure in repeated else 'sum'}({measure}_total)").alias(measure)
+                for measure in FORM101_MEASURES
+            )
+        )
+        return per_ledger.unpivot("ledger_account", list(FORM101_MEASURES), "measure", name)
+
+    return (
+        totals(standard, "reported_rub", repeated=FORM101_MEASURES[1:])
+        .join(totals(corrected, "corrected_rub"), ["ledger_account", "measure"], "full")
+        .fillna(0)
+        .withColumn("difference_rub", money("reported_rub - corrected_rub"))
+        .where("difference_rub != 0")
+    )
+
+
 def chart_rollup(sheet: DataFrame, ledgers: DataFrame) -> DataFrame:
     """``account_sheet`` summed per account type at every level of the chart of accounts.
 

@@ -1,8 +1,11 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, its shared folder for intermediate results, and concurrent work in it."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # The jobs give the same results in any session with ANSI arithmetic; these settings suit them best.
@@ -12,7 +15,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -51,3 +56,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the planner learns the true size of the rows.
+
+    A plain checkpoint inherits the estimate of its plan. Iterated self-joins multiply that estimate
+    until merely computing it takes longer than the job.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side[Result](spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark work at once, so that small tables do not wait for large ones.
+
+    Every task runs to its end even if another fails; the first failure is then raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in running]

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldora.schema import Table
 from saldora.session import shared_folder
+from saldora.sources.deliveries import file_lines
 from saldora.sources.warehouse import Warehouse
+from saldora.tables import EXTRACT_FILES
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -23,6 +25,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV files that wait in the dataset's table of files."""
+    return file_lines(read_table(spark, data_dir, EXTRACT_FILES))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table's files as a stream: those already there, and any that are added later."""
     # A file stream wants a folder or a pattern; this pattern also matches a table of one file.

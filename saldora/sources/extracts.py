@@ -1,108 +1,38 @@
-"""Checking and reading delivered CSV files, any number at a time.
+"""Checking and typing the records of delivered CSV files, any number of files at a time.
 
-``files`` is always a DataFrame shaped like ``tables.EXTRACT_FILES``, with one row per file. Lines
-end in LF or CRLF and empty ones are skipped. The first line left is the header and the others are
-records. A file is *sound* if it has a header and no bad record.
+``lines`` is always a DataFrame from ``sources.deliveries``. Every line after a file's header is a
+record. A file is *sound* if it has a header and no bad record.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldora.functions.charsets import decode_raw, first_fitting_encoding, raw_bytes, raw_text
-from saldora.functions.csv_fields import field_text, is_of_type, split_fields, typed_value
+from saldora.functions.charsets import decode_raw, raw_bytes
+from saldora.functions.csv_fields import (
+    field_text,
+    is_of_type,
+    is_plainly_good,
+    split_fields,
+    typed_value,
+)
 from saldora.schema import Field
+from saldora.sources.deliveries import LINE_COLUMNS, of_feeds, per_feed
 from saldora.sources.feeds import Feed
 
-LINES_PER_CHUNK = 2_000
 
-
-def landed_files(spark: SparkSession, feed: Feed, path: str | list[str]) -> DataFrame:
-    """The ``*.csv`` files under ``path`` as deliveries of ``feed``.
-
-    A file arrives at its modification time. Its id follows from that time and its path, so a file
-    that is listed again keeps its id and one that is overwritten gets a new one.
-    """
-    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return listing.selectExpr(
-        "xxhash64(path, modificationTime) as file_id",
-        f"'{feed.name}' as feed",
-        "_metadata.file_name as file_name",
-        "cast(modificationTime as timestamp_ntz) as arrived_at",
-        "content as file_bytes",
-    )
-
-
-def of_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    return files.where(F.col("feed").isin([feed.name for feed in feeds]))
-
-
-def split_lines(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per non-empty line, or one with a null ``line_no`` for a file that has none.
-
-    ``file_bytes`` gives way to ``encoding``, ``line_no``, ``is_header``, ``raw_line``, ``line``
-    (null if it does not decode) and ``fields`` (null if it cannot be split). Files are cut into
-    chunks of lines and those are shared out, so one large file does not keep one task busy.
-    """
-    details = [name for name in files.columns if name != "file_bytes"]
-    chunk = rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_CHUNK}}}+"
-    leading_blanks = r"regexp_extract(raw, r'\A(?:\r?\n)*+', 0)"
-    encoding = _per_feed(
-        feeds, lambda f: f.encodings, lambda names: first_fitting_encoding("file_bytes", names)
-    )
-    fields = _per_feed(
-        feeds, lambda f: f.dialect.separator, lambda sep: F.expr(split_fields("line", sep))
-    )
-    return (
-        of_feeds(files, feeds)
-        .withColumns({"encoding": encoding, "raw": raw_text("file_bytes")})
-        .selectExpr(*details, "encoding", "raw", f"{leading_blanks} as blanks")
-        .selectExpr(
-            *details,
-            "encoding",
-            r"regexp_count(blanks, r'\n') + 1L as header_no",
-            f"posexplode_outer(regexp_extract_all(substring(raw, length(blanks) + 1), r'{chunk}', 0))"
-            " as (chunk_no, chunk)",
-        )
-        .repartition("file_id", "chunk_no")
-        .selectExpr("*", r"posexplode_outer(split(chunk, r'\r?\n')) as (place, raw_line)")
-        .where("raw_line is null or raw_line != ''")
-        .selectExpr(
-            *details,
-            "encoding",
-            f"header_no + chunk_no * {LINES_PER_CHUNK}L + place as line_no",
-            "chunk_no = 0 and place = 0 as is_header",
-            "raw_line",
-        )
-        .withColumn("line", decode_raw("raw_line", "encoding", [e for f in feeds for e in f.encodings]))
-        .withColumn("fields", fields)
-    )
-
-
-def bad_records(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Every bad record with its original bytes, the ``reason`` and the column that is at fault."""
-    return split_lines(files, feeds).select(
-        "file_id",
-        "line_no",
-        "feed",
-        F.inline(_first_fault(feeds)),
-        raw_bytes("raw_line").alias("line_bytes"),
-    )
-
-
-def check_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def check_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One verdict per file, without loading anything.
 
-    ``file_bytes`` gives way to ``encoding``, ``record_count``, ``bad_records``, ``sound`` and, for
-    an unsound file, an ``error_message`` that names its first fault.
+    The file's own columns come with ``record_count``, ``bad_records``, ``sound`` and, for an
+    unsound file, an ``error_message`` that names its first fault.
     """
-    details = [name for name in files.columns if name != "file_bytes"]
+    details = [name for name in lines.columns if name not in LINE_COLUMNS]
     return (
-        split_lines(files, feeds)
-        .select(*details, "encoding", "line_no", "is_header", F.inline_outer(_first_fault(feeds)))
-        .groupBy(*details, "encoding")
+        _screened(lines, feeds)
+        .select(*details, "line_no", "is_header", F.inline_outer(_first_fault(feeds)))
+        .groupBy(*details)
         .agg(
             F.expr("count_if(is_header) > 0 as has_header"),
             F.expr("count_if(not is_header) as record_count"),
@@ -121,26 +51,66 @@ def check_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def read_records(sound_files: DataFrame, feed: Feed) -> DataFrame:
+def bad_records(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Every bad record with its original bytes, the ``reason`` and the column that is at fault."""
+    return _screened(lines, feeds).select(
+        "file_id",
+        "line_no",
+        "feed",
+        F.inline(_first_fault(feeds)),
+        raw_bytes("raw_line").alias("line_bytes"),
+    )
+
+
+def of_sound_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Unsound files are the shorter list, so they are the one that is joined."""
+    return lines.join(verdicts.where("not sound"), "file_id", "left_anti")
+
+
+def read_records(sound_lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of sound files, with ``arrived_at``, ``file_id`` and ``line_no``."""
-    values = (
-        f"{typed_value(field_text(f'fields[{place}]'), field.type, feed.dialect.date_format)} as {field.name}"
-        for place, field in enumerate(feed.table.delivered_fields)
+
+    def value(place: int, field: Field) -> str:
+        text = field_text(f"fields[{place}]")
+        return f"{typed_value(text, field.type, feed.dialect.date_format)} as {field.name}"
+
+    values = [value(place, field) for place, field in enumerate(feed.table.delivered_fields)]
+    return (
+        decoded(sound_lines.where("not is_header"), [feed])
+        .withColumn("fields", fields_of("line", [feed]))
+        .selectExpr(*values, "arrived_at", "file_id", "line_no")
+    )
+
+
+def decoded(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The lines of ``feeds`` with their text as ``line``, which is null if it does not decode."""
+    encodings = [name for feed in feeds for name in feed.encodings]
+    return of_feeds(lines, feeds).withColumn("line", decode_raw("raw_line", "encoding", encodings))
+
+
+def fields_of(line: str, feeds: Sequence[Feed]) -> Column:
+    """The still quoted fields of a line, split by the separator of the row's feed."""
+    return per_feed(
+        feeds, lambda feed: feed.dialect.separator, lambda sep: F.expr(split_fields(line, sep))
     )
-    records = split_lines(sound_files, [feed]).where("not is_header")
-    return records.selectExpr(*values, "arrived_at", "file_id", "line_no")
 
 
-def _per_feed(feeds: Sequence[Feed], setting: Callable, build: Callable[..., Column]) -> Column:
-    """An expression that depends on a setting of the row's feed, built once per distinct setting."""
-    names = defaultdict(list)
-    for feed in feeds:
-        names[setting(feed)].append(feed.name)
-    return F.coalesce(*(F.when(F.col("feed").isin(names[value]), build(value)) for value in names))
+def _screened(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Lines with ``is_suspect`` and, for those that are, their ``fields``."""
+    plainly_good = per_feed(
+        feeds,
+        lambda feed: feed,
+        lambda feed: F.expr(is_plainly_good("line", feed.table.delivered_fields, feed.dialect)),
+    )
+    return (
+        decoded(lines, feeds)
+        .withColumn("is_suspect", F.expr("is_header <=> false") & ~plainly_good.eqNullSafe(True))
+        .withColumn("fields", F.when(F.col("is_suspect"), fields_of("line", feeds)))
+    )
 
 
 def _first_fault(feeds: Sequence[Feed]) -> Column:
-    """For a row of ``split_lines``, an array with its leftmost ``(reason, column_name)`` or none.
+    """For a screened line, an array with its leftmost ``(reason, column_name)`` or none.
 
     The fields' rules are data in the expression, so a single pass serves any mix of feeds.
     """
@@ -172,7 +142,7 @@ def _first_fault(feeds: Sequence[Feed]) -> Column:
     texts = f"transform(fields, field -> {field_text('field')})"
     findings = f"zip_with({texts}, {rules}, (text, rule) -> {fault(reason, 'rule.name')})"
     return F.expr(
-        f"""case when line_no is null or is_header then null
+        f"""case when not is_suspect then null
                  when line is null then array({fault("'encoding'")})
                  when not array_size(fields) <=> array_size({rules})
                      then array({fault("'field_count'")})

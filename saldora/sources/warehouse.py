@@ -92,7 +92,7 @@ class Warehouse:
     def stage_replace(
         self, table: Table, rows: DataFrame, partitions: Iterable | None = None
     ) -> Change:
-        """Replace the whole table, or the given partitions even where ``rows`` leaves them empty."""
+        """Replace the whole table, or just ``partitions``, also those that get no rows."""
         replaced = _as_text(partitions)
         folders = self._write(table, rows)
         if replaced is not None and (strays := set(map(_partition_of, folders)) - replaced):

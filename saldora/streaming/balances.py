@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldora.marts.daily_balances import one_per_day
-from saldora.plans.steps import side_by_side
-from saldora.session import checkpoint
+from saldora.session import checkpoint, side_by_side
 from saldora.sources.warehouse import Change, Warehouse
 from saldora.streaming.runner import start_stream
 from saldora.streaming.tables import CORRECTED_BALANCES, LAST_CLOSINGS
@@ -56,7 +55,9 @@ def _recomputed_days(warehouse: Warehouse, arrived: DataFrame, earliest: date) -
             "struct(previous_out_sum as closing) as stored_previous",
         )
     )
-    new = arrived.selectExpr(*key, "(account_out_sum as closing, account_in_sum as opening) as new_sums")
+    new = arrived.selectExpr(
+        *key, "(account_out_sum as closing, account_in_sum as opening) as new_sums"
+    )
     last_closings = warehouse.read(LAST_CLOSINGS).selectExpr(
         "account_rk", "struct(account_out_sum as closing) as last_stored"
     )
@@ -67,6 +68,7 @@ def _recomputed_days(warehouse: Warehouse, arrived: DataFrame, earliest: date) -
         F.first("stored_previous", ignorenulls=True).over(whole_account),
         "last_stored",
     )
+    unchanged = "sums <=> stored_sums and previous_out_sum <=> stored_previous.closing"
     return (
         stored.join(new, key, "full")
         .join(last_closings, "account_rk", "left")
@@ -77,14 +79,15 @@ def _recomputed_days(warehouse: Warehouse, arrived: DataFrame, earliest: date) -
                 "is_last": F.lead("effective_date").over(by_day).isNull(),
             }
         )
+        .withColumn("corrected", F.expr("coalesce(sums.opening != previous_out_sum, false)"))
         .selectExpr(
             *key,
-            "if(sums.opening != previous_out_sum, previous_out_sum, sums.opening) as account_in_sum",
+            "if(corrected, previous_out_sum, sums.opening) as account_in_sum",
             "sums.closing as account_out_sum",
-            "coalesce(sums.opening != previous_out_sum, false) as corrected",
+            "corrected",
             "sums.opening as delivered_in_sum",
             "previous_out_sum",
-            "not (sums <=> stored_sums and previous_out_sum <=> stored_previous.closing) as is_revised",
+            f"not ({unchanged}) as is_revised",
             "is_last",
         )
     )

@@ -1,4 +1,4 @@
-"""Loading CSV files as they land. The stream has one row per file, as in ``sources.extracts``."""
+"""Loading CSV files as they land. The stream is shaped like ``tables.EXTRACT_FILES``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from saldora.controls.files import validate_files
 from saldora.operators.merge import greatest_per_key
 from saldora.plans.audit import LoadRun
-from saldora.plans.loading import sound_files, with_status
-from saldora.plans.steps import side_by_side
-from saldora.session import checkpoint
+from saldora.plans.loading import with_status
+from saldora.session import checkpoint, side_by_side
 from saldora.sources import feeds
-from saldora.sources.extracts import check_files, of_feeds, read_records
+from saldora.sources.deliveries import file_lines, of_feeds
+from saldora.sources.extracts import check_files, of_sound_files, read_records
 from saldora.sources.warehouse import Change, Warehouse, partitions_of
 from saldora.streaming.runner import start_stream
 from saldora.streaming.tables import LOADED_DIGESTS, QUARANTINED_FILES, TRACED_ACCOUNTS
@@ -46,7 +46,8 @@ def load_posting_files(
                 }
             )
         )
-        records = read_records(batch.join(outcomes.where("not counts"), "file_id", "left_anti"), feed)
+        counted = batch.join(outcomes.where("not counts"), "file_id", "left_anti")
+        records = read_records(file_lines(counted), feed)
         postings = records.withColumnRenamed("arrived_at", "loaded_at")
         unsound = batch.join(outcomes.where("not sound"), "file_id", "left_semi")
         changes = side_by_side(
@@ -72,9 +73,10 @@ def upsert_account_files(
 
     def stage(batch: DataFrame) -> list[Change]:
         run = LoadRun(warehouse, feed.name)
-        verdicts = checkpoint(check_files(batch, [feed]))
-        records = read_records(sound_files(batch, verdicts), feed).withColumnsRenamed(RECORD_ORDER)
-        records = checkpoint(records)
+        lines = file_lines(batch)
+        verdicts = checkpoint(check_files(lines, [feed]))
+        records = read_records(of_sound_files(lines, verdicts), feed)
+        records = checkpoint(records.withColumnsRenamed(RECORD_ORDER))
         touched = partitions_of(records, TRACED_ACCOUNTS)
         rivals = warehouse.read(TRACED_ACCOUNTS, touched).unionByName(records)
         latest = greatest_per_key(rivals, TRACED_ACCOUNTS.key, list(RECORD_ORDER.values()))

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldora.marts.loan_holidays import DEAL_VERSION, deals_on_holiday
 from saldora.operators.merge import union_all
-from saldora.plans.steps import side_by_side
+from saldora.session import side_by_side
 from saldora.sources.warehouse import Change, Warehouse, partitions_of
 from saldora.streaming.runner import start_stream
 from saldora.streaming.tables import MATCHED_HOLIDAYS, SEEN_DEALS, SEEN_HOLIDAYS
@@ -27,7 +27,8 @@ def match_loan_holidays(
         new_holidays = SEEN_HOLIDAYS.conform(batch.where("not is_deal"))
         all_holidays = warehouse.read(SEEN_HOLIDAYS, months).union(new_holidays)
         products = warehouse.read(PRODUCTS)
-        matches = deals_on_holiday(warehouse.read(SEEN_DEALS, months), new_holidays, products).union(
+        earlier_deals = warehouse.read(SEEN_DEALS, months)
+        matches = deals_on_holiday(earlier_deals, new_holidays, products).union(
             deals_on_holiday(new_deals, all_holidays, products)
         )
         return side_by_side(

@@ -13,8 +13,7 @@ from saldora.marts.dimensions import current_accounts
 from saldora.marts.postings import SIDES, legs, side_amount
 from saldora.marts.turnover import daily_sums, standard_turnover
 from saldora.operators.temporal import distinct_days
-from saldora.plans.steps import side_by_side
-from saldora.session import checkpoint
+from saldora.session import checkpoint, side_by_side
 from saldora.sources.warehouse import Change, Warehouse
 from saldora.streaming.runner import start_stream
 from saldora.streaming.tables import ARRIVAL_HOURS, DAILY_SUMS, DISTINCT_POSTINGS, POSITIONS
@@ -71,11 +70,11 @@ def maintain_positions(
     )
 
     def stage(changed: DataFrame) -> list[Change]:
-        balance = F.expr("coalesce(balance_out, 0)") + signed_movement("debet_amount", "credit_amount")
+        movement = signed_movement("debet_amount", "credit_amount")
         positions = (
             changed.join(warehouse.read(SNAPSHOTS, [snapshot_day]), "account_rk", "left")
             .join(current_accounts(warehouse.read(ACCOUNTS), "char_type"), "account_rk", "left")
-            .withColumn("balance", balance)
+            .withColumn("balance", F.expr("coalesce(balance_out, 0)") + movement)
         )
         return [warehouse.stage_upsert(POSITIONS, checkpoint(POSITIONS.conform(positions)))]
 
@@ -101,19 +100,25 @@ def keep_distinct_postings(
         )
         return [warehouse.stage_append(DISTINCT_POSTINGS, fresh)]
 
-    return start_stream(warehouse, "distinct_postings", postings.select(*POSTING_VALUES), stage, every)
+    return start_stream(
+        warehouse, "distinct_postings", postings.select(*POSTING_VALUES), stage, every
+    )
 
 
 def monitor_arrivals(
     warehouse: Warehouse, postings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep, per clock hour of loading, the volume, the late and incomplete rows and the oldest day."""
+    """Keep, per clock hour of loading, its volume, late and incomplete rows and oldest day."""
     hours = (
         postings.groupBy(F.window("loaded_at", "1 hour"))
         .agg(
             F.expr("count(*) as postings"),
-            F.expr(f"count_if(datediff(loaded_at, oper_date) >= {LATE_AFTER_DAYS}) as late_postings"),
-            F.expr("count_if(credit_amount is null or debet_amount is null) as incomplete_postings"),
+            F.expr(
+                f"count_if(datediff(loaded_at, oper_date) >= {LATE_AFTER_DAYS}) as late_postings"
+            ),
+            F.expr(
+                "count_if(credit_amount is null or debet_amount is null) as incomplete_postings"
+            ),
             F.expr("min(oper_date) as oldest_oper_date"),
         )
         .withColumn("hour_start", F.col("window.start"))

@@ -31,7 +31,9 @@ def start_stream(
             # A stateful stream saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{job} is at batch {published}, but its checkpoint is at {batch_no}")
+            raise RuntimeError(
+                f"{job} is at batch {published}, but its checkpoint is at {batch_no}"
+            )
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -35,7 +35,9 @@ POSITIONS = Table(
         Field("balance", MONEY),
     ),
     key=("account_rk",),
-    partitioning=Partitioning("bucket", f"pmod(xxhash64(account_rk), {POSITION_BUCKETS})", "bigint"),
+    partitioning=Partitioning(
+        "bucket", f"pmod(xxhash64(account_rk), {POSITION_BUCKETS})", "bigint"
+    ),
 )
 
 DISTINCT_POSTINGS = Table(

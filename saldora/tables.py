@@ -191,6 +191,12 @@ CURRENCY_NAMES = Table(
     ),
 )
 
+# The tables of a dataset, apart from its waiting files. Currencies come only as a feed.
+SOURCE_TABLES = (
+    *(POSTINGS, SNAPSHOTS, ACCOUNTS, RATES, LEDGERS),
+    *(DEALS, HOLIDAYS, PRODUCTS, RAW_ACCOUNTS, RAW_BALANCES, CURRENCY_NAMES),
+)
+
 # CSV files that wait to be loaded, one row per file; ``feed`` names the table that a file is for.
 EXTRACT_FILES = Table(
     "extract_file",

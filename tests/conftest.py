@@ -6,6 +6,7 @@ import pytest
 from saldora.session import build_session
 from saldora.sources.warehouse import Warehouse
 from tests.support.awkward import write_awkward_dataset
+from tests.support.running import run_together
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -14,6 +15,7 @@ pytest.register_assert_rewrite("tests.support.compare")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -44,3 +46,16 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def query_results(request, spark, data_dir):
+    """The results of all queries that the selected tests name in a ``query`` mark."""
+    marks = (item.get_closest_marker("query") for item in request.session.items)
+    return run_together(spark, data_dir, sorted({mark.args[0] for mark in marks if mark}))
+
+
+@pytest.fixture
+def result(request, query_results):
+    """What the test's query returns on ``data_dir``, as an Arrow table."""
+    return query_results[request.node.get_closest_marker("query").args[0]].result()

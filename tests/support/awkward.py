@@ -78,7 +78,8 @@ class Maker:
         if field.type == "date":
             if name == "on_date":
                 return self.pick(YEAR_END, self.pick(*DAYS))
-            days = LOAN_DAYS if name.startswith(("effective_f", "effective_t", "loan", "deal")) else DAYS
+            of_loans = name.startswith(("effective_from", "effective_to", "loan", "deal"))
+            days = LOAN_DAYS if of_loans else DAYS
             far_ends = [date(2999, 12, 31), date(9999, 12, 31)] * (len(days) // 6)
             return self.pick(*days, *(far_ends if name.endswith(("end_date", "to_date")) else ()))
         if name == "reduced_cource":
@@ -140,7 +141,8 @@ class Maker:
         if isinstance(value, date):
             width = self.pick(1, 2)
             text = feed.dialect.date_format.replace("yyyy", str(value.year))
-            text = text.replace("MM", f"{value.month:0{width}}").replace("dd", f"{value.day:0{width}}")
+            text = text.replace("MM", f"{value.month:0{width}}")
+            text = text.replace("dd", f"{value.day:0{width}}")
         elif isinstance(value, Decimal):
             text = self.pick(f"{value:f}", f"{value:.8f}5", f"{value:.8f}49")
         else:

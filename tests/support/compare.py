@@ -4,14 +4,17 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from saldora.plain_sql import statements
 
 
 def tuples(rows) -> list[tuple]:
-    """The rows of a DataFrame, or of a list of dicts or tuples."""
-    rows = rows.collect() if hasattr(rows, "collect") else rows
+    """The rows of a DataFrame, an Arrow table, or a list of dicts or tuples."""
+    if isinstance(rows, DataFrame | pa.Table):
+        rows = _as_arrow(rows).to_pylist()
     return [tuple(row.values()) if isinstance(row, dict) else tuple(row) for row in rows]
 
 
@@ -35,12 +38,16 @@ def run_sql(data_dir: str, sql: str):
 
 def assert_matches_sql(result, data_dir: str, name: str) -> None:
     """``result`` has the columns, types and rows of the plain SQL statement called ``name``."""
-    expected, actual = run_sql(data_dir, statements()[name]), result.toArrow()
+    expected, actual = run_sql(data_dir, statements()[name]), _as_arrow(result)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _exact_part(row: tuple) -> tuple:
     return tuple(float if isinstance(value, float) else value for value in row)
 

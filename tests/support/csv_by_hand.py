@@ -16,7 +16,7 @@ FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 LIMITS = {"int": 2**31, "bigint": 2**63, MONEY: 10**15, RATE: 10**6}
 
 # A private-use character that stands in for a bare CR, which Python's reader takes for a line end.
-HIDDEN_CR = ""
+HIDDEN_CR = "\ue000"
 
 
 @dataclass

@@ -52,7 +52,10 @@ def frame(spark, table: Table, rows):
 def store(warehouse, contents: dict) -> None:
     """Replace warehouse tables with the given rows."""
     warehouse.publish(
-        *(warehouse.stage_replace(t, frame(warehouse.spark, t, rows)) for t, rows in contents.items())
+        *(
+            warehouse.stage_replace(t, frame(warehouse.spark, t, rows))
+            for t, rows in contents.items()
+        )
     )
 
 

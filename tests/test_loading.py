@@ -6,9 +6,7 @@ from decimal import Decimal
 import pytest
 
 from saldora import tables
-from saldora.controls import queries as controls
 from saldora.plain_sql import statements
-from saldora.plans import queries as plans
 from saldora.schema import MONEY
 from saldora.sources import feeds
 from tests.support import csv_by_hand
@@ -17,30 +15,33 @@ from tests.support.csv_by_hand import loaded_table, read_files
 from tests.support.rows import dataset_rows, write_dataset
 
 LOADS = {
-    feeds.SNAPSHOTS: plans.load_balances,
-    feeds.POSTINGS: plans.load_postings,
-    feeds.ACCOUNTS: plans.load_accounts,
-    feeds.CURRENCIES: plans.load_currencies,
-    feeds.RATES: plans.load_exchange_rates,
-    feeds.LEDGERS: plans.load_ledger_accounts,
-    feeds.DEALS: plans.load_deals,
-    feeds.PRODUCTS: plans.load_products,
+    feeds.SNAPSHOTS: "load_balances",
+    feeds.POSTINGS: "load_postings",
+    feeds.ACCOUNTS: "load_accounts",
+    feeds.CURRENCIES: "load_currencies",
+    feeds.RATES: "load_exchange_rates",
+    feeds.LEDGERS: "load_ledger_accounts",
+    feeds.DEALS: "load_deals",
+    feeds.PRODUCTS: "load_products",
 }
 
 
 def after_loading(data_dir, folder, *loaded_feeds) -> str:
     """A copy of the dataset with the files of some feeds applied by hand."""
-    contents = {table: dataset_rows(data_dir, table) for table in plans.DATASET_TABLES}
+    contents = {table: dataset_rows(data_dir, table) for table in tables.SOURCE_TABLES}
     contents |= {feed.table: loaded_table(data_dir, feed) for feed in loaded_feeds}
     return write_dataset(folder, contents)
 
 
-@pytest.mark.parametrize("feed", LOADS, ids=lambda feed: feed.name)
-def test_loaded_table(spark, data_dir, feed):
-    assert_same_rows(LOADS[feed](spark, data_dir), loaded_table(data_dir, feed))
+@pytest.mark.parametrize(
+    "feed", [pytest.param(f, id=name, marks=pytest.mark.query(name)) for f, name in LOADS.items()]
+)
+def test_loaded_table(result, data_dir, feed):
+    assert_same_rows(result, loaded_table(data_dir, feed))
 
 
-def test_detail_layer_logs_every_file(spark, data_dir):
+@pytest.mark.query("load_detail_layer")
+def test_detail_layer_logs_every_file(result, data_dir):
     sizes = {feed.name: len(loaded_table(data_dir, feed)) for feed in feeds.DETAIL_LAYER}
     expected = [
         (file.file_id, file.row["feed"], file.row["file_name"])
@@ -48,11 +49,12 @@ def test_detail_layer_logs_every_file(spark, data_dir):
         + (sizes[file.row["feed"]],)
         for file in read_files(data_dir, *feeds.DETAIL_LAYER)
     ]
-    log = plans.load_detail_layer(spark, data_dir).collect()
-    assert_same_rows([(*row[:5], bool(row.error_message), row.table_rows) for row in log], expected)
+    log = [{**row, "error_message": bool(row["error_message"])} for row in result.to_pylist()]
+    assert_same_rows(log, expected)
 
 
-def test_reload_counts_inserts_and_updates(spark, data_dir):
+@pytest.mark.query("reload_balances")
+def test_reload_counts_inserts_and_updates(result, data_dir):
     files = read_files(data_dir, feeds.SNAPSHOTS)
     stored, expected = dataset_rows(data_dir, tables.SNAPSHOTS), []
     for run_no in (1, 2):
@@ -61,29 +63,34 @@ def test_reload_counts_inserts_and_updates(spark, data_dir):
             inserted = inserts[file.file_id]
             outcome = ("SUCCESS", inserted, len(file.records) - inserted)
             expected.append((run_no, file.file_id, *(outcome if file.sound else ("FAILED", 0, 0))))
-    assert_same_rows(plans.reload_balances(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_validation(spark, data_dir):
+@pytest.mark.query("extract_validation")
+def test_validation(result, data_dir):
     expected, seen = [], set()
     for file in read_files(data_dir, *feeds.ALL_FEEDS):
         feed, content, bad = file.row["feed"], file.row["file_bytes"], len(file.faults)
         counts = (len(file.records) + bad, bad)
-        expected.append((file.file_id, feed, file.encoding, *counts, file.sound, (feed, content) in seen))
+        expected.append(
+            (file.file_id, feed, file.encoding, *counts, file.sound, (feed, content) in seen)
+        )
         seen.add((feed, content))
-    assert_same_rows(controls.extract_validation(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_bad_records(spark, data_dir):
+@pytest.mark.query("extract_bad_records")
+def test_bad_records(result, data_dir):
     expected = [
         (file.file_id, line_no, file.row["feed"], reason, column)
         for file in read_files(data_dir, *feeds.ALL_FEEDS)
         for line_no, reason, column, _ in file.faults
     ]
-    assert_same_rows(controls.extract_bad_records(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_type_inference(spark, data_dir):
+@pytest.mark.query("extract_type_inference")
+def test_type_inference(result, data_dir):
     def inferred(texts):
         for name, value_type in (("integer", "bigint"), ("decimal", MONEY)):
             if all(csv_by_hand.to_value(text, value_type) is not None for text in texts):
@@ -97,29 +104,36 @@ def test_type_inference(spark, data_dir):
             cells = [record[place] for record in records if record and len(record) == len(header)]
             texts = [cell for cell in cells if cell is not None]
             zeros = any(re.fullmatch("0[0-9]+", text) for text in texts)
-            expected.append((file.file_id, place + 1, name, inferred(texts), cells.count(None), zeros))
-    assert_same_rows(controls.extract_type_inference(spark, data_dir), expected)
+            expected.append(
+                (file.file_id, place + 1, name, inferred(texts), cells.count(None), zeros)
+            )
+    assert_same_rows(result, expected)
 
 
-def test_report_from_files_equals_report_on_loaded_tables(spark, data_dir, tmp_path):
+@pytest.mark.query("extracts_to_f101")
+def test_report_from_files_equals_report_on_loaded_tables(result, data_dir, tmp_path):
     loaded = after_loading(data_dir, tmp_path, *feeds.DETAIL_LAYER)
-    assert_matches_sql(plans.extracts_to_f101(spark, data_dir), loaded, "load_f101_copy")
+    assert_matches_sql(result, loaded, "load_f101_copy")
 
 
-def test_loan_mart_reload_equals_mart_on_loaded_tables(spark, data_dir, tmp_path):
+@pytest.mark.query("loan_holiday_info_reload")
+def test_loan_mart_reload_equals_mart_on_loaded_tables(result, data_dir, tmp_path):
     loaded = after_loading(data_dir, tmp_path, *feeds.LOAN_SOURCES)
-    assert_matches_sql(plans.loan_holiday_info_reload(spark, data_dir), loaded, "loan_holiday_info")
+    assert_matches_sql(result, loaded, "loan_holiday_info")
 
 
-def test_rate_correction_lists_what_a_rebuild_changes(spark, data_dir, tmp_path):
+@pytest.mark.query("rate_correction_restatement")
+def test_rate_correction_lists_what_a_rebuild_changes(result, data_dir, tmp_path):
     def movements(folder):
         rows = run_sql(folder, statements()["movements_with_rate"]).to_pylist()
         return {(row["on_date"], row["account_rk"]): row for row in rows}
 
     after, expected = movements(after_loading(data_dir, tmp_path, feeds.RATES)), []
     for key, old in movements(data_dir).items():
-        changes = [after[key][name] - old[name] for name in ("credit_amount_rub", "debet_amount_rub")]
+        changes = [
+            after[key][name] - old[name] for name in ("credit_amount_rub", "debet_amount_rub")
+        ]
         if changes != [Decimal(0)] * 2:
             expected.append((*key, old["rate"], after[key]["rate"], *changes))
     assert expected
-    assert_same_rows(plans.rate_correction_restatement(spark, data_dir), expected)
+    assert_same_rows(result, expected)
