@@ -1,11 +1,13 @@
 """Segments of accounts with similar payment behaviour."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.marts.postings import legs
-from saldora.session import checkpoint
+from saldora.session import checkpoint, side_by_side
 
 # All three vary over orders of magnitude, so accounts are compared by their logarithms.
 FEATURES = ("log1p(legs)", "log1p(counterparties)", "log1p(mean_amount)")
@@ -27,8 +29,11 @@ def account_behaviour(postings: DataFrame) -> DataFrame:
     )
 
 
-def segment_accounts(postings: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Give each account a ``segment`` by k-means over its standardised behaviour."""
+def segment_accounts(postings: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
+    """Give each account a ``segment`` by k-means over its standardised behaviour.
+
+    One run can settle on a poor grouping, so the best of several seeded ``starts`` is kept.
+    """
     behaviour = checkpoint(account_behaviour(postings))
     shown = ["account_rk", "legs", "counterparties"]
     moments = behaviour.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in FEATURES)).first()
@@ -40,10 +45,12 @@ def segment_accounts(postings: DataFrame, segments: int = 4, seed: int = 1) -> D
     if not standardised:
         return behaviour.selectExpr(*shown, "0 as segment")
     points = behaviour.withColumn("features", F.expr(f"array({', '.join(standardised)})"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    runs = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01) for seed in range(starts)]
+    models = side_by_side(points.sparkSession, *(partial(run.fit, points) for run in runs))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     distances = ", ".join(
         " + ".join(f"pow(features[{axis}] - {value}d, 2)" for axis, value in enumerate(centre))
-        for centre in model.clusterCenters()
+        for centre in best.clusterCenters()
     )
     nearest = "int(array_position(distances, array_min(distances)) - 1) as segment"
     return points.selectExpr("*", f"array({distances}) as distances").selectExpr(*shown, nearest)

@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from saldora import tables
 from saldora.catalog import all_queries, all_tables
@@ -15,13 +15,21 @@ from saldora.plans.audit import FAILED
 from saldora.plans.end_to_end import report_from_files
 from saldora.session import build_session
 from saldora.sources.datasets import adopt_tables
-from saldora.sources.deliveries import landing_zone
+from saldora.sources.deliveries import landing_zone, stream_landed_files
 from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER
 from saldora.sources.warehouse import Warehouse
+from saldora.streaming.files import load_posting_files, upsert_account_files
 
 SHOWN_ROWS = 50
 FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+FILE_STREAMS = {
+    tables.POSTINGS.name: load_posting_files,
+    tables.ACCOUNTS.name: upsert_account_files,
+}
+PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: Period.parse}
+
 DAY = {"type": date.fromisoformat}
+CUT_OFF = {"type": datetime.fromisoformat}
 FLAG = {"action": "store_true"}
 TABLE = {"choices": sorted(all_tables()), "metavar": "table"}
 
@@ -65,14 +73,23 @@ def truncate(warehouse: Warehouse, table: str) -> None:
     warehouse.publish(warehouse.stage_truncate(all_tables()[table]))
 
 
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Merge the small files that many appends have left in a table."""
+    warehouse.publish(warehouse.stage_compact(all_tables()[table]))
+
+
+def stream(warehouse: Warehouse, landing: str, feed: str, every: str | None) -> None:
+    """Load one feed's files as they land, continuously with --every "1 minute" or else once."""
+    files = stream_landed_files(warehouse.spark, FEEDS[feed], f"{landing}/{feed}")
+    FILE_STREAMS[feed](warehouse, files, every).awaitTermination()
+
+
 def folders(warehouse: Warehouse, table: str, unused: bool) -> str:
     """List the folders that hold a table or export now, or those that it no longer uses."""
     listing = warehouse.unused_folders if unused else warehouse.folders
     return "\n".join(listing(all_tables()[table]))
 
 
-CUT_OFF = {"type": datetime.fromisoformat}
-
 # Each command with its job and the arguments that the job takes after the warehouse.
 COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     "adopt": (adopt, {"data_dir": {}}),
@@ -84,6 +101,7 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
             "--reload": FLAG,
         },
     ),
+    "stream": (stream, {"landing": {}, "feed": {"choices": FILE_STREAMS}, "--every": {}}),
     "turnover": (closing.fill_turnover, {"first": DAY, "last": {**DAY, "nargs": "?"}}),
     "seed": (closing.seed_balances, {"day": DAY}),
     "balance-day": (closing.fill_balance_day, {"day": DAY}),
@@ -107,37 +125,54 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     "dedup-deals": (rebuilding.deduplicate_deals, {}),
     "show": (show, {"table": TABLE}),
     "truncate": (truncate, {"table": TABLE}),
+    "compact": (compact, {"table": TABLE}),
     "folders": (folders, {"table": TABLE, "--unused": FLAG}),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    def add_command(group, name: str, function: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(function)
+        return group.add_parser(name, help=description.splitlines()[0], description=description)
+
     parser = argparse.ArgumentParser(prog="saldora", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, arguments) in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
+        command = add_command(commands, name, job)
         command.add_argument("warehouse", help="the warehouse's root folder")
         for argument, options in arguments.items():
             command.add_argument(argument, **options)
-    query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+    queries = add_command(commands, "query", run_query)
+    queries = queries.add_subparsers(dest="name", required=True, metavar="name")
+    for name, query in all_queries().items():
+        command = add_command(queries, name, query)
+        command.add_argument("data_dir", help="a dataset, or for a report also a warehouse")
+        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        for option in list(inspect.signature(query).parameters.values())[2:]:
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=PARSERS[option.annotation],
+                default=option.default,
+                help="default: %(default)s",
+            )
     return parser
 
 
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None, **dates
+) -> DataFrame | None:
+    """Run a named query and show its first rows or write all of them."""
+    result = all_queries()[name](spark, data_dir, **dates)
+    return result.write.parquet(output) if output else result
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     spark = build_session()
     if command == "query":
-        result = all_queries()[arguments["name"]](spark, arguments["data_dir"])
-        if arguments["output"]:
-            result.write.parquet(arguments["output"])
-            return
+        result = run_query(spark, **arguments)
     else:
         job, _ = COMMANDS[command]
         result = job(Warehouse(spark, arguments.pop("warehouse")), **arguments)

@@ -31,6 +31,12 @@ class Period:
         """The month that a report dated ``report_date`` covers."""
         return cls.month(cls.month(report_date).eve)
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """From text such as ``2018-01-01..2018-01-31``."""
+        first, last = text.split("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     def whole_months(self) -> Period:
         """This period widened to the start of its first month and the end of its last."""
         _, length = calendar.monthrange(self.last.year, self.last.month)

@@ -62,7 +62,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         lanes.scatter(edges, ["source"], by=["target"])
         .join(at_sources(nodes, "outgoing"), ["source", LANE])
         .selectExpr("source", LANE, "target", f"{damping}d * weight / outgoing as share")
-        .repartition("source", LANE)
+        .repartition(max(edges.rdd.getNumPartitions(), 1), "source", LANE)
         .persist()
     )
 

@@ -86,11 +86,12 @@ def close_month(warehouse: Warehouse, month: date) -> None:
     period = Period.month(month)
     emptied = (TURNOVER, BALANCES, REJECTED_ACCOUNTS, FORM101, PROCEDURE_LOG)
     steps = [lambda: [warehouse.stage_truncate(table) for table in emptied]]
-    run_steps(warehouse, f"close {period}", steps + closing_steps(warehouse, period))
+    steps += closing_steps(warehouse, period, from_snapshot=True)
+    run_steps(warehouse, f"close {period}", steps)
 
 
 def backfill(
-    warehouse: Warehouse, first_month: date, last_month: date, *, from_snapshot: bool = True
+    warehouse: Warehouse, first_month: date, last_month: date, *, from_snapshot: bool = False
 ) -> None:
     """Build marts and reports for a range of months at once, leaving other months as they are."""
     period = Period(first_month, last_month).whole_months()
@@ -98,9 +99,8 @@ def backfill(
     run_steps(warehouse, f"backfill {period}", steps)
 
 
-def closing_steps(
-    warehouse: Warehouse, months: Period, *, from_snapshot: bool = True
-) -> list[Step]:
+def closing_steps(warehouse: Warehouse, months: Period, *, from_snapshot: bool) -> list[Step]:
+    """Turnover, then balances, then the reports; each reads what the one before published."""
     return [
         lambda: stage_turnover(warehouse, months.days),
         lambda: stage_balances(warehouse, months, from_snapshot=from_snapshot),

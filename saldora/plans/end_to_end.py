@@ -26,7 +26,7 @@ def report_from_files(warehouse: Warehouse, lines: DataFrame, month: date) -> No
     period = Period.month(month)
     steps = [
         load,
-        *closing_steps(warehouse, period),
+        *closing_steps(warehouse, period, from_snapshot=True),
         lambda: stage_form101_export(warehouse),
         lambda: stage_form101_import(warehouse, warehouse.folders(FORM101_EXPORT)[0]),
     ]

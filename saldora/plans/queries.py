@@ -204,7 +204,7 @@ def late_posting_balance_restatement(
     warehouse = _start(spark, data_dir)
     restating.fill_turnover_as_of(warehouse, cut_off, period)
     closing.fill_balances(warehouse, period.first, period.last, from_snapshot=True)
-    return restating.restate_balances(warehouse, period, cut_off)
+    return restating.restate_balances(warehouse, period, cut_off, from_snapshot=True)
 
 
 def rate_correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,5 +280,5 @@ def _with_balances(spark: SparkSession, data_dir: str, period: Period) -> Wareho
 
 def _with_report(spark: SparkSession, data_dir: str, months: Period) -> Warehouse:
     warehouse = _start(spark, data_dir)
-    closing.backfill(warehouse, months.first, months.last)
+    closing.backfill(warehouse, months.first, months.last, from_snapshot=True)
     return warehouse

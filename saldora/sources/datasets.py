@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldora.schema import Table
 from saldora.session import shared_folder
-from saldora.sources.deliveries import file_lines
+from saldora.sources.deliveries import BYTES_PER_BATCH, file_lines
 from saldora.sources.warehouse import Warehouse
 from saldora.tables import EXTRACT_FILES
 
-BYTES_PER_BATCH = 64 * 2**30
-
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of the dataset. The root of a warehouse will do too, so reports can run on one."""
+    if Warehouse.exists(spark, data_dir):
+        return Warehouse(spark, data_dir).read(table)
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 

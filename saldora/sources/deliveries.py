@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from saldora.functions.charsets import RAW, UTF8, first_encoding, fits, raw_text
 from saldora.operators.merge import union_all
 from saldora.operators.skew import broadcast_if_small
+from saldora.session import checkpoint
 from saldora.sources.feeds import ALL_FEEDS, Feed
 from saldora.sources.folders import Folder
 from saldora.tables import EXTRACT_FILES
@@ -24,6 +25,9 @@ from saldora.tables import EXTRACT_FILES
 LINE_COLUMNS = ("line_no", "is_header", "raw_line")
 LINES_PER_CHUNK = 2_000
 
+# A stream works off a backlog of files in batches of about this size.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def file_lines(files: DataFrame) -> DataFrame:
     """The lines of a table shaped like ``tables.EXTRACT_FILES``; any further columns are kept.
@@ -63,16 +67,21 @@ def landed_lines(spark: SparkSession, feed: Feed, path: str | list[str]) -> Data
     """The lines of the ``*.csv`` files under ``path``, which may be of any size.
 
     A file arrives at its modification time. Its id follows from that time and its path, so a file
-    that is listed again keeps its id and one that is overwritten gets a new one. Spark reads large
-    files in blocks; a first pass over those settles line numbers and each file's encoding.
+    that is listed again keeps its id and one that is overwritten gets a new one. All files under
+    ``path`` are read, so it should name the latest deliveries and not their whole history.
+
+    Spark reads large files in blocks, and a pass over those settles line numbers and encodings.
+    The blocks are checkpointed: their boundaries could differ in a second read, as could the files.
     """
     text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = text.selectExpr(
-        "input_file_name() as path",
-        "_metadata.file_block_start as block",
-        "_metadata.file_modification_time as modified",
-        "monotonically_increasing_id() as serial",
-        "binary(value) as content",
+    lines = checkpoint(
+        text.selectExpr(
+            "input_file_name() as path",
+            "_metadata.file_block_start as block",
+            "_metadata.file_modification_time as modified",
+            "monotonically_increasing_id() as serial",
+            "binary(value) as content",
+        )
     )
     blocks = broadcast_if_small(_place_blocks(lines, feed))
     numbered = (
@@ -109,6 +118,24 @@ def landing_zone(spark: SparkSession, root: str, feeds: Sequence[Feed] = ALL_FEE
     return union_all(delivered) if delivered else file_lines(EXTRACT_FILES.empty(spark))
 
 
+def stream_landed_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """The ``*.csv`` files that land under ``path``, as a stream shaped like ``EXTRACT_FILES``.
+
+    Each file becomes one row, so this suits frequent small deliveries.
+    """
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.schema(listing).options(
+        pathGlobFilter="*.csv", recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
+    )
+    return reader.load(path, "binaryFile").selectExpr(
+        "xxhash64(path, modificationTime) as file_id",
+        f"'{feed.name}' as feed",
+        "substring_index(path, '/', -1) as file_name",
+        "cast(modificationTime as timestamp_ntz) as arrived_at",
+        "content as file_bytes",
+    )
+
+
 def of_feeds(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return rows.where(F.col("feed").isin([feed.name for feed in feeds]))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import copy
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from threading import RLock
@@ -33,11 +34,15 @@ PUBLISHED = "_published"
 
 @dataclass(frozen=True)
 class Change:
-    """Staged ``folders`` for a table, and the partitions they replace: None stands for all."""
+    """Staged ``folders`` for a table, and what gives way to them.
+
+    ``replaces`` names partitions, with None for all of them, and ``absorbs`` names single folders.
+    """
 
     table: Table
     folders: tuple[str, ...] = ()
     replaces: frozenset[str] | None = None
+    absorbs: frozenset[str] = frozenset()
     adopted: str | None = None
 
 
@@ -52,6 +57,10 @@ class Warehouse:
         published = self.root.names(PUBLISHED)
         self._next_version = int(published[-1].removesuffix(".json")) if published else 1
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return Folder(spark, root).exists(PUBLISHED)
+
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table as published now, or some partitions of it. Later changes do not affect it."""
         content = self._content(table)
@@ -108,6 +117,14 @@ class Warehouse:
         merged = upsert(self.read(table, touched), batch, table.key)
         return self.stage_replace(table, merged, touched)
 
+    def stage_compact(self, table: Table) -> Change:
+        """Merge the folders that appends have added to each partition. Appends may go on."""
+        folders = self._content(table)["folders"]
+        per_partition = Counter(map(_partition_of, folders))
+        crowded = [folder for folder in folders if per_partition[_partition_of(folder)] > 1]
+        merged = self._write(table, self._scan(table, crowded)) if crowded else ()
+        return Change(table, merged, replaces=frozenset(), absorbs=frozenset(crowded))
+
     def stage_truncate(self, table: Table) -> Change:
         return Change(table)
 
@@ -177,7 +194,13 @@ def _new_content(folders: Iterable[str] = (), adopted: str | None = None) -> dic
 def _content_after(before: dict, change: Change) -> dict:
     if change.replaces is None:
         return _new_content(change.folders, change.adopted)
-    kept = [folder for folder in before["folders"] if _partition_of(folder) not in change.replaces]
+    if not change.absorbs.issubset(before["folders"]):
+        raise RuntimeError(f"{change.table.name} was rewritten while it was being compacted")
+    kept = [
+        folder
+        for folder in before["folders"]
+        if _partition_of(folder) not in change.replaces and folder not in change.absorbs
+    ]
     after = _new_content([*kept, *change.folders], before["adopted"])
     if after["adopted"]:
         after["replaced"] = sorted(change.replaces.union(before["replaced"]))
@@ -185,7 +208,8 @@ def _content_after(before: dict, change: Change) -> dict:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in ``write=<id>/<partition>=<value>``; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _as_text(partitions: Iterable | None) -> frozenset[str] | None:

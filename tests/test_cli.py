@@ -6,7 +6,8 @@ import pytest
 
 from saldora import cli, tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.rows import jan
+from tests.support.rows import jan, store
+from tests.support.worked_month import account
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -46,3 +47,18 @@ def test_a_query_writes_its_whole_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["query", "orphan_keys", awkward_dir, "--output", output])
     assert_matches_sql(spark.read.parquet(output), awkward_dir, "orphan_keys")
+
+
+def test_a_report_runs_on_a_warehouse_for_any_day(warehouse, capsys):
+    store(warehouse, {tables.ACCOUNTS: [account(4711, 40101, "А")]})
+    cli.main(["query", "dormant_accounts", warehouse.root.location, "--day", "2018-01-20"])
+    assert "4711" in capsys.readouterr().out
+
+
+def test_streamed_files_count_once_however_often_they_land(warehouse, tmp_path):
+    folder = tmp_path / tables.POSTINGS.name
+    folder.mkdir()
+    for name in ("first.csv", "again.csv"):
+        (folder / name).write_text("head\n09-01-2018;1;2;5;7\n")
+        cli.main(["stream", warehouse.root.location, str(tmp_path), tables.POSTINGS.name])
+    assert_same_rows(warehouse.read(tables.POSTINGS).drop("loaded_at"), [(jan(9), 1, 2, 5, 7)])

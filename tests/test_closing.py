@@ -85,7 +85,7 @@ def test_a_period_equals_its_days_rolled_one_by_one(bank):
 def test_the_report_replaces_only_its_month_and_can_merge_keys(bank):
     december = (date(2017, 12, 1), YEAR_END, "А", "40101", "А", *[1] * 12)
     store(bank, {tables.FORM101: [december]})
-    closing.backfill(bank, jan(1), jan(1))
+    closing.backfill(bank, jan(1), jan(1), from_snapshot=True)
     closing.fill_form101(bank, date(2018, 2, 15), merge_keys=True)
 
     merged = (*MONTH, "А", "40303", "П", *NOTHING, *(50, 0, 50), *(200, 0, 200), 150, 0, 150)

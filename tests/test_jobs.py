@@ -181,7 +181,7 @@ def test_restated_balances_equal_a_full_build(bank, awkward_dir):
     cut_off = datetime(2018, 2, 1)
     restating.fill_turnover_as_of(bank, cut_off, MONTH)
     closing.fill_balances(bank, MONTH.first, MONTH.last, from_snapshot=True)
-    restating.restate_balances(bank, MONTH, cut_off)
+    restating.restate_balances(bank, MONTH, cut_off, from_snapshot=True)
     assert_matches_sql(bank.read(tables.BALANCES), awkward_dir, "balance_period")
     assert_matches_sql(bank.read(tables.REJECTED_ACCOUNTS), awkward_dir, "rejected_accounts")
     assert restating.restate_balances(bank, MONTH, datetime(2030, 1, 1)).isEmpty()

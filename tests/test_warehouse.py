@@ -71,6 +71,21 @@ def test_appends_of_two_applications_are_both_kept(spark, warehouse):
     assert_same_rows(other.read(SNAPSHOTS), TWO_DAYS)
 
 
+def test_compaction_merges_folders_and_keeps_rows_appended_meanwhile(spark, warehouse):
+    def append(rows):
+        warehouse.publish(warehouse.stage_append(SNAPSHOTS, frame(spark, SNAPSHOTS, rows)))
+
+    append(TWO_DAYS[:2])
+    append(TWO_DAYS[2:])
+    compaction = warehouse.stage_compact(SNAPSHOTS)
+    append([(jan(2), 3, 34, 40)])
+    warehouse.publish(compaction)
+    assert_same_rows(warehouse.read(SNAPSHOTS), [*TWO_DAYS, (jan(2), 3, 34, 40)])
+    assert len(warehouse.folders(SNAPSHOTS)) == 3
+    with pytest.raises(RuntimeError, match="compacted"):
+        warehouse.publish(compaction)
+
+
 def test_a_finished_job_starts_again_from_its_first_step(warehouse):
     calls = []
     steps = [lambda name=name: calls.append(name) or [] for name in "ab"]
