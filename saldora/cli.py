@@ -43,9 +43,9 @@ def load(warehouse: Warehouse, landing: str, feeds: Sequence[str], reload: bool)
     """Load the new CSV files in a folder with one subfolder per feed; fail if any is rejected."""
     chosen = [FEEDS[name] for name in feeds]
     lines = landing_zone(warehouse.spark, landing, chosen)
-    runs = loading.load_feeds(warehouse, lines, chosen, reload=reload)
+    run_id = loading.load_feeds(warehouse, lines, chosen, reload=reload)
     log = warehouse.read(tables.LOAD_LOG)
-    rejected = log.where(log.run_id.isin(runs) & (log.status == FAILED))
+    rejected = log.where((log.run_id == run_id) & (log.status == FAILED))
     if count := rejected.count():
         rejected.select("feed", "file_name", "error_message").show(SHOWN_ROWS, truncate=False)
         raise SystemExit(f"{count} file(s) were rejected; all others are loaded")

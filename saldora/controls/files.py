@@ -13,9 +13,6 @@ from saldora.sources.deliveries import file_lines
 from saldora.sources.extracts import check_files, decoded, fields_of
 from saldora.sources.feeds import ALL_FEEDS, Feed
 
-# From the narrowest type to the widest; a column gets the widest that any of its fields needs.
-INFERRED_TYPES = ("empty", "integer", "decimal", "text")
-
 
 def validate_files(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """The verdicts of ``check_files``, with each file's ``digest`` and whether it was ``resent``.
@@ -39,45 +36,38 @@ def infer_column_types(lines: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> D
     Only records as wide as the header count. ``leading_zeros`` warns of codes such as ``007``,
     which a reader that infers types would turn into numbers.
     """
-    narrowest_type = f"""case when text is null then 0
-                              when {is_of_type("text", "bigint")} then 1
-                              when {is_of_type("text", MONEY)} then 2 else 3 end"""
     column = ["file_id", "width", "place"]
-    type_names = ", ".join(f"'{name}'" for name in INFERRED_TYPES)
-    summaries = (
+    tallies = {
+        "nulls": "text is null",
+        "filled": "text is not null",
+        "integers": is_of_type("text", "bigint"),
+        "decimals": is_of_type("text", MONEY),
+        "zero_led": r"text rlike r'\A0[0-9]++\z'",
+    }
+    # Header fields form groups of their own at first, which keeps text out of the large aggregate.
+    return (
         decoded(lines, feeds)
         .withColumn("fields", fields_of("line", feeds))
         .selectExpr(
-            "file_id",
-            "is_header",
-            "array_size(fields) as width",
-            "posexplode_outer(fields) as (place, field)",
+            "*", "array_size(fields) as width", "posexplode_outer(fields) as (place, field)"
         )
-        .where("place is not null")
         .withColumn("text", F.expr(field_text("field")))
         .groupBy(*column, "is_header", F.expr("if(is_header, text, null) as name"))
-        .agg(
-            F.expr(f"max({narrowest_type}) as type_no"),
-            F.expr("count_if(text is null) as nulls"),
-            F.expr(r"any(text rlike r'\A0[0-9]++\z') as zeros"),
-        )
-    )
-    return (
-        summaries.groupBy(*column)
+        .agg(*(F.expr(f"count_if({condition}) as {name}") for name, condition in tallies.items()))
+        .groupBy(*column)
         .agg(
             F.expr("any(is_header) as in_header"),
             F.expr("max(name) as column_name"),
-            F.expr(f"array({type_names})[max(if(is_header, 0, type_no))] as inferred_type"),
-            F.expr("sum(if(is_header, 0, nulls)) as null_count"),
-            F.expr("count_if(zeros and not is_header) > 0 as leading_zeros"),
+            *(F.expr(f"sum(if(is_header, 0, {name})) as {name}") for name in tallies),
         )
-        .where("in_header")
+        .where("in_header and place is not null")
         .selectExpr(
             "file_id",
             "place + 1 as column_no",
             "column_name",
-            "inferred_type",
-            "null_count",
-            "leading_zeros",
+            """case filled when 0 then 'empty' when integers then 'integer'
+                           when decimals then 'decimal' else 'text' end as inferred_type""",
+            "nulls as null_count",
+            "zero_led > 0 as leading_zeros",
         )
     )

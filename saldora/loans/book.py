@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saldora.functions.money import total
 from saldora.functions.periods import Period
 from saldora.operators.merge import greatest_per_key
+from saldora.operators.skew import broadcast_if_small
 from saldora.operators.temporal import on_days, with_validity
 
 EFFECTIVE_DATES = ("effective_from_date", "effective_to_date")
@@ -41,7 +42,7 @@ def loan_book(
     return (
         newest(deals, "deal_rk", DEAL_TERMS)
         .join(paused, ["deal_rk", "day"], "left")
-        .join(names.drop("effective_from_date"), ["product_rk", "day"], "left")
+        .join(broadcast_if_small(names.drop("effective_from_date")), ["product_rk", "day"], "left")
         .selectExpr(
             "day", "deal_rk", *DEAL_TERMS, "product_name", "paused is not null as on_holiday"
         )

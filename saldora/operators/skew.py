@@ -52,7 +52,7 @@ class Lanes:
         The lane follows from the columns ``by`` and the row's input partition. That separates even
         identical rows and, unlike a random salt, comes out the same when a lost task is rerun.
         """
-        salt = _hash(["spark_partition_id()", *by])
+        salt = f"spark_partition_id() + bigint(hash({', '.join(['0', *by])}))"
         return rows.withColumn(LANE, F.expr(f"int(pmod({salt}, {self._lane_count(key)}))"))
 
     def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

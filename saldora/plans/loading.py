@@ -6,6 +6,7 @@ order of arrival and their records in line order, but all files of a feed are pr
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,31 +22,38 @@ from saldora.sources.warehouse import Change, Warehouse, partitions_of
 from saldora.tables import LOAD_LOG, QUARANTINED_RECORDS
 
 
-def load_feed(warehouse: Warehouse, lines: DataFrame, feed: Feed, *, reload: bool = False) -> str:
-    """Load the feed's files and log each of them. Return the ``run_id`` of the log rows.
-
-    Table and log are published in one step, and files that the log already has are skipped unless
-    ``reload`` is set. A stopped load can therefore be started again without doubling anything.
-    """
-    with load_run(warehouse, feed.name) as run:
-        if not reload:
-            lines = lines.join(of_feeds(warehouse.read(LOAD_LOG), [feed]), "file_id", "left_anti")
-        verdicts = checkpoint(check_files(lines, [feed]))
-        changes, outcomes = _STAGE_BY_MODE[feed.mode](warehouse, feed, lines, verdicts)
-        warehouse.publish(*changes, run.stage_log(with_status(outcomes)))
-    return run.run_id
-
-
 def load_feeds(
     warehouse: Warehouse,
     lines: DataFrame,
     feeds: Sequence[Feed] = DETAIL_LAYER,
     *,
     reload: bool = False,
-) -> list[str]:
-    """Load several feeds side by side, by default the detail layer's six. Return their runs."""
-    loads = (partial(load_feed, warehouse, lines, f, reload=reload) for f in dict.fromkeys(feeds))
-    return side_by_side(warehouse.spark, *loads)
+) -> str:
+    """Load the files of ``feeds`` and log each of them. Return the ``run_id`` of the log rows.
+
+    All files are checked in one pass, and the feeds are then applied side by side. Each table is
+    published together with its log rows, and files that the log already has are skipped unless
+    ``reload`` is set. A stopped load can therefore be started again without doubling anything.
+    """
+    feeds = list(dict.fromkeys(feeds))
+    if not reload:
+        lines = lines.join(warehouse.read(LOAD_LOG), ["feed", "file_id"], "left_anti")
+    with load_run(warehouse, ", ".join(feed.name for feed in feeds)) as run:
+        verdicts = checkpoint(check_files(lines, feeds))
+
+        def apply(feed: Feed) -> None:
+            stage = _STAGE_BY_MODE[feed.mode]
+            changes, outcomes = stage(warehouse, feed, lines, of_feeds(verdicts, [feed]))
+            log = replace(run, feed=feed.name).stage_log(with_status(outcomes))
+            warehouse.publish(*changes, log)
+
+        side_by_side(warehouse.spark, *(partial(apply, feed) for feed in feeds))
+    return run.run_id
+
+
+def load_feed(warehouse: Warehouse, lines: DataFrame, feed: Feed, *, reload: bool = False) -> str:
+    """Load a single feed."""
+    return load_feeds(warehouse, lines, [feed], reload=reload)
 
 
 def quarantine_bad_records(

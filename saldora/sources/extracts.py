@@ -71,7 +71,7 @@ def read_records(sound_lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of sound files, with ``arrived_at``, ``file_id`` and ``line_no``."""
 
     def value(place: int, field: Field) -> str:
-        text = field_text(f"fields[{place}]")
+        text = field_text(f"get(fields, {place})")
         return f"{typed_value(text, field.type, feed.dialect.date_format)} as {field.name}"
 
     values = [value(place, field) for place, field in enumerate(feed.table.delivered_fields)]

@@ -28,8 +28,10 @@ BAD_FIELDS = [
 ]
 
 
-def write_awkward_dataset(folder: Path, seed: int) -> str:
-    maker = Maker(seed)
+def write_awkward_dataset(
+    folder: Path, seed: int, null_share: float = 0.12, size: float = 1
+) -> str:
+    maker = Maker(seed, null_share)
     sizes = {
         tables.POSTINGS: 1500,
         tables.SNAPSHOTS: 90,
@@ -43,13 +45,14 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
         tables.RAW_BALANCES: 200,
         tables.CURRENCY_NAMES: 5,
     }
-    contents = {table: maker.rows(table, size) for table, size in sizes.items()}
+    contents = {table: maker.rows(table, int(count * size)) for table, count in sizes.items()}
     return write_dataset(folder, {**contents, tables.EXTRACT_FILES: maker.files()})
 
 
 class Maker:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, null_share: float):
         self.random = random.Random(seed)
+        self.null_share = null_share
 
     def pick(self, *options):
         return self.random.choice(options)
@@ -61,10 +64,10 @@ class Maker:
         return rows + self.random.choices(rows, k=count // 5)
 
     def row(self, table) -> dict:
-        row = {
-            field.name: self.value(field) if field.required or self.random.random() > 0.12 else None
-            for field in table.fields
-        }
+        row = dict.fromkeys(table.columns)
+        for field in table.fields:
+            if field.required or self.random.random() > self.null_share:
+                row[field.name] = self.value(field)
         if table is tables.POSTINGS:
             delay = timedelta(days=self.pick(0, 0, 0, 1, 2, 30, 90), minutes=self.pick(0, 59, 60))
             row["loaded_at"] = datetime.combine(row["oper_date"], time()) + delay

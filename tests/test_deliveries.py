@@ -3,6 +3,7 @@
 import pytest
 
 from saldora import tables
+from saldora.controls.files import infer_column_types
 from saldora.sources import feeds
 from saldora.sources.deliveries import LINES_PER_CHUNK, file_lines, landed_lines, landing_zone
 from saldora.sources.extracts import bad_records, check_files, read_records
@@ -82,3 +83,12 @@ def test_exactly_the_real_calendar_days_are_dates(spark, feed):
     )
     expected = [(n,) for n, text in enumerate(texts, 2) if to_value(text, "date", layout) is None]
     assert_same_rows(bad_records(lines, [feed]).select("line_no"), expected)
+
+
+def test_a_long_integer_among_decimals_makes_a_column_text(spark):
+    content = b"mixed;whole;money\n1234567890123456;1234567890123456;1\n1.5;1;1.5"
+    files = frame(spark, tables.EXTRACT_FILES, [(1, feeds.RATES.name, "r.csv", jan(1), content)])
+    assert_same_rows(
+        infer_column_types(file_lines(files)).select("column_name", "inferred_type"),
+        [("mixed", "text"), ("whole", "integer"), ("money", "decimal")],
+    )

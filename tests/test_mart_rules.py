@@ -88,6 +88,18 @@ def test_each_version_counts_its_account_again(spark):
     assert_same_rows(report_totals(spark, versions, {1: 10}), [("А", 20, 20)])
 
 
+def test_an_unknown_opening_stays_null_beside_an_account_that_has_none(spark):
+    report = form101(
+        frame(spark, tables.ACCOUNTS, [account(1, 40101, "А"), account(2, 40101, "А", 35, "840")]),
+        frame(spark, tables.LEDGERS, [ledger(40101)]),
+        frame(spark, tables.BALANCES, [(YEAR_END, 1, None, None), (jan(31), 2, 1, 50)]),
+        tables.TURNOVER.empty(spark),
+        Period.month(jan(1)),
+    )
+    openings = report.select("balance_in_rub", "balance_in_val", "balance_in_total")
+    assert_same_rows(openings, [(None, 0, None)])
+
+
 def test_a_deal_without_a_holiday_has_no_effective_dates(spark):
     deal = {
         "deal_rk": 1, "product_rk": 7, "effective_from_date": jan(1), "effective_to_date": jan(9)
