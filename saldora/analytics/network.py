@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from saldora.marts.postings import legs
 from saldora.operators.graph import connected_components, earliest_arrivals, page_rank
-from saldora.session import checkpoint
 
 
 def mutual_groups(postings: DataFrame) -> DataFrame:
@@ -51,10 +50,8 @@ def trace_unknown_funds(postings: DataFrame, accounts: DataFrame, max_hops: int
     ``hops`` is the length of the shortest chain of postings and ``earliest_date`` the first day on
     which any chain arrives.
     """
-    edges = checkpoint(
-        postings.where("debet_amount > 0")
-        .selectExpr("debet_account_rk as source", "credit_account_rk as target", "oper_date as day")
-        .distinct()
+    edges = postings.where("debet_amount > 0").selectExpr(
+        "debet_account_rk as source", "credit_account_rk as target", "oper_date as day"
     )
     known = accounts.selectExpr("account_rk as node", "true as known").distinct()
     payers = edges.selectExpr("source as node").distinct()

@@ -30,6 +30,7 @@ PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: P
 
 DAY = {"type": date.fromisoformat}
 CUT_OFF = {"type": datetime.fromisoformat}
+PERIOD = {"type": Period.parse, "metavar": "FIRST..LAST"}
 FLAG = {"action": "store_true"}
 TABLE = {"choices": sorted(all_tables()), "metavar": "table"}
 
@@ -56,9 +57,9 @@ def run_all(warehouse: Warehouse, landing: str, month: date) -> None:
     report_from_files(warehouse, landing_zone(warehouse.spark, landing, DETAIL_LAYER), month)
 
 
-def restate(warehouse: Warehouse, first: date, last: date, **options) -> DataFrame:
-    """Carry late postings through the marts of a closed period, and show what changed."""
-    return restating.restate_balances(warehouse, Period(first, last), **options)
+def quarantine(warehouse: Warehouse, landing: str) -> None:
+    """Store the bad records of the CSV files in a landing folder, without loading anything."""
+    loading.quarantine_bad_records(warehouse, landing_zone(warehouse.spark, landing))
 
 
 def show(warehouse: Warehouse, table: str) -> DataFrame:
@@ -101,6 +102,7 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
             "--reload": FLAG,
         },
     ),
+    "quarantine": (quarantine, {"landing": {}}),
     "stream": (stream, {"landing": {}, "feed": {"choices": FILE_STREAMS}, "--every": {}}),
     "turnover": (closing.fill_turnover, {"first": DAY, "last": {**DAY, "nargs": "?"}}),
     "seed": (closing.seed_balances, {"day": DAY}),
@@ -115,9 +117,15 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     "export": (exporting.export_form101, {"--single-file": FLAG}),
     "import": (exporting.import_form101, {"path": {}}),
     "run-all": (run_all, {"landing": {}, "month": DAY}),
-    "archive": (exporting.archive_postings, {}),
+    "archive": (exporting.archive_postings, {"--period": PERIOD}),
+    "restore": (exporting.restore_postings, {"day_folders": {"nargs": "+"}}),
     "rerun-late-days": (restating.rerun_late_days, {"cut_off": CUT_OFF}),
-    "restate": (restate, {"first": DAY, "last": DAY, "cut_off": CUT_OFF, "--from-snapshot": FLAG}),
+    "restate": (
+        restating.restate_balances,
+        {"period": PERIOD, "cut_off": CUT_OFF, "--from-snapshot": FLAG},
+    ),
+    "movements": (restating.fill_movements, {"--period": PERIOD}),
+    "restate-rates": (restating.restate_movements, {}),
     "loan-mart": (rebuilding.build_loan_holiday_mart, {}),
     "balance-mart": (rebuilding.build_daily_balance_mart, {}),
     "repair": (rebuilding.repair_daily_balance_mart, {}),

@@ -35,6 +35,7 @@ def orphans(
     """Each key value that a table uses and its parent lacks, with its number of rows."""
 
     def missing(link: ForeignKey) -> DataFrame:
+        # Not an anti join, which the optimizer may push below the count and onto every row.
         parents = read(link.parent).selectExpr(f"{link.parent_column} as missing_key").distinct()
         return (
             read(link.table)
@@ -56,7 +57,8 @@ def version_conflicts(accounts: DataFrame) -> DataFrame:
     """Account versions that ``overlap`` earlier ones, leave a ``gap`` or are ``reversed``.
 
     Overlaps double an account's turnover and gaps reset its balance. ``day_count`` is the number
-    of days overlapped or left out.
+    of days overlapped or left out. An account has one version per start date, so the calendar
+    bounds the size of its window.
     """
     by_start = Window.partitionBy("account_rk").orderBy("first")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)

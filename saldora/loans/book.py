@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saldora.functions.money import total
 from saldora.functions.periods import Period
 from saldora.operators.merge import greatest_per_key
-from saldora.operators.skew import broadcast_if_small
+from saldora.operators.skew import LANE, Lanes
 from saldora.operators.temporal import on_days, with_validity
 
 EFFECTIVE_DATES = ("effective_from_date", "effective_to_date")
@@ -39,10 +39,12 @@ def loan_book(
         .distinct()
     )
     names = newest(products, "product_rk", ("effective_from_date", "product_name"))
+    book = newest(deals, "deal_rk", DEAL_TERMS).join(paused, ["deal_rk", "day"], "left")
+    lanes = Lanes.measure(deals, ["product_rk"])
+    names = lanes.replicate(names.drop("effective_from_date"), ["product_rk"])
     return (
-        newest(deals, "deal_rk", DEAL_TERMS)
-        .join(paused, ["deal_rk", "day"], "left")
-        .join(broadcast_if_small(names.drop("effective_from_date")), ["product_rk", "day"], "left")
+        lanes.scatter(book, ["product_rk"], by=["deal_rk"])
+        .join(names, ["product_rk", "day", LANE], "left")
         .selectExpr(
             "day", "deal_rk", *DEAL_TERMS, "product_name", "paused is not null as on_holiday"
         )

@@ -82,6 +82,7 @@ def balance_spans(
         f"""case when active_until >= first_day then '{ACTIVE}'
                  when passive_until >= first_day then '{PASSIVE}' end"""
     )
+    # The eve has no type and so no movement: it puts its opening balance into the sum instead.
     running_balances = {
         balance: F.sum(F.coalesce(signed_movement(*sides), balance)).over(unbroken_run)
         for balance, sides in MOVED_BY.items()

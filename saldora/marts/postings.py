@@ -19,17 +19,13 @@ SIDES = ("credit", "debet")
 
 def legs(postings: DataFrame) -> DataFrame:
     """Two rows per posting: ``side``, ``account_rk``, ``amount`` and ``counterparty_rk``."""
-    credit, debit = (
-        postings.selectExpr(
-            "oper_date",
-            f"'{side}' as side",
-            f"{side}_account_rk as account_rk",
-            f"{other}_account_rk as counterparty_rk",
-            f"{side}_amount as amount",
-        )
-        for side, other in (SIDES, SIDES[::-1])
+    return postings.selectExpr("*", "explode(array(true, false)) as is_credit").selectExpr(
+        "oper_date",
+        "if(is_credit, 'credit', 'debet') as side",
+        "if(is_credit, credit_account_rk, debet_account_rk) as account_rk",
+        "if(is_credit, debet_account_rk, credit_account_rk) as counterparty_rk",
+        "if(is_credit, credit_amount, debet_amount) as amount",
     )
-    return credit.union(debit)
 
 
 def side_amount(side: str) -> str:
@@ -43,7 +39,8 @@ def booking_months(postings: DataFrame) -> list[date]:
 
 def account_lanes(postings: DataFrame, sides: Sequence[str] = SIDES) -> Lanes:
     """Lanes for the accounts that are hot on any of ``sides``."""
-    return Lanes.measure(legs(postings).where(F.col("side").isin(*sides)), ["account_rk"])
+    accounts = F.array(*(f"{side}_account_rk" for side in sides))
+    return Lanes.measure(postings.select(F.explode(accounts).alias("account_rk")), ["account_rk"])
 
 
 def in_roubles(

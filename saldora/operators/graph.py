@@ -3,6 +3,9 @@
 Every iteration ends in a checkpoint, so plans stay short and a lost executor costs one iteration.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from saldora.operators.merge import union_all
 from saldora.operators.skew import LANE, Lanes, salted_join
 from saldora.session import checkpoint, checkpoint_as_table, side_by_side
 
+BY_SOURCE = ["source", LANE]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its component's ``smallest`` node and ``size``.
@@ -58,16 +63,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     def at_sources(per_node: DataFrame, column: str) -> DataFrame:
         return lanes.replicate(per_node.selectExpr("node as source", column), ["source"])
 
-    routes = (
-        lanes.scatter(edges, ["source"], by=["target"])
-        .join(at_sources(nodes, "outgoing"), ["source", LANE])
-        .selectExpr("source", LANE, "target", f"{damping}d * weight / outgoing as share")
-        .repartition(max(edges.rdd.getNumPartitions(), 1), "source", LANE)
-        .persist()
-    )
-
-    def next_scores(scores: DataFrame) -> DataFrame:
-        arriving = routes.join(at_sources(scores, "score"), ["source", LANE]).selectExpr(
+    def next_scores(routes: DataFrame, scores: DataFrame) -> DataFrame:
+        arriving = routes.join(at_sources(scores, "score"), BY_SOURCE).selectExpr(
             "target as node", "false as has_edges", "share * score as passed"
         )
         per_node = (
@@ -83,12 +80,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         spread = (1 - damping * passing) / node_count
         return received.selectExpr("node", "has_edges", f"passed + {spread}d as score")
 
+    shares = (
+        lanes.scatter(edges, ["source"], by=["target"])
+        .join(at_sources(nodes, "outgoing"), BY_SOURCE)
+        .selectExpr(*BY_SOURCE, "target", f"{damping}d * weight / outgoing as share")
+    )
     scores = nothing_yet.withColumn("score", F.lit(1 / node_count))
-    try:
+    with _kept_by_source(shares, edges.rdd.getNumPartitions()) as routes:
         for _ in range(iterations):
-            scores = next_scores(scores)
-    finally:
-        routes.unpersist()
+            scores = next_scores(routes, scores)
     return scores.select("node", "score")
 
 
@@ -98,23 +98,35 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> Da
     Gives each ``node`` reached with its fewest ``hops`` and its earliest arrival ``day``. Arriving
     earlier never closes a way, so each hop keeps one day per node and no paths are listed.
     """
+    edges = checkpoint(edges.distinct())
     lanes = Lanes.measure(edges, ["source"])
-    edges = lanes.scatter(edges, ["source"], by=["target"])
+    scattered = lanes.scatter(edges, ["source"], by=["target"])
     frontier = origins.selectExpr("node", "date(null) as day")
     arrivals = []
-    for hops in range(1, max_hops + 1):
-        waiting = lanes.replicate(frontier.toDF("source", "since"), ["source"])
-        frontier = checkpoint(
-            edges.join(waiting, ["source", LANE])
-            .where("since is null or day >= since")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("min(day) as day"))
-        )
-        arrivals.append(frontier.withColumn("hops", F.lit(hops)))
+    with _kept_by_source(scattered, edges.rdd.getNumPartitions()) as routes:
+        for hops in range(1, max_hops + 1):
+            waiting = lanes.replicate(frontier.toDF("source", "since"), ["source"])
+            frontier = checkpoint(
+                routes.join(waiting, BY_SOURCE)
+                .where("since is null or day >= since")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.expr("min(day) as day"))
+            )
+            arrivals.append(frontier.withColumn("hops", F.lit(hops)))
     reached = union_all(arrivals).groupBy("node")
     return reached.agg(F.expr("min(hops) as hops"), F.expr("min(day) as day"))
 
 
+@contextmanager
+def _kept_by_source(edges: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """Cache edges partitioned and sorted for the join that every iteration makes."""
+    kept = edges.repartition(max(partitions, 1), *BY_SOURCE).sortWithinPartitions(*BY_SOURCE)
+    try:
+        yield kept.persist()
+    finally:
+        kept.unpersist()
+
+
 def _least_hashed_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` and its ``root``: of itself and its neighbours, the one with the least hash."""
     lesser = f"if(xxhash64({seed}, source) < xxhash64({seed}, target), source, target)"

@@ -25,6 +25,10 @@ from saldora.tables import EXTRACT_FILES
 LINE_COLUMNS = ("line_no", "is_header", "raw_line")
 LINES_PER_CHUNK = 2_000
 
+# For the bytes between two line feeds.
+IS_BLANK = "content in (X'', X'0D')"
+WITHOUT_CR = "substring(content, 1, length(content) - int(endswith(content, X'0D')))"
+
 # A stream works off a backlog of files in batches of about this size.
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -76,36 +80,42 @@ def landed_lines(spark: SparkSession, feed: Feed, path: str | list[str]) -> Data
     text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     lines = checkpoint(
         text.selectExpr(
-            "input_file_name() as path",
+            "xxhash64(input_file_name()) as file",
             "_metadata.file_block_start as block",
             "_metadata.file_modification_time as modified",
             "monotonically_increasing_id() as serial",
             "binary(value) as content",
         )
     )
-    blocks = broadcast_if_small(_place_blocks(lines, feed))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
+    blocks = broadcast_if_small(
+        listed.withColumn("file", F.xxhash64("path"))
+        .join(_place_blocks(lines, feed), "file", "left")
+        .selectExpr(
+            "file",
+            "block",
+            "shift",
+            "header_no",
+            "xxhash64(path, modified) as file_id",
+            "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) as file_name",
+            "cast(modified as timestamp_ntz) as arrived_at",
+            f"if(block is null, '{UTF8}', encoding) as encoding",
+        )
+    )
     numbered = (
-        lines.join(blocks, ["path", "block"])
+        lines.join(blocks, ["file", "block"])
         .selectExpr("*", "serial + shift as number")
-        .where("if(header_no is null, number = 1, content not in (X'', X'0D'))")
+        .where(f"if(header_no is null, number = 1, not {IS_BLANK})")
         .selectExpr(
-            "path",
-            "modified",
-            "encoding",
+            "*",
             "if(header_no is null, null, number) as line_no",
             "number = header_no as is_header",
-            rf"regexp_replace(decode(content, '{RAW}'), r'\r\z', '') as raw_line",
+            f"decode({WITHOUT_CR}, '{RAW}') as raw_line",
         )
     )
-    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    without_bytes = listed.join(blocks, "path", "left_anti").withColumn("encoding", F.lit(UTF8))
+    without_bytes = blocks.where("block is null")
     return union_all([numbered, without_bytes]).selectExpr(
-        "xxhash64(path, modified) as file_id",
-        f"'{feed.name}' as feed",
-        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) as file_name",
-        "cast(modified as timestamp_ntz) as arrived_at",
-        "encoding",
-        *LINE_COLUMNS,
+        "file_id", f"'{feed.name}' as feed", "file_name", "arrived_at", "encoding", *LINE_COLUMNS
     )
 
 
@@ -152,21 +162,22 @@ def per_feed(
 
 def _place_blocks(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per block: the ``shift`` from serial to line number, and its file's header and encoding."""
-    file = "over (partition by path)"
+    file = "over (partition by file)"
     tried = dict(enumerate(feed.encodings))
     return (
-        lines.groupBy("path", "block")
+        lines.groupBy("file", "modified", "block")
         .agg(
             F.expr("count(*) as lines"),
             F.expr("max(serial) as last_serial"),
-            F.expr("min(if(content in (X'', X'0D'), null, serial)) as first_filled"),
+            F.expr(f"min(if({IS_BLANK}, null, serial)) as first_filled"),
             *(F.expr(f"every({fits('content', name)}) as fits_{n}") for n, name in tried.items()),
         )
         .selectExpr(
-            "*", "sum(lines) over (partition by path order by block) - last_serial as shift"
+            "*", "sum(lines) over (partition by file order by block) - last_serial as shift"
         )
         .select(
-            "path",
+            "file",
+            "modified",
             "block",
             "shift",
             F.expr(f"min(first_filled + shift) {file} as header_no"),

@@ -42,11 +42,13 @@ def test_queries_need_no_broadcast_no_python_and_no_single_task(spark, awkward_d
 
 def test_the_period_and_the_columns_reach_the_posting_scan(spark, awkward_dir):
     plan = plan_of(QUERIES["negative_balance_spells"](spark, awkward_dir))
-    scans = [line for line in plan.splitlines() if "ft_posting_f" in line]
-    assert len(scans) == 2
-    for scan in scans:
-        assert "LessThanOrEqual(oper_date,2018-01-31)" in scan
-        assert "loaded_at" not in scan and ("credit_amount" in scan) != ("debet_amount" in scan)
+    (scan,) = [line for line in plan.splitlines() if "ft_posting_f" in line]
+    assert "LessThanOrEqual(oper_date,2018-01-31)" in scan
+    assert "loaded_at" not in scan
+
+
+def test_legs_read_no_amounts_unless_those_are_used(spark, awkward_dir):
+    assert "_amount" not in plan_of(QUERIES["approx_active_accounts"](spark, awkward_dir))
 
 
 def test_a_filter_on_the_day_prunes_stored_partitions(warehouse):
