@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.marts.dimensions import current_accounts
-from saldora.operators.skew import broadcast_if_small, salted_join
+from saldora.operators.skew import lookup_join, salted_join
 from saldora.session import checkpoint
 from saldora.tables import POSTING_VALUES
 
@@ -94,7 +94,7 @@ def _habits(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
         for day in WEEKDAYS
     )
     weekday_surprises = ", ".join(f"greatest(-ln(7 * {share}), 0)" for share in shares)
-    return payers.join(broadcast_if_small(peers), "peers").selectExpr(
+    return lookup_join(payers, peers, ["peers"]).selectExpr(
         PAYER,
         "usual_pair_postings",
         f"sized - 1 + {PEER_WEIGHT} as others",

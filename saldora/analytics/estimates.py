@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.marts.postings import account_lanes, booking_months, legs
-from saldora.operators.skew import broadcast_if_small
+from saldora.operators.skew import lookup_join
 from saldora.operators.temporal import VALIDITY, VersionLookup, until_next_start
 from saldora.session import checkpoint
 
@@ -65,7 +65,7 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         F.percentile_approx("size", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("sizes"),
     )
     return (
-        amounts.join(broadcast_if_small(estimates), group)
+        lookup_join(amounts, estimates, group)
         .where("array_contains(sizes, size)")
         .groupBy(*group, "postings")
         .agg(

@@ -9,7 +9,7 @@ from saldora.functions.periods import months_around
 from saldora.loans.book import EFFECTIVE_DATES
 from saldora.marts.loan_holidays import DEAL_VERSION
 from saldora.operators.merge import greatest_per_key
-from saldora.operators.skew import Lanes, distinct_keys
+from saldora.operators.skew import Lanes
 from saldora.operators.temporal import VALIDITY, VersionLookup, distinct_days, with_validity
 
 # How the loan systems write an open end.
@@ -33,7 +33,9 @@ def overlapping_versions(deals: DataFrame, holidays: DataFrame) -> DataFrame:
         lookup = VersionLookup(others, "deal_rk", months, lanes)
         return lookup.join(spans.drop(*VALIDITY), "deal_rk", start, how="inner")
 
-    with_holidays = deals.join(distinct_keys(holidays, ["deal_rk"]), "deal_rk", "left_semi")
+    with_holidays = lanes.join(
+        deals, holidays.select("deal_rk").distinct(), ["deal_rk"], "left_semi"
+    )
     deal_spans = _spans(with_holidays, "deal", DEAL_COLUMNS)
     holiday_spans = _spans(holidays, "holiday", HOLIDAY_COLUMNS)
     pairs = starting_inside(holiday_spans, "holiday_from", deal_spans).unionByName(

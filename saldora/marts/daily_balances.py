@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saldora.functions.periods import each_day
 from saldora.operators.merge import greatest_per_key
 from saldora.operators.ordering import ascending, with_neighbour, with_row_number
-from saldora.operators.skew import splittable_left_join
+from saldora.operators.skew import many_to_many_join
 from saldora.tables import DAILY_BALANCE_MART
 
 UNKNOWN_CURRENCY = "-1"
@@ -26,7 +26,7 @@ def daily_balance_mart(
     """
     named = accounts.join(currencies.select("currency_cd", "currency_name"), "currency_cd", "left")
     named = named.fillna({"currency_name": UNKNOWN_CURRENCY})
-    return DAILY_BALANCE_MART.conform(splittable_left_join(named, balances, ["account_rk"]))
+    return DAILY_BALANCE_MART.conform(many_to_many_join(named, balances, ["account_rk"], "left"))
 
 
 def fix_openings(mart: DataFrame) -> DataFrame:

@@ -7,34 +7,26 @@ rows on any side multiply. The mart's effective dates are the holiday's, not the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.operators.skew import splittable_left_join
+from saldora.operators.skew import many_to_many_join
 from saldora.tables import LOAN_HOLIDAY_MART
 
 DEAL_VERSION = ["deal_rk", "effective_from_date"]
+PRODUCT_VERSION = ["product_rk", "effective_from_date"]
 
 
-def loan_holiday_mart(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
-    """All deal rows; the holiday's or the product's columns are null where it is missing."""
-    matched = splittable_left_join(_deal_side(deals), _holiday_side(holidays), DEAL_VERSION)
-    return _mart_rows(matched, products)
+def loan_holiday_mart(
+    deals: DataFrame, holidays: DataFrame, products: DataFrame, *, only_on_holiday: bool = False
+) -> DataFrame:
+    """The mart's rows. The holiday's or the product's columns are null where it is missing.
 
-
-def deals_on_holiday(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
-    """Only those rows of the mart in which a holiday matched."""
-    return _mart_rows(_deal_side(deals).join(_holiday_side(holidays), DEAL_VERSION), products)
-
-
-def _deal_side(deals: DataFrame) -> DataFrame:
-    return deals.drop("effective_to_date").withColumnRenamed("deal_num", "deal_number")
-
-
-def _holiday_side(holidays: DataFrame) -> DataFrame:
-    return holidays.selectExpr("*", "effective_from_date as holiday_from_date")
-
-
-def _mart_rows(matched: DataFrame, products: DataFrame) -> DataFrame:
-    named = matched.join(
-        products.drop("effective_to_date"), ["product_rk", "effective_from_date"], "left"
+    With ``only_on_holiday``, deal rows without a holiday are left out instead.
+    """
+    matched = many_to_many_join(
+        deals.drop("effective_to_date").withColumnRenamed("deal_num", "deal_number"),
+        holidays.selectExpr("*", "effective_from_date as holiday_from_date"),
+        DEAL_VERSION,
+        "inner" if only_on_holiday else "left",
     )
+    named = matched.join(products.drop("effective_to_date"), PRODUCT_VERSION, "left")
     dated = named.withColumn("effective_from_date", F.col("holiday_from_date"))
     return LOAN_HOLIDAY_MART.conform(dated)

@@ -34,6 +34,7 @@ def side_amount(side: str) -> str:
 
 
 def booking_months(postings: DataFrame) -> list[date]:
+    """The months that have postings, from a pass over the date column alone."""
     return months_around(distinct_days(postings, "oper_date"))
 
 

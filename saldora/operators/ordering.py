@@ -107,7 +107,7 @@ def with_neighbour(
     hot_keys = rows.groupBy(F.col(key).alias("_hot")).count().where(f"count > {rows_per_window}")
     if hot_keys.isEmpty():
         return by_window(rows)
-    rows, hot_keys = checkpoint(rows), broadcast_if_small(hot_keys)
+    rows, hot_keys = checkpoint(rows), broadcast_if_small(checkpoint(hot_keys))
     is_hot = F.expr(f"{key} <=> _hot")
     return by_window(rows.join(hot_keys, is_hot, "left_anti")).unionByName(
         by_position(rows.join(hot_keys, is_hot, "left_semi"))
@@ -117,13 +117,14 @@ def with_neighbour(
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort rows into consecutive ``_block``s, with a gapless ``_serial`` inside each.
 
-    The input partition breaks ties, so a mass of identical rows is spread over several blocks.
-    Range boundaries come from a sample; the checkpoint makes every reader see the same ones.
+    The first checkpoint fixes an id per row. It breaks ties, so that a mass of identical rows is
+    spread over several blocks. The second makes every reader see the same sampled boundaries.
     """
+    tagged = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+    blocks = max(tagged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
     return checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
+        tagged.repartitionByRange(blocks, *order, "_id")
+        .drop("_id")
         .sortWithinPartitions(*order)
         .withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

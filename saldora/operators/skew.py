@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.session import checkpoint
+from saldora.session import checkpoint, side_by_side
 
 LANE = "_lane"
 LANES_PER_PARTITION = 4
@@ -24,27 +25,29 @@ class Lanes:
     """Salting for a join: each hot key is split into lanes in proportion to its share of the rows.
 
     The large side is scattered over a key's lanes and the other side is replicated to all of them;
-    the join then includes ``LANE``. Other keys have a single lane and cost nothing. The choice of
-    hot keys only spreads the work: the result of the join never depends on it.
+    the join then includes the lane ``column``. Other keys have a single lane. The choice of hot
+    keys only spreads the work: the result of the join never depends on it.
+
+    Spark's own skew handling goes by compressed bytes, and so overlooks a mass of identical rows.
     """
 
     by_key_hash: Mapping[int, int]
+    column: str = LANE
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str]) -> Lanes:
+    def measure(cls, rows: DataFrame, key: Sequence[str], column: str = LANE) -> Lanes:
         """Find the hot keys with a fixed-size sketch, in one pass over the key columns."""
         row_count, frequent = rows.selectExpr(
             "count(*)", f"approx_top_k({_hash(key)}, {MOST_HOT_KEYS}, {SKETCH_SIZE})"
         ).first()
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows_per_lane = row_count / (partitions * LANES_PER_PARTITION)
-        return cls(
-            {
-                key_hash: math.ceil(count / rows_per_lane)
-                for key_hash, count in frequent
-                if count > max(rows_per_lane, 1)
-            }
-        )
+        by_key_hash = {
+            key_hash: math.ceil(count / rows_per_lane)
+            for key_hash, count in frequent
+            if count > max(rows_per_lane, 1)
+        }
+        return cls(by_key_hash, column)
 
     def scatter(self, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Put each row into one lane of its key.
@@ -53,15 +56,23 @@ class Lanes:
         identical rows and, unlike a random salt, comes out the same when a lost task is rerun.
         """
         salt = f"spark_partition_id() + bigint(hash({', '.join(['0', *by])}))"
-        return rows.withColumn(LANE, F.expr(f"int(pmod({salt}, {self._lane_count(key)}))"))
+        return self._with_lane(rows, f"int(pmod({salt}, {self._lane_count(key)}))")
 
     def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Repeat each row in every lane of its key."""
-        return rows.withColumn(LANE, F.expr(f"explode(sequence(0, {self._lane_count(key)} - 1))"))
+        return self._with_lane(rows, f"explode(sequence(0, {self._lane_count(key)} - 1))")
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, key: list[str], how: str, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join the scattered ``rows`` to the replicated ``lookup``."""
+        scattered, replicated = self.scatter(rows, key, by), self.replicate(lookup, key)
+        return scattered.join(replicated, [*key, self.column], how).drop(self.column)
+
+    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        return rows.withColumn(self.column, F.expr(lane if self.by_key_hash else "0"))
 
     def _lane_count(self, key: Sequence[str]) -> str:
-        if not self.by_key_hash:
-            return "1"
         pairs = ", ".join(f"{key_hash}L, {lanes}" for key_hash, lanes in self.by_key_hash.items())
         return f"coalesce(try_element_at(map({pairs}), {_hash(key)}), 1)"
 
@@ -74,34 +85,51 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner", by: Sequence[str] = ()
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key."""
-    lanes = Lanes.measure(rows, key)
-    scattered = lanes.scatter(rows, key, by)
-    return scattered.join(lanes.replicate(lookup, key), [*key, LANE], how).drop(LANE)
+    return Lanes.measure(rows, key).join(rows, lookup, key, how, by)
 
 
-def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``rows``, as the right side of a join whose left side may be skewed.
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: list[str], how: Literal["inner", "left"]
+) -> DataFrame:
+    """A join in which a key may be hot on either side, or on both.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    Grouping by a struct keeps the join from reusing the shuffle of the ``distinct``.
+    Each side is scattered over its own lanes and replicated to the other's, so every pair of rows
+    meets exactly once. A replicated row cannot tell that it has no match in any lane, so a left
+    join finds its unmatched rows separately.
     """
-    return rows.select(F.struct(*key).alias("key")).distinct().select("key.*")
+    left_lanes, right_lanes = side_by_side(
+        left.sparkSession,
+        lambda: Lanes.measure(left, key, "_left_lane"),
+        lambda: Lanes.measure(right, key, "_right_lane"),
+    )
+    both_lanes = [left_lanes.column, right_lanes.column]
+    spread_left = right_lanes.replicate(left_lanes.scatter(left, key), key)
+    spread_right = left_lanes.replicate(right_lanes.scatter(right, key), key)
+    matched = spread_left.join(spread_right, [*key, *both_lanes]).drop(*both_lanes)
+    if how == "inner":
+        return matched
+    unmatched = left_lanes.join(left, right.select(*key).distinct(), key, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def splittable_left_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow ``rows`` are few enough to send to every executor. This counts them."""
+    return rows.count() <= BROADCAST_ROWS
 
-    Adaptive execution splits a skewed partition only on the preserved side of an outer join, but on
-    both sides of an inner one. So the matches and the unmatched rows are joined separately.
-    """
-    unmatched = left.join(distinct_keys(right, key), key, "left_anti")
-    return left.join(right, key).unionByName(unmatched, allowMissingColumns=True)
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark checkpointed ``rows`` for broadcast if their count allows it."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
-def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow ``rows`` and mark them for broadcast only if their count allows it."""
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a computed ``lookup`` by broadcast if it turns out small, and salted otherwise."""
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
 
 
 def screen_groups(rows: DataFrame, key: Sequence[str], having: str) -> DataFrame:
@@ -113,7 +141,7 @@ def screen_groups(rows: DataFrame, key: Sequence[str], having: str) -> DataFrame
     """
     hashed = rows.withColumn("_group", F.expr(_hash(key)))
     passing = hashed.groupBy("_group").agg(F.expr(f"{having} as passes")).where("passes")
-    return hashed.join(broadcast_if_small(passing), "_group", "left_semi").drop("_group")
+    return lookup_join(hashed, passing, ["_group"], "left_semi").drop("_group")
 
 
 def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -> DataFrame:

@@ -57,6 +57,7 @@ class LoadRun:
         return self.stage_log(rows.selectExpr("count(*) as record_count").withColumns(outcome))
 
     def stage_failure(self, error: Exception) -> Change:
+        """Log that the run broke off, whatever the files were like."""
         outcome = {"file_name": self.feed, "status": FAILED, "record_count": 0}
         outcome["error_message"] = f"{type(error).__name__}: {error}"
         values = (F.lit(value).alias(name) for name, value in outcome.items())

@@ -155,6 +155,7 @@ def stage_balance_rows(
 def stage_form101(
     warehouse: Warehouse, months: Period, log_date: Column, *, merge_keys: bool = False
 ) -> list[Change]:
+    """Form 101 for each of ``months``. In ``log_date``, ``day`` is the month's first day."""
     if months.is_empty:
         return []
     rows = form101(
@@ -170,6 +171,7 @@ def stage_form101(
 
 
 def period_opening(warehouse: Warehouse, period: Period, from_snapshot: bool) -> DataFrame:
+    """The balances of the period's eve: the core system's snapshot, or the mart's own rows."""
     if from_snapshot:
         return _snapshot_rows(warehouse, period.eve)
     return warehouse.read(BALANCES, [period.eve])

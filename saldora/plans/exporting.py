@@ -35,6 +35,7 @@ def import_form101(warehouse: Warehouse, path: str) -> None:
 
 
 def stage_form101_export(warehouse: Warehouse, *, single_file: bool = False) -> list[Change]:
+    """Write the report as CSV. It has a few rows per ledger and month, so one file can hold it."""
     with load_run(warehouse, FORM101_EXPORT.name) as run:
         report = warehouse.read(FORM101)
         export = warehouse.stage_replace(
@@ -44,6 +45,7 @@ def stage_form101_export(warehouse: Warehouse, *, single_file: bool = False) ->
 
 
 def stage_form101_import(warehouse: Warehouse, path: str) -> list[Change]:
+    """Read a report's CSV by position, and check it before it can replace the copy."""
     with load_run(warehouse, FORM101_COPY.name) as run:
         delivered = formats.reader(warehouse.spark, FORM101_EXPORT).load(path)
         copy = warehouse.stage_replace(FORM101_COPY, delivered)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -43,11 +44,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlparse(configured).path not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="saldora-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="saldora-"))
     return context.getCheckpointDir()
 
 

@@ -88,7 +88,7 @@ def landed_lines(spark: SparkSession, feed: Feed, path: str | list[str]) -> Data
         )
     )
     listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    blocks = broadcast_if_small(
+    blocks = checkpoint(
         listed.withColumn("file", F.xxhash64("path"))
         .join(_place_blocks(lines, feed), "file", "left")
         .selectExpr(
@@ -103,7 +103,7 @@ def landed_lines(spark: SparkSession, feed: Feed, path: str | list[str]) -> Data
         )
     )
     numbered = (
-        lines.join(blocks, ["file", "block"])
+        lines.join(broadcast_if_small(blocks), ["file", "block"])
         .selectExpr("*", "serial + shift as number")
         .where(f"if(header_no is null, number = 1, not {IS_BLANK})")
         .selectExpr(
@@ -147,6 +147,7 @@ def stream_landed_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame
 
 
 def of_feeds(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Those files, lines or verdicts that belong to ``feeds``."""
     return rows.where(F.col("feed").isin([feed.name for feed in feeds]))
 
 

@@ -17,6 +17,7 @@ from saldora.functions.csv_fields import (
     split_fields,
     typed_value,
 )
+from saldora.operators.skew import broadcast_if_small
 from saldora.schema import Field
 from saldora.sources.deliveries import LINE_COLUMNS, of_feeds, per_feed
 from saldora.sources.feeds import Feed
@@ -63,8 +64,9 @@ def bad_records(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def of_sound_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Unsound files are the shorter list, so they are the one that is joined."""
-    return lines.join(verdicts.where("not sound"), "file_id", "left_anti")
+    """The lines of the files that the checkpointed ``verdicts`` do not reject."""
+    unsound = verdicts.where("not sound").select("file_id")
+    return lines.join(broadcast_if_small(unsound), "file_id", "left_anti")
 
 
 def read_records(sound_lines: DataFrame, feed: Feed) -> DataFrame:

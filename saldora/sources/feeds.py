@@ -13,6 +13,8 @@ ANY_ENCODING = ("utf-8", "windows-1251", "cp1252", "iso-8859-1")
 
 
 class LoadMode(Enum):
+    """A file adds rows, replaces those with its keys, or replaces the whole table."""
+
     APPEND = "append"
     UPSERT = "upsert"
     REFRESH = "refresh"

@@ -35,7 +35,10 @@ class Folder:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Return False if the name is already taken."""
+        """Make a file appear whole or not at all. Return False if the name is already taken.
+
+        Applications can race for a name safely only where a rename never overwrites, as on HDFS.
+        """
         target = self._path(path)
         draft = self._path_class(target.getParent(), f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)

@@ -78,6 +78,7 @@ class Warehouse:
         return adopted.union(rows)
 
     def read_staged(self, change: Change) -> DataFrame:
+        """The rows that a change brings, so that they can be checked before it is published."""
         return self._scan(change.table, change.folders)
 
     def folders(self, table: Table) -> list[str]:
@@ -85,7 +86,10 @@ class Warehouse:
         return self._urls(table, self._content(table)["folders"])
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders that were replaced or never published, for the site's retention job to expire."""
+        """Folders that were replaced or never published.
+
+        A retention job may expire them once no running job can still be reading or writing them.
+        """
         written = self.root.names(table.name)
         if table.partitioning:
             written = [f"{w}/{p}" for w in written for p in self.root.names(f"{table.name}/{w}")]
@@ -96,6 +100,7 @@ class Warehouse:
         return self._latest()["progress"].get(job)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Change:
+        """Add rows, whether or not the table has them already."""
         return Change(table, self._write(table, rows), replaces=frozenset())
 
     def stage_replace(

@@ -1,9 +1,11 @@
 """Matching a stream of deals with a stream of their holidays."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from saldora.marts.loan_holidays import DEAL_VERSION, deals_on_holiday
+from saldora.marts.loan_holidays import DEAL_VERSION, loan_holiday_mart
 from saldora.operators.merge import union_all
 from saldora.session import side_by_side
 from saldora.sources.warehouse import Change, Warehouse, partitions_of
@@ -26,11 +28,9 @@ def match_loan_holidays(
         new_deals = SEEN_DEALS.conform(batch.where("is_deal"))
         new_holidays = SEEN_HOLIDAYS.conform(batch.where("not is_deal"))
         all_holidays = warehouse.read(SEEN_HOLIDAYS, months).union(new_holidays)
-        products = warehouse.read(PRODUCTS)
         earlier_deals = warehouse.read(SEEN_DEALS, months)
-        matches = deals_on_holiday(earlier_deals, new_holidays, products).union(
-            deals_on_holiday(new_deals, all_holidays, products)
-        )
+        match = partial(loan_holiday_mart, products=warehouse.read(PRODUCTS), only_on_holiday=True)
+        matches = match(earlier_deals, new_holidays).union(match(new_deals, all_holidays))
         return side_by_side(
             warehouse.spark,
             lambda: warehouse.stage_append(MATCHED_HOLIDAYS, matches),

@@ -12,6 +12,7 @@ from saldora.functions.periods import months_around
 from saldora.marts.dimensions import current_accounts
 from saldora.marts.postings import SIDES, legs, side_amount
 from saldora.marts.turnover import daily_sums, standard_turnover
+from saldora.operators.skew import fits_broadcast
 from saldora.operators.temporal import distinct_days
 from saldora.session import checkpoint, side_by_side
 from saldora.sources.warehouse import Change, Warehouse
@@ -86,11 +87,16 @@ def keep_distinct_postings(
 ) -> StreamingQuery:
     """Append each posting once, however much later it is repeated.
 
-    The target table is the memory: a batch is compared with its own booking days in it.
+    The target table is the memory: a batch is compared with its own booking days in it. For a small
+    batch those days are only scanned, and just the likely repeats are shuffled.
     """
 
     def stage(batch: DataFrame) -> list[Change]:
         seen = warehouse.read(DISTINCT_POSTINGS, distinct_days(batch, "oper_date"))
+        if fits_broadcast(batch):
+            fingerprint = F.xxhash64(*POSTING_VALUES)
+            wanted = F.broadcast(batch.select(fingerprint.alias("wanted")))
+            seen = seen.join(wanted, fingerprint == F.col("wanted"), "left_semi")
         fresh = (
             seen.selectExpr("*", "true as seen")
             .union(batch.selectExpr("*", "false"))

@@ -3,6 +3,8 @@
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
 from saldora.catalog import all_queries
 from saldora.sources.warehouse import Warehouse
 
@@ -42,3 +44,9 @@ def settings(spark, values: dict[str, str]):
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def largest_task_share(rows) -> float:
+    """The share of all rows that the busiest task produces."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

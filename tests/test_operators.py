@@ -16,7 +16,7 @@ from saldora.operators.skew import LANE, Lanes, repeat_rows, salted_join
 from saldora.schema import MONEY, Field, Table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
-from tests.support.running import settings
+from tests.support.running import largest_task_share, settings
 
 PAIRS = Table("pairs", (Field("key", "bigint"), Field("value", MONEY)))
 EDGES = Table("edges", (Field("source", "bigint"), Field("target", "bigint")))
@@ -41,11 +41,6 @@ def nulls_last(row):
     return [(value is None, value) for value in row]
 
 
-def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_rows_are_numbered_in_order_across_tasks(spark):
     pairs = skewed_pairs()
     with settings(spark, ALL_PARTITIONS):

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from saldora import tables
-from saldora.operators.skew import splittable_left_join
+from saldora.operators.skew import many_to_many_join
 from saldora.session import shared_folder
+from tests.support.compare import assert_same_rows
 from tests.support.rows import jan, store
-from tests.support.running import QUERIES, settings
+from tests.support.running import QUERIES, largest_task_share, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNSCALABLE = re.compile("CartesianProduct|NestedLoop|EvalPython|InPandas|SinglePartition")
@@ -63,21 +64,18 @@ def test_the_ranking_is_cut_before_its_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
-@pytest.mark.parametrize(("hot_side", "split_joins"), [("left", 2), ("right", 1)])
-def test_a_hot_key_is_split_on_either_side_of_a_left_join(spark, hot_side, split_joins):
-    hot = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 20 > 0, 0, id) as key", "hash(id) as a")
-    even = spark.range(0, 1000, 1, 8).selectExpr("id * 2 as key", "id as b")
-    small_scale = {
-        **NO_BROADCASTS,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    left, right = (hot, even) if hot_side == "left" else (even, hot)
-    with settings(spark, small_scale):
-        joined = splittable_left_join(left, right, ["key"])
-        assert joined.toArrow().num_rows == left.join(right, "key", "left").count()
-    assert plan_of(joined).count("skew=true") == split_joins
+@pytest.mark.parametrize("hot_key", [0, 1], ids=["matched", "unmatched"])
+@pytest.mark.parametrize("hot_sides", ["left", "right", "left and right"])
+def test_a_mass_of_copies_is_split_on_either_side_of_a_left_join(spark, hot_sides, hot_key):
+    def side(name: str, plain_key: str):
+        key = f"if(id % 3 = 0, {hot_key}, id)" if name in hot_sides else plain_key
+        return spark.range(0, 1200, 1, 16).selectExpr(f"{key} as key", f"'{name}' as of_{name}")
+
+    left, right = side("left", "id * 2"), side("right", "id * 4")
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = many_to_many_join(left, right, ["key"], "left")
+        assert largest_task_share(joined) < 0.3
+    assert_same_rows(joined, left.join(right, "key", "left"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
