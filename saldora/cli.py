@@ -2,18 +2,21 @@
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldora import tables
 from saldora.catalog import all_queries, all_tables
 from saldora.functions.periods import Period
-from saldora.plans import closing, exporting, loading, rebuilding, restating
+from saldora.plans import closing, exporting, loading, offloading, rebuilding, restating
 from saldora.plans.audit import FAILED
 from saldora.plans.end_to_end import report_from_files
 from saldora.session import build_session
+from saldora.sources.database import Database
 from saldora.sources.datasets import adopt_tables
 from saldora.sources.deliveries import landing_zone, stream_landed_files
 from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER
@@ -31,6 +34,8 @@ PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: P
 DAY = {"type": date.fromisoformat}
 CUT_OFF = {"type": datetime.fromisoformat}
 PERIOD = {"type": Period.parse, "metavar": "FIRST..LAST"}
+DATABASE = {"type": Path, "help": "a TOML file with url, and optionally properties and names"}
+SOURCE_TABLE = {"choices": [table.name for table in offloading.SLICINGS], "metavar": "table"}
 FLAG = {"action": "store_true"}
 TABLE = {"choices": sorted(all_tables()), "metavar": "table"}
 
@@ -62,6 +67,20 @@ def quarantine(warehouse: Warehouse, landing: str) -> None:
     loading.quarantine_bad_records(warehouse, landing_zone(warehouse.spark, landing))
 
 
+def offload(warehouse: Warehouse, database: Path, table: str) -> None:
+    """Replace a source table with a copy of it from a relational database."""
+    offloading.offload_table(warehouse, _database(warehouse, database), all_tables()[table])
+
+
+def publish(warehouse: Warehouse, database: Path, table: str) -> None:
+    """Replace a table in a relational database with the warehouse's."""
+    offloading.publish_table(warehouse, _database(warehouse, database), all_tables()[table])
+
+
+def _database(warehouse: Warehouse, description: Path) -> Database:
+    return Database(warehouse.spark, **tomllib.loads(description.read_text(encoding="utf-8")))
+
+
 def show(warehouse: Warehouse, table: str) -> DataFrame:
     """Show the first rows of a table; the logs are shown newest first."""
     rows = warehouse.read(all_tables()[table])
@@ -131,6 +150,8 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     "repair": (rebuilding.repair_daily_balance_mart, {}),
     "account-history": (rebuilding.build_account_history, {}),
     "dedup-deals": (rebuilding.deduplicate_deals, {}),
+    "offload": (offload, {"database": DATABASE, "table": SOURCE_TABLE}),
+    "publish": (publish, {"database": DATABASE, "table": TABLE}),
     "show": (show, {"table": TABLE}),
     "truncate": (truncate, {"table": TABLE}),
     "compact": (compact, {"table": TABLE}),

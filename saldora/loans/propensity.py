@@ -19,7 +19,7 @@ PENALTY = 0.02
 def score_holiday_propensity(deals: DataFrame, holidays: DataFrame, cut_off: date) -> DataFrame:
     """Learn from deals that start before ``cut_off`` and score all later ones.
 
-    ``score`` estimates the chance of ``took_holiday``, which is returned only to judge the model
+    ``score`` estimates the chance of ``took_holiday``, which is returned only to measure the model
     by. If the older deals all ended alike there is nothing to learn, and the score is their rate.
     """
     examples = checkpoint(_examples(deals, holidays))

@@ -25,9 +25,10 @@ def flatten_versions(versions: DataFrame, key: str, attributes: Sequence[str]) -
                          'state', struct({", ".join(attributes)})) as version""",
     )
     pieces = checkpoint(_covered_pieces(spans, key))
-    uncovered_again = pieces.where("version.last < first").drop("version")
+    # Mostly the version that started last still holds. Only where it has ended is a search needed.
+    resurfacing = pieces.where("version.last < first").drop("version")
     resolved = pieces.where("version.last >= first").unionByName(
-        _with_latest_covering(uncovered_again, spans, key)
+        _with_latest_covering(resurfacing, spans, key)
     )
     by_day = Window.partitionBy(key).orderBy("first")
     continues = (F.lag("last").over(by_day) == F.col("first") - 1) & (

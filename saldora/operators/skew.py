@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from saldora.session import checkpoint, side_by_side
 
 LANE = "_lane"
+
+# A lane holds about a quarter of a shuffle partition, so that lanes even out when they are hashed.
 LANES_PER_PARTITION = 4
+
+# This sketch finds every key with more than about 1.5% of the rows. Lesser skew is left to Spark.
 MOST_HOT_KEYS = 64
 SKETCH_SIZE = 384
+
 BROADCAST_ROWS = 200_000
 COPIES_PER_TASK = 100_000
 

@@ -42,9 +42,8 @@ def account_sheet(
         "account_rk", "debet_amount_rub as debet_rub", "credit_amount_rub as credit_rub"
     )
     given = SHEET_MEASURES[:-1]
-    amounts = union_all([opening, moved]).groupBy("account_rk").agg(
-        *(total(m).alias(m) for m in given)
-    )
+    sums = [total(measure).alias(measure) for measure in given]
+    amounts = union_all([opening, moved]).groupBy("account_rk").agg(*sums)
     versions = touching(with_validity(accounts), period).select(
         "account_rk",
         "valid_from",

@@ -30,7 +30,8 @@ def maintain_turnover(
     """Keep the turnover mart current, redoing just the days that a batch has postings for.
 
     Sums in account currency are kept for all accounts, also while a day is still one-sided, and
-    the mart's rouble amounts are always converted from a day's full sums.
+    the mart's rouble amounts are always converted from a day's full sums. The stream must
+    therefore be the only source of postings for its days.
     """
 
     def stage(batch: DataFrame) -> list[Change]:
@@ -115,16 +116,14 @@ def monitor_arrivals(
     warehouse: Warehouse, postings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep, per clock hour of loading, its volume, late and incomplete rows and oldest day."""
+    is_late = F.datediff("loaded_at", "oper_date") >= LATE_AFTER_DAYS
+    is_incomplete = F.expr("credit_amount is null or debet_amount is null")
     hours = (
         postings.groupBy(F.window("loaded_at", "1 hour"))
         .agg(
             F.expr("count(*) as postings"),
-            F.expr(
-                f"count_if(datediff(loaded_at, oper_date) >= {LATE_AFTER_DAYS}) as late_postings"
-            ),
-            F.expr(
-                "count_if(credit_amount is null or debet_amount is null) as incomplete_postings"
-            ),
+            F.count_if(is_late).alias("late_postings"),
+            F.count_if(is_incomplete).alias("incomplete_postings"),
             F.expr("min(oper_date) as oldest_oper_date"),
         )
         .withColumn("hour_start", F.col("window.start"))

@@ -19,7 +19,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.csv_by_hand import loaded_table, read_files
 from tests.support.rows import dataset_rows, frame, jan, store, write_dataset
 from tests.support.running import Stopped, StoppingWarehouse
-from tests.support.worked_month import REPORT, posting
+from tests.support.worked_month import REPORT, account, posting
 
 
 @pytest.fixture
@@ -187,6 +187,22 @@ def test_restated_balances_equal_a_full_build(bank, awkward_dir):
     assert restating.restate_balances(bank, MONTH, datetime(2030, 1, 1)).isEmpty()
 
 
+@pytest.mark.parametrize("becomes_ambiguous", [False, True])
+def test_a_restatement_rewrites_earlier_days_only_to_drop_an_account(warehouse, becomes_ambiguous):
+    versions = [account(1, 40101, "А"), account(3, 40202, "П")]
+    versions += [account(1, 40101, "А", first=jan(20))] if becomes_ambiguous else []
+    late = [(jan(30), 1, 1, 5, 7, "2018-02-03")]
+    store(warehouse, {**worked_month.SOURCES, tables.ACCOUNTS: versions, tables.POSTINGS: late})
+    closing.fill_balances(warehouse, MONTH.first, MONTH.last, from_snapshot=True)
+    restating.restate_balances(warehouse, MONTH, datetime(2018, 2, 1), from_snapshot=True)
+
+    assert len(warehouse.unused_folders(tables.BALANCES)) == (32 if becomes_ambiguous else 2)
+    assert_same_rows(
+        warehouse.read(tables.BALANCES).where("account_rk = 1").select("balance_out"),
+        [] if becomes_ambiguous else [(1000,)] * 30 + [(1002,)] * 2,
+    )
+
+
 def test_restated_movements_equal_a_full_build(bank, awkward_dir, tmp_path):
     corrected = {tables.RATES: loaded_table(awkward_dir, feeds.RATES)}
     restating.fill_movements(bank)
