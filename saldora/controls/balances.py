@@ -88,3 +88,34 @@ def opening_breaks(raw_balances: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def currency_gaps(accounts: DataFrame, raw_balances: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The accounts' currency codes that the daily balance mart cannot name, or names twice.
+
+    The ``problem`` is ``lost_zeros`` if the dictionary has the code only with leading zeros, else
+    ``missing``, ``several_versions`` or ``unnamed``. ``account_rows`` and ``balance_rows`` tell how
+    much of the mart it affects.
+    """
+    dictionary = currencies.groupBy("currency_cd").agg(
+        F.expr("count(*) as versions"), F.expr("count(currency_name) as names")
+    )
+    known_codes = dictionary.selectExpr("currency_cd as padded", "true as padded_is_known")
+    problem = """case when versions is null then if(padded_is_known, 'lost_zeros', 'missing')
+                      when versions > 1 then 'several_versions'
+                      when names = 0 then 'unnamed' end as problem"""
+    return (
+        accounts.groupBy("account_rk", "currency_cd")
+        .agg(F.expr("count(*) as copies"))
+        .join(raw_balances.groupBy("account_rk").count(), "account_rk", "left")
+        .groupBy("currency_cd")
+        .agg(
+            F.expr("sum(copies) as account_rows"),
+            F.expr("coalesce(sum(copies * count), 0) as balance_rows"),
+        )
+        .join(dictionary, "currency_cd", "left")
+        .selectExpr("*", "if(length(currency_cd) < 3, lpad(currency_cd, 3, '0'), null) as padded")
+        .join(known_codes, "padded", "left")
+        .selectExpr("currency_cd", problem, "account_rows", "balance_rows")
+        .where("problem is not null")
+    )

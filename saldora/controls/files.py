@@ -11,10 +11,10 @@ from saldora.schema import MONEY
 from saldora.session import checkpoint
 from saldora.sources.deliveries import file_lines
 from saldora.sources.extracts import check_files, decoded, fields_of
-from saldora.sources.feeds import ALL_FEEDS, Feed
+from saldora.sources.feeds import REGULAR_FEEDS, Feed
 
 
-def validate_files(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+def validate_files(files: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS) -> DataFrame:
     """The verdicts of ``check_files``, with each file's ``digest`` and whether it was ``resent``.
 
     A file is resent if its feed got the same bytes earlier, under whatever name.
@@ -30,7 +30,7 @@ def validate_files(files: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataF
     )
 
 
-def infer_column_types(lines: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+def infer_column_types(lines: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS) -> DataFrame:
     """Per file and header field: its name, the type its values suggest, and its empty fields.
 
     Only records as wide as the header count. ``leading_zeros`` warns of codes such as ``007``,

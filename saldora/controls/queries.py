@@ -12,11 +12,13 @@ from saldora.plans.loading import quarantine_bad_records
 from saldora.sources.datasets import read_table, read_tables, trial_warehouse, waiting_lines
 from saldora.tables import (
     ACCOUNTS,
+    CURRENCY_NAMES,
     EXTRACT_FILES,
     LEDGERS,
     POSTINGS,
     QUARANTINED_RECORDS,
     RATES,
+    RAW_ACCOUNTS,
     RAW_BALANCES,
     SNAPSHOTS,
 )
@@ -79,6 +81,12 @@ def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.opening_breaks(read_table(spark, data_dir, RAW_BALANCES))
 
 
+def currency_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency codes for which the dictionary must be corrected before the mart is right."""
+    sources = read_tables(spark, data_dir, RAW_ACCOUNTS, RAW_BALANCES, CURRENCY_NAMES)
+    return balances.currency_gaps(*sources)
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that facts use and their dimensions lack."""
     return integrity.orphans(partial(read_table, spark, data_dir))

@@ -84,8 +84,8 @@ def balance_spans(
     )
     # The eve has no type and so no movement: it puts its opening balance into the sum instead.
     running_balances = {
-        balance: F.sum(F.coalesce(signed_movement(*sides), balance)).over(unbroken_run)
-        for balance, sides in MOVED_BY.items()
+        name: F.sum(F.coalesce(signed_movement(debit=name, credit="0"), name)).over(unbroken_run)
+        for name in MOVED_BY
     }
     return (
         _eventful_days(accounts, opening, turnover, period)
@@ -135,7 +135,10 @@ def _typed_versions(accounts: DataFrame) -> DataFrame:
 def _eventful_days(
     accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period
 ) -> DataFrame:
-    """One row per account and day on which it is seeded, starts a version or has turnover."""
+    """One row per account and day on which it is seeded, starts a version or has turnover.
+
+    The two balance columns hold the opening on the eve, and debit less credit on any other day.
+    """
     until = f"least(valid_to, date'{period.last}')"
     starts = (
         touching(_typed_versions(accounts), period)
@@ -149,17 +152,19 @@ def _eventful_days(
     )
     eve = Period.day(period.eve)
     seeded = opening.where(eve.contains("on_date")).selectExpr("*", "1 as seeded")
-    moved = turnover.where(period.contains("on_date")).selectExpr("*", "1 as moved")
-    amounts = [name for balance, sides in MOVED_BY.items() for name in (balance, *sides)]
+    moved = turnover.where(period.contains("on_date")).selectExpr(
+        "account_rk",
+        "on_date",
+        *(f"{debit} - {credit} as {name}" for name, (debit, credit) in MOVED_BY.items()),
+        "1 as moved",
+    )
+    carried = ("active_until", "passive_until", *MOVED_BY)
     return (
         union_all([starts, seeded, moved])
         .groupBy("account_rk", F.col("on_date").alias("first_day"))
         .agg(
             F.expr("count(seeded) as opening_rows"),
             F.expr("count(moved) as turnover_rows"),
-            *(
-                F.expr(f"max({name}) as {name}")
-                for name in ("active_until", "passive_until", *amounts)
-            ),
+            *(F.expr(f"max({name}) as {name}") for name in carried),
         )
     )

@@ -1,4 +1,4 @@
-"""Choosing one row per key, and merging new rows into old ones."""
+"""Choosing one row per key, merging new rows into old ones, and comparing the two."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -35,3 +35,18 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     if kept_columns:
         batch = batch.join(stored.select(*key, *kept_columns), key, "left")
     return untouched.unionByName(batch)
+
+
+def count_changes(before: DataFrame, after: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group ``by``, how many rows of a table were kept, added and removed. Repeats count."""
+    return (
+        union_all([before.selectExpr("*", "1 as was"), after.selectExpr("*", "1 as now")])
+        .groupBy(*before.columns)
+        .agg(F.expr("count(was) as was"), F.expr("count(now) as now"))
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(least(was, now)) as kept_rows"),
+            F.expr("sum(greatest(now - was, 0)) as added_rows"),
+            F.expr("sum(greatest(was - now, 0)) as removed_rows"),
+        )
+    )

@@ -17,7 +17,7 @@ from saldora.plans.audit import FAILED, SUCCESS, load_run
 from saldora.session import checkpoint, side_by_side
 from saldora.sources.deliveries import of_feeds
 from saldora.sources.extracts import bad_records, check_files, of_sound_files, read_records
-from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER, Feed, LoadMode
+from saldora.sources.feeds import DETAIL_LAYER, REGULAR_FEEDS, Feed, LoadMode
 from saldora.sources.warehouse import Change, Warehouse, partitions_of
 from saldora.tables import LOAD_LOG, QUARANTINED_RECORDS
 
@@ -57,7 +57,7 @@ def load_feed(warehouse: Warehouse, lines: DataFrame, feed: Feed, *, reload: boo
 
 
 def quarantine_bad_records(
-    warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS
+    warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS
 ) -> None:
     """Keep every bad record with its original bytes, once, so that its sender can correct it."""
     known = warehouse.read(QUARANTINED_RECORDS)

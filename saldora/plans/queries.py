@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from saldora import tables
 from saldora.defaults import MONTH, QUARTER
 from saldora.functions.periods import Period
-from saldora.operators.merge import union_all
+from saldora.operators.merge import count_changes, union_all
 from saldora.plans import closing, exporting, loading, rebuilding, restating
 from saldora.plans.audit import procedure_log
 from saldora.plans.end_to_end import report_from_files
@@ -229,6 +229,15 @@ def loan_holiday_info_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.LOAN_HOLIDAY_MART)
 
 
+def loan_holiday_info_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the rows that loading the waiting files adds to the mart or takes from it."""
+    warehouse = _start(spark, data_dir)
+    rebuilding.build_loan_holiday_mart(warehouse)
+    before = warehouse.read(tables.LOAN_HOLIDAY_MART)
+    rebuilding.reload_loan_holiday_mart(warehouse, waiting_lines(spark, data_dir))
+    return count_changes(before, warehouse.read(tables.LOAN_HOLIDAY_MART), ["product_rk"])
+
+
 def account_balance_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balance mart, as delivered."""
     warehouse = _start(spark, data_dir)

@@ -45,4 +45,8 @@ PRODUCTS = Feed(tables.PRODUCTS, LoadMode.REFRESH, CsvDialect(","), ANY_ENCODING
 
 DETAIL_LAYER = (SNAPSHOTS, POSTINGS, ACCOUNTS, CURRENCIES, RATES, LEDGERS)
 LOAN_SOURCES = (DEALS, PRODUCTS)
-ALL_FEEDS = (*DETAIL_LAYER, *LOAN_SOURCES)
+REGULAR_FEEDS = (*DETAIL_LAYER, *LOAN_SOURCES)
+
+# The currency dictionary is kept by hand and loaded only when it changes.
+CURRENCY_NAMES = Feed(tables.CURRENCY_NAMES, LoadMode.REFRESH, CsvDialect(","))
+ALL_FEEDS = (*REGULAR_FEEDS, CURRENCY_NAMES)

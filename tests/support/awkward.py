@@ -10,7 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from saldora import tables
-from saldora.sources.feeds import ALL_FEEDS, Feed
+from saldora.sources.feeds import REGULAR_FEEDS, Feed
 from tests.support.rows import write_dataset
 
 YEAR_END = date(2017, 12, 31)
@@ -107,7 +107,7 @@ class Maker:
 
     def files(self) -> list[tuple]:
         deliveries = [("unheard_of", b"A;B\n1;2\n")]
-        for feed in ALL_FEEDS:
+        for feed in REGULAR_FEEDS:
             contents = [self.file(feed, faults) for faults in (0, 0, 0, 0, 1, 60)]
             contents += [contents[0], contents[4], b"", b"\r\n\n", b"\xef\xbb\xbf", b"\xffhead"]
             deliveries += [(feed.name, content) for content in contents]

@@ -8,11 +8,11 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from saldora.schema import MONEY, RATE
-from saldora.sources.feeds import ALL_FEEDS, Feed, LoadMode
+from saldora.sources.feeds import REGULAR_FEEDS, Feed, LoadMode
 from saldora.tables import EXTRACT_FILES
 from tests.support.rows import dataset_rows
 
-FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+FEEDS = {feed.name: feed for feed in REGULAR_FEEDS}
 LIMITS = {"int": 2**31, "bigint": 2**63, MONEY: 10**15, RATE: 10**6}
 
 # A private-use character that stands in for a bare CR, which Python's reader takes for a line end.

@@ -62,3 +62,12 @@ def test_streamed_files_count_once_however_often_they_land(warehouse, tmp_path):
         (folder / name).write_text("head\n09-01-2018;1;2;5;7\n")
         cli.main(["stream", warehouse.root.location, str(tmp_path), tables.POSTINGS.name])
     assert_same_rows(warehouse.read(tables.POSTINGS).drop("loaded_at"), [(jan(9), 1, 2, 5, 7)])
+
+
+def test_the_currency_dictionary_is_replaced_by_its_file(warehouse, tmp_path):
+    table = tables.CURRENCY_NAMES
+    store(warehouse, {table: [("100", "OLD")]})
+    (tmp_path / table.name).mkdir()
+    (tmp_path / table.name / "names.csv").write_text("head\n015,NEW,1900-01-01,2999-12-31\n")
+    cli.main(["load", warehouse.root.location, str(tmp_path), "--feeds", table.name])
+    assert_same_rows(warehouse.read(table).select("currency_cd", "currency_name"), [("015", "NEW")])

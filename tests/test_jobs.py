@@ -82,7 +82,7 @@ def test_a_refresh_survives_a_bad_file_and_is_emptied_by_a_bare_header(spark, wa
 def test_the_quarantine_keeps_original_bytes_once(spark, warehouse, awkward_dir):
     for _ in range(2):
         loading.quarantine_bad_records(warehouse, waiting_lines(spark, awkward_dir))
-    files = read_files(awkward_dir, *feeds.ALL_FEEDS)
+    files = read_files(awkward_dir, *feeds.REGULAR_FEEDS)
     assert_same_rows(
         warehouse.read(tables.QUARANTINED_RECORDS).drop("feed"),
         [(file.file_id, *fault) for file in files for fault in file.faults],

@@ -1,6 +1,7 @@
 """Loads and file checks, against the same rules applied one record at a time."""
 
 import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from saldora.plain_sql import statements
 from saldora.schema import MONEY
 from saldora.sources import feeds
 from tests.support import csv_by_hand
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.support.csv_by_hand import loaded_table, read_files
 from tests.support.rows import dataset_rows, write_dataset
 
@@ -69,7 +70,7 @@ def test_reload_counts_inserts_and_updates(result, data_dir):
 @pytest.mark.query("extract_validation")
 def test_validation(result, data_dir):
     expected, seen = [], set()
-    for file in read_files(data_dir, *feeds.ALL_FEEDS):
+    for file in read_files(data_dir, *feeds.REGULAR_FEEDS):
         feed, content, bad = file.row["feed"], file.row["file_bytes"], len(file.faults)
         counts = (len(file.records) + bad, bad)
         expected.append(
@@ -83,7 +84,7 @@ def test_validation(result, data_dir):
 def test_bad_records(result, data_dir):
     expected = [
         (file.file_id, line_no, file.row["feed"], reason, column)
-        for file in read_files(data_dir, *feeds.ALL_FEEDS)
+        for file in read_files(data_dir, *feeds.REGULAR_FEEDS)
         for line_no, reason, column, _ in file.faults
     ]
     assert_same_rows(result, expected)
@@ -98,7 +99,7 @@ def test_type_inference(result, data_dir):
         return "text"
 
     expected = []
-    for file in read_files(data_dir, *feeds.ALL_FEEDS):
+    for file in read_files(data_dir, *feeds.REGULAR_FEEDS):
         header, *records = file.split_lines or [None]
         for place, name in enumerate(header or []):
             cells = [record[place] for record in records if record and len(record) == len(header)]
@@ -122,6 +123,18 @@ def test_loan_mart_reload_equals_mart_on_loaded_tables(result, data_dir, tmp_pat
     assert_matches_sql(result, loaded, "loan_holiday_info")
 
 
+@pytest.mark.query("loan_holiday_info_changes")
+def test_loan_mart_changes(result, data_dir, tmp_path):
+    loaded = after_loading(data_dir, tmp_path, *feeds.LOAN_SOURCES)
+    sql = f"SELECT product_rk AS product, * FROM ({statements()['loan_holiday_info']})"
+    before, after = (Counter(tuples(run_sql(folder, sql))) for folder in (data_dir, loaded))
+    kept, added, removed = (
+        Counter(row[0] for row in rows.elements())
+        for rows in (before & after, after - before, before - after)
+    )
+    assert_same_rows(result, [(p, kept[p], added[p], removed[p]) for p in kept + added + removed])
+
+
 @pytest.mark.query("rate_correction_restatement")
 def test_rate_correction_lists_what_a_rebuild_changes(result, data_dir, tmp_path):
     def movements(folder):
