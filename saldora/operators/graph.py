@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saldora.operators.merge import union_all
 from saldora.operators.skew import LANE, Lanes, salted_join
-from saldora.session import checkpoint, checkpoint_as_table, side_by_side
+from saldora.session import checkpoint, checkpoint_as_table, side_by_side, task_count
 
 BY_SOURCE = ["source", LANE]
 
@@ -86,7 +86,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .selectExpr(*BY_SOURCE, "target", f"{damping}d * weight / outgoing as share")
     )
     scores = nothing_yet.withColumn("score", F.lit(1 / node_count))
-    with _kept_by_source(shares, edges.rdd.getNumPartitions()) as routes:
+    with _kept_by_source(shares, task_count(edges)) as routes:
         for _ in range(iterations):
             scores = next_scores(routes, scores)
     return scores.select("node", "score")
@@ -103,7 +103,7 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> Da
     scattered = lanes.scatter(edges, ["source"], by=["target"])
     frontier = origins.selectExpr("node", "date(null) as day")
     arrivals = []
-    with _kept_by_source(scattered, edges.rdd.getNumPartitions()) as routes:
+    with _kept_by_source(scattered, task_count(edges)) as routes:
         for hops in range(1, max_hops + 1):
             waiting = lanes.replicate(frontier.toDF("source", "since"), ["source"])
             frontier = checkpoint(
@@ -120,7 +120,7 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> Da
 @contextmanager
 def _kept_by_source(edges: DataFrame, partitions: int) -> Iterator[DataFrame]:
     """Cache edges partitioned and sorted for the join that every iteration makes."""
-    kept = edges.repartition(max(partitions, 1), *BY_SOURCE).sortWithinPartitions(*BY_SOURCE)
+    kept = edges.repartition(partitions, *BY_SOURCE).sortWithinPartitions(*BY_SOURCE)
     try:
         yield kept.persist()
     finally:

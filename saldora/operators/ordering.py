@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.operators.skew import broadcast_if_small
-from saldora.session import checkpoint
+from saldora.session import checkpoint, task_count
 
 ROWS_PER_WINDOW = 100_000
 STRETCH_ROWS = 64
@@ -121,9 +121,8 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     spread over several blocks. The second makes every reader see the same sampled boundaries.
     """
     tagged = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
-    blocks = max(tagged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
     return checkpoint(
-        tagged.repartitionByRange(blocks, *order, "_id")
+        tagged.repartitionByRange(task_count(tagged), *order, "_id")
         .drop("_id")
         .sortWithinPartitions(*order)
         .withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -73,6 +73,14 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for costly work on scanned or checkpointed ``rows``: one per partition, or per core.
+
+    Left to itself Spark sizes tasks by compressed bytes, which says little about such work.
+    """
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def side_by_side[Result](spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark work at once, so that small tables do not wait for large ones.
 

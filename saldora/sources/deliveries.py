@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from saldora.functions.charsets import RAW, UTF8, first_encoding, fits, raw_text
 from saldora.operators.merge import union_all
 from saldora.operators.skew import broadcast_if_small
-from saldora.session import checkpoint
+from saldora.session import checkpoint, task_count
 from saldora.sources.feeds import ALL_FEEDS, Feed
 from saldora.sources.folders import Folder
 from saldora.tables import EXTRACT_FILES
@@ -55,7 +55,7 @@ def file_lines(files: DataFrame) -> DataFrame:
             f"posexplode_outer({chunks}) as (chunk_no, chunk)",
             r"regexp_count(blanks, r'\n') + 1L as header_no",
         )
-        .repartition("file_id", "chunk_no")
+        .repartition(task_count(files), "file_id", "chunk_no")
         .selectExpr("*", r"posexplode_outer(split(chunk, r'\r?\n')) as (place, raw_line)")
         .where("raw_line is null or raw_line != ''")
         .selectExpr(

@@ -46,8 +46,8 @@ def load_posting_files(
                 }
             )
         )
-        counted = batch.join(outcomes.where("not counts"), "file_id", "left_anti")
-        records = read_records(file_lines(counted), feed)
+        counted = file_lines(batch).join(outcomes.where("not counts"), "file_id", "left_anti")
+        records = read_records(counted, feed)
         postings = records.withColumnRenamed("arrived_at", "loaded_at")
         unsound = batch.join(outcomes.where("not sound"), "file_id", "left_semi")
         changes = side_by_side(
