@@ -123,7 +123,15 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     ),
     "quarantine": (quarantine, {"landing": {}}),
     "stream": (stream, {"landing": {}, "feed": {"choices": FILE_STREAMS}, "--every": {}}),
-    "turnover": (closing.fill_turnover, {"first": DAY, "last": {**DAY, "nargs": "?"}}),
+    "turnover": (
+        closing.fill_turnover,
+        {
+            "first": DAY,
+            "last": {**DAY, "nargs": "?"},
+            "--require-both-sides": {"action": argparse.BooleanOptionalAction, "default": True},
+            "--end-inclusive": FLAG,
+        },
+    ),
     "seed": (closing.seed_balances, {"day": DAY}),
     "balance-day": (closing.fill_balance_day, {"day": DAY}),
     "balances": (closing.fill_balances, {"first": DAY, "last": DAY, "--from-snapshot": FLAG}),

@@ -7,7 +7,7 @@ import pytest
 from saldora import cli, tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import jan, store
-from tests.support.worked_month import account
+from tests.support.worked_month import account, posting
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -71,3 +71,10 @@ def test_the_currency_dictionary_is_replaced_by_its_file(warehouse, tmp_path):
     (tmp_path / table.name / "names.csv").write_text("head\n015,NEW,1900-01-01,2999-12-31\n")
     cli.main(["load", warehouse.root.location, str(tmp_path), "--feeds", table.name])
     assert_same_rows(warehouse.read(table).select("currency_cd", "currency_name"), [("015", "NEW")])
+
+
+def test_turnover_can_keep_one_sided_days(warehouse):
+    moves = [posting(jan(9), 1, 2, 5, 5)]
+    store(warehouse, {tables.ACCOUNTS: [account(1, 40101, "А")], tables.POSTINGS: moves})
+    cli.main(["turnover", warehouse.root.location, "2018-01-09", "--no-require-both-sides"])
+    assert_same_rows(warehouse.read(tables.TURNOVER), [(jan(9), 1, 5, 5, 0, 0)])

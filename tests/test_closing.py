@@ -104,3 +104,16 @@ def test_the_reconciliation_shows_the_lost_day_and_the_missed_rate(spark, tmp_pa
             ("40202", "balance_out", 570, 577, -7),
         ],
     )
+
+
+def test_a_later_month_goes_on_from_the_stored_closing(bank):
+    february = date(2018, 2, 1)
+    moves = [posting(day, 1, 1, 5, 7) for day in (jan(31), february)]
+    open_all_year = account(1, 40101, "А", last=date(2018, 12, 31))
+    store(bank, {tables.ACCOUNTS: [open_all_year], tables.POSTINGS: moves})
+    closing.close_month(bank, jan(1))
+    closing.backfill(bank, february, february)
+    assert_same_rows(
+        bank.read(tables.FORM101).select("from_date", "balance_in_total", "balance_out_total"),
+        [(jan(1), 1000, 1002), (february, 1002, 1004)],
+    )
