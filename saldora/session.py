@@ -1,6 +1,5 @@
 """The Spark session, its shared folder for intermediate results, and concurrent work in it."""
 
-import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
@@ -9,6 +8,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from saldora.sources.folders import Folder
+
 # The jobs give the same results in any session with ANSI arithmetic; these settings suit them best.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,17 +42,13 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Where the setting is left out, the folder lies in Spark's warehouse folder.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if configured:
-        if current is None or urlparse(configured).path not in current:
-            context.setCheckpointDir(configured)
-    elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="saldora-"))
+    if current is None or (configured and urlparse(configured).path not in current):
+        default = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        context.setCheckpointDir(configured or default)
     return context.getCheckpointDir()
 
 
@@ -65,14 +62,18 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that the planner learns the true size of the rows.
 
     A plain checkpoint inherits the estimate of its plan. Iterated self-joins multiply that estimate
-    until merely computing it takes longer than the job.
+    until merely computing it takes longer than the job. The files last as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid4().hex}"
+    path = Folder(spark, shared_folder(spark)).scratch_url("table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame) -> int:
     """Tasks for costly work on scanned or checkpointed ``rows``: one per partition, or per core.
 

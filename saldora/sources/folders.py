@@ -17,6 +17,13 @@ class Folder:
     def url(self, path: str) -> str:
         return f"{self.location}/{path}"
 
+    def scratch_url(self, prefix: str) -> str:
+        """The address of a new subfolder, which is removed again when the application ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        self._files.deleteOnExit(self._path(name))
+        return self.url(f"{name}/rows")
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -34,7 +41,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
+    def create(self, path: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Return False if the name is already taken.
 
         Applications can race for a name safely only where a rename never overwrites, as on HDFS.
@@ -43,7 +50,7 @@ class Folder:
         draft = self._path_class(target.getParent(), f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)

@@ -147,7 +147,7 @@ class Warehouse:
                     state["tables"][change.table.name] = _content_after(before, change)
                 marks = {**state["progress"], **(progress or {})}
                 state["progress"] = {job: mark for job, mark in marks.items() if mark is not None}
-                if self.root.create_text(self._next_file, json.dumps(state, indent=1)):
+                if self.root.create(self._next_file, json.dumps(state, indent=1).encode()):
                     return
                 if not self.root.exists(self._next_file):
                     raise OSError(f"cannot create {self.root.url(self._next_file)}")
