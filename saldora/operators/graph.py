@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.operators.merge import union_all
-from saldora.operators.skew import LANE, Lanes, salted_join
+from saldora.operators.skew import LANE, Lanes, checked_join, fits_broadcast, salted_join
 from saldora.session import checkpoint, checkpoint_as_table, side_by_side, task_count
 
 BY_SOURCE = ["source", LANE]
@@ -21,21 +21,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     neighbour with the least hash, under a new hash each time. The graph shrinks by a constant
-    factor per iteration whatever its shape, so even a long chain takes only a few.
+    factor per iteration whatever its shape, so even a long chain takes only a few. Every join is
+    broadcast or salted, so neither a hub nor a giant component falls to one task.
     """
     merges = []
     edges = checkpoint_as_table(edges.select("source", "target"))
     while not merges or not edges.isEmpty():
-        merge = checkpoint_as_table(_least_hashed_neighbours(edges, seed=len(merges)))
+        tasks = task_count(edges)
+        merge = checkpoint_as_table(_least_hashed_neighbours(edges, len(merges)).coalesce(tasks))
         merges.append(merge)
-        edges = checkpoint_as_table(_contract(edges, merge))
+        edges = checkpoint_as_table(_contract(edges, merge).coalesce(tasks))
     members = merges.pop()
     for merge in reversed(merges):
-        later = members.toDF("root", "later_root")
-        members = merge.join(later, "root", "left").selectExpr(
-            "node", "coalesce(later_root, root) as root"
-        )
-    members = checkpoint(members)
+        later = checked_join(merge, members.toDF("root", "later_root"), ["root"], "left", ["node"])
+        members = checkpoint(later.selectExpr("node", "coalesce(later_root, root) as root"))
     components = members.groupBy("root").agg(
         F.expr("min(node) as smallest"), F.expr("count(*) as size")
     )
@@ -137,12 +136,20 @@ def _least_hashed_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(stored: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that remain between different roots."""
+    edges, small = stored, fits_broadcast(merge)
+    for end, other_end in (("source", "target"), ("target", "source")):
+        roots = merge.toDF(end, f"{end}_root")
+        if small:
+            edges = edges.join(F.broadcast(roots), end)
+        else:
+            edges = Lanes.measure(stored, [end]).join(edges, roots, [end], "inner", [other_end])
     return (
-        edges.join(merge.toDF("source", "one"), "source")
-        .join(merge.toDF("target", "other"), "target")
-        .where("one != other")
-        .selectExpr("least(one, other) as source", "greatest(one, other) as target")
+        edges.where("source_root != target_root")
+        .selectExpr(
+            "least(source_root, target_root) as source",
+            "greatest(source_root, target_root) as target",
+        )
         .distinct()
     )

@@ -10,21 +10,50 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.session import checkpoint, side_by_side
+from saldora.session import checkpoint, shuffle_partitions, side_by_side
 
 LANE = "_lane"
 
 # A lane holds about a quarter of a shuffle partition, so that lanes even out when they are hashed.
 LANES_PER_PARTITION = 4
 
-# This sketch finds every key with more than about 1.5% of the rows. Lesser skew is left to Spark.
-MOST_HOT_KEYS = 64
-SKETCH_SIZE = 384
+# Counters in the sketch of frequent keys: enough per lane to see any key that fills a partition.
+COUNTERS_PER_LANE = 6
+MOST_COUNTERS = 1_000_000
 
 BROADCAST_ROWS = 200_000
 COPIES_PER_TASK = 100_000
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """How many rows the most frequent keys have, by a sketch sized from the number of partitions.
+
+    ``frequent`` maps key hashes to row counts, greatest first. No other key has more rows than the
+    last of them, up to the sketch's error.
+    """
+
+    frequent: Mapping[int, int]
+    rows_per_lane: float
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: Sequence[str]) -> KeyCounts:
+        lanes = shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION
+        counters = min(lanes * COUNTERS_PER_LANE, MOST_COUNTERS)
+        row_count, frequent = rows.selectExpr(
+            "count(*)", f"approx_top_k({_hash(key)}, {min(lanes, counters)}, {counters})"
+        ).first()
+        return cls(dict(frequent), max(row_count / lanes, 1))
+
+    def lanes(self, column: str = LANE) -> Lanes:
+        by_key_hash = {
+            key_hash: math.ceil(count / self.rows_per_lane)
+            for key_hash, count in self.frequent.items()
+            if count > self.rows_per_lane
+        }
+        return Lanes(by_key_hash, column)
+
+
 @dataclass(frozen=True)
 class Lanes:
     """Salting for a join: each hot key is split into lanes in proportion to its share of the rows.
@@ -41,18 +70,8 @@ class Lanes:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], column: str = LANE) -> Lanes:
-        """Find the hot keys with a fixed-size sketch, in one pass over the key columns."""
-        row_count, frequent = rows.selectExpr(
-            "count(*)", f"approx_top_k({_hash(key)}, {MOST_HOT_KEYS}, {SKETCH_SIZE})"
-        ).first()
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows_per_lane = row_count / (partitions * LANES_PER_PARTITION)
-        by_key_hash = {
-            key_hash: math.ceil(count / rows_per_lane)
-            for key_hash, count in frequent
-            if count > max(rows_per_lane, 1)
-        }
-        return cls(by_key_hash, column)
+        """Find the hot keys with a sketch, in one pass over the key columns."""
+        return KeyCounts.measure(rows, key).lanes(column)
 
     def scatter(self, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Put each row into one lane of its key.
@@ -74,12 +93,17 @@ class Lanes:
         scattered, replicated = self.scatter(rows, key, by), self.replicate(lookup, key)
         return scattered.join(replicated, [*key, self.column], how).drop(self.column)
 
+    def is_hot(self, key: Sequence[str]) -> str:
+        """The condition that a row's key has several lanes."""
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.by_key_hash)
+        return f"({_hash(key)} in ({hashes}))" if hashes else "false"
+
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         return rows.withColumn(self.column, F.expr(lane if self.by_key_hash else "0"))
 
     def _lane_count(self, key: Sequence[str]) -> str:
         pairs = ", ".join(f"{key_hash}L, {lanes}" for key_hash, lanes in self.by_key_hash.items())
-        return f"coalesce(try_element_at(map({pairs}), {_hash(key)}), 1)"
+        return f"if({self.is_hot(key)}, map({pairs})[{_hash(key)}], 1)"
 
 
 def _hash(columns: Sequence[str]) -> str:
@@ -127,14 +151,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner"
+def checked_join(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join a computed ``lookup`` by broadcast if it turns out small, and salted otherwise."""
-    lookup = checkpoint(lookup)
+    """Join a stored, narrow ``lookup`` by broadcast if its count allows it, and salted otherwise."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, how, by)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """A ``checked_join`` with a ``lookup`` that is yet to be computed."""
+    return checked_join(rows, checkpoint(lookup), key, how)
 
 
 def screen_groups(rows: DataFrame, key: Sequence[str], having: str) -> DataFrame:
