@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.llm.batches import bounds_of, ship_library, text_slices
-from saldora.llm.frames import bounded_sample, carried, column
+from saldora.llm.frames import bounded_sample, column
 from saldora.llm.words import GOLDEN, Words, is_space, scramble
 from saldora.session import checkpoint_as_table
 
@@ -109,7 +109,7 @@ def _descend(examples: Sequence[Example], labels: Sequence[int], steps: int) ->
     """Stochastic gradient descent on the cross-entropy, at a falling rate.
 
     Good and bad examples take turns, since bad ones are rare. Each step sees a random half of the
-    example's features, which keeps a small sample from being learned by heart.
+    example's hashed features, which keeps a small sample from being learned by heart.
     """
     random = np.random.default_rng(0)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
@@ -119,8 +119,9 @@ def _descend(examples: Sequence[Example], labels: Sequence[int], steps: int) ->
     for step, members in zip(range(steps), cycle(classes)):
         chosen = random.choice(members)
         rows, weights = examples[chosen]
-        seen = random.random(len(rows)) < 0.5
-        rows, weights = rows[seen], 2 * weights[seen]
+        chances = np.where(rows > STUTTER, np.float32(0.5), np.float32(1))
+        seen = random.random(len(rows)) < chances
+        rows, weights = rows[seen], (weights / chances)[seen]
         vectors = embeddings.take(rows, axis=0)
         average = weights @ vectors
         logits = average @ output + bias
