@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.marts.postings import account_lanes, booking_months, legs
+from saldora.marts.postings import legs, months_and_lanes
 from saldora.operators.skew import lookup_join
 from saldora.operators.temporal import VALIDITY, VersionLookup, until_next_start
 from saldora.session import checkpoint
@@ -48,8 +48,7 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     history = until_next_start(accounts, "account_rk")
     versions = history.select("account_rk", "currency_rk", *VALIDITY)
-    lanes = account_lanes(postings, ["debet"])
-    lookup = VersionLookup(versions, "account_rk", booking_months(postings), lanes)
+    lookup = VersionLookup(versions, "account_rk", *months_and_lanes(postings, ["debet"]))
     valued = postings.dropna(subset="debet_amount")
     amounts = checkpoint(
         lookup.join(valued, "debet_account_rk", "oper_date", how="inner").selectExpr(

@@ -9,6 +9,7 @@ from saldora.marts.postings import SIDES
 from saldora.marts.turnover import daily_sums
 from saldora.operators.merge import union_all
 from saldora.operators.ordering import ascending, with_neighbour
+from saldora.operators.skew import KeyCounts
 
 
 def reconcile_snapshots(
@@ -72,8 +73,9 @@ def opening_breaks(raw_balances: DataFrame) -> DataFrame:
     rows = raw_balances.dropna(subset=["account_rk", "effective_date"]).distinct()
     order = ascending(["effective_date", "account_out_sum", "account_in_sum"])
     previous = {"previous_date": "effective_date", "previous_out_sum": "account_out_sum"}
+    counts = KeyCounts.measure(raw_balances, ["account_rk"])
     return (
-        with_neighbour(rows, "account_rk", order, -1, previous)
+        with_neighbour(rows, "account_rk", order, -1, previous, counts=counts)
         .where("account_in_sum != previous_out_sum")
         .select(
             "account_rk",

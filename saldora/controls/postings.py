@@ -7,7 +7,7 @@ from saldora.functions.accounts import is_rouble
 from saldora.functions.money import money, total
 from saldora.marts.dimensions import stated_rates
 from saldora.marts.postings import SIDES, booking_months, legs, side_amount
-from saldora.operators.skew import repeat_rows, screen_groups
+from saldora.operators.skew import repeat_rows
 from saldora.operators.temporal import join_latest_in_force, with_validity
 from saldora.tables import POSTING_VALUES
 
@@ -72,13 +72,15 @@ def double_entry(rouble_postings: DataFrame, tolerance_rub: int = 1) -> DataFram
 
 
 def duplicates(postings: DataFrame) -> DataFrame:
-    """Postings stored more than once. More than one of ``loads`` points to a reloaded file."""
+    """Postings stored more than once. More than one of ``loads`` points to a reloaded file.
+
+    This takes one shuffle. A posting's set of stamps is bounded by the number of deliveries.
+    """
     return (
-        screen_groups(postings, POSTING_VALUES, "count(*) > 1")
-        .groupBy(*POSTING_VALUES)
+        postings.groupBy(*POSTING_VALUES)
         .agg(
             F.expr("count(*) as copies"),
-            F.expr("count(distinct loaded_at) as loads"),
+            F.expr("bigint(size(collect_set(loaded_at))) as loads"),
             F.expr("min(loaded_at) as first_loaded_at"),
             F.expr("max(loaded_at) as last_loaded_at"),
         )
@@ -119,8 +121,7 @@ def reversals(postings: DataFrame, within_days: int = 7) -> DataFrame:
         )
     )
     mirrors = (
-        screen_groups(transfers, ["low", "high"], "any(credits_low) and any(not credits_low)")
-        .groupBy("low", "high", "oper_date")
+        transfers.groupBy("low", "high", "oper_date")
         .agg(
             F.expr("count_if(credits_low) as to_low"),
             F.expr("count_if(not credits_low) as to_high"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from saldora.functions.accounts import ACTIVE, PASSIVE, has_known_type, signed_movement
 from saldora.functions.money import rate_or_one, to_roubles
 from saldora.functions.periods import Period, each_day
-from saldora.marts.dimensions import stated_rates
+from saldora.marts.dimensions import stated_rates, with_rates
 from saldora.operators.merge import union_all
 from saldora.operators.temporal import in_force_on, join_latest_in_force, touching, with_validity
 from saldora.tables import BALANCES
@@ -29,8 +29,7 @@ def seed_balances(snapshots: DataFrame, rates: DataFrame, day: date) -> DataFram
     """The snapshot of ``day`` as mart rows, converted by its own currency; a missing rate is 1."""
     period = Period.day(day)
     return BALANCES.conform(
-        snapshots.where(period.contains("on_date"))
-        .join(stated_rates(rates, period.months), ["currency_rk", "on_date"], "left")
+        with_rates(snapshots.where(period.contains("on_date")), stated_rates(rates, period.months))
         .withColumn("rate", rate_or_one())
         .withColumn("balance_out_rub", to_roubles("balance_out"))
     )

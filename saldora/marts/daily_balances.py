@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saldora.functions.periods import each_day
 from saldora.operators.merge import greatest_per_key
 from saldora.operators.ordering import ascending, with_neighbour, with_row_number
-from saldora.operators.skew import many_to_many_join
+from saldora.operators.skew import KeyCounts, checked_join, counted_join
 from saldora.tables import DAILY_BALANCE_MART
 
 UNKNOWN_CURRENCY = "-1"
@@ -24,19 +24,27 @@ def daily_balance_mart(
 
     The dictionary's dates are ignored, so a code with several versions gives a row for each.
     """
-    named = accounts.join(currencies.select("currency_cd", "currency_name"), "currency_cd", "left")
-    named = named.fillna({"currency_name": UNKNOWN_CURRENCY})
-    return DAILY_BALANCE_MART.conform(many_to_many_join(named, balances, ["account_rk"], "left"))
+    return counted_mart(accounts, balances, currencies)[0]
 
 
-def fix_openings(mart: DataFrame) -> DataFrame:
+def counted_mart(
+    accounts: DataFrame, balances: DataFrame, currencies: DataFrame
+) -> tuple[DataFrame, KeyCounts]:
+    """``daily_balance_mart`` with the counts of its accounts, as the two repairs take them."""
+    joined, counts = counted_join(accounts, balances, ["account_rk"], "left")
+    names = currencies.select("currency_cd", "currency_name")
+    named = checked_join(joined, names, ["currency_cd"], "left")
+    return DAILY_BALANCE_MART.conform(named.fillna({"currency_name": UNKNOWN_CURRENCY})), counts
+
+
+def fix_openings(mart: DataFrame, counts: KeyCounts | None = None) -> DataFrame:
     """Trust the closings: each opening becomes the closing of the account's previous row."""
-    return _take_from_neighbour(mart, "account_in_sum", "account_out_sum", step=-1)
+    return _take_from_neighbour(mart, counts, "account_in_sum", "account_out_sum", step=-1)
 
 
-def fix_closings(mart: DataFrame) -> DataFrame:
+def fix_closings(mart: DataFrame, counts: KeyCounts | None = None) -> DataFrame:
     """Trust the openings: each closing becomes the opening of the account's next row."""
-    return _take_from_neighbour(mart, "account_out_sum", "account_in_sum", step=1)
+    return _take_from_neighbour(mart, counts, "account_out_sum", "account_in_sum", step=1)
 
 
 def numbered_statement(mart: DataFrame) -> DataFrame:
@@ -71,8 +79,11 @@ def fill_calendar(balances: DataFrame) -> DataFrame:
     )
 
 
-def _take_from_neighbour(mart: DataFrame, target: str, source: str, step: int) -> DataFrame:
+def _take_from_neighbour(
+    mart: DataFrame, counts: KeyCounts | None, target: str, source: str, step: int
+) -> DataFrame:
     """The neighbour counts even across missing days. A null on either side changes nothing."""
-    paired = with_neighbour(mart, "account_rk", ascending(ROW_ORDER), step, {"trusted": source})
+    order = ascending(ROW_ORDER)
+    paired = with_neighbour(mart, "account_rk", order, step, {"trusted": source}, counts=counts)
     repaired = F.expr(f"if({target} is null, null, coalesce(trusted, {target}))")
     return paired.withColumn(target, repaired).drop("trusted")

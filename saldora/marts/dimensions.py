@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from saldora.functions.accounts import ledger_of
 from saldora.operators.merge import greatest_per_key
+from saldora.operators.skew import checked_join
 from saldora.operators.temporal import by_day, until_next_start, with_validity
 
 
@@ -33,6 +34,14 @@ def last_known_rates(rates: DataFrame, months: list[date], day: str = "on_date")
     return by_day(quoted, months, day).selectExpr("currency_rk", day, "reduced_cource as rate")
 
 
+def with_rates(facts: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """Add the rate, if any, by the first two columns of ``daily_rates``: currency and day.
+
+    Most facts are in roubles, so a plain shuffle join would leave a whole day to one task.
+    """
+    return checked_join(facts, daily_rates, daily_rates.columns[:2], "left")
+
+
 def current_accounts(accounts: DataFrame, *attributes: str) -> DataFrame:
     """Per account, ``attributes`` of its latest-starting version; ``ledger_account`` is one too."""
     versions = accounts.withColumn("ledger_account", ledger_of())

@@ -7,7 +7,7 @@ rows on any side multiply. The mart's effective dates are the holiday's, not the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.operators.skew import many_to_many_join
+from saldora.operators.skew import checked_join, many_to_many_join
 from saldora.tables import LOAN_HOLIDAY_MART
 
 DEAL_VERSION = ["deal_rk", "effective_from_date"]
@@ -27,6 +27,6 @@ def loan_holiday_mart(
         DEAL_VERSION,
         "inner" if only_on_holiday else "left",
     )
-    named = matched.join(products.drop("effective_to_date"), PRODUCT_VERSION, "left")
+    named = checked_join(matched, products.drop("effective_to_date"), PRODUCT_VERSION, "left")
     dated = named.withColumn("effective_from_date", F.col("holiday_from_date"))
     return LOAN_HOLIDAY_MART.conform(dated)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from saldora.functions.accounts import is_rouble, ledger_of
 from saldora.functions.money import to_roubles
 from saldora.functions.periods import months_around
-from saldora.marts.dimensions import last_known_rates
-from saldora.operators.skew import Lanes
+from saldora.marts.dimensions import last_known_rates, with_rates
+from saldora.operators.skew import KeyCounts, Lanes
 from saldora.operators.temporal import VALIDITY, VersionLookup, distinct_days, until_next_start
 from saldora.tables import POSTING_VALUES
 
@@ -38,10 +38,13 @@ def booking_months(postings: DataFrame) -> list[date]:
     return months_around(distinct_days(postings, "oper_date"))
 
 
-def account_lanes(postings: DataFrame, sides: Sequence[str] = SIDES) -> Lanes:
-    """Lanes for the accounts that are hot on any of ``sides``."""
-    accounts = F.array(*(f"{side}_account_rk" for side in sides))
-    return Lanes.measure(postings.select(F.explode(accounts).alias("account_rk")), ["account_rk"])
+def months_and_lanes(postings: DataFrame, sides: Sequence[str] = SIDES) -> tuple[list[date], Lanes]:
+    """From one narrow pass: the months with postings, and lanes for accounts hot on ``sides``."""
+    accounts = F.explode(F.array(*(f"{side}_account_rk" for side in sides))).alias("account_rk")
+    counts, days = KeyCounts.measure_along_with(
+        postings.select(accounts, "oper_date"), ["account_rk"], "collect_set(oper_date)"
+    )
+    return months_around(days), counts.lanes()
 
 
 def in_roubles(
@@ -52,7 +55,7 @@ def in_roubles(
     Account version and rate are the last known on the booking day, whatever their stated end.
     Unlike the turnover mart this assumes no rate: what cannot be converted stays null.
     """
-    months = booking_months(postings)
+    months, lanes = months_and_lanes(postings, sides)
     versions = until_next_start(accounts, "account_rk").select(
         "account_rk",
         ledger_of().alias("ledger"),
@@ -60,12 +63,12 @@ def in_roubles(
         is_rouble().alias("rouble"),
         *VALIDITY,
     )
-    lookup = VersionLookup(versions, "account_rk", months, account_lanes(postings, sides))
+    lookup = VersionLookup(versions, "account_rk", months, lanes)
     daily_rates = last_known_rates(rates, months, "oper_date")
     for side in sides:
         side_rates = daily_rates.toDF(f"{side}_currency_rk", "oper_date", f"{side}_rate")
         postings = lookup.join(postings, f"{side}_account_rk", "oper_date", prefix=f"{side}_")
-        postings = postings.join(side_rates, [f"{side}_currency_rk", "oper_date"], "left")
+        postings = with_rates(postings, side_rates)
     return postings.select(
         *POSTING_VALUES,
         *(f"{side}_ledger" for side in sides),

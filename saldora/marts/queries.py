@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldora.marts import daily_balances
 from saldora.marts.postings import booking_months, in_roubles
 from saldora.marts.turnover import all_movements, daily_sums
+from saldora.operators.skew import KeyCounts
 from saldora.sources.datasets import read_table, read_tables
 from saldora.tables import (
     ACCOUNTS,
@@ -31,17 +32,18 @@ def postings_in_roubles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fix_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balance mart with openings corrected to the previous closings."""
-    return daily_balances.fix_openings(_daily_balance_mart(spark, data_dir))
+    return daily_balances.fix_openings(*_counted_mart(spark, data_dir))
 
 
 def fix_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balance mart with closings corrected to the next openings."""
-    return daily_balances.fix_closings(_daily_balance_mart(spark, data_dir))
+    return daily_balances.fix_closings(*_counted_mart(spark, data_dir))
 
 
 def balance_statement_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balance mart as a statement, numbered in account and date order."""
-    return daily_balances.numbered_statement(_daily_balance_mart(spark, data_dir))
+    mart, _ = _counted_mart(spark, data_dir)
+    return daily_balances.numbered_statement(mart)
 
 
 def balance_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,6 @@ def balance_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_balances.fill_calendar(read_table(spark, data_dir, RAW_BALANCES))
 
 
-def _daily_balance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def _counted_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, KeyCounts]:
     sources = read_tables(spark, data_dir, RAW_ACCOUNTS, RAW_BALANCES, CURRENCY_NAMES)
-    return daily_balances.daily_balance_mart(*sources)
+    return daily_balances.counted_mart(*sources)

@@ -9,14 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from saldora.functions.money import money, rate_or_one, to_roubles
-from saldora.marts.dimensions import prevailing_rates, stated_rates
+from saldora.marts.dimensions import prevailing_rates, stated_rates, with_rates
 from saldora.marts.postings import SIDES, legs, side_amount
-from saldora.operators.temporal import (
-    VALIDITY,
-    join_all_in_force,
-    join_latest_in_force,
-    with_validity,
-)
+from saldora.operators.temporal import VALIDITY, join_known, with_validity
 from saldora.tables import MOVEMENTS, TURNOVER
 
 
@@ -48,9 +43,8 @@ def standard_turnover(
     if require_both_sides:
         sums = sums.where("credit_amount is not null and debet_amount is not null")
     versions = _currency_versions(accounts, end_inclusive)
-    rated = join_all_in_force(_of_known(sums, accounts), versions, "account_rk", "on_date").join(
-        stated_rates(rates, months, end_inclusive=end_inclusive), ["currency_rk", "on_date"], "left"
-    )
+    placed = join_known(sums, versions, "account_rk", "on_date", months)
+    rated = with_rates(placed, stated_rates(rates, months, end_inclusive=end_inclusive))
     return _converted(rated).selectExpr(*TURNOVER.columns)
 
 
@@ -63,19 +57,13 @@ def all_movements(
     latest start wins. The rows also show the ``currency_rk`` and ``rate`` that were applied.
     """
     versions = _currency_versions(accounts, end_inclusive=True)
-    placed = join_latest_in_force(_of_known(sums, accounts), versions, "account_rk", "on_date")
+    placed = join_known(sums, versions, "account_rk", "on_date", months, only_latest=True)
     return revalue_movements(placed, rates, months).selectExpr(*MOVEMENTS.columns)
 
 
 def revalue_movements(movements: DataFrame, rates: DataFrame, months: list[date]) -> DataFrame:
     """Set ``rate`` and the rouble amounts of rows that already have their ``currency_rk``."""
-    daily_rates = prevailing_rates(rates, months)
-    return _converted(movements.drop("rate").join(daily_rates, ["currency_rk", "on_date"], "left"))
-
-
-def _of_known(sums: DataFrame, accounts: DataFrame) -> DataFrame:
-    # Not a semi join: the optimizer may push that below the sums, back onto the hot accounts.
-    return sums.join(accounts.select("account_rk").distinct(), "account_rk")
+    return _converted(with_rates(movements.drop("rate"), prevailing_rates(rates, months)))
 
 
 def _currency_versions(accounts: DataFrame, end_inclusive: bool) -> DataFrame:

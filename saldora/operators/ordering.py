@@ -10,8 +10,8 @@ from decimal import MAX_PREC, localcontext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.operators.skew import broadcast_if_small
-from saldora.session import checkpoint, task_count
+from saldora.operators.skew import KeyCounts, is_among
+from saldora.session import checkpoint
 
 ROWS_PER_WINDOW = 100_000
 STRETCH_ROWS = 64
@@ -80,12 +80,13 @@ def with_neighbour(
     step: int,
     columns: Mapping[str, str],
     rows_per_window: int = ROWS_PER_WINDOW,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Add values from the row of the same key ``step`` places on: -1 is the previous, 1 the next.
 
-    ``columns`` maps each new name to the column it copies. Keys with more than
-    ``rows_per_window`` rows are numbered across tasks and joined to themselves; all others
-    use an ordinary window.
+    ``columns`` maps each new name to the column it copies. Frequent keys with more than
+    ``rows_per_window`` rows are numbered across tasks and joined to themselves; all others use an
+    ordinary window. Unless ``counts`` tell which those are, a pass over the keys finds them.
     """
 
     def by_window(part: DataFrame) -> DataFrame:
@@ -104,26 +105,23 @@ def with_neighbour(
         adjacent = F.expr(f"_place = _neighbour_of and {key} <=> _key")
         return numbered.join(neighbours, adjacent, "left").drop("_key", "_place", "_neighbour_of")
 
-    hot_keys = rows.groupBy(F.col(key).alias("_hot")).count().where(f"count > {rows_per_window}")
-    if hot_keys.isEmpty():
+    hot_keys = (counts or KeyCounts.measure(rows, [key])).above(rows_per_window)
+    if not hot_keys:
         return by_window(rows)
-    rows, hot_keys = checkpoint(rows), broadcast_if_small(checkpoint(hot_keys))
-    is_hot = F.expr(f"{key} <=> _hot")
-    return by_window(rows.join(hot_keys, is_hot, "left_anti")).unionByName(
-        by_position(rows.join(hot_keys, is_hot, "left_semi"))
-    )
+    rows, is_hot = checkpoint(rows), F.expr(is_among([key], hot_keys))
+    return by_window(rows.where(~is_hot)).unionByName(by_position(rows.where(is_hot)))
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort rows into consecutive ``_block``s, with a gapless ``_serial`` inside each.
 
-    The first checkpoint fixes an id per row. It breaks ties, so that a mass of identical rows is
-    spread over several blocks. The second makes every reader see the same sampled boundaries.
+    A row's input partition breaks ties, so that a mass of identical rows is spread over several
+    blocks. The checkpoint makes every reader see the same sampled boundaries.
     """
-    tagged = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
     return checkpoint(
-        tagged.repartitionByRange(task_count(tagged), *order, "_id")
-        .drop("_id")
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -20,6 +20,7 @@ LANES_PER_PARTITION = 4
 # Counters in the sketch of frequent keys: enough per lane to see any key that fills a partition.
 COUNTERS_PER_LANE = 6
 MOST_COUNTERS = 1_000_000
+NEVER_HOT_ROWS = 200
 
 BROADCAST_ROWS = 200_000
 COPIES_PER_TASK = 100_000
@@ -29,8 +30,7 @@ COPIES_PER_TASK = 100_000
 class KeyCounts:
     """How many rows the most frequent keys have, by a sketch sized from the number of partitions.
 
-    ``frequent`` maps key hashes to row counts, greatest first. No other key has more rows than the
-    last of them, up to the sketch's error.
+    ``frequent`` maps key hashes to row counts, greatest first.
     """
 
     frequent: Mapping[int, int]
@@ -38,20 +38,31 @@ class KeyCounts:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str]) -> KeyCounts:
+        """One pass over the key columns, without shuffling them."""
+        return cls.measure_along_with(rows, key)[0]
+
+    @classmethod
+    def measure_along_with(cls, rows: DataFrame, key: Sequence[str], *aggregates: str) -> tuple:
+        """The counts, followed by the values of other ``aggregates`` from the same pass."""
         lanes = shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION
         counters = min(lanes * COUNTERS_PER_LANE, MOST_COUNTERS)
-        row_count, frequent = rows.selectExpr(
-            "count(*)", f"approx_top_k({_hash(key)}, {min(lanes, counters)}, {counters})"
-        ).first()
-        return cls(dict(frequent), max(row_count / lanes, 1))
+        sketch = f"approx_top_k({_hash(key)}, {min(lanes, counters)}, {counters})"
+        row_count, frequent, *values = rows.selectExpr("count(*)", sketch, *aggregates).first()
+        return cls(dict(frequent), max(row_count / lanes, 1)), *values
+
+    def above(self, rows: float) -> list[int]:
+        """The hashes of the keys with more than so many rows."""
+        return [key_hash for key_hash, count in self.frequent.items() if count > rows]
 
     def lanes(self, column: str = LANE) -> Lanes:
-        by_key_hash = {
-            key_hash: math.ceil(count / self.rows_per_lane)
-            for key_hash, count in self.frequent.items()
-            if count > self.rows_per_lane
-        }
-        return Lanes(by_key_hash, column)
+        hot = self.above(max(self.rows_per_lane, NEVER_HOT_ROWS))
+        return Lanes({h: math.ceil(self.frequent[h] / self.rows_per_lane) for h in hot}, column)
+
+    def joined_with(self, other: KeyCounts) -> KeyCounts:
+        """An estimate for the rows of a join."""
+        keys = self.frequent.keys() | other.frequent.keys()
+        products = {h: self.frequent.get(h, 1) * other.frequent.get(h, 1) for h in keys}
+        return KeyCounts(products, max(self.rows_per_lane, other.rows_per_lane))
 
 
 @dataclass(frozen=True)
@@ -89,21 +100,24 @@ class Lanes:
     def join(
         self, rows: DataFrame, lookup: DataFrame, key: list[str], how: str, by: Sequence[str] = ()
     ) -> DataFrame:
-        """Join the scattered ``rows`` to the replicated ``lookup``."""
+        """Join the scattered ``rows`` to the replicated ``lookup``; a plain join if no key is hot."""
+        if not self.by_key_hash:
+            return rows.join(lookup, key, how)
         scattered, replicated = self.scatter(rows, key, by), self.replicate(lookup, key)
         return scattered.join(replicated, [*key, self.column], how).drop(self.column)
 
-    def is_hot(self, key: Sequence[str]) -> str:
-        """The condition that a row's key has several lanes."""
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.by_key_hash)
-        return f"({_hash(key)} in ({hashes}))" if hashes else "false"
-
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         return rows.withColumn(self.column, F.expr(lane if self.by_key_hash else "0"))
 
     def _lane_count(self, key: Sequence[str]) -> str:
         pairs = ", ".join(f"{key_hash}L, {lanes}" for key_hash, lanes in self.by_key_hash.items())
-        return f"if({self.is_hot(key)}, map({pairs})[{_hash(key)}], 1)"
+        return f"if({is_among(key, self.by_key_hash)}, map({pairs})[{_hash(key)}], 1)"
+
+
+def is_among(key: Sequence[str], key_hashes: Iterable[int]) -> str:
+    """The condition that a row's key has one of these hashes."""
+    listed = ", ".join(f"{key_hash}L" for key_hash in key_hashes)
+    return f"({_hash(key)} in ({listed}))" if listed else "false"
 
 
 def _hash(columns: Sequence[str]) -> str:
@@ -120,25 +134,38 @@ def salted_join(
 def many_to_many_join(
     left: DataFrame, right: DataFrame, key: list[str], how: Literal["inner", "left"]
 ) -> DataFrame:
-    """A join in which a key may be hot on either side, or on both.
+    """A join in which a key may be hot on either side, or on both."""
+    return counted_join(left, right, key, how)[0]
+
 
-    Each side is scattered over its own lanes and replicated to the other's, so every pair of rows
-    meets exactly once. A replicated row cannot tell that it has no match in any lane, so a left
-    join finds its unmatched rows separately.
+def counted_join(
+    left: DataFrame, right: DataFrame, key: list[str], how: Literal["inner", "left"]
+) -> tuple[DataFrame, KeyCounts]:
+    """``many_to_many_join``, and the counts of its result, which spare later steps their own pass.
+
+    Each side is read once for its keys and once for the join, which is a plain one if no key is hot.
+    Otherwise each side is scattered over its own lanes and replicated to the other's, so every pair
+    of rows meets exactly once. A key that is hot on the right has matches, so a left row that was
+    replicated to an empty lane is dropped there.
     """
-    left_lanes, right_lanes = side_by_side(
+    right = right.dropna(subset=key)
+    left_counts, right_counts = side_by_side(
         left.sparkSession,
-        lambda: Lanes.measure(left, key, "_left_lane"),
-        lambda: Lanes.measure(right, key, "_right_lane"),
+        lambda: KeyCounts.measure(left, key),
+        lambda: KeyCounts.measure(right, key),
     )
-    both_lanes = [left_lanes.column, right_lanes.column]
-    spread_left = right_lanes.replicate(left_lanes.scatter(left, key), key)
-    spread_right = left_lanes.replicate(right_lanes.scatter(right, key), key)
-    matched = spread_left.join(spread_right, [*key, *both_lanes]).drop(*both_lanes)
-    if how == "inner":
-        return matched
-    unmatched = left_lanes.join(left, right.select(*key).distinct(), key, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    left_lanes, right_lanes = left_counts.lanes("_left_lane"), right_counts.lanes("_right_lane")
+    if left_lanes.by_key_hash:
+        left, right = left_lanes.scatter(left, key), left_lanes.replicate(right, key)
+    if right_lanes.by_key_hash:
+        left, right = right_lanes.replicate(left, key), right_lanes.scatter(right, key)
+    in_use = [lanes.column for lanes in (left_lanes, right_lanes) if lanes.by_key_hash]
+    joined = (
+        left.join(right.withColumn("_matched", F.lit(True)), [*key, *in_use], how)
+        .where(f"_matched or not {is_among(key, right_lanes.by_key_hash)}")
+        .drop("_matched", *in_use)
+    )
+    return joined, left_counts.joined_with(right_counts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -154,7 +181,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def checked_join(
     rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join a stored, narrow ``lookup`` by broadcast if its count allows it, and salted otherwise."""
+    """Join a narrow ``lookup`` that is cheap to count: by broadcast if it is small, else salted."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how, by)
@@ -167,18 +194,6 @@ def lookup_join(
     return checked_join(rows, checkpoint(lookup), key, how)
 
 
-def screen_groups(rows: DataFrame, key: Sequence[str], having: str) -> DataFrame:
-    """Drop most rows whose group fails the aggregate condition ``having``, before a costly step.
-
-    Groups are told apart by a 64-bit hash, which is far cheaper to shuffle than a wide key. Two of
-    them may pass as one, so ``having`` must stay true when rows are added, and the next step must
-    still apply the exact rule.
-    """
-    hashed = rows.withColumn("_group", F.expr(_hash(key)))
-    passing = hashed.groupBy("_group").agg(F.expr(f"{having} as passes")).where("passes")
-    return lookup_join(hashed, passing, ["_group"], "left_semi").drop("_group")
-
-
 def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Undo a ``groupBy().count()``: give each row ``copies`` times, sharing out large counts."""
     columns = [name for name in rows.columns if name != copies]

@@ -9,7 +9,7 @@ from saldora.functions.accounts import has_known_type, is_rouble, ledger_of, sig
 from saldora.functions.money import money, rate_or_one, to_roubles, total
 from saldora.functions.periods import Period
 from saldora.marts.balances import with_account_version
-from saldora.marts.dimensions import current_ledgers, prevailing_rates
+from saldora.marts.dimensions import current_ledgers, prevailing_rates, with_rates
 from saldora.marts.form101 import sums_by_currency_class
 from saldora.operators.merge import greatest_per_key, union_all
 from saldora.operators.temporal import touching, with_validity
@@ -33,8 +33,7 @@ def account_sheet(
     """
     eve = Period.day(period.eve)
     opening = (
-        snapshots.where(eve.contains("on_date"))
-        .join(prevailing_rates(rates, eve.months), ["currency_rk", "on_date"], "left")
+        with_rates(snapshots.where(eve.contains("on_date")), prevailing_rates(rates, eve.months))
         .withColumn("rate", rate_or_one())
         .select("account_rk", to_roubles("balance_out").alias("opening_rub"))
     )
