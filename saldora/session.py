@@ -58,7 +58,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+def checkpoint_as_table(rows: DataFrame, partition_by: str | None = None, **options) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that the planner learns the true size of the rows.
 
     A plain checkpoint inherits the estimate of its plan. Iterated self-joins multiply that estimate
@@ -66,7 +66,7 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = Folder(spark, shared_folder(spark)).scratch_url("table")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
