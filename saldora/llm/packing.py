@@ -1,8 +1,9 @@
 """Packing tokenised documents into training sequences of a fixed length, with little padding.
 
 A document is cut only at multiples of the sequence length, so one that fits a sequence is never
-divided. Spark counts the pieces by length, ``cutting_stock`` plans patterns for that histogram, and
-each piece takes the place that its rank among the pieces of its length points to.
+divided. Full pieces are sequences as they are, and are never shuffled. Spark counts the others by
+length, ``cutting_stock`` plans patterns for that histogram, and each piece takes the place that its
+rank among the pieces of its length points to.
 
 Token ids are kept as bytes: little-endian unsigned 32-bit integers, as training loaders map them.
 """
@@ -21,6 +22,7 @@ from saldora.llm.batches import map_batches, ranges, to_blobs
 from saldora.llm.cutting_stock import Pattern, plan_patterns
 from saldora.llm.frames import carried, column, literal_rows, rank_within
 from saldora.llm.tokens import worker_encoder
+from saldora.operators.skew import lookup_join
 from saldora.session import checkpoint_as_table
 
 # The most lengths that the plan tells apart. For longer sequences it counts in coarser units.
@@ -72,24 +74,54 @@ def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
     is an error. Further columns are carried along, except those named like the new ones. Repeated
     pieces each get a place, and ties fall by a hash. No pieces give no rows.
     """
+    items = pieces.select(
+        carried(pieces, without=["sequence_id", "offset"]),
+        *("doc_id", "start", "length"),
+        F.expr(f"int(length <=> {sequence_length}) as is_full"),
+    )
+    stored = checkpoint_as_table(items, "is_full", compression="zstd")
+    short, shared_sequences = _place_by_patterns(stored.where("is_full = 0"), sequence_length)
+    full = _number_as_stored(stored.where("is_full = 1"), shared_sequences)
+    return short.union(full.withColumn("offset", F.lit(0))).select("row.*", "sequence_id", "offset")
+
+
+def assemble_sequences(placed: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
+    """One row per sequence: its padded ``input_ids``, ``n_tokens``, and the pieces that it holds.
+
+    ``doc_ids``, ``starts`` and ``lengths`` describe the pieces in order, as an attention mask needs.
+    """
+    piece, is_full = "struct(offset, doc_id, start, length, ids)", F.col("length") == sequence_length
+    shared = placed.where(~is_full).groupBy("sequence_id").agg(
+        F.expr(f"sort_array(collect_list({piece})) as pieces"), F.expr("sum(length) as n_tokens")
+    )
+    alone = placed.where(is_full).selectExpr("sequence_id", f"array({piece})", "length")
+    joined = "aggregate(pieces.ids, x'', (front, ids) -> concat(front, ids))"
+    padding = pad_id.to_bytes(4, "little").hex()
+    return shared.union(alone).selectExpr(
+        "sequence_id",
+        f"rpad({joined}, {4 * sequence_length}, x'{padding}') as input_ids",
+        "n_tokens",
+        "pieces.doc_id as doc_ids",
+        "pieces.start as starts",
+        "pieces.length as lengths",
+    )
+
+
+def _place_by_patterns(short: DataFrame, sequence_length: int) -> tuple[DataFrame, int]:
+    """The places of the pieces that share sequences, and the number of those sequences."""
     unit = -(-sequence_length // MAX_UNITS)
     capacity = sequence_length // unit
-    stored = checkpoint_as_table(pieces)
     units = f"least((length + {unit - 1}) div {unit}, {capacity})"
-    items = stored.select(
-        carried(stored, without=["sequence_id", "offset"]),
-        "doc_id",
-        "start",
-        F.expr(f"if(length between 1 and {sequence_length}, {units}, 0) as units"),
-    )
-    demand = dict(items.groupBy("units").count().collect())
+    short = short.withColumn("units", F.expr(f"if(length between 1 and {sequence_length}, {units}, 0)"))
+    demand = dict(short.groupBy("units").count().collect())
     if 0 in demand:
         raise ValueError(f"{demand[0]} pieces have no length from 1 to {sequence_length}")
+    plan = plan_patterns(demand, capacity)
     # The plan has a few patterns per distinct length, so its size is bounded by MAX_UNITS.
-    places = literal_rows(pieces.sparkSession, _places(plan_patterns(demand, capacity)), PLACES)
+    places = F.broadcast(literal_rows(short.sparkSession, _places(plan), PLACES))
     placed = (
-        rank_within(items, "units", ["doc_id", "start"], "rank")
-        .join(F.broadcast(places), "units")
+        rank_within(short, "units", ["doc_id", "start"], "rank")
+        .join(places, "units")
         .where("rank >= first_rank and rank < end_rank")
         .selectExpr(
             "row",
@@ -98,29 +130,17 @@ def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
         )
     )
     if unit > 1:
-        in_sequence = Window.partitionBy("sequence_id").orderBy("offset")
-        placed = placed.withColumn("offset", F.sum("row.length").over(in_sequence) - F.col("row.length"))
-    return placed.select("row.*", "sequence_id", "offset")
-
+        through = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("offset"))
+        placed = placed.withColumn("offset", through - F.col("row.length"))
+    return placed, plan.total()
 
-def assemble_sequences(placed: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
-    """One row per sequence: its padded ``input_ids``, ``n_tokens``, and the pieces that it holds.
 
-    ``doc_ids``, ``starts`` and ``lengths`` describe the pieces in order, as an attention mask needs.
-    """
-    gathered = placed.groupBy("sequence_id").agg(
-        F.expr("sort_array(collect_list(struct(offset, doc_id, start, length, ids))) as pieces"),
-        F.expr("sum(length) as n_tokens"),
-    )
-    joined = "aggregate(pieces.ids, x'', (front, ids) -> concat(front, ids))"
-    return gathered.selectExpr(
-        "sequence_id",
-        f"rpad({joined}, {4 * sequence_length}, x'{pad_id.to_bytes(4, 'little').hex()}') as input_ids",
-        "n_tokens",
-        "pieces.doc_id as doc_ids",
-        "pieces.start as starts",
-        "pieces.length as lengths",
-    )
+def _number_as_stored(full: DataFrame, first: int) -> DataFrame:
+    """Give stored pieces a ``sequence_id`` by their file and their position in it."""
+    located = full.selectExpr("row", "xxhash64(_metadata.file_name) as file", "_metadata.row_index")
+    files = located.groupBy("file").count()
+    starts = files.selectExpr("file", f"{first}L + sum(count) over (order by file) - count as before")
+    return lookup_join(located, starts, ["file"]).selectExpr("row", "before + row_index as sequence_id")
 
 
 def _places(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
