@@ -9,6 +9,7 @@ class Folder:
     """A folder on HDFS, an object store or a mounted disk. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(location)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,7 +32,10 @@ class Folder:
         """The entries of a subfolder, without hidden files and job markers."""
         if not self.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(path)))
+        entries = self._files.listStatus(self._path(path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+        names = (line.rpartition("/")[2] for line in listing.mkString("\n").splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:

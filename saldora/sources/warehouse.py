@@ -8,13 +8,16 @@ So every write goes to a new folder, where nobody looks for it yet::
 
 Publishing adds one small file that lists the folders of which each table now consists. A job thus
 changes several tables, its log and its progress mark at once or not at all. Nothing is deleted or
-changed in place. A table must have one writer at a time, unless all its writers only append.
+changed in place. A table must have one writer at a time, unless all its writers only append. Where
+a rename can overwrite, as on most object stores, the whole warehouse needs a single application.
 """
 
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -31,6 +34,8 @@ from saldora.sources.folders import Folder
 
 PUBLISHED = "_published"
 
+Mark = int | str | list
+
 
 @dataclass(frozen=True)
 class Change:
@@ -54,8 +59,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._lock = RLock()
         self._state = {"tables": {}, "progress": {}}
-        published = self.root.names(PUBLISHED)
-        self._next_version = int(published[-1].removesuffix(".json")) if published else 1
+        self._next_version = max(self._last_version(), 1)
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -95,7 +99,15 @@ class Warehouse:
             written = [f"{w}/{p}" for w in written for p in self.root.names(f"{table.name}/{w}")]
         return self._urls(table, sorted(set(written) - set(self._content(table)["folders"])))
 
-    def progress(self, job: str) -> int | None:
+    def partitions(self, table: Table) -> Counter[str]:
+        """The partitions that the warehouse has written for the table, each with its folder count."""
+        return Counter(map(_partition_of, self._content(table)["folders"]))
+
+    def fingerprint(self, *tables: Table) -> str:
+        """A text that changes whenever a change to one of the tables is published."""
+        return hashlib.sha256(json.dumps([self._content(t) for t in tables]).encode()).hexdigest()
+
+    def progress(self, job: str) -> Mark | None:
         """The mark that ``job`` last published."""
         return self._latest()["progress"].get(job)
 
@@ -124,8 +136,7 @@ class Warehouse:
 
     def stage_compact(self, table: Table) -> Change:
         """Merge the folders that appends have added to each partition. Appends may go on."""
-        folders = self._content(table)["folders"]
-        per_partition = Counter(map(_partition_of, folders))
+        folders, per_partition = self._content(table)["folders"], self.partitions(table)
         crowded = [folder for folder in folders if per_partition[_partition_of(folder)] > 1]
         merged = self._write(table, self._scan(table, crowded)) if crowded else ()
         return Change(table, merged, replaces=frozenset(), absorbs=frozenset(crowded))
@@ -137,7 +148,7 @@ class Warehouse:
         """Let existing files be the table's content. They are neither copied nor ever modified."""
         return Change(table, adopted=Folder(self.spark, path).location)
 
-    def publish(self, *changes: Change, progress: Mapping[str, int | None] | None = None) -> None:
+    def publish(self, *changes: Change, progress: Mapping[str, Mark | None] | None = None) -> None:
         """Make staged changes and progress marks visible in one step; None removes a mark."""
         with self._lock:
             while True:
@@ -154,7 +165,18 @@ class Warehouse:
 
     @property
     def _next_file(self) -> str:
-        return f"{PUBLISHED}/{self._next_version:010d}.json"
+        return _version_file(self._next_version)
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not self.root.exists(_version_file(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def _latest(self) -> dict:
         with self._lock:
@@ -191,6 +213,10 @@ def partitions_of(rows: DataFrame, table: Table) -> list | None:
     return sorted(rows.selectExpr(f"collect_set({table.partitioning.expression})").first()[0])
 
 
+def _version_file(version: int) -> str:
+    return f"{PUBLISHED}/{version:010d}.json"
+
+
 def _new_content(folders: Iterable[str] = (), adopted: str | None = None) -> dict:
     """A table's own folders, its adopted files, and the partitions of those that were replaced."""
     return {"folders": list(folders), "adopted": adopted, "replaced": []}
