@@ -18,9 +18,10 @@ from saldora.plans.end_to_end import report_from_files
 from saldora.session import build_session
 from saldora.sources.database import Database
 from saldora.sources.datasets import adopt_tables
-from saldora.sources.deliveries import landing_zone, stream_landed_files
-from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER
+from saldora.sources.feeds import ALL_FEEDS, CURRENCY_NAMES, DETAIL_LAYER
+from saldora.sources.landing import landing_zone, stream_landed_files
 from saldora.sources.warehouse import Warehouse
+from saldora.streaming.change_logs import read_current
 from saldora.streaming.files import load_posting_files, upsert_account_files
 
 SHOWN_ROWS = 50
@@ -36,6 +37,7 @@ CUT_OFF = {"type": datetime.fromisoformat}
 PERIOD = {"type": Period.parse, "metavar": "FIRST..LAST"}
 DATABASE = {"type": Path, "help": "a TOML file with url, and optionally properties and names"}
 SOURCE_TABLE = {"choices": [table.name for table in offloading.SLICINGS], "metavar": "table"}
+OUTPUT = {"help": "a new folder for the whole result, as Parquet"}
 FLAG = {"action": "store_true"}
 TABLE = {"choices": sorted(all_tables()), "metavar": "table"}
 
@@ -45,16 +47,19 @@ def adopt(warehouse: Warehouse, data_dir: str) -> None:
     adopt_tables(warehouse, data_dir, *tables.SOURCE_TABLES)
 
 
-def load(warehouse: Warehouse, landing: str, feeds: Sequence[str], reload: bool) -> None:
-    """Load the new CSV files in a folder with one subfolder per feed; fail if any is rejected."""
-    chosen = [FEEDS[name] for name in feeds]
-    lines = landing_zone(warehouse.spark, landing, chosen)
-    run_id = loading.load_feeds(warehouse, lines, chosen, reload=reload)
+def load(warehouse: Warehouse, landing: str, feeds: Sequence[str] | None, reload: bool) -> None:
+    """Load the new files in a folder with one subfolder per feed; fail if any is rejected."""
+    if feeds:
+        chosen = [FEEDS[name] for name in feeds]
+        lines = landing_zone(warehouse.spark, landing, chosen)
+        run_id = loading.load_feeds(warehouse, lines, chosen, reload=reload)
+    else:
+        run_id = loading.load_landing_zone(warehouse, landing, reload=reload)
     log = warehouse.read(tables.LOAD_LOG)
     rejected = log.where((log.run_id == run_id) & (log.status == FAILED))
     if count := rejected.count():
         rejected.select("feed", "file_name", "error_message").show(SHOWN_ROWS, truncate=False)
-        raise SystemExit(f"{count} file(s) were rejected; all others are loaded")
+        raise SystemExit(f"{count} file(s) were rejected, as the load log lists; all others are in")
 
 
 def run_all(warehouse: Warehouse, landing: str, month: date) -> None:
@@ -62,6 +67,17 @@ def run_all(warehouse: Warehouse, landing: str, month: date) -> None:
     report_from_files(warehouse, landing_zone(warehouse.spark, landing, DETAIL_LAYER), month)
 
 
+def load_undeclared(warehouse: Warehouse, landing: str) -> None:
+    """Store the values of landed files by the names and types that each file suggests."""
+    loading.load_undeclared(warehouse, landing_zone(warehouse.spark, landing), ALL_FEEDS)
+
+
+def reload_currencies(warehouse: Warehouse, landing: str) -> None:
+    """Refresh the currency dictionary, then rebuild and repair the daily balance mart."""
+    lines = landing_zone(warehouse.spark, landing, [CURRENCY_NAMES])
+    rebuilding.reload_currency_dictionary(warehouse, lines)
+
+
 def quarantine(warehouse: Warehouse, landing: str) -> None:
     """Store the bad records of the CSV files in a landing folder, without loading anything."""
     loading.quarantine_bad_records(warehouse, landing_zone(warehouse.spark, landing))
@@ -72,9 +88,13 @@ def offload(warehouse: Warehouse, database: Path, table: str) -> None:
     offloading.offload_table(warehouse, _database(warehouse, database), all_tables()[table])
 
 
-def publish(warehouse: Warehouse, database: Path, table: str) -> None:
-    """Replace a table in a relational database with the warehouse's."""
-    offloading.publish_table(warehouse, _database(warehouse, database), all_tables()[table])
+def publish(warehouse: Warehouse, database: Path, table: str, day: date | None) -> None:
+    """Replace a table in a relational database with the warehouse's, or one day or month of it."""
+    target = _database(warehouse, database), all_tables()[table]
+    if day:
+        offloading.publish_slice(warehouse, *target, day)
+    else:
+        offloading.publish_table(warehouse, *target)
 
 
 def _database(warehouse: Warehouse, description: Path) -> Database:
@@ -83,8 +103,8 @@ def _database(warehouse: Warehouse, description: Path) -> Database:
 
 def show(warehouse: Warehouse, table: str) -> DataFrame:
     """Show the first rows of a table; the logs are shown newest first."""
-    rows = warehouse.read(all_tables()[table])
-    newest = {tables.PROCEDURE_LOG.name: "log_id", tables.LOAD_LOG.name: "end_time"}
+    rows = read_current(warehouse, all_tables()[table])
+    newest = {tables.PROCEDURE_LOG.name: "log_id", tables.LOAD_LOG.name: "id"}
     return rows.orderBy(newest[table], ascending=False) if table in newest else rows
 
 
@@ -100,7 +120,7 @@ def compact(warehouse: Warehouse, table: str) -> None:
 
 def stream(warehouse: Warehouse, landing: str, feed: str, every: str | None) -> None:
     """Load one feed's files as they land, continuously with --every "1 minute" or else once."""
-    files = stream_landed_files(warehouse.spark, FEEDS[feed], f"{landing}/{feed}")
+    files = stream_landed_files(warehouse.spark, f"{landing}/{feed}")
     FILE_STREAMS[feed](warehouse, files, every).awaitTermination()
 
 
@@ -117,10 +137,12 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
         load,
         {
             "landing": {},
-            "--feeds": {"nargs": "+", "choices": FEEDS, "default": list(FEEDS), "metavar": "FEED"},
+            "--feeds": {"nargs": "+", "choices": FEEDS, "metavar": "FEED"},
             "--reload": FLAG,
         },
     ),
+    "load-undeclared": (load_undeclared, {"landing": {}}),
+    "reload-currencies": (reload_currencies, {"landing": {}}),
     "quarantine": (quarantine, {"landing": {}}),
     "stream": (stream, {"landing": {}, "feed": {"choices": FILE_STREAMS}, "--every": {}}),
     "turnover": (
@@ -137,6 +159,7 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     "balances": (closing.fill_balances, {"first": DAY, "last": DAY, "--from-snapshot": FLAG}),
     "form101": (closing.fill_form101, {"report_date": DAY, "--merge-keys": FLAG}),
     "close-month": (closing.close_month, {"month": DAY}),
+    "continue-month": (closing.continue_month, {"month": DAY}),
     "backfill": (
         closing.backfill,
         {"first_month": DAY, "last_month": DAY, "--from-snapshot": FLAG},
@@ -149,7 +172,7 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     "rerun-late-days": (restating.rerun_late_days, {"cut_off": CUT_OFF}),
     "restate": (
         restating.restate_balances,
-        {"period": PERIOD, "cut_off": CUT_OFF, "--from-snapshot": FLAG},
+        {"period": PERIOD, "cut_off": CUT_OFF, "--merge-keys": FLAG},
     ),
     "movements": (restating.fill_movements, {"--period": PERIOD}),
     "restate-rates": (restating.restate_movements, {}),
@@ -159,7 +182,7 @@ COMMANDS: dict[str, tuple[Callable, dict[str, dict]]] = {
     "account-history": (rebuilding.build_account_history, {}),
     "dedup-deals": (rebuilding.deduplicate_deals, {}),
     "offload": (offload, {"database": DATABASE, "table": SOURCE_TABLE}),
-    "publish": (publish, {"database": DATABASE, "table": TABLE}),
+    "publish": (publish, {"database": DATABASE, "table": TABLE, "--day": DAY}),
     "show": (show, {"table": TABLE}),
     "truncate": (truncate, {"table": TABLE}),
     "compact": (compact, {"table": TABLE}),
@@ -179,13 +202,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("warehouse", help="the warehouse's root folder")
         for argument, options in arguments.items():
             command.add_argument(argument, **options)
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("--output", **OUTPUT)
 
     queries = add_command(commands, "query", run_query)
     queries = queries.add_subparsers(dest="name", required=True, metavar="name")
     for name, query in all_queries().items():
         command = add_command(queries, name, query)
         command.add_argument("data_dir", help="a dataset, or for a report also a warehouse")
-        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        command.add_argument("--output", **OUTPUT)
         for option in list(inspect.signature(query).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -196,24 +221,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_query(
-    spark: SparkSession, name: str, data_dir: str, output: str | None, **dates
-) -> DataFrame | None:
+def run_query(spark: SparkSession, name: str, data_dir: str, **dates) -> DataFrame:
     """Run a named query and show its first rows or write all of them."""
-    result = all_queries()[name](spark, data_dir, **dates)
-    return result.write.parquet(output) if output else result
+    return all_queries()[name](spark, data_dir, **dates)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, output = arguments.pop("command"), arguments.pop("output", None)
     spark = build_session()
     if command == "query":
         result = run_query(spark, **arguments)
     else:
         job, _ = COMMANDS[command]
         result = job(Warehouse(spark, arguments.pop("warehouse")), **arguments)
-    if isinstance(result, DataFrame):
+    if output:
+        result.write.parquet(output)
+    elif isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=False)
     elif result:
         print(result)

@@ -5,69 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.functions.csv_fields import field_text, is_of_type
 from saldora.operators.skew import salted_join
-from saldora.schema import MONEY
 from saldora.session import checkpoint
 from saldora.sources.deliveries import file_lines
-from saldora.sources.extracts import check_files, decoded, fields_of
+from saldora.sources.extracts import check_files
 from saldora.sources.feeds import REGULAR_FEEDS, Feed
 
 
 def validate_files(files: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS) -> DataFrame:
-    """The verdicts of ``check_files``, with each file's ``digest`` and whether it was ``resent``.
+    """The verdicts of ``check_files``, with each file's ``digest`` and whether it was ``resent``."""
+    return flag_resent(checkpoint(check_files(file_lines(with_digest(files)), feeds)))
 
-    A file is resent if its feed got the same bytes earlier, under whatever name.
-    """
-    lines = file_lines(files.withColumn("digest", F.sha2("file_bytes", 256)))
-    verdicts = checkpoint(check_files(lines, feeds))
-    content = ["feed", "digest"]
-    originals = verdicts.groupBy(*content).agg(
-        F.expr("min(struct(arrived_at, file_id)).file_id as original_id")
-    )
-    return salted_join(verdicts, originals, content, by=["file_id"]).selectExpr(
-        "* except (original_id)", "file_id != original_id as resent"
-    )
 
+def with_digest(files: DataFrame) -> DataFrame:
+    return files.withColumn("digest", F.sha2("file_bytes", 256))
 
-def infer_column_types(lines: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS) -> DataFrame:
-    """Per file and header field: its name, the type its values suggest, and its empty fields.
 
-    Only records as wide as the header count. ``leading_zeros`` warns of codes such as ``007``,
-    which a reader that infers types would turn into numbers.
-    """
-    column = ["file_id", "width", "place"]
-    tallies = {
-        "nulls": "text is null",
-        "filled": "text is not null",
-        "integers": is_of_type("text", "bigint"),
-        "decimals": is_of_type("text", MONEY),
-        "zero_led": r"text rlike r'\A0[0-9]++\z'",
-    }
-    # Header fields form groups of their own at first, which keeps text out of the large aggregate.
-    return (
-        decoded(lines, feeds)
-        .withColumn("fields", fields_of("line", feeds))
-        .selectExpr(
-            "*", "array_size(fields) as width", "posexplode_outer(fields) as (place, field)"
-        )
-        .withColumn("text", F.expr(field_text("field")))
-        .groupBy(*column, "is_header", F.expr("if(is_header, text, null) as name"))
-        .agg(*(F.expr(f"count_if({condition}) as {name}") for name, condition in tallies.items()))
-        .groupBy(*column)
-        .agg(
-            F.expr("any(is_header) as in_header"),
-            F.expr("max(name) as column_name"),
-            *(F.expr(f"sum(if(is_header, 0, {name})) as {name}") for name in tallies),
-        )
-        .where("in_header and place is not null")
-        .selectExpr(
-            "file_id",
-            "place + 1 as column_no",
-            "column_name",
-            """case filled when 0 then 'empty' when integers then 'integer'
-                           when decimals then 'decimal' else 'text' end as inferred_type""",
-            "nulls as null_count",
-            "zero_led > 0 as leading_zeros",
-        )
+def flag_resent(files: DataFrame) -> DataFrame:
+    """A file is ``resent`` if its feed got the same ``digest`` earlier, under whatever name."""
+    content = ["feed", "digest"]
+    originals = files.groupBy(*content).agg(
+        F.expr("min(struct(arrived_at, file_id)).file_id as original_id")
+    )
+    return salted_join(files, originals, content, "left", by=["file_id"]).selectExpr(
+        "* except (original_id)", "coalesce(file_id != original_id, false) as resent"
     )

@@ -10,6 +10,7 @@ from saldora.operators.constraints import count_violations
 from saldora.operators.merge import union_all
 from saldora.plans.loading import quarantine_bad_records
 from saldora.sources.datasets import read_table, read_tables, trial_warehouse, waiting_lines
+from saldora.sources.undeclared import infer_column_types
 from saldora.tables import (
     ACCOUNTS,
     CURRENCY_NAMES,
@@ -41,7 +42,7 @@ def extract_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that each waiting file suggests by itself."""
-    return files.infer_column_types(waiting_lines(spark, data_dir))
+    return infer_column_types(waiting_lines(spark, data_dir))
 
 
 def posting_leg_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

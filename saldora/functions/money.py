@@ -8,7 +8,7 @@ narrowed back to money before anything else is done with them.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saldora.schema import MONEY, RATE
+from saldora.schema import MONEY, RATE, Table
 
 
 def money(amount: str) -> Column:
@@ -21,6 +21,12 @@ def total(amount: str) -> Column:
     return money(f"coalesce(sum({amount}), 0)")
 
 
+def grand_total(table: Table) -> Column:
+    """Aggregate: a control total of all the table's decimal columns, as ``decimal(38,8)``."""
+    sums = [f"coalesce(sum({f.name}), 0)" for f in table.fields if f.type.startswith("decimal")]
+    return F.expr(f"aggregate(array({', '.join(['0', *sums])}), cast(0 as decimal(37,8)), (a, b) -> cast(a + b as decimal(37,8)))").cast("decimal(38,8)")
+
+
 def to_roubles(amount: str, rate: str = "rate") -> Column:
     """``amount`` times ``rate``, rounded once; null if either is."""
     return money(f"cast({amount} as {MONEY}) * cast({rate} as {RATE})")

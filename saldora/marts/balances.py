@@ -110,13 +110,21 @@ def daily_balances(spans: DataFrame) -> DataFrame:
     return BALANCES.conform(clear.withColumn("on_date", each_day("first_day", "last_day")))
 
 
+def with_earlier_rejections(spans: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``spans`` in which the accounts ``rejected`` in the period before stay rejected."""
+    carried = rejected.selectExpr("account_rk", "reason as ambiguity")
+    return union_all([spans.join(carried, "account_rk", "left_anti"), carried])
+
+
 def ambiguous_accounts(spans: DataFrame, period: Period) -> DataFrame:
     """The accounts that ``daily_balances`` leaves out, each with one ``reason``."""
-    return (
-        spans.where("ambiguity is not null")
-        .selectExpr(f"date'{period.first}' as from_date", "account_rk", "ambiguity as reason")
-        .distinct()
+    rejected = spans.where("ambiguity is not null").selectExpr(
+        f"date'{period.first}' as from_date",
+        "account_rk",
+        "ambiguity as reason",
+        "first_day is null as carried_forward",
     )
+    return rejected.distinct()
 
 
 def with_account_version(balances: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:

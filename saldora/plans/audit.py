@@ -5,7 +5,7 @@ Log rows are published together with the data that they describe, so the two nev
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ from saldora.operators.merge import union_all
 from saldora.operators.ordering import with_row_number
 from saldora.schema import Table
 from saldora.sources.warehouse import Change, Warehouse
-from saldora.tables import LOAD_LOG, PROCEDURE_LOG
+from saldora.tables import LISTED_AT, LOAD_LOG, PROCEDURE_LOG
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -32,33 +32,44 @@ def now() -> Column:
 
 @dataclass(frozen=True)
 class LoadRun:
-    """One load into, or export from, the table called ``feed``."""
+    """One load into, or export from, the table called ``feed``.
+
+    Its log ids go on from ``last_id``, the greatest at its start. Runs that overlap in time can
+    therefore share ids; ``run_id`` tells them apart.
+    """
 
     warehouse: Warehouse
     feed: str
+    last_id: Column
     run_id: str = field(default_factory=lambda: uuid4().hex)
     started: Column = field(default_factory=now)
 
+    @classmethod
+    def start(cls, warehouse: Warehouse, feed: str) -> "LoadRun":
+        last_id = warehouse.read(LOAD_LOG).selectExpr("max(id)").scalar()
+        return cls(warehouse, feed, last_id if warehouse.folders(LOAD_LOG) else F.lit(0))
+
     def stage_log(self, files: DataFrame) -> Change:
-        """Log a row per file, from its ``file_name``, ``status`` and other columns of the log."""
+        """Log a row per file, from its ``place`` in the run and whatever columns of the log it has."""
         stamps = {
-            "id": F.expr("uuid()"),
+            "id": F.coalesce(self.last_id, F.lit(0)) + F.col("place"),
             "run_id": F.lit(self.run_id),
-            "feed": F.lit(self.feed),
+            "feed": F.coalesce("feed", F.lit(self.feed)),
             "start_time": self.started,
             "end_time": now(),
+            "created_at": now(),
         }
         entries = union_all([files, LOAD_LOG.empty(self.warehouse.spark)]).withColumns(stamps)
         return self.warehouse.stage_append(LOAD_LOG, entries)
 
     def stage_success(self, file_name: str, rows: DataFrame) -> Change:
         """Log that ``rows`` were moved as a whole."""
-        outcome = {"file_name": F.lit(file_name), "status": F.lit(SUCCESS)}
+        outcome = {"file_name": F.lit(file_name), "status": F.lit(SUCCESS), "place": F.lit(1)}
         return self.stage_log(rows.selectExpr("count(*) as record_count").withColumns(outcome))
 
     def stage_failure(self, error: Exception) -> Change:
         """Log that the run broke off, whatever the files were like."""
-        outcome = {"file_name": self.feed, "status": FAILED, "record_count": 0}
+        outcome = {"file_name": self.feed, "status": FAILED, "record_count": 0, "place": 1}
         outcome["error_message"] = f"{type(error).__name__}: {error}"
         values = (F.lit(value).alias(name) for name, value in outcome.items())
         return self.stage_log(self.warehouse.spark.range(0, 1, 1, 1).select(*values))
@@ -67,11 +78,12 @@ class LoadRun:
 @contextmanager
 def load_run(warehouse: Warehouse, feed: str) -> Iterator[LoadRun]:
     """Start a run. If it raises, a FAILED row without a ``file_id`` is logged and it raises on."""
-    run = LoadRun(warehouse, feed)
+    run = LoadRun.start(warehouse, feed)
     try:
         yield run
     except Exception as error:
-        warehouse.publish(run.stage_failure(error))
+        after_its_files = replace(run, last_id=LoadRun.start(warehouse, feed).last_id)
+        warehouse.publish(after_its_files.stage_failure(error))
         raise
 
 
@@ -111,6 +123,15 @@ def stage_logged_days(
     return [change, warehouse.stage_append(PROCEDURE_LOG, entries)]
 
 
+def publish_with_list(
+    warehouse: Warehouse, changes: Sequence[Change], table: Table, changed: DataFrame
+) -> DataFrame:
+    """Publish ``changes`` together with the whole list of what they change, and return that list."""
+    listed = warehouse.stage_append(table, changed.withColumn(LISTED_AT.name, now()))
+    warehouse.publish(*changes, listed)
+    return warehouse.read_staged(listed).drop(LISTED_AT.name)
+
+
 def procedure_log(warehouse: Warehouse) -> DataFrame:
     """The procedure log, newest first; ``recency`` is 1 for the last entry made."""
     return with_row_number(warehouse.read(PROCEDURE_LOG), [F.desc("log_id")], "recency")

@@ -4,7 +4,7 @@ Every job replaces just the days or months it is given, also where they end up e
 one that got rows. Running a job again changes no mart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from saldora.marts import balances
 from saldora.marts.form101 import boundary_days, form101
 from saldora.marts.turnover import daily_sums, standard_turnover
 from saldora.plans.audit import stage_logged_days
+from saldora.plans.balance_history import BalanceHistory, stage_starts
 from saldora.plans.steps import Step, run_steps
 from saldora.session import checkpoint, side_by_side
 from saldora.sources.warehouse import Change, Warehouse
@@ -31,6 +32,8 @@ from saldora.tables import (
     TURNOVER,
 )
 
+MART_SOURCES = (POSTINGS, SNAPSHOTS, ACCOUNTS, RATES, LEDGERS)
+
 # The names under which the jobs appear in the procedure log, and by which monitoring knows them.
 TURNOVER_PROCEDURE = "ds.fill_account_turnover_f"
 SEED_PROCEDURE = "ds.fill_account_balance_{day:%Y_%m_%d}_f"
@@ -51,8 +54,12 @@ def fill_turnover(
 def seed_balances(warehouse: Warehouse, day: date) -> None:
     """Open the balance mart with the core system's snapshot of ``day``."""
     procedure = F.lit(SEED_PROCEDURE.format(day=day))
-    rows = _snapshot_rows(warehouse, day)
-    warehouse.publish(*stage_logged_days(warehouse, BALANCES, rows, [day], procedure))
+    mart, start = side_by_side(
+        warehouse.spark,
+        lambda: stage_logged_days(warehouse, BALANCES, seed_rows(warehouse, day), [day], procedure),
+        lambda: stage_starts(warehouse, Period.day(day), {day: True}),
+    )
+    warehouse.publish(*mart, start)
 
 
 def fill_balance_day(warehouse: Warehouse, day: date) -> None:
@@ -87,7 +94,14 @@ def close_month(warehouse: Warehouse, month: date) -> None:
     emptied = (TURNOVER, BALANCES, REJECTED_ACCOUNTS, FORM101, PROCEDURE_LOG)
     steps = [lambda: [warehouse.stage_truncate(table) for table in emptied]]
     steps += closing_steps(warehouse, period, from_snapshot=True)
-    run_steps(warehouse, f"close {period}", steps)
+    run_steps(warehouse, f"close {period}", steps, MART_SOURCES)
+
+
+def continue_month(warehouse: Warehouse, month: date) -> None:
+    """Add a month to the turnover and balance marts, from the stored closing of the month before."""
+    period = Period.month(month)
+    *steps, _ = closing_steps(warehouse, period, from_snapshot=False)
+    run_steps(warehouse, f"continue {period}", steps, MART_SOURCES)
 
 
 def backfill(
@@ -96,7 +110,7 @@ def backfill(
     """Build marts and reports for a range of months at once, leaving other months as they are."""
     period = Period(first_month, last_month).whole_months()
     steps = closing_steps(warehouse, period, from_snapshot=from_snapshot)
-    run_steps(warehouse, f"backfill {period}", steps)
+    run_steps(warehouse, f"backfill {period}", steps, MART_SOURCES, from_snapshot=from_snapshot)
 
 
 def closing_steps(warehouse: Warehouse, months: Period, *, from_snapshot: bool) -> list[Step]:
@@ -123,33 +137,38 @@ def stage_turnover(
 def stage_balances(warehouse: Warehouse, period: Period, *, from_snapshot: bool) -> list[Change]:
     """Balances for every day of ``period``, and the list of accounts rejected as ambiguous.
 
-    They continue from the mart's rows of the period's eve. With ``from_snapshot`` they start from
-    the core system's snapshot of that day instead, which then replaces it in the mart.
+    They continue from the mart's closing of the period's eve, which stays as it is, and accounts
+    rejected up to then stay rejected. With ``from_snapshot``, or if the eve is a seed, they start
+    afresh from the core system's snapshot, and the eve is written again without rejected accounts.
     """
     if period.is_empty:
         return []
-    written = Period(period.eve, period.last) if from_snapshot else period
-    opening = period_opening(warehouse, period, from_snapshot)
+    history = BalanceHistory(warehouse)
+    seeded = from_snapshot or period.eve in history.seeds
+    written = Period(period.eve, period.last) if seeded else period
+    opening = seed_rows(warehouse, period.eve) if seeded else warehouse.read(BALANCES, [period.eve])
     turnover = warehouse.read(TURNOVER, period.days)
-    spans = checkpoint(balances.balance_spans(warehouse.read(ACCOUNTS), opening, turnover, period))
+    spans = balances.balance_spans(warehouse.read(ACCOUNTS), opening, turnover, period)
+    if not seeded and (rejected := history.rejected_before(period)) is not None:
+        spans = balances.with_earlier_rejections(spans, rejected)
+    spans = checkpoint(spans)
     rows = balances.daily_balances(spans).where(written.contains("on_date"))
-    rejected = balances.ambiguous_accounts(spans, period)
-    return stage_balance_rows(warehouse, period, written, rows, rejected)
-
-
-def stage_balance_rows(
-    warehouse: Warehouse, period: Period, written: Period, rows: DataFrame, rejected: DataFrame
-) -> list[Change]:
-    """Store a period's balances and rejections. ``written`` is the period, or it and its eve."""
-    procedure = F.when(F.col("day") > period.eve, BALANCE_PROCEDURE).otherwise(
-        SEED_PROCEDURE.format(day=period.eve)
-    )
-    mart, rejections = side_by_side(
+    procedure = balance_procedure([period.eve])
+    mart, *others = side_by_side(
         warehouse.spark,
         lambda: stage_logged_days(warehouse, BALANCES, rows, written.days, procedure),
-        lambda: warehouse.stage_replace(REJECTED_ACCOUNTS, rejected, period.days),
+        lambda: warehouse.stage_replace(
+            REJECTED_ACCOUNTS, balances.ambiguous_accounts(spans, period), period.days
+        ),
+        lambda: stage_starts(warehouse, written, {written.first: True, period.first: False}),
     )
-    return [*mart, rejections]
+    return [*mart, *others]
+
+
+def balance_procedure(seeds: Iterable[date]) -> Column:
+    """The name under which a ``day`` of the balance mart is logged."""
+    names = (F.when(F.col("day") == day, SEED_PROCEDURE.format(day=day)) for day in seeds)
+    return F.coalesce(*names, F.lit(BALANCE_PROCEDURE))
 
 
 def stage_form101(
@@ -170,12 +189,6 @@ def stage_form101(
     return stage_logged_days(warehouse, FORM101, rows, months.months, procedure, log_date)
 
 
-def period_opening(warehouse: Warehouse, period: Period, from_snapshot: bool) -> DataFrame:
-    """The balances of the period's eve: the core system's snapshot, or the mart's own rows."""
-    if from_snapshot:
-        return _snapshot_rows(warehouse, period.eve)
-    return warehouse.read(BALANCES, [period.eve])
-
-
-def _snapshot_rows(warehouse: Warehouse, day: date) -> DataFrame:
+def seed_rows(warehouse: Warehouse, day: date) -> DataFrame:
+    """The core system's snapshot of ``day`` as rows of the balance mart."""
     return balances.seed_balances(warehouse.read(SNAPSHOTS, [day]), warehouse.read(RATES), day)

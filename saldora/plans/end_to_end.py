@@ -5,29 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from saldora.functions.periods import Period
-from saldora.plans.closing import closing_steps
+from saldora.plans.closing import MART_SOURCES, closing_steps
 from saldora.plans.exporting import stage_form101_export, stage_form101_import
 from saldora.plans.loading import load_feeds
 from saldora.plans.steps import run_steps
-from saldora.sources.warehouse import Change, Warehouse
+from saldora.sources.warehouse import Warehouse
 from saldora.tables import FORM101_EXPORT
 
 
 def report_from_files(warehouse: Warehouse, lines: DataFrame, month: date) -> None:
     """Load the detail layer, build the month's marts and report, export it and import the copy.
 
-    After a stop, the same call goes on from the last published stage.
+    After a stop, the same call loads any further files. If there are none, it goes on from the last
+    published stage.
     """
-
-    def load() -> list[Change]:
-        load_feeds(warehouse, lines)
-        return []
-
+    load_feeds(warehouse, lines)
     period = Period.month(month)
     steps = [
-        load,
         *closing_steps(warehouse, period, from_snapshot=True),
         lambda: stage_form101_export(warehouse),
         lambda: stage_form101_import(warehouse, warehouse.folders(FORM101_EXPORT)[0]),
     ]
-    run_steps(warehouse, f"report from files {period}", steps)
+    run_steps(warehouse, f"report from files {period}", steps, MART_SOURCES)

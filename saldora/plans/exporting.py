@@ -4,19 +4,34 @@ An export is written to a new folder and then takes the place of the earlier one
 finds half of it. ``Warehouse.folders`` tells where the current export lies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.functions.money import total
 from saldora.functions.periods import Period
-from saldora.operators.constraints import require_valid
+from saldora.operators.constraints import ConstraintError
+from saldora.operators.ordering import with_row_number
+from saldora.operators.skew import repeat_rows
 from saldora.plans.audit import SUCCESS, load_run
-from saldora.plans.loading import load_feed
+from saldora.plans.loading import CheckedFiles, not_logged, with_status
 from saldora.session import checkpoint, side_by_side
-from saldora.sources import feeds, formats
-from saldora.sources.deliveries import landed_lines
+from saldora.sources import feeds
+from saldora.sources.extracts import check_files, read_records
+from saldora.sources.landing import landed_lines, whole_file_lines
 from saldora.sources.warehouse import Change, Warehouse
-from saldora.tables import FORM101, FORM101_COPY, FORM101_EXPORT, POSTING_ARCHIVE, POSTINGS
+from saldora.tables import (
+    FORM101,
+    FORM101_COPY,
+    FORM101_EXPORT,
+    POSTING_ARCHIVE,
+    POSTING_VALUES,
+    POSTINGS,
+)
+
+# The posting feed has no field for ``loaded_at``, so the archive keeps it in this folder, beside
+# its folders of days: how many postings of each fingerprint had each stamp.
+STAMPS = "_stamps"
+STAMP_COLUMNS = "fingerprint array<bigint>, loaded_at timestamp_ntz, count bigint"
 
 
 class IncompleteExportError(RuntimeError):
@@ -45,13 +60,15 @@ def stage_form101_export(warehouse: Warehouse, *, single_file: bool = False) ->
 
 
 def stage_form101_import(warehouse: Warehouse, path: str) -> list[Change]:
-    """Read a report's CSV by position, and check it before it can replace the copy."""
+    """Read a report's CSV by position, as strictly as a feed, before it can replace the copy."""
     with load_run(warehouse, FORM101_COPY.name) as run:
-        delivered = formats.reader(warehouse.spark, FORM101_EXPORT).load(path)
-        copy = warehouse.stage_replace(FORM101_COPY, delivered)
-        rows = warehouse.read_staged(copy)
-        require_valid(rows, FORM101_COPY)
-        return [copy, run.stage_success(path, rows)]
+        lines = checkpoint(whole_file_lines(warehouse.spark, feeds.FORM101_COPY, path))
+        verdicts = check_files(lines, [feeds.FORM101_COPY])
+        files, fault = verdicts.selectExpr("count(*)", "min(file_name || ': ' || error_message)").first()
+        if fault or not files:
+            raise ConstraintError(fault or f"there is no file at {path}")
+        copy = warehouse.stage_replace(FORM101_COPY, read_records(lines, feeds.FORM101_COPY))
+        return [copy, run.stage_success(path, warehouse.read_staged(copy))]
 
 
 def exported_lines(warehouse: Warehouse) -> DataFrame:
@@ -82,7 +99,11 @@ def archive_postings(warehouse: Warehouse, period: Period | None = None) -> Data
         found = checkpoint(control_totals(warehouse.read_staged(archive)))
         if not found.union(expected).groupBy(*found.columns).count().where("count = 1").isEmpty():
             raise IncompleteExportError("the archive's control totals differ from the table's")
-        entries = found.selectExpr(
+        if archive.folders:
+            written = f"{POSTING_ARCHIVE.name}/{archive.folders[0].partition('/')[0]}"
+            _write_stamps(postings, warehouse.root.url(f"{written}/{STAMPS}"))
+        entries = with_row_number(found, [F.asc("oper_date")], "place").selectExpr(
+            "place",
             f"concat('{POSTING_ARCHIVE.name}/', oper_date) as file_name",
             f"'{SUCCESS}' as status",
             "row_count as record_count",
@@ -92,10 +113,24 @@ def archive_postings(warehouse: Warehouse, period: Period | None = None) -> Data
 
 
 def restore_postings(warehouse: Warehouse, day_folders: list[str]) -> None:
-    """Append archived days through the ordinary posting load, which skips files that it has had."""
-    if day_folders:
-        lines = landed_lines(warehouse.spark, feeds.POSTINGS, day_folders)
-        load_feed(warehouse, lines, feeds.POSTINGS)
+    """Append archived days with their original ``loaded_at``. Files already restored are skipped.
+
+    Nothing is restored unless every file is sound and every record finds its stamp.
+    """
+    spark, feed = warehouse.spark, feeds.POSTINGS
+    with load_run(warehouse, feed.name) as run:
+        files = CheckedFiles(not_logged(warehouse, landed_lines(spark, feed, day_folders)), [feed])
+        if not files.has_files(feed):
+            return
+        places = (folder.rstrip("/").rpartition("/") for folder in day_folders)
+        stamps = spark.read.schema(STAMP_COLUMNS).parquet(*(f"{a}/{STAMPS}/{b}" for a, _, b in places))
+        distinct = files.records(feed).select(*POSTING_VALUES, _fingerprint())
+        stamped = repeat_rows(distinct.dropDuplicates(["fingerprint"]).join(stamps, "fingerprint"), "count")
+        restored = warehouse.stage_append(POSTINGS, stamped)
+        sound, records = files.verdicts.selectExpr("every(sound)", "sum(record_count)").first()
+        if not sound or warehouse.read_staged(restored).count() != records:
+            raise IncompleteExportError("the archived files are damaged or differ from their stamps")
+        warehouse.publish(restored, run.stage_log(with_status(files.verdicts)))
 
 
 def control_totals(postings: DataFrame) -> DataFrame:
@@ -106,3 +141,14 @@ def control_totals(postings: DataFrame) -> DataFrame:
         total("debet_amount").alias("debet_total"),
         F.expr("count_if(credit_amount is null) + count_if(debet_amount is null) as null_amounts"),
     )
+
+
+def _write_stamps(postings: DataFrame, url: str) -> None:
+    stamps = postings.groupBy(F.col("oper_date").alias("day"), _fingerprint(), "loaded_at").count()
+    stamps.hint("rebalance", "day").write.partitionBy("day").parquet(url)
+
+
+def _fingerprint() -> Column:
+    """128 bits of a posting's values. A hash passes over nulls, so it is told where one stands."""
+    values = [*POSTING_VALUES, F.isnull("credit_amount")]
+    return F.array(*(F.xxhash64(F.lit(seed), *values) for seed in (1, 2))).alias("fingerprint")

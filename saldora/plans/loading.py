@@ -2,7 +2,7 @@
 
 Each file counts whole or not at all. The outcome is as if the files were applied one by one in
 order of arrival and their records in line order, but all files of a feed are processed together.
-``lines`` is always a DataFrame from ``sources.deliveries``.
+``lines`` is always a DataFrame as ``sources.deliveries`` describes it.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,66 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.operators.merge import upsert
-from saldora.plans.audit import FAILED, SUCCESS, load_run
-from saldora.session import checkpoint, side_by_side
-from saldora.sources.deliveries import of_feeds
-from saldora.sources.extracts import bad_records, check_files, of_sound_files, read_records
-from saldora.sources.feeds import DETAIL_LAYER, REGULAR_FEEDS, Feed, LoadMode
+from saldora.operators.merge import union_all
+from saldora.operators.ordering import ascending, with_row_number
+from saldora.operators.skew import checked_join
+from saldora.plans.audit import FAILED, SUCCESS, LoadRun, load_run
+from saldora.schema import Field
+from saldora.session import checkpoint, checkpoint_as_table, side_by_side
+from saldora.sources.deliveries import FILE_COLUMNS, of_feeds
+from saldora.sources.extracts import bad_records, check_files, decoded, of_sound_files, read_records
+from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER, REGULAR_FEEDS, Feed, LoadMode
+from saldora.sources.landing import landing_zone
+from saldora.sources.undeclared import typed_values
 from saldora.sources.warehouse import Change, Warehouse, partitions_of
-from saldora.tables import LOAD_LOG, QUARANTINED_RECORDS
+from saldora.tables import LOAD_LOG, QUARANTINED_RECORDS, UNDECLARED_VALUES
+
+LOAD_ORDER = ("feed", "arrived_at", "file_id")
+RECORD_ORDER = ("arrived_at", "file_id", "line_no")
+
+
+class CheckedFiles:
+    """The files of ``feeds``, decoded once into a table by feed, and a verdict on each.
+
+    The verdicts have a ``place`` in load order. Files of other feeds are left alone, unless
+    ``reject_others`` gives them a verdict too.
+    """
+
+    def __init__(self, lines: DataFrame, feeds: Sequence[Feed], reject_others: bool = False):
+        self._lines = checkpoint_as_table(decoded(lines, feeds).drop("raw_line"), "feed")
+        verdicts = check_files(self._lines, feeds)
+        is_declared = F.col("feed").isin([feed.name for feed in feeds])
+        if reject_others:
+            others = lines.where(~is_declared).select(*FILE_COLUMNS).distinct()
+            reason = "'no table is declared for this feed' as error_message"
+            verdicts = union_all([verdicts, others.selectExpr("*", "false as sound", reason)])
+        self.verdicts = with_row_number(verdicts, ascending(LOAD_ORDER), "place")
+        self.others = self.verdicts.where(~is_declared)
+        per_feed = self.verdicts.groupBy(F.when(is_declared, F.col("feed")).alias("feed")).agg(
+            F.expr("every(sound) as all_sound"),
+            F.expr("max_by(file_id, if(sound, place, null)) as last_sound"),
+        )
+        self._summaries = {summary.feed: summary for summary in per_feed.collect()}
+
+    def has_files(self, feed: Feed | None) -> bool:
+        """Whether there is any file of the feed; None stands for the other feeds."""
+        return (feed and feed.name) in self._summaries
+
+    def last_sound(self, feed: Feed) -> int | None:
+        return self._summaries[feed.name].last_sound if self.has_files(feed) else None
+
+    def records(self, feed: Feed) -> DataFrame:
+        """The typed records of the feed's sound files."""
+        lines = of_feeds(self._lines, [feed])
+        if self.has_files(feed) and not self._summaries[feed.name].all_sound:
+            lines = of_sound_files(lines, self.verdicts)
+        return read_records(lines, feed)
+
+
+def load_landing_zone(warehouse: Warehouse, root: str, *, reload: bool = False) -> str:
+    """Load all feeds from a folder with one subfolder each. Any other file is logged as failed."""
+    lines = landing_zone(warehouse.spark, root)
+    return load_feeds(warehouse, lines, ALL_FEEDS, reload=reload, reject_others=True)
 
 
 def load_feeds(
@@ -28,26 +80,25 @@ def load_feeds(
     feeds: Sequence[Feed] = DETAIL_LAYER,
     *,
     reload: bool = False,
+    reject_others: bool = False,
 ) -> str:
     """Load the files of ``feeds`` and log each of them. Return the ``run_id`` of the log rows.
 
-    All files are checked in one pass, and the feeds are then applied side by side. Each table is
-    published together with its log rows, and files that the log already has are skipped unless
+    All files are read once and checked together, and the feeds are then applied side by side. Each
+    table is published with its log rows, and files that the log already has are skipped unless
     ``reload`` is set. A stopped load can therefore be started again without doubling anything.
     """
     feeds = list(dict.fromkeys(feeds))
-    if not reload:
-        lines = lines.join(warehouse.read(LOAD_LOG), ["feed", "file_id"], "left_anti")
     with load_run(warehouse, ", ".join(feed.name for feed in feeds)) as run:
-        verdicts = checkpoint(check_files(lines, feeds))
+        files = CheckedFiles(lines if reload else not_logged(warehouse, lines), feeds, reject_others)
 
         def apply(feed: Feed) -> None:
-            stage = _STAGE_BY_MODE[feed.mode]
-            changes, outcomes = stage(warehouse, feed, lines, of_feeds(verdicts, [feed]))
-            log = replace(run, feed=feed.name).stage_log(with_status(outcomes))
-            warehouse.publish(*changes, log)
+            warehouse.publish(*stage_feed(run, files, feed))
 
-        side_by_side(warehouse.spark, *(partial(apply, feed) for feed in feeds))
+        tasks = [partial(apply, feed) for feed in feeds if files.has_files(feed)]
+        if files.has_files(None):
+            tasks.append(lambda: warehouse.publish(run.stage_log(with_status(files.others))))
+        side_by_side(warehouse.spark, *tasks)
     return run.run_id
 
 
@@ -56,6 +107,31 @@ def load_feed(warehouse: Warehouse, lines: DataFrame, feed: Feed, *, reload: boo
     return load_feeds(warehouse, lines, [feed], reload=reload)
 
 
+def load_undeclared(
+    warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS
+) -> None:
+    """Store the values of files by their own names and types, and log what each kept and left out.
+
+    The log rows name the table of values as their feed, so the declared load still takes the files.
+    """
+    target = UNDECLARED_VALUES
+    with load_run(warehouse, target.name) as run:
+        done = warehouse.read(LOAD_LOG).where(F.col("feed") == target.name).select("file_id")
+        fresh = checked_join(decoded(lines, feeds), done, ["file_id"], "left_anti", by=["line_no"])
+        fresh = checkpoint_as_table(fresh.drop("raw_line"))
+        values = warehouse.stage_append(target, typed_values(fresh, feeds))
+        kept = warehouse.read_staged(values).where("column_no = 1").groupBy("file_id").count()
+        files = fresh.groupBy(*FILE_COLUMNS).agg(F.expr("count_if(not is_header) as records"))
+        counted = with_row_number(files.join(kept, "file_id", "left"), ascending(LOAD_ORDER), "place")
+        entries = counted.selectExpr(
+            "* except (feed)",
+            f"'{SUCCESS}' as status",
+            "coalesce(count, 0) as record_count",
+            "records - coalesce(count, 0) as skipped_count",
+        )
+        warehouse.publish(values, run.stage_log(entries))
+
+
 def quarantine_bad_records(
     warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS
 ) -> None:
@@ -65,65 +141,73 @@ def quarantine_bad_records(
     warehouse.publish(warehouse.stage_append(QUARANTINED_RECORDS, found))
 
 
+def not_logged(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The lines of the files that neither a load nor a stream has dealt with."""
+    if not warehouse.folders(LOAD_LOG):
+        return lines
+    logged = warehouse.read(LOAD_LOG).select("feed", "file_id")
+    return checked_join(lines, logged, logged.columns, "left_anti", by=["line_no"])
+
+
+def stage_feed(run: LoadRun, files: CheckedFiles, feed: Feed) -> list[Change]:
+    """Apply the feed's sound files to its table, and log all its files."""
+    warehouse, verdicts = run.warehouse, of_feeds(files.verdicts, [feed])
+    if files.last_sound(feed) is None:
+        return [run.stage_log(with_status(verdicts))]
+    records = files.records(feed)
+    if feed.mode is LoadMode.APPEND:
+        stamped = records.withColumnRenamed("arrived_at", "loaded_at")
+        change = warehouse.stage_append(feed.table, stamped)
+    elif feed.mode is LoadMode.REFRESH:
+        last_file = records.where(F.col("file_id") == files.last_sound(feed))
+        change = warehouse.stage_replace(feed.table, last_file)
+    else:
+        change, inserts = _stage_upsert(warehouse, feed, records)
+        verdicts = verdicts.join(inserts, "file_id", "left").selectExpr(
+            "*",
+            "coalesce(count, 0) as inserted_count",
+            "if(sound, record_count - coalesce(count, 0), 0) as updated_count",
+        )
+    return [change, run.stage_log(with_status(verdicts))]
+
+
 def with_status(verdicts: DataFrame) -> DataFrame:
     """Verdicts as rows of the load log: a rejected file has loaded no records."""
-    return verdicts.withColumns(
-        {
-            "status": F.expr(f"if(sound, '{SUCCESS}', '{FAILED}')"),
-            "record_count": F.expr("if(sound, record_count, 0)"),
-        }
-    )
+    counts = {
+        name: F.expr(f"if(sound, {name if name in verdicts.columns else 'null'}, 0)")
+        for name in ("record_count", "inserted_count", "updated_count")
+    }
+    return verdicts.withColumns({"status": F.expr(f"if(sound, '{SUCCESS}', '{FAILED}')"), **counts})
+
 
+def _stage_upsert(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tuple[Change, DataFrame]:
+    """A key's last record wins. Its first is an insert if the key is new; all others update.
 
-def _stage_append(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, verdicts: DataFrame
-) -> tuple[list[Change], DataFrame]:
-    """Add every record, repeats included. A table with ``loaded_at`` gets the arrival time."""
-    records = read_records(of_sound_files(lines, verdicts), feed)
-    stamped = records.withColumnRenamed("arrived_at", "loaded_at")
-    return [warehouse.stage_append(feed.table, stamped)], verdicts
-
-
-def _stage_refresh(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, verdicts: DataFrame
-) -> tuple[list[Change], DataFrame]:
-    """Each sound file replaces the whole table, so only the last one has to be read."""
-    sound = verdicts.where("sound")
-    last_id = sound.selectExpr("max(struct(arrived_at, file_id)).file_id").first()[0]
-    if last_id is None:
-        return [], verdicts
-    records = read_records(lines.where(F.col("file_id") == last_id), feed)
-    return [warehouse.stage_replace(feed.table, records)], verdicts
-
-
-def _stage_upsert(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, verdicts: DataFrame
-) -> tuple[list[Change], DataFrame]:
-    """A key's last record wins. Its first is an insert if the key is new; all others update."""
-    table, key = feed.table, list(feed.table.key)
-    values = [field.name for field in table.delivered_fields if field.name not in key]
+    Return the change and the ``count`` of inserts per ``file_id``. One join gives both: its result
+    is written with a further column, which only this function reads.
+    """
+    table, key = feed.traced or feed.table, list(feed.table.key)
+    sourced = records.withColumns({f"source_{name}": F.col(name) for name in RECORD_ORDER})
+    values = [name for name in table.columns if name in sourced.columns and name not in key]
     by_key = checkpoint(
-        read_records(of_sound_files(lines, verdicts), feed)
-        .groupBy(*key)
-        .agg(
-            F.max_by(F.struct(*values), F.struct("arrived_at", "file_id", "line_no")).alias("last"),
-            F.expr("min(struct(arrived_at, file_id)).file_id as file_id"),
+        sourced.groupBy(*key).agg(
+            F.max_by(F.struct(*values), F.struct(*RECORD_ORDER)).alias("last"),
+            F.expr("min(struct(arrived_at, file_id)).file_id as first_file"),
         )
     )
+    wins = F.col("last").isNotNull()
+    if feed.traced:
+        stored, new = (F.struct(*(f"{side}source_{n}" for n in RECORD_ORDER)) for side in ("", "last."))
+        wins &= new >= stored
     touched = partitions_of(by_key, table)
-    stored = warehouse.read(table, touched)
-    merged = upsert(stored, by_key.select(*key, "last.*"), key)
-    inserts = by_key.join(stored, key, "left_anti").groupBy("file_id").count()
-    outcomes = verdicts.join(inserts, "file_id", "left").selectExpr(
-        "*",
-        "coalesce(count, 0) as inserted_count",
-        "if(sound, record_count - coalesce(count, 0), 0) as updated_count",
+    merged = (
+        warehouse.read(table, touched)
+        .withColumn("was_stored", F.lit(True))
+        .join(by_key, key, "full")
+        .withColumns({name: F.when(wins, F.col(f"last.{name}")).otherwise(F.col(name)) for name in values})
+        .withColumn("inserted_by", F.expr("if(was_stored, null, first_file)"))
     )
-    return [warehouse.stage_replace(table, merged, touched)], outcomes
-
-
-_STAGE_BY_MODE = {
-    LoadMode.APPEND: _stage_append,
-    LoadMode.REFRESH: _stage_refresh,
-    LoadMode.UPSERT: _stage_upsert,
-}
+    counted = replace(table, fields=(*table.fields, Field("inserted_by", "bigint")))
+    change = warehouse.stage_replace(counted, merged, touched)
+    inserts = warehouse.read_staged(change).selectExpr("inserted_by as file_id").dropna()
+    return change, inserts.groupBy("file_id").count()

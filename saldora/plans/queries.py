@@ -4,7 +4,7 @@ Each function starts a new warehouse from the dataset, runs a job with whatever
 it, and returns what the job stored. The dataset itself is never changed.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from saldora.plans import closing, exporting, loading, rebuilding, restating
 from saldora.plans.audit import procedure_log
 from saldora.plans.end_to_end import report_from_files
 from saldora.sources import feeds
-from saldora.sources.datasets import trial_warehouse, waiting_lines
+from saldora.sources.datasets import read_table, trial_warehouse, waiting_lines
+from saldora.sources.deliveries import file_lines, joined_pieces
 from saldora.sources.warehouse import Warehouse
 
 
@@ -85,6 +86,13 @@ def reload_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(run_no, "file_id", "status", "inserted_count", "updated_count")
 
 
+def load_undeclared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of all waiting files, typed by what each file suggests by itself."""
+    warehouse = trial_warehouse(spark, data_dir)
+    loading.load_undeclared(warehouse, waiting_lines(spark, data_dir))
+    return warehouse.read(tables.UNDECLARED_VALUES)
+
+
 def turnover_day(spark: SparkSession, data_dir: str, day: date = date(2018, 1, 9)) -> DataFrame:
     """The turnover mart after filling one day."""
     return turnover_period(spark, data_dir, Period.day(day))
@@ -127,9 +135,19 @@ def balance_period(spark: SparkSession, data_dir: str, period: Period = MONTH) -
     return _with_balances(spark, data_dir, period).read(tables.BALANCES)
 
 
+def balance_month_continuation(
+    spark: SparkSession, data_dir: str, month: Period = MONTH
+) -> DataFrame:
+    """The balance mart of a month and, from its stored closing, of the month after."""
+    warehouse = _with_balances(spark, data_dir, month)
+    closing.continue_month(warehouse, month.last + timedelta(days=1))
+    return warehouse.read(tables.BALANCES)
+
+
 def rejected_accounts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The accounts that the balance mart leaves out as ambiguous, each with the reason."""
-    return _with_balances(spark, data_dir, period).read(tables.REJECTED_ACCOUNTS)
+    rejected = _with_balances(spark, data_dir, period).read(tables.REJECTED_ACCOUNTS)
+    return rejected.drop("carried_forward")
 
 
 def f101_report(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
@@ -182,7 +200,7 @@ def posting_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     original, restored = _start(spark, data_dir), trial_warehouse(spark, data_dir)
     exporting.archive_postings(original)
     exporting.restore_postings(restored, original.folders(tables.POSTING_ARCHIVE))
-    return restored.read(tables.POSTINGS).select(*tables.POSTING_VALUES)
+    return restored.read(tables.POSTINGS)
 
 
 def late_posting_rerun(
@@ -204,7 +222,7 @@ def late_posting_balance_restatement(
     warehouse = _start(spark, data_dir)
     restating.fill_turnover_as_of(warehouse, cut_off, period)
     closing.fill_balances(warehouse, period.first, period.last, from_snapshot=True)
-    return restating.restate_balances(warehouse, period, cut_off, from_snapshot=True)
+    return restating.restate_balances(warehouse, period, cut_off)
 
 
 def rate_correction_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +271,14 @@ def repair_balance_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.DAILY_BALANCE_MART)
 
 
+def currency_dictionary_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired daily balance mart after refreshing the currency dictionary from its files."""
+    warehouse = _start(spark, data_dir)
+    files = joined_pieces(read_table(spark, data_dir, tables.FILE_PIECES), feeds.CURRENCY_NAMES)
+    rebuilding.reload_currency_dictionary(warehouse, file_lines(files))
+    return warehouse.read(tables.DAILY_BALANCE_MART)
+
+
 def account_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension with overlaps resolved and identical neighbours merged."""
     warehouse = _start(spark, data_dir)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from saldora import tables
 from saldora.loans.deals import count_copies, flag_conflicts
 from saldora.marts.account_history import clean_history
-from saldora.marts.daily_balances import daily_balance_mart, fix_openings
+from saldora.marts.daily_balances import counted_mart, daily_balance_mart, fix_openings
 from saldora.marts.loan_holidays import loan_holiday_mart
+from saldora.plans.audit import publish_with_list
 from saldora.plans.loading import load_feeds
 from saldora.schema import Table
 from saldora.session import checkpoint
-from saldora.sources.feeds import LOAN_SOURCES
+from saldora.sources.feeds import CURRENCY_NAMES, LOAN_SOURCES
 from saldora.sources.warehouse import Warehouse
 
 LOAN_TABLES = (tables.DEALS, tables.HOLIDAYS, tables.PRODUCTS)
@@ -51,13 +52,27 @@ def repair_daily_balance_mart(warehouse: Warehouse) -> None:
     rebuild(warehouse, tables.DAILY_BALANCE_MART, fix_openings, tables.DAILY_BALANCE_MART)
 
 
+def reload_currency_dictionary(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Refresh the dictionary from its files, then rebuild the daily balance mart, repaired."""
+
+    def repaired(*sources: DataFrame) -> DataFrame:
+        return fix_openings(*counted_mart(*sources))
+
+    load_feeds(warehouse, lines, [CURRENCY_NAMES])
+    rebuild(warehouse, tables.DAILY_BALANCE_MART, repaired, *DAILY_BALANCE_TABLES)
+
+
 def build_account_history(warehouse: Warehouse) -> None:
     """Store the accounts' clean history beside the dimension, which loads go on updating."""
     rebuild(warehouse, tables.ACCOUNT_HISTORY, clean_history, tables.ACCOUNTS)
 
 
 def deduplicate_deals(warehouse: Warehouse) -> DataFrame:
-    """Keep one of each set of identical deal rows. Return them with copies and conflicts."""
+    """Keep one of each set of identical deal rows. Return them with copies and conflicts.
+
+    The rows that had copies are also stored as a list, which a second run could not give again.
+    """
     distinct = checkpoint(count_copies(warehouse.read(tables.DEALS)))
-    warehouse.publish(warehouse.stage_replace(tables.DEALS, distinct))
+    rewrite = warehouse.stage_replace(tables.DEALS, distinct)
+    publish_with_list(warehouse, [rewrite], tables.MERGED_DEALS, distinct.where("copies > 1"))
     return flag_conflicts(distinct)

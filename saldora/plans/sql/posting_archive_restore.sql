@@ -1 +1 @@
-SELECT * EXCLUDE (loaded_at) FROM ft_posting_f
+SELECT * FROM ft_posting_f

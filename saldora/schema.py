@@ -43,13 +43,17 @@ class CsvDialect:
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table. It is kept as Parquet unless ``csv`` makes it an export."""
+    """A warehouse table. It is kept as Parquet unless ``csv`` makes it an export.
+
+    With ``latest_by`` it is a change log, in which a key's greatest row by those columns counts.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     csv: CsvDialect | None = None
+    latest_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

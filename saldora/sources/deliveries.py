@@ -1,4 +1,4 @@
-"""Delivered CSV files as one DataFrame of lines, from a table of files or from a landing folder.
+"""Delivered CSV files as one DataFrame of lines, from a table of files; see also ``landing``.
 
 Lines end in LF or CRLF and empty ones are skipped, though they count towards ``line_no``. The first
 line left is the header. A file without any line still has one row, with a null ``line_no``.
@@ -10,25 +10,18 @@ if none fits), and the ``LINE_COLUMNS``. For the form of ``raw_line`` see ``func
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldora.functions.charsets import RAW, UTF8, first_encoding, fits, raw_text
-from saldora.operators.merge import union_all
-from saldora.operators.skew import broadcast_if_small
+from saldora.functions.charsets import first_encoding, fits, raw_text
+from saldora.operators.skew import checked_join
 from saldora.session import checkpoint, task_count
 from saldora.sources.feeds import ALL_FEEDS, Feed
-from saldora.sources.folders import Folder
-from saldora.tables import EXTRACT_FILES
 
+FILE_COLUMNS = ("file_id", "feed", "file_name", "arrived_at")
 LINE_COLUMNS = ("line_no", "is_header", "raw_line")
 LINES_PER_CHUNK = 2_000
 
-# For the bytes between two line feeds.
-IS_BLANK = "content in (X'', X'0D')"
-WITHOUT_CR = "substring(content, 1, length(content) - int(endswith(content, X'0D')))"
-
 # A stream works off a backlog of files in batches of about this size.
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -67,83 +60,22 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def landed_lines(spark: SparkSession, feed: Feed, path: str | list[str]) -> DataFrame:
-    """The lines of the ``*.csv`` files under ``path``, which may be of any size.
-
-    A file arrives at its modification time. Its id follows from that time and its path, so a file
-    that is listed again keeps its id and one that is overwritten gets a new one. All files under
-    ``path`` are read, so it should name the latest deliveries and not their whole history.
+def joined_pieces(pieces: DataFrame, feed: Feed) -> DataFrame:
+    """The files of a feed in ``tables.FILE_PIECES``, shaped like ``tables.EXTRACT_FILES``.
 
-    Spark reads large files in blocks, and a pass over those settles line numbers and encodings.
-    The blocks are checkpointed: their boundaries could differ in a second read, as could the files.
+    Each file becomes one value, so this is for small feeds; large files go through a landing folder.
     """
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = checkpoint(
-        text.selectExpr(
-            "xxhash64(input_file_name()) as file",
-            "_metadata.file_block_start as block",
-            "_metadata.file_modification_time as modified",
-            "monotonically_increasing_id() as serial",
-            "binary(value) as content",
-        )
-    )
-    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    blocks = checkpoint(
-        listed.withColumn("file", F.xxhash64("path"))
-        .join(_place_blocks(lines, feed), "file", "left")
-        .selectExpr(
-            "file",
-            "block",
-            "shift",
-            "header_no",
-            "xxhash64(path, modified) as file_id",
-            "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) as file_name",
-            "cast(modified as timestamp_ntz) as arrived_at",
-            f"if(block is null, '{UTF8}', encoding) as encoding",
-        )
-    )
-    numbered = (
-        lines.join(broadcast_if_small(blocks), ["file", "block"])
-        .selectExpr("*", "serial + shift as number")
-        .where(f"if(header_no is null, number = 1, not {IS_BLANK})")
-        .selectExpr(
-            "*",
-            "if(header_no is null, null, number) as line_no",
-            "number = header_no as is_header",
-            f"decode({WITHOUT_CR}, '{RAW}') as raw_line",
+    mentioned = of_feeds(pieces, [feed]).select("file_id").distinct()
+    in_order = "sort_array(collect_list(struct(piece_id, piece_bytes))).piece_bytes"
+    files = (
+        checked_join(pieces, mentioned, ["file_id"], "left_semi")
+        .groupBy("file_id")
+        .agg(
+            *(F.min_by(name, "piece_id").alias(name) for name in FILE_COLUMNS[1:]),
+            F.expr(f"aggregate({in_order}, X'', (front, piece) -> front || piece) as file_bytes"),
         )
     )
-    without_bytes = blocks.where("block is null")
-    return union_all([numbered, without_bytes]).selectExpr(
-        "file_id", f"'{feed.name}' as feed", "file_name", "arrived_at", "encoding", *LINE_COLUMNS
-    )
-
-
-def landing_zone(spark: SparkSession, root: str, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-    """The lines of all files under ``root``, which has a subfolder for each feed that delivered."""
-    zone = Folder(spark, root)
-    if not zone.exists(""):
-        raise FileNotFoundError(root)
-    delivered = [landed_lines(spark, f, zone.url(f.name)) for f in feeds if zone.exists(f.name)]
-    return union_all(delivered) if delivered else file_lines(EXTRACT_FILES.empty(spark))
-
-
-def stream_landed_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """The ``*.csv`` files that land under ``path``, as a stream shaped like ``EXTRACT_FILES``.
-
-    Each file becomes one row, so this suits frequent small deliveries.
-    """
-    listing = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.schema(listing).options(
-        pathGlobFilter="*.csv", recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
-    )
-    return reader.load(path, "binaryFile").selectExpr(
-        "xxhash64(path, modificationTime) as file_id",
-        f"'{feed.name}' as feed",
-        "substring_index(path, '/', -1) as file_name",
-        "cast(modificationTime as timestamp_ntz) as arrived_at",
-        "content as file_bytes",
-    )
+    return checkpoint(of_feeds(files, [feed]))
 
 
 def of_feeds(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -159,29 +91,3 @@ def per_feed(
     for feed in feeds:
         names[setting(feed)].append(feed.name)
     return F.coalesce(*(F.when(F.col("feed").isin(names[value]), build(value)) for value in names))
-
-
-def _place_blocks(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Per block: the ``shift`` from serial to line number, and its file's header and encoding."""
-    file = "over (partition by file)"
-    tried = dict(enumerate(feed.encodings))
-    return (
-        lines.groupBy("file", "modified", "block")
-        .agg(
-            F.expr("count(*) as lines"),
-            F.expr("max(serial) as last_serial"),
-            F.expr(f"min(if({IS_BLANK}, null, serial)) as first_filled"),
-            *(F.expr(f"every({fits('content', name)}) as fits_{n}") for n, name in tried.items()),
-        )
-        .selectExpr(
-            "*", "sum(lines) over (partition by file order by block) - last_serial as shift"
-        )
-        .select(
-            "file",
-            "modified",
-            "block",
-            "shift",
-            F.expr(f"min(first_filled + shift) {file} as header_no"),
-            first_encoding({name: f"min(fits_{n}) {file}" for n, name in tried.items()}),
-        )
-    )

@@ -17,7 +17,7 @@ from saldora.functions.csv_fields import (
     split_fields,
     typed_value,
 )
-from saldora.operators.skew import broadcast_if_small
+from saldora.operators.skew import checked_join
 from saldora.schema import Field
 from saldora.sources.deliveries import LINE_COLUMNS, of_feeds, per_feed
 from saldora.sources.feeds import Feed
@@ -29,7 +29,7 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     The file's own columns come with ``record_count``, ``bad_records``, ``sound`` and, for an
     unsound file, an ``error_message`` that names its first fault.
     """
-    details = [name for name in lines.columns if name not in LINE_COLUMNS]
+    details = [name for name in lines.columns if name not in (*LINE_COLUMNS, "line")]
     return (
         _screened(lines, feeds)
         .select(*details, "line_no", "is_header", F.inline_outer(_first_fault(feeds)))
@@ -66,7 +66,7 @@ def bad_records(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def of_sound_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The lines of the files that the checkpointed ``verdicts`` do not reject."""
     unsound = verdicts.where("not sound").select("file_id")
-    return lines.join(broadcast_if_small(unsound), "file_id", "left_anti")
+    return checked_join(lines, unsound, ["file_id"], "left_anti", by=["line_no"])
 
 
 def read_records(sound_lines: DataFrame, feed: Feed) -> DataFrame:
@@ -86,6 +86,8 @@ def read_records(sound_lines: DataFrame, feed: Feed) -> DataFrame:
 
 def decoded(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The lines of ``feeds`` with their text as ``line``, which is null if it does not decode."""
+    if "line" in lines.columns:
+        return of_feeds(lines, feeds)
     encodings = [name for feed in feeds for name in feed.encodings]
     return of_feeds(lines, feeds).withColumn("line", decode_raw("raw_line", "encoding", encodings))
 

@@ -22,12 +22,17 @@ class LoadMode(Enum):
 
 @dataclass(frozen=True)
 class Feed:
-    """Fields bind by position to the delivered fields of ``table``; the header is ignored."""
+    """Fields bind by position to the delivered fields of ``table``; the header is ignored.
+
+    An upsert writes the ``traced`` form of the table, if it has one. A row then remembers its record
+    and yields only to a later one, in whatever order files are loaded.
+    """
 
     table: Table
     mode: LoadMode
     dialect: CsvDialect
     encodings: tuple[str, ...] = UTF8_ONLY
+    traced: Table | None = None
 
     @property
     def name(self) -> str:
@@ -36,7 +41,7 @@ class Feed:
 
 SNAPSHOTS = Feed(tables.SNAPSHOTS, LoadMode.UPSERT, CsvDialect(";", "dd.MM.yyyy"))
 POSTINGS = Feed(tables.POSTINGS, LoadMode.APPEND, CsvDialect(";", "dd-MM-yyyy"))
-ACCOUNTS = Feed(tables.ACCOUNTS, LoadMode.UPSERT, CsvDialect(";"))
+ACCOUNTS = Feed(tables.ACCOUNTS, LoadMode.UPSERT, CsvDialect(";"), traced=tables.TRACED_ACCOUNTS)
 CURRENCIES = Feed(tables.CURRENCIES, LoadMode.UPSERT, CsvDialect(";"))
 RATES = Feed(tables.RATES, LoadMode.UPSERT, CsvDialect(";"))
 LEDGERS = Feed(tables.LEDGERS, LoadMode.UPSERT, CsvDialect(";"))
@@ -48,5 +53,8 @@ LOAN_SOURCES = (DEALS, PRODUCTS)
 REGULAR_FEEDS = (*DETAIL_LAYER, *LOAN_SOURCES)
 
 # The currency dictionary is kept by hand and loaded only when it changes.
-CURRENCY_NAMES = Feed(tables.CURRENCY_NAMES, LoadMode.REFRESH, CsvDialect(","))
+CURRENCY_NAMES = Feed(tables.CURRENCY_NAMES, LoadMode.REFRESH, CsvDialect(","), ANY_ENCODING)
 ALL_FEEDS = (*REGULAR_FEEDS, CURRENCY_NAMES)
+
+# Not delivered by other systems: the exported report on its way back in.
+FORM101_COPY = Feed(tables.FORM101_COPY, LoadMode.REFRESH, tables.FORM101_EXPORT.csv)

@@ -1,5 +1,6 @@
 """Correcting daily openings while raw balances stream in, in any order."""
 
+from bisect import bisect_right
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -7,11 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldora.marts.daily_balances import one_per_day
+from saldora.operators.temporal import distinct_days
 from saldora.session import checkpoint, side_by_side
-from saldora.sources.warehouse import Change, Warehouse
+from saldora.sources.warehouse import Change, Warehouse, partitions_of
+from saldora.streaming.change_logs import latest_rows, stage_changed_rows
 from saldora.streaming.runner import start_stream
 from saldora.streaming.tables import CORRECTED_BALANCES, LAST_CLOSINGS
 
+# How many days ahead a late row's successor is looked for at first, and how that widens.
+FIRST_REACH, WIDENING = 4, 8
+
 
 def keep_openings_corrected(
     warehouse: Warehouse, balances: DataFrame, every: str | None = None
@@ -19,74 +25,90 @@ def keep_openings_corrected(
     """Keep one row per account and day whose opening follows the closing of the day before it.
 
     A late or rival row also revises the account's next day. Every stored row remembers the closing
-    before it, and each account's last closing is kept aside, so a batch reads no day before its own
-    earliest.
+    before it, and each account's last closing is kept aside. So a row that comes in order reads no
+    stored day at all, and a late one only those up to its successor.
     """
 
     def stage(batch: DataFrame) -> list[Change]:
-        arrived = checkpoint(one_per_day(batch))
-        earliest = arrived.selectExpr("min(effective_date)").first()[0]
-        if earliest is None:
-            return []
-        days = checkpoint(_recomputed_days(warehouse, arrived, earliest))
+        arrived = checkpoint(_with_last_stored(warehouse, checkpoint(one_per_day(batch))))
+        days = checkpoint(_recomputed_days(arrived, _stored_neighbours(warehouse, arrived)))
         revised = CORRECTED_BALANCES.conform(days.where("is_revised"))
-        last_closings = LAST_CLOSINGS.conform(days.where("is_last"))
-        return side_by_side(
+        corrected, last_closings = side_by_side(
             warehouse.spark,
             lambda: warehouse.stage_upsert(CORRECTED_BALANCES, revised),
-            lambda: warehouse.stage_upsert(LAST_CLOSINGS, last_closings),
+            lambda: stage_changed_rows(warehouse, LAST_CLOSINGS, days.where("is_last")),
         )
+        return [corrected, *last_closings]
 
     return start_stream(warehouse, "corrected_openings", balances, stage, every)
 
 
-def _recomputed_days(warehouse: Warehouse, arrived: DataFrame, earliest: date) -> DataFrame:
-    """All days from ``earliest`` on of the accounts that got rows, flagged ``is_revised``."""
+def _with_last_stored(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+    """Add the day and closing of each account's ``last_stored`` row."""
+    logged = warehouse.read(LAST_CLOSINGS, partitions_of(arrived, LAST_CLOSINGS))
+    last = latest_rows(logged.join(arrived, "account_rk", "left_semi"), LAST_CLOSINGS).selectExpr(
+        "account_rk", "(effective_date as day, account_out_sum as closing) as last_stored"
+    )
+    return arrived.join(last, "account_rk", "left")
+
+
+def _stored_neighbours(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+    """Stored rows that include, for each late row, its rival and its successor."""
+    late = arrived.where("effective_date <= last_stored.day").selectExpr(
+        "account_rk as late_account", "effective_date as late_day", "last_stored.day as last_day"
+    )
+    late_days = distinct_days(late, "late_day")
+    if not late_days:
+        return CORRECTED_BALANCES.empty(warehouse.spark)
+    stored_days = map(date.fromisoformat, warehouse.partitions(CORRECTED_BALANCES))
+    distances = {
+        day: (day - late_days[bisect_right(late_days, day) - 1]).days
+        for day in stored_days
+        if day >= late_days[0]
+    }
+    ahead, reach = "account_rk = late_account and datediff(effective_date, late_day)", FIRST_REACH
+    while True:
+        stored = warehouse.read(CORRECTED_BALANCES, [d for d in distances if distances[d] <= reach])
+        near = checkpoint(stored.join(late, F.expr(f"{ahead} between 0 and {reach}"), "left_semi"))
+        followed = late.where("late_day < last_day")
+        if followed.join(near, F.expr(f"{ahead} between 1 and {reach}"), "left_anti").isEmpty():
+            return near
+        reach *= WIDENING
+
+
+def _recomputed_days(arrived: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The arrived rows and their stored neighbours as they now stand, flagged ``is_revised``."""
     key = list(CORRECTED_BALANCES.key)
     by_day = Window.partitionBy("account_rk").orderBy("effective_date")
-    whole_account = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stored = (
-        warehouse.read(CORRECTED_BALANCES)
-        .where(F.col("effective_date") >= earliest)
-        .join(arrived, "account_rk", "left_semi")
-        .selectExpr(
-            *key,
-            "(account_out_sum as closing, delivered_in_sum as opening) as stored_sums",
-            "struct(previous_out_sum as closing) as stored_previous",
-        )
+    backwards = Window.partitionBy("account_rk").orderBy(F.desc("effective_date"))
+    stored = neighbours.selectExpr(
+        *key,
+        "(account_out_sum as closing, delivered_in_sum as opening) as stored_sums",
+        "(previous_date as day, previous_out_sum as closing) as stored_previous",
     )
     new = arrived.selectExpr(
-        *key, "(account_out_sum as closing, account_in_sum as opening) as new_sums"
-    )
-    last_closings = warehouse.read(LAST_CLOSINGS).selectExpr(
-        "account_rk", "struct(account_out_sum as closing) as last_stored"
+        *key, "(account_out_sum as closing, account_in_sum as opening) as new_sums", "last_stored"
     )
-    # Before its first day here, an account closed as its first stored day here remembers, or, if
-    # it has none here, with its last closing of all.
-    previous = F.coalesce(
-        F.lag(F.struct("sums.closing")).over(by_day),
-        F.first("stored_previous", ignorenulls=True).over(whole_account),
-        "last_stored",
+    # The row before is the later of two: the one before among these, and the stored one that the
+    # next stored row remembers or, if none follows, the account's last.
+    previous = F.greatest(
+        F.lag(F.expr("(effective_date as day, sums.closing as closing)")).over(by_day),
+        F.coalesce(F.last("stored_previous", ignorenulls=True).over(backwards), "last_stored"),
     )
-    unchanged = "sums <=> stored_sums and previous_out_sum <=> stored_previous.closing"
+    unchanged = "sums <=> stored_sums and struct(previous.day, previous.closing) <=> stored_previous"
     return (
         stored.join(new, key, "full")
-        .join(last_closings, "account_rk", "left")
         .withColumn("sums", F.greatest("stored_sums", "new_sums"))
-        .withColumns(
-            {
-                "previous_out_sum": previous["closing"],
-                "is_last": F.lead("effective_date").over(by_day).isNull(),
-            }
-        )
-        .withColumn("corrected", F.expr("coalesce(sums.opening != previous_out_sum, false)"))
+        .withColumns({"previous": previous, "is_last": F.lead("effective_date").over(by_day).isNull()})
+        .withColumn("corrected", F.expr("coalesce(sums.opening != previous.closing, false)"))
         .selectExpr(
             *key,
-            "if(corrected, previous_out_sum, sums.opening) as account_in_sum",
+            "if(corrected, previous.closing, sums.opening) as account_in_sum",
             "sums.closing as account_out_sum",
             "corrected",
             "sums.opening as delivered_in_sum",
-            "previous_out_sum",
+            "previous.day as previous_date",
+            "previous.closing as previous_out_sum",
             f"not ({unchanged}) as is_revised",
             "is_last",
         )

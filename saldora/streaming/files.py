@@ -1,26 +1,29 @@
-"""Loading CSV files as they land. The stream is shaped like ``tables.EXTRACT_FILES``."""
+"""Loading CSV files as they land.
+
+The stream is shaped like ``tables.EXTRACT_FILES`` or, for files of any size in a folder, comes from
+``landing.stream_landed_files``. Streams and batch loads share the load log, so a file that one of
+them has dealt with is skipped by the other.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldora.controls.files import validate_files
-from saldora.operators.merge import greatest_per_key
+from saldora.controls.files import flag_resent, with_digest
+from saldora.operators.merge import union_all
+from saldora.operators.skew import checked_join
 from saldora.plans.audit import LoadRun
-from saldora.plans.loading import with_status
-from saldora.session import checkpoint, side_by_side
+from saldora.plans.loading import CheckedFiles, not_logged, stage_feed, with_status
+from saldora.session import checkpoint, checkpoint_as_table, side_by_side
 from saldora.sources import feeds
 from saldora.sources.deliveries import file_lines, of_feeds
-from saldora.sources.extracts import check_files, of_sound_files, read_records
-from saldora.sources.warehouse import Change, Warehouse, partitions_of
+from saldora.sources.landing import open_landed
+from saldora.sources.warehouse import Change, Warehouse
 from saldora.streaming.runner import start_stream
-from saldora.streaming.tables import LOADED_DIGESTS, QUARANTINED_FILES, TRACED_ACCOUNTS
+from saldora.streaming.tables import LOADED_DIGESTS, QUARANTINED_FILES
 
 SENT_AGAIN = "SENT_AGAIN"
 
-# Where a record stands in the order of delivery, and the columns that keep it in the dimension.
-RECORD_ORDER = {name: f"source_{name}" for name in ("arrived_at", "file_id", "line_no")}
-
 
 def load_posting_files(
     warehouse: Warehouse, files: DataFrame, every: str | None = None
@@ -32,33 +35,36 @@ def load_posting_files(
     feed = feeds.POSTINGS
 
     def stage(batch: DataFrame) -> list[Change]:
-        run = LoadRun(warehouse, feed.name)
+        run = LoadRun.start(warehouse, feed.name)
+        arrived, checked = _open(warehouse, batch, feed)
         earlier = warehouse.read(LOADED_DIGESTS).selectExpr("*", "true as loaded_earlier")
+        digested = checkpoint(checked.verdicts.join(arrived.select("file_id", "digest"), "file_id"))
         repeated = "sound and (resent or loaded_earlier is not null)"
         outcomes = checkpoint(
-            with_status(validate_files(batch, [feed]))
+            with_status(flag_resent(digested))
             .join(earlier, LOADED_DIGESTS.columns, "left")
             .withColumns(
                 {
                     "status": F.expr(f"if({repeated}, '{SENT_AGAIN}', status)"),
                     "record_count": F.expr(f"if({repeated}, 0, record_count)"),
-                    "counts": F.expr(f"sound and not ({repeated})"),
+                    "repeated": F.expr(repeated),
                 }
             )
         )
-        counted = file_lines(batch).join(outcomes.where("not counts"), "file_id", "left_anti")
-        records = read_records(counted, feed)
+        repeats = outcomes.where("repeated").select("file_id")
+        records = checked_join(checked.records(feed), repeats, ["file_id"], "left_anti", ["line_no"])
         postings = records.withColumnRenamed("arrived_at", "loaded_at")
-        unsound = batch.join(outcomes.where("not sound"), "file_id", "left_semi")
-        changes = side_by_side(
+        unsound = arrived.join(outcomes.where("not sound"), "file_id", "left_semi")
+        unsound = union_all([unsound, QUARANTINED_FILES.empty(warehouse.spark)])
+        return side_by_side(
             warehouse.spark,
             lambda: warehouse.stage_append(feed.table, postings),
-            lambda: warehouse.stage_append(LOADED_DIGESTS, outcomes.where("counts")),
+            lambda: warehouse.stage_append(LOADED_DIGESTS, outcomes.where("sound and not repeated")),
             lambda: warehouse.stage_append(QUARANTINED_FILES, unsound),
+            lambda: run.stage_log(outcomes),
         )
-        return [*changes, run.stage_log(outcomes)]
 
-    return start_stream(warehouse, "posting_files", of_feeds(files, [feed]), stage, every)
+    return start_stream(warehouse, "posting_files", _of_feed(files, feed), stage, every)
 
 
 def upsert_account_files(
@@ -66,21 +72,28 @@ def upsert_account_files(
 ) -> StreamingQuery:
     """Keep the account dimension current, even if older files are delivered after newer ones.
 
-    Each row remembers the record it came from and yields only to a later one. A row that no
-    streamed file has set yields to any.
+    Each row remembers the record it came from and yields only to a later one. A row that no file
+    has set yields to any.
     """
     feed = feeds.ACCOUNTS
 
     def stage(batch: DataFrame) -> list[Change]:
-        run = LoadRun(warehouse, feed.name)
-        lines = file_lines(batch)
-        verdicts = checkpoint(check_files(lines, [feed]))
-        records = read_records(of_sound_files(lines, verdicts), feed)
-        records = checkpoint(records.withColumnsRenamed(RECORD_ORDER))
-        touched = partitions_of(records, TRACED_ACCOUNTS)
-        rivals = warehouse.read(TRACED_ACCOUNTS, touched).unionByName(records)
-        latest = greatest_per_key(rivals, TRACED_ACCOUNTS.key, list(RECORD_ORDER.values()))
-        change = warehouse.stage_replace(TRACED_ACCOUNTS, latest, touched)
-        return [change, run.stage_log(with_status(verdicts))]
-
-    return start_stream(warehouse, "account_files", of_feeds(files, [feed]), stage, every)
+        run = LoadRun.start(warehouse, feed.name)
+        return stage_feed(run, _open(warehouse, batch, feed)[1], feed)
+
+    return start_stream(warehouse, "account_files", _of_feed(files, feed), stage, every)
+
+
+def _of_feed(files: DataFrame, feed: feeds.Feed) -> DataFrame:
+    return of_feeds(files, [feed]) if "file_bytes" in files.columns else files
+
+
+def _open(warehouse: Warehouse, batch: DataFrame, feed: feeds.Feed) -> tuple[DataFrame, CheckedFiles]:
+    """Read a batch, once: its files with their digests, and the check of those not yet logged."""
+    if "file_bytes" in batch.columns:
+        stored = checkpoint_as_table(batch)
+        arrived, lines = with_digest(stored), file_lines(stored)
+    else:
+        landed = open_landed(batch, feed)
+        arrived, lines = landed.files, landed.lines
+    return arrived, CheckedFiles(not_logged(warehouse, lines), [feed])

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldora.marts.loan_holidays import DEAL_VERSION, loan_holiday_mart
 from saldora.operators.merge import union_all
-from saldora.session import side_by_side
+from saldora.session import checkpoint_as_table, side_by_side
 from saldora.sources.warehouse import Change, Warehouse, partitions_of
 from saldora.streaming.runner import start_stream
 from saldora.streaming.tables import MATCHED_HOLIDAYS, SEEN_DEALS, SEEN_HOLIDAYS
@@ -24,6 +24,7 @@ def match_loan_holidays(
     """
 
     def stage(batch: DataFrame) -> list[Change]:
+        batch = checkpoint_as_table(batch)
         months = partitions_of(batch, SEEN_DEALS)
         new_deals = SEEN_DEALS.conform(batch.where("is_deal"))
         new_holidays = SEEN_HOLIDAYS.conform(batch.where("not is_deal"))

@@ -12,12 +12,18 @@ from saldora.functions.periods import months_around
 from saldora.marts.dimensions import current_accounts
 from saldora.marts.postings import SIDES, legs, side_amount
 from saldora.marts.turnover import daily_sums, standard_turnover
-from saldora.operators.skew import fits_broadcast
 from saldora.operators.temporal import distinct_days
-from saldora.session import checkpoint, side_by_side
-from saldora.sources.warehouse import Change, Warehouse
+from saldora.session import checkpoint, checkpoint_as_table, side_by_side
+from saldora.sources.warehouse import Change, Warehouse, partitions_of
+from saldora.streaming.change_logs import stage_changed_rows
 from saldora.streaming.runner import start_stream
-from saldora.streaming.tables import ARRIVAL_HOURS, DAILY_SUMS, DISTINCT_POSTINGS, POSITIONS
+from saldora.streaming.tables import (
+    ARRIVAL_HOURS,
+    DAILY_SUMS,
+    DISTINCT_POSTINGS,
+    POSITION_OPENINGS,
+    POSITIONS,
+)
 from saldora.tables import ACCOUNTS, POSTING_VALUES, RATES, SNAPSHOTS, TURNOVER
 
 # A posting is late if it is loaded at least this many days after its booking day.
@@ -35,10 +41,11 @@ def maintain_turnover(
     """
 
     def stage(batch: DataFrame) -> list[Change]:
-        days = distinct_days(batch, "oper_date")
+        added = checkpoint(daily_sums(batch))
+        days = distinct_days(added, "on_date")
         sums = checkpoint(
             warehouse.read(DAILY_SUMS, days)
-            .unionByName(daily_sums(batch))
+            .unionByName(added)
             .groupBy(*DAILY_SUMS.key)
             .agg(*(money(f"sum({side}_amount)").alias(f"{side}_amount") for side in SIDES))
         )
@@ -59,7 +66,8 @@ def maintain_positions(
 ) -> StreamingQuery:
     """Keep each account's live balance: its snapshot of ``snapshot_day`` plus all later postings.
 
-    The balance is null for an account whose current version has no known type.
+    The balance is null for an account whose current version has no known type. A batch appends just
+    its own accounts; ``change_logs.read_current`` gives the positions.
     """
     running_totals = (
         legs(postings.where(F.col("oper_date") > snapshot_day))
@@ -71,14 +79,15 @@ def maintain_positions(
         )
     )
 
-    def stage(changed: DataFrame) -> list[Change]:
+    def stage(batch: DataFrame) -> list[Change]:
+        changed = checkpoint(batch)
+        _prepare_openings(warehouse, snapshot_day)
+        openings = warehouse.read(POSITION_OPENINGS, partitions_of(changed, POSITION_OPENINGS))
         movement = signed_movement("debet_amount", "credit_amount")
-        positions = (
-            changed.join(warehouse.read(SNAPSHOTS, [snapshot_day]), "account_rk", "left")
-            .join(current_accounts(warehouse.read(ACCOUNTS), "char_type"), "account_rk", "left")
-            .withColumn("balance", F.expr("coalesce(balance_out, 0)") + movement)
+        positions = changed.join(openings, "account_rk", "left").withColumn(
+            "balance", F.expr("coalesce(balance_out, 0)") + movement
         )
-        return [warehouse.stage_upsert(POSITIONS, checkpoint(POSITIONS.conform(positions)))]
+        return stage_changed_rows(warehouse, POSITIONS, positions)
 
     return start_stream(warehouse, "positions", running_totals, stage, every)
 
@@ -88,24 +97,17 @@ def keep_distinct_postings(
 ) -> StreamingQuery:
     """Append each posting once, however much later it is repeated.
 
-    The target table is the memory: a batch is compared with its own booking days in it. For a small
-    batch those days are only scanned, and just the likely repeats are shuffled.
+    The target table is the memory: a batch is compared with its own booking days in it. The batch is
+    stored first, so the planner knows its size and only scans those days if it is small.
     """
+    as_one = F.struct(*POSTING_VALUES).alias("posting")
 
     def stage(batch: DataFrame) -> list[Change]:
-        seen = warehouse.read(DISTINCT_POSTINGS, distinct_days(batch, "oper_date"))
-        if fits_broadcast(batch):
-            fingerprint = F.xxhash64(*POSTING_VALUES)
-            wanted = F.broadcast(batch.select(fingerprint.alias("wanted")))
-            seen = seen.join(wanted, fingerprint == F.col("wanted"), "left_semi")
-        fresh = (
-            seen.selectExpr("*", "true as seen")
-            .union(batch.selectExpr("*", "false"))
-            .groupBy(*POSTING_VALUES)
-            .agg(F.expr("any(seen) as seen"))
-            .where("not seen")
-        )
-        return [warehouse.stage_append(DISTINCT_POSTINGS, fresh)]
+        arrived = checkpoint_as_table(batch.distinct())
+        seen = warehouse.read(DISTINCT_POSTINGS, distinct_days(arrived, "oper_date"))
+        repeats = seen.select(as_one).join(arrived.select(as_one), "posting", "left_semi")
+        fresh = arrived.select(as_one).join(repeats, "posting", "left_anti")
+        return [warehouse.stage_append(DISTINCT_POSTINGS, fresh.select("posting.*"))]
 
     return start_stream(
         warehouse, "distinct_postings", postings.select(*POSTING_VALUES), stage, every
@@ -133,3 +135,13 @@ def monitor_arrivals(
         return [warehouse.stage_upsert(ARRIVAL_HOURS, checkpoint(changed))]
 
     return start_stream(warehouse, "arrivals", ARRIVAL_HOURS.conform(hours), stage, every)
+
+
+def _prepare_openings(warehouse: Warehouse, snapshot_day: date) -> None:
+    """Work out each account's opening and type, unless their sources are as they were last time."""
+    basis = f"{snapshot_day} {warehouse.fingerprint(SNAPSHOTS, ACCOUNTS)}"
+    if warehouse.progress(POSITION_OPENINGS.name) != basis:
+        types = current_accounts(warehouse.read(ACCOUNTS), "char_type")
+        openings = warehouse.read(SNAPSHOTS, [snapshot_day]).join(types, "account_rk", "full")
+        change = warehouse.stage_replace(POSITION_OPENINGS, openings)
+        warehouse.publish(change, progress={POSITION_OPENINGS.name: basis})

@@ -14,6 +14,7 @@ from saldora.sources.datasets import stream_table, trial_warehouse
 from saldora.streaming import files, postings
 from saldora.streaming import tables as kept
 from saldora.streaming.balances import keep_openings_corrected
+from saldora.streaming.change_logs import read_current
 from saldora.streaming.loans import match_loan_holidays
 
 
@@ -30,7 +31,7 @@ def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, tables.ACCOUNTS)
     arrivals = stream_table(spark, data_dir, tables.EXTRACT_FILES)
     files.upsert_account_files(warehouse, arrivals).awaitTermination()
-    return warehouse.read(kept.TRACED_ACCOUNTS).select(*tables.ACCOUNTS.columns, "source_file_id")
+    return warehouse.read(tables.TRACED_ACCOUNTS).drop("source_arrived_at", "source_line_no")
 
 
 def stream_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_account_position(
     warehouse = trial_warehouse(spark, data_dir, tables.ACCOUNTS, tables.SNAPSHOTS)
     arrivals = stream_table(spark, data_dir, tables.POSTINGS)
     postings.maintain_positions(warehouse, arrivals, snapshot_day).awaitTermination()
-    return warehouse.read(kept.POSITIONS)
+    return read_current(warehouse, kept.POSITIONS)
 
 
 def stream_posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

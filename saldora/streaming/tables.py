@@ -10,7 +10,8 @@ from dataclasses import replace
 from saldora import tables
 from saldora.schema import MONEY, Field, Partitioning, Table
 
-POSITION_BUCKETS = 16
+ACCOUNT_BUCKETS = 32
+BY_ACCOUNT = Partitioning("bucket", f"pmod(xxhash64(account_rk), {ACCOUNT_BUCKETS})", "bigint")
 
 DAILY_SUMS = Table(
     "st_daily_sum",
@@ -35,9 +36,16 @@ POSITIONS = Table(
         Field("balance", MONEY),
     ),
     key=("account_rk",),
-    partitioning=Partitioning(
-        "bucket", f"pmod(xxhash64(account_rk), {POSITION_BUCKETS})", "bigint"
-    ),
+    partitioning=BY_ACCOUNT,
+    latest_by=("legs",),
+)
+
+# All that positions need of the snapshots and the account dimension.
+POSITION_OPENINGS = Table(
+    "st_position_opening",
+    (Field("account_rk", "bigint"), Field("balance_out", MONEY), Field("char_type", "string")),
+    key=("account_rk",),
+    partitioning=BY_ACCOUNT,
 )
 
 DISTINCT_POSTINGS = Table(
@@ -56,20 +64,10 @@ ARRIVAL_HOURS = Table(
     key=("hour_start",),
 )
 
-# The account dimension itself, seen with three more columns that say where each row came from.
-TRACED_ACCOUNTS = replace(
-    tables.ACCOUNTS,
-    fields=(
-        *tables.ACCOUNTS.fields,
-        Field("source_file_id", "bigint"),
-        Field("source_arrived_at", "timestamp_ntz"),
-        Field("source_line_no", "bigint"),
-    ),
-)
-
 LOADED_DIGESTS = Table("st_loaded_digest", (Field("feed", "string"), Field("digest", "string")))
 
-QUARANTINED_FILES = replace(tables.EXTRACT_FILES, name="quarantined_file")
+# An unsound file is kept with its bytes or, if it lies in a folder, with its path.
+QUARANTINED_FILES = Table("quarantined_file", (*tables.EXTRACT_FILES.fields, Field("path", "string")))
 
 CORRECTED_BALANCES = Table(
     "dm_corrected_balance",
@@ -77,6 +75,7 @@ CORRECTED_BALANCES = Table(
         *tables.RAW_BALANCES.fields,
         Field("corrected", "boolean"),
         Field("delivered_in_sum", MONEY),
+        Field("previous_date", "date"),
         Field("previous_out_sum", MONEY),
     ),
     key=("account_rk", "effective_date"),
@@ -85,8 +84,10 @@ CORRECTED_BALANCES = Table(
 
 LAST_CLOSINGS = Table(
     "st_last_closing",
-    (Field("account_rk", "bigint"), Field("account_out_sum", MONEY)),
+    (Field("account_rk", "bigint"), Field("effective_date", "date"), Field("account_out_sum", MONEY)),
     key=("account_rk",),
+    partitioning=BY_ACCOUNT,
+    latest_by=("effective_date", "account_out_sum"),
 )
 
 BY_EFFECTIVE_MONTH = Partitioning("month", "trunc(effective_from_date, 'month')")

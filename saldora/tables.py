@@ -53,6 +53,17 @@ ACCOUNTS = Table(
     partitioning=Partitioning("start_year", "year(data_actual_date)", "int"),
 )
 
+# The account dimension as loads write it: each row says which delivered record set it.
+TRACED_ACCOUNTS = replace(
+    ACCOUNTS,
+    fields=(
+        *ACCOUNTS.fields,
+        Field("source_arrived_at", "timestamp_ntz", delivered=False),
+        Field("source_file_id", "bigint", delivered=False),
+        Field("source_line_no", "bigint", delivered=False),
+    ),
+)
+
 CURRENCIES = Table(
     "md_currency_d",
     (
@@ -210,6 +221,34 @@ EXTRACT_FILES = Table(
     key=("file_id",),
 )
 
+# Further waiting files, each cut into pieces that join in order of ``piece_id``.
+FILE_PIECES = Table(
+    "landing_piece",
+    (
+        Field("piece_id", "bigint", required=True),
+        *EXTRACT_FILES.fields[:-1],
+        Field("piece_bytes", "binary", required=True),
+    ),
+    key=("piece_id",),
+)
+
+# The records of files that were loaded without a declared schema, one row per value.
+UNDECLARED_VALUES = Table(
+    "rd_undeclared_value",
+    (
+        Field("feed", "string"),
+        Field("file_id", "bigint"),
+        Field("line_no", "bigint"),
+        Field("column_no", "int"),
+        Field("column_name", "string"),
+        Field("inferred_type", "string"),
+        Field("integer_value", "bigint"),
+        Field("decimal_value", MONEY),
+        Field("text_value", "string"),
+    ),
+    key=("file_id", "line_no", "column_no"),
+)
+
 # Marts.
 
 TURNOVER = Table(
@@ -244,10 +283,24 @@ BALANCES = Table(
     partitioning=Partitioning("on_date"),
 )
 
-# Accounts that got no balances for the period starting on ``from_date``, and why.
+# The days of the balance mart that are a seed, and those on which a period was begun.
+BALANCE_STARTS = Table(
+    "dm_balance_start",
+    (Field("on_date", "date"), Field("is_seed", "boolean")),
+    key=("on_date",),
+    partitioning=Partitioning("on_date"),
+)
+
+# Accounts that got no balances for the period starting on ``from_date``, and why. Those that were
+# ``carried_forward`` had already been rejected in the period before.
 REJECTED_ACCOUNTS = Table(
     "dm_rejected_account",
-    (Field("from_date", "date"), Field("account_rk", "bigint"), Field("reason", "string")),
+    (
+        Field("from_date", "date"),
+        Field("account_rk", "bigint"),
+        Field("reason", "string"),
+        Field("carried_forward", "boolean"),
+    ),
     key=("from_date", "account_rk"),
     partitioning=Partitioning("from_date"),
 )
@@ -308,6 +361,53 @@ DAILY_BALANCE_MART = Table(
 
 ACCOUNT_HISTORY = replace(ACCOUNTS, name="dm_account_history")
 
+# What each run of a correcting job changed. The rows of one run share their ``listed_at``.
+
+LISTED_AT = Field("listed_at", "timestamp_ntz")
+
+RERUN_DAYS = Table(
+    "chg_rerun_day",
+    (
+        Field("on_date", "date"),
+        Field("late_postings", "bigint"),
+        Field("rows_before", "bigint"),
+        Field("rows_after", "bigint"),
+        Field("credit_rub_before", MONEY),
+        Field("credit_rub_after", MONEY),
+        Field("debet_rub_before", MONEY),
+        Field("debet_rub_after", MONEY),
+        LISTED_AT,
+    ),
+)
+
+RESTATED_BALANCES = Table(
+    "chg_restated_balance",
+    (
+        Field("on_date", "date"),
+        Field("account_rk", "bigint"),
+        Field("balance_before", MONEY),
+        Field("balance_after", MONEY),
+        Field("balance_rub_before", MONEY),
+        Field("balance_rub_after", MONEY),
+        LISTED_AT,
+    ),
+)
+
+RESTATED_MOVEMENTS = Table(
+    "chg_restated_movement",
+    (
+        Field("on_date", "date"),
+        Field("account_rk", "bigint"),
+        Field("rate_before", RATE),
+        Field("rate_after", RATE),
+        Field("credit_rub_change", MONEY),
+        Field("debet_rub_change", MONEY),
+        LISTED_AT,
+    ),
+)
+
+MERGED_DEALS = Table("chg_merged_deal", (*DEALS.fields, Field("copies", "bigint"), LISTED_AT))
+
 # Exports.
 
 FORM101_EXPORT = Table("export_f101", FORM101.fields, csv=CsvDialect(";"))
@@ -324,7 +424,7 @@ POSTING_ARCHIVE = Table(
 LOAD_LOG = Table(
     "data_load_log",
     (
-        Field("id", "string", required=True),
+        Field("id", "bigint", required=True),
         Field("run_id", "string", required=True),
         Field("start_time", "timestamp_ntz", required=True),
         Field("end_time", "timestamp_ntz", required=True),
@@ -333,11 +433,14 @@ LOAD_LOG = Table(
         Field("feed", "string"),
         Field("file_id", "bigint"),
         Field("file_name", "string", required=True),
+        Field("arrived_at", "timestamp_ntz"),
         Field("record_count", "bigint"),
         Field("inserted_count", "bigint"),
         Field("updated_count", "bigint"),
+        Field("skipped_count", "bigint"),
+        Field("created_at", "timestamp_ntz", required=True),
     ),
-    key=("id",),
+    key=("run_id", "id"),
 )
 
 PROCEDURE_LOG = Table(
