@@ -10,19 +10,10 @@ from saldora.marts.balances import balance_spans, daily_balances, seed_balances
 from saldora.marts.form101 import form101
 from saldora.marts.queries import postings_in_roubles, turnover_all_movements
 from saldora.marts.turnover import all_movements, daily_sums, standard_turnover
-from saldora.plans.closing import fill_balances, fill_turnover
 from saldora.reports import flows, positions, trial_balance
-from saldora.sources.datasets import read_table, read_tables, trial_warehouse
-from saldora.tables import (
-    ACCOUNTS,
-    BALANCES,
-    LEDGERS,
-    POSTINGS,
-    RATES,
-    SNAPSHOTS,
-    SOURCE_TABLES,
-    TURNOVER,
-)
+from saldora.session import checkpoint
+from saldora.sources.datasets import read_table, read_tables
+from saldora.tables import ACCOUNTS, LEDGERS, POSTINGS, RATES, SNAPSHOTS
 
 
 def account_turnover_sheet(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
@@ -40,12 +31,10 @@ def f101_corrected(spark: SparkSession, data_dir: str, month: Period = MONTH) ->
 
 def f101_reconciliation(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """By how much each ledger's figures in Form 101 differ from those that add up."""
-    warehouse = trial_warehouse(spark, data_dir, *SOURCE_TABLES)
-    fill_turnover(warehouse, month.first, month.last)
-    fill_balances(warehouse, month.first, month.last, from_snapshot=True)
-    standard = form101(
-        *map(warehouse.read, (ACCOUNTS, LEDGERS, BALANCES, TURNOVER)), month, merge_keys=True
-    )
+    accounts, ledgers = read_tables(spark, data_dir, ACCOUNTS, LEDGERS)
+    turnover = checkpoint(_turnover(spark, data_dir, month))
+    balances = daily_balances(checkpoint(_spans(spark, data_dir, turnover, month)))
+    standard = form101(accounts, ledgers, balances, turnover, month, merge_keys=True)
     return trial_balance.form101_differences(standard, f101_corrected(spark, data_dir, month))
 
 
@@ -100,9 +89,16 @@ def _sums(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return daily_sums(read_table(spark, data_dir, POSTINGS).where(period.contains("oper_date")))
 
 
+def _turnover(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    accounts, rates = read_tables(spark, data_dir, ACCOUNTS, RATES)
+    return standard_turnover(_sums(spark, data_dir, period), accounts, rates, period.months)
+
+
+def _spans(spark: SparkSession, data_dir: str, turnover: DataFrame, period: Period) -> DataFrame:
+    snapshots, accounts, rates = read_tables(spark, data_dir, SNAPSHOTS, ACCOUNTS, RATES)
+    return balance_spans(accounts, seed_balances(snapshots, rates, period.eve), turnover, period)
+
+
 def _balances(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     """The balance mart of a period, computed on the way instead of stored."""
-    snapshots, accounts, rates = read_tables(spark, data_dir, SNAPSHOTS, ACCOUNTS, RATES)
-    turnover = standard_turnover(_sums(spark, data_dir, period), accounts, rates, period.months)
-    opening = seed_balances(snapshots, rates, period.eve)
-    return daily_balances(balance_spans(accounts, opening, turnover, period))
+    return daily_balances(_spans(spark, data_dir, _turnover(spark, data_dir, period), period))
