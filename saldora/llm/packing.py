@@ -27,7 +27,7 @@ from saldora.session import checkpoint_as_table
 
 # The most lengths that the plan tells apart. For longer sequences it counts in coarser units.
 MAX_UNITS = 1024
-TOKENISED_AT_ONCE = 4 << 20
+TOKENISED_AT_ONCE = 1 << 20
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 PLACES = (

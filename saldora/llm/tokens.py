@@ -6,79 +6,76 @@ each distinct stretch is encoded once and remembered. Other tokenizers get whole
 """
 
 import json
+import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from saldora.llm.batches import bounds_of, from_blobs, ranges, text_slices, to_blobs
+from saldora.llm.batches import bounds_of, from_blobs, ranges, to_blobs
 from saldora.llm.words import is_space
 
-# What one Python worker remembers; an entry costs its bytes and this overhead.
-MEMORY_BYTES, ENTRY_BYTES = 24 << 20, 24
-ENCODE_BYTES = 1 << 16
+# What one Python worker remembers; an entry costs its text, its ids and this overhead.
+MEMORY_BYTES, ENTRY_BYTES = 160 << 20, 120
 
-_ENDS_WORD = np.isin(np.arange(256), list(b".,!?;:"))
+_ENDS_WORD = np.isin(np.arange(256), list(b'.,!?;:"#$%&()*+-/=@'))
+
+# Latin or Cyrillic letters in UTF-8, after at most one space: a single match of the split pattern.
+_ONE_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7]|[\xc4\xc5\xd0\xd1].)++")
+
+# A byte-level model spells the bytes that have no visible character with those from U+0100 on.
+_STAND_INS = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_BYTE_CHARACTERS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
 
 
 class Encoder:
-    """A tokenizer with a bounded memory of the stretches that it has encoded most often."""
+    """A tokenizer with a bounded memory of the stretches that it has encoded."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._may_cut = _splits_like_byte_level_bpe(json.loads(definition))
-        self._known = pa.array([], pa.binary())
-        self._uses = np.zeros(0, np.int64)
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, without special tokens added, and each text's bounds. Null is empty."""
-        if not self._may_cut:
-            return self._encode_anew(texts.cast(pa.binary()).fill_null(b""))
+        """All ids end to end, with no special tokens added, and each text's bounds. Null is empty."""
         data, offsets = from_blobs(texts, np.uint8)
-        cuts = _boundaries(data, offsets)
-        entries = self._look_up(to_blobs(data, cuts))
-        starts = self._bounds[entries]
-        counts = self._bounds[entries + 1] - starts
-        ids = self._ids[ranges(starts, counts)]
-        self._forget_rare()
+        cuts = _boundaries(data, offsets) if self._may_cut else np.unique(offsets)
+        stretches = to_blobs(data, cuts).dictionary_encode()
+        ids, bounds = from_blobs(self._look_up(stretches.dictionary.to_numpy(False)), np.uint32)
+        entries = stretches.indices.to_numpy()
+        counts = np.diff(bounds).take(entries)
+        ids = ids.take(ranges(bounds.take(entries), counts))
         return ids, bounds_of(counts)[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, stretches: pa.Array) -> np.ndarray:
-        """The entry of each stretch in the memory, to which the new ones are added."""
-        known = len(self._known)
-        numbered = pa.concat_arrays([self._known, stretches]).dictionary_encode()
-        entries = numbered.indices.to_numpy()[known:]
-        ids, bounds = self._encode_anew(numbered.dictionary[known:])
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
-        self._known, self._ids = numbered.dictionary, np.append(self._ids, ids)
-        uses = np.bincount(entries, minlength=len(self._known))
-        uses[:known] += self._uses
-        self._uses = uses
-        return entries
-
-    def _encode_anew(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for start, end in text_slices(texts, ENCODE_BYTES):
-            strings = [text.decode(errors="replace") for text in texts[start:end].to_pylist()]
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            counts += map(len, lists)
-        return np.concatenate(ids), bounds_of(np.array(counts, np.int64))
-
-    def _forget_rare(self) -> None:
-        if self._known.nbytes + ENTRY_BYTES * len(self._known) > MEMORY_BYTES:
-            order = np.argsort(-self._uses, kind="stable")
-            sizes = pc.binary_length(self._known).to_numpy()[order] + ENTRY_BYTES
-            kept = order[np.cumsum(sizes) <= MEMORY_BYTES // 2]
-            counts = np.diff(self._bounds)[kept]
-            self._ids, self._bounds = self._ids[ranges(self._bounds[kept], counts)], bounds_of(counts)
-            self._known, self._uses = self._known.take(kept), self._uses[kept] // 2
+    def _look_up(self, distinct: np.ndarray) -> pa.Array:
+        """The packed ids of each stretch.
+
+        A full memory forgets its newer half: common stretches are met early, so most of that is rare.
+        """
+        found = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(found, None))
+        found[new] = np.fromiter(map(self._encode_anew, distinct[new]), object, len(new))
+        self._known.update(zip(distinct[new], found[new]))
+        self._known_bytes += sum(map(len, [*distinct[new], *found[new]])) + ENTRY_BYTES * len(new)
+        if self._known_bytes > MEMORY_BYTES:
+            while self._known_bytes > MEMORY_BYTES // 2:
+                self._known_bytes -= sum(map(len, self._known.popitem())) + ENTRY_BYTES
+        return pa.array(found, pa.large_binary())
+
+    def _encode_anew(self, stretch: bytes) -> bytes:
+        """A single word goes straight to the model, which spares two thirds of the library's work."""
+        if self._may_cut and _ONE_WORD.fullmatch(stretch):
+            spelled = stretch.decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(stretch.decode(errors="replace"), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -94,7 +91,8 @@ def _splits_like_byte_level_bpe(definition: dict) -> bool:
     def stays_whole(token: dict) -> bool:
         content = np.frombuffer(token["content"].encode(), np.uint8)
         in_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not in_context and len(_boundaries(content, [0, len(content)])) == 2
+        could_be_in_word = token["content"].strip().isalpha() or token["content"].isspace()
+        return not (in_context or could_be_in_word) and len(_boundaries(content, [0, len(content)])) == 2
 
     return (
         definition["normalizer"] is None
