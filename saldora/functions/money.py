@@ -23,8 +23,8 @@ def total(amount: str) -> Column:
 
 def grand_total(table: Table) -> Column:
     """Aggregate: a control total of all the table's decimal columns, as ``decimal(38,8)``."""
-    sums = [f"coalesce(sum({f.name}), 0)" for f in table.fields if f.type.startswith("decimal")]
-    return F.expr(f"aggregate(array({', '.join(['0', *sums])}), cast(0 as decimal(37,8)), (a, b) -> cast(a + b as decimal(37,8)))").cast("decimal(38,8)")
+    amounts = [f"coalesce({f.name}, 0)" for f in table.fields if f.type.startswith("decimal")]
+    return F.expr(f"cast(coalesce(sum({' + '.join(amounts) or 0}), 0) as decimal(38,8))")
 
 
 def to_roubles(amount: str, rate: str = "rate") -> Column:

@@ -39,7 +39,7 @@ def with_rates(facts: DataFrame, daily_rates: DataFrame) -> DataFrame:
 
     Most facts are in roubles, so a plain shuffle join would leave a whole day to one task.
     """
-    return checked_join(facts, daily_rates, daily_rates.columns[:2], "left")
+    return checked_join(facts, daily_rates, daily_rates.columns[:2], "left", by=facts.columns)
 
 
 def current_accounts(accounts: DataFrame, *attributes: str) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from saldora import tables
-from saldora.sources.feeds import REGULAR_FEEDS, Feed
+from saldora.sources.feeds import CURRENCY_NAMES, REGULAR_FEEDS, SNAPSHOTS, Feed
 from tests.support.rows import write_dataset
 
 YEAR_END = date(2017, 12, 31)
@@ -46,7 +46,8 @@ def write_awkward_dataset(
         tables.CURRENCY_NAMES: 5,
     }
     contents = {table: maker.rows(table, int(count * size)) for table, count in sizes.items()}
-    return write_dataset(folder, {**contents, tables.EXTRACT_FILES: maker.files()})
+    contents |= {tables.EXTRACT_FILES: maker.files(), tables.FILE_PIECES: maker.pieces()}
+    return write_dataset(folder, contents)
 
 
 class Maker:
@@ -117,6 +118,18 @@ class Maker:
             for file_id, (feed, content) in enumerate(deliveries)
         ]
 
+    def pieces(self) -> list[tuple]:
+        """Files cut anywhere, under ids that whole files have too. Only a first piece names the feed."""
+        faults = [(CURRENCY_NAMES, 0), (CURRENCY_NAMES, 0), (CURRENCY_NAMES, 60), (SNAPSHOTS, 0)]
+        deliveries = [(feed.name, self.file(feed, count)) for feed, count in faults]
+        deliveries += [(SNAPSHOTS.name, b""), ("no/such feed", b"A\n")]
+        return [
+            (10 * start + n, n, "?" if start else feed, "_a/b:c.gz", self.arrival(content), piece)
+            for n, (feed, content) in enumerate(deliveries)
+            for start in range(0, len(content) + 1, 97)
+            for piece in [content[start : start + 97]]
+        ]
+
     def arrival(self, content: bytes) -> datetime:
         """Files without records come first, so that they do not end a full refresh."""
         return datetime(2018, 4, self.pick(11, 12, 13) if len(content) > 9 else 10)

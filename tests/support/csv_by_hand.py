@@ -8,11 +8,11 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from saldora.schema import MONEY, RATE
-from saldora.sources.feeds import REGULAR_FEEDS, Feed, LoadMode
-from saldora.tables import EXTRACT_FILES
+from saldora.sources.feeds import ALL_FEEDS, Feed, LoadMode
+from saldora.tables import EXTRACT_FILES, FILE_PIECES
 from tests.support.rows import dataset_rows
 
-FEEDS = {feed.name: feed for feed in REGULAR_FEEDS}
+FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 LIMITS = {"int": 2**31, "bigint": 2**63, MONEY: 10**15, RATE: 10**6}
 
 # A private-use character that stands in for a bare CR, which Python's reader takes for a line end.
@@ -26,6 +26,7 @@ class ReadFile:
     split_lines: list[list[str | None] | None]
     records: list[dict]
     faults: list[tuple]
+    line_numbers: list[int]
 
     @property
     def file_id(self) -> int:
@@ -42,13 +43,23 @@ def read_files(data_dir: str, *feeds: Feed) -> list[ReadFile]:
     return [read_file(r) for r in sorted(rows, key=lambda r: (r["arrived_at"], r["file_id"]))]
 
 
+def pieced_files(data_dir: str) -> list[dict]:
+    """The dataset's files that come in pieces, as rows like those of its whole files."""
+    files = {}
+    for piece in sorted(dataset_rows(data_dir, FILE_PIECES), key=lambda row: row["piece_id"]):
+        file = files.setdefault(piece["file_id"], {**piece, "file_bytes": b""})
+        file["file_bytes"] += piece["piece_bytes"]
+    return sorted(files.values(), key=lambda row: (row["arrived_at"], row["file_id"]))
+
+
 def read_file(row: dict) -> ReadFile:
     feed, content = FEEDS[row["feed"]], row["file_bytes"]
     encoding = next((name for name in feed.encodings if decode(content, name) is not None), None)
-    result = ReadFile(row, encoding, [], [], [])
+    result = ReadFile(row, encoding, [], [], [], [])
     for line_no, line in enumerate(re.split(rb"\r?\n", content.removeprefix(b"\xef\xbb\xbf")), 1):
         if not line:
             continue
+        result.line_numbers.append(line_no)
         text = decode(line, encoding or "utf-8")
         result.split_lines.append(None if text is None else split(text, feed.dialect.separator))
         if len(result.split_lines) > 1:

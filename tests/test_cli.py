@@ -1,12 +1,14 @@
 """The command line."""
 
 import inspect
+import os
 
 import pytest
 
 from saldora import cli, tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import jan, store
+from tests.support.running import settings
 from tests.support.worked_month import account, posting
 
 
@@ -78,3 +80,46 @@ def test_turnover_can_keep_one_sided_days(warehouse):
     store(warehouse, {tables.ACCOUNTS: [account(1, 40101, "А")], tables.POSTINGS: moves})
     cli.main(["turnover", warehouse.root.location, "2018-01-09", "--no-require-both-sides"])
     assert_same_rows(warehouse.read(tables.TURNOVER), [(jan(9), 1, 5, 5, 0, 0)])
+
+
+def run_on_landing(command: str, warehouse, landing, feed: str) -> None:
+    cli.main([command, warehouse.root.location, str(landing), *["--feeds"] * (command == "load"), feed])
+
+
+@pytest.mark.parametrize("commands", [("load", "stream"), ("stream", "load")], ids=" then ".join)
+def test_a_load_and_a_stream_of_one_folder_store_each_file_once(warehouse, tmp_path, commands):
+    (folder := tmp_path / tables.POSTINGS.name).mkdir()
+    (folder / "day [9] 100%+.CSV").write_text("head\n09-01-2018;1;2;5;7\n")
+    for command in commands:
+        run_on_landing(command, warehouse, tmp_path, folder.name)
+    assert warehouse.read(tables.POSTINGS).count() == 1
+    assert_same_rows(warehouse.read(tables.LOAD_LOG).select("file_name"), [("day [9] 100%+.CSV",)])
+
+
+def test_an_older_account_file_still_loses_after_a_batch_load(warehouse, tmp_path):
+    (folder := tmp_path / tables.ACCOUNTS.name).mkdir()
+    for command, key, number, arrival in [("stream", 1, "new", 20), ("load", 2, "other", 30), ("stream", 1, "old", 10)]:
+        (folder / number).write_text(f"head\n2018-01-01;2018-01-31;{key};{number};А;34;643\n")
+        os.utime(folder / number, (arrival, arrival))
+        run_on_landing(command, warehouse, tmp_path, folder.name)
+    stored = warehouse.read(tables.ACCOUNTS).select("account_rk", "account_number")
+    assert_same_rows(stored, [(1, "new"), (2, "other")])
+    assert warehouse.read(tables.LOAD_LOG).count() == 3
+
+
+def test_a_streamed_file_is_never_one_value(spark, warehouse, tmp_path):
+    (folder := tmp_path / tables.POSTINGS.name).mkdir()
+    (folder / "large.csv").write_text("head\n" + "09-01-2018;1;2;5;7\n" * 500)
+    limits = {"spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "3000"}
+    with settings(spark, limits):
+        run_on_landing("stream", warehouse, tmp_path, folder.name)
+    assert warehouse.read(tables.POSTINGS).count() == 500
+
+
+def test_a_long_list_of_changes_can_be_written_and_read_again_later(spark, warehouse, tmp_path):
+    store(warehouse, {tables.DEALS: [(n,) for n in range(3 * cli.SHOWN_ROWS)] * 2})
+    now, later = str(tmp_path / "now"), str(tmp_path / "later")
+    cli.main(["dedup-deals", warehouse.root.location, "--output", now])
+    cli.main(["dedup-deals", warehouse.root.location])
+    cli.main(["show", warehouse.root.location, tables.MERGED_DEALS.name, "--output", later])
+    assert [spark.read.parquet(path).count() for path in (now, later)] == [3 * cli.SHOWN_ROWS] * 2

@@ -93,9 +93,11 @@ def test_the_report_replaces_only_its_month_and_can_merge_keys(bank):
     assert procedure_log(bank).first().on_date == date(2018, 2, 15)
 
 
-def test_the_reconciliation_shows_the_lost_day_and_the_missed_rate(spark, tmp_path):
+@pytest.mark.parametrize("source", ["dataset", "warehouse"])
+def test_the_reconciliation_shows_the_lost_day_and_the_missed_rate(spark, bank, tmp_path, source):
+    dataset = write_dataset(tmp_path / "dataset", worked_month.SOURCES)
     assert_same_rows(
-        f101_reconciliation(spark, write_dataset(tmp_path, worked_month.SOURCES)),
+        f101_reconciliation(spark, dataset if source == "dataset" else bank.root.location),
         [
             ("40101", "turn_deb", 305, 557, -252),
             ("40101", "turn_cre", 82, 180, -98),
@@ -117,3 +119,55 @@ def test_a_later_month_goes_on_from_the_stored_closing(bank):
         bank.read(tables.FORM101).select("from_date", "balance_in_total", "balance_out_total"),
         [(jan(1), 1000, 1002), (february, 1002, 1004)],
     )
+
+
+@pytest.fixture
+def ambiguous_bank(bank):
+    """Account 2 has two openings, 3 two turnover rows in January, and 4 both types in February."""
+    year = {"last": date(2018, 12, 31)}
+    versions = [account(n, 40101, "А", **year) for n in (1, 2, 3, 4)]
+    versions += [account(3, 40101, "А", first=jan(2), last=jan(20))]
+    versions += [account(4, 40101, "П", first=date(2018, 2, 9), **year)]
+    rates = [("2017-12-01", None, 35, 50), ("2017-12-02", jan(2), 35, 60)]
+    store(bank, {tables.ACCOUNTS: versions, tables.RATES: rates})
+    return bank
+
+
+def test_seeding_then_rolling_equals_a_close(ambiguous_bank):
+    bank, marts = ambiguous_bank, (tables.BALANCES, tables.REJECTED_ACCOUNTS, tables.FORM101)
+    closing.fill_turnover(bank, *MONTH)
+    closing.seed_balances(bank, YEAR_END)
+    for _ in range(2):
+        closing.fill_balances(bank, *MONTH)
+    closing.fill_form101(bank, date(2018, 2, 1))
+    step_by_step = [bank.read(table).collect() for table in marts]
+
+    closing.close_month(bank, jan(1))
+    assert {row.account_rk for row in step_by_step[0]} == {1, 4}
+    for table, rows in zip(marts, step_by_step):
+        assert_same_rows(bank.read(table), rows)
+
+
+def test_an_account_rejected_in_january_stays_out_and_january_stays_as_it_is(ambiguous_bank):
+    bank, february = ambiguous_bank, date(2018, 2, 1)
+    closing.close_month(bank, jan(1))
+    january = bank.folders(tables.BALANCES)
+    for _ in range(2):
+        closing.continue_month(bank, february)
+
+    assert bank.folders(tables.BALANCES)[: len(january)] == january
+    assert_same_rows(bank.read(tables.BALANCES).groupBy("account_rk").count(), [(1, 60), (4, 31)])
+    assert_same_rows(
+        bank.read(tables.REJECTED_ACCOUNTS, [february]).drop("from_date"),
+        [(2, "several_openings", True), (3, "several_turnover_rows", True), (4, "both_types", False)],
+    )
+
+
+def test_a_close_resumed_after_new_postings_equals_a_fresh_one(bank):
+    store(bank, {tables.POSTINGS: worked_month.SOURCES[tables.POSTINGS][2:]})
+    with pytest.raises(Stopped):
+        closing.close_month(StoppingWarehouse(bank, publications=2), jan(1))
+    store(bank, {tables.POSTINGS: worked_month.SOURCES[tables.POSTINGS]})
+    closing.close_month(bank, jan(1))
+    assert_same_rows(bank.read(tables.TURNOVER), TURNOVER)
+    assert_same_rows(bank.read(tables.FORM101), REPORT)

@@ -1,12 +1,18 @@
 """Files in a landing folder, and files too long for one task."""
 
+import gzip
+import os
+from decimal import Decimal
+
 import pytest
 
 from saldora import tables
-from saldora.controls.files import infer_column_types
+from saldora.plans.loading import load_landing_zone
 from saldora.sources import feeds
-from saldora.sources.deliveries import LINES_PER_CHUNK, file_lines, landed_lines, landing_zone
+from saldora.sources.deliveries import LINES_PER_CHUNK, file_lines
 from saldora.sources.extracts import bad_records, check_files, read_records
+from saldora.sources.landing import landed_lines, landing_zone
+from saldora.sources.undeclared import infer_column_types, read_undeclared
 from tests.support.compare import assert_same_rows
 from tests.support.csv_by_hand import read_files, to_value
 from tests.support.rows import frame, jan
@@ -92,3 +98,41 @@ def test_a_long_integer_among_decimals_makes_a_column_text(spark):
         infer_column_types(file_lines(files)).select("column_name", "inferred_type"),
         [("mixed", "text"), ("whole", "integer"), ("money", "decimal")],
     )
+
+
+def test_every_visible_file_is_loaded_or_logged_once_and_in_order(warehouse, tmp_path):
+    # Made-up deliveries; the last two belong to no feed.
+    content = b"head\n09-01-2018;1;2;5;7\n"
+    names = ["ft_posting_f/B.CSV", "ft_posting_f/x/a b.txt", "ft_posting_f/c.csv.gz", "odd/d.csv", "e"]
+    for arrival, name in enumerate([*names, "ft_posting_f/.partial"]):
+        (path := tmp_path / "the zone" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        os.utime(path, (arrival, arrival))
+    for _ in range(2):
+        load_landing_zone(warehouse, str(tmp_path / "the zone"))
+
+    assert warehouse.read(tables.POSTINGS).count() == 3
+    assert_same_rows(
+        warehouse.read(tables.LOAD_LOG).select("id", "feed", "file_name", "status"),
+        [
+            (1, "", "e", "FAILED"),
+            (2, "ft_posting_f", "B.CSV", "SUCCESS"),
+            (3, "ft_posting_f", "a b.txt", "SUCCESS"),
+            (4, "ft_posting_f", "c.csv.gz", "SUCCESS"),
+            (5, "odd", "d.csv", "FAILED"),
+        ],
+    )
+
+
+def test_an_undeclared_file_gets_its_own_names_and_types(spark, tmp_path):
+    # A made-up file with two deliberately broken records.
+    text = 'code,"sum, net",,имя\n007,1.5,,Ёж\n8,-2,,"a,b"\ntoo,short\n9,1,,"open\n'
+    (tmp_path / "any.csv").write_bytes(text.encode("windows-1251"))
+    rows = read_undeclared(spark, str(tmp_path / "any.csv"))
+    assert rows.dtypes == [
+        ("code", "bigint"),
+        ("sum, net", "decimal(23,8)"),
+        ("column_3", "string"),
+        ("имя", "string"),
+    ]
+    assert_same_rows(rows, [(7, Decimal("1.5"), None, "Ёж"), (8, -2, None, "a,b")])

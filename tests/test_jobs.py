@@ -1,6 +1,6 @@
 """What loads, exports and restatements leave in the warehouse, also when they are interrupted."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -94,7 +94,7 @@ def test_the_end_to_end_run_resumes_without_doubling_postings(spark, warehouse):
     store(warehouse, {**worked_month.SOURCES, tables.POSTINGS: stored})
     lines = delivery(spark, feeds.POSTINGS, b"header\n9-1-2018;3;1;100;100\n")
     with pytest.raises(Stopped):
-        report_from_files(StoppingWarehouse(warehouse, len(feeds.DETAIL_LAYER)), lines, jan(1))
+        report_from_files(StoppingWarehouse(warehouse, publications=2), lines, jan(1))
     report_from_files(warehouse, lines, jan(1))
 
     assert_same_rows(warehouse.read(tables.FORM101_COPY), REPORT)
@@ -129,20 +129,24 @@ def test_an_export_replaces_the_earlier_one_and_comes_back_unchanged(warehouse):
     assert_same_rows(warehouse.read(tables.FORM101_COPY), warehouse.read(tables.FORM101))
 
 
-@pytest.mark.parametrize(
-    ("line", "error"),
-    [
-        ("2018-01-01;2018-01-31;А;123456;А" + ";0" * 12, ConstraintError),
-        ("2018-01-01;2018-02-31;А;12345;А" + ";0" * 12, Exception),
-        ("2018-01-01;2018-01-31;А;12345;А" + ";0" * 11, Exception),
-    ],
-    ids=["too long", "no such day", "field missing"],
-)
-def test_a_faulty_import_leaves_the_copy_as_it_is(warehouse, tmp_path, line, error):
+# Made-up report files, each with one deliberate fault.
+FAULTY_REPORTS = {
+    "too long": "header\n2018-01-01;2018-01-31;А;123456;А" + ";0" * 12,
+    "no such day": "header\n2018-01-01;2018-02-31;А;12345;А" + ";0" * 12,
+    "field missing": "header\n2018-01-01;2018-01-31;А;12345;А" + ";0" * 11,
+    "decimal comma": "header\n2018-01-01;2018-01-31;А;12345;А;12,50" + ";0" * 11,
+    "exponent": "header\n2018-01-01;2018-01-31;А;12345;А;1e3" + ";0" * 11,
+    "open quote": 'header\n2018-01-01;2018-01-31;А;"12345;А' + ";0" * 12,
+    "no bytes": "",
+    "no header": "\r\n",
+}
+
+
+@pytest.mark.parametrize("fault", FAULTY_REPORTS)
+def test_a_faulty_import_leaves_the_copy_as_it_is(warehouse, tmp_path, fault):
     store(warehouse, {tables.FORM101_COPY: REPORT})
-    # A made-up report file with one deliberate fault.
-    (tmp_path / "report.csv").write_text(f"header\n{line}\n")
-    with pytest.raises(error):
+    (tmp_path / "report.csv").write_text(FAULTY_REPORTS[fault])
+    with pytest.raises(ConstraintError):
         exporting.import_form101(warehouse, str(tmp_path / "report.csv"))
     assert_same_rows(warehouse.read(tables.FORM101_COPY), REPORT)
     assert_same_rows(warehouse.read(tables.LOAD_LOG).select("status"), [("FAILED",)])
@@ -181,9 +185,10 @@ def test_restated_balances_equal_a_full_build(bank, awkward_dir):
     cut_off = datetime(2018, 2, 1)
     restating.fill_turnover_as_of(bank, cut_off, MONTH)
     closing.fill_balances(bank, MONTH.first, MONTH.last, from_snapshot=True)
-    restating.restate_balances(bank, MONTH, cut_off, from_snapshot=True)
+    restating.restate_balances(bank, MONTH, cut_off)
     assert_matches_sql(bank.read(tables.BALANCES), awkward_dir, "balance_period")
-    assert_matches_sql(bank.read(tables.REJECTED_ACCOUNTS), awkward_dir, "rejected_accounts")
+    rejected = bank.read(tables.REJECTED_ACCOUNTS).drop("carried_forward")
+    assert_matches_sql(rejected, awkward_dir, "rejected_accounts")
     assert restating.restate_balances(bank, MONTH, datetime(2030, 1, 1)).isEmpty()
 
 
@@ -194,7 +199,7 @@ def test_a_restatement_rewrites_earlier_days_only_to_drop_an_account(warehouse,
     late = [(jan(30), 1, 1, 5, 7, "2018-02-03")]
     store(warehouse, {**worked_month.SOURCES, tables.ACCOUNTS: versions, tables.POSTINGS: late})
     closing.fill_balances(warehouse, MONTH.first, MONTH.last, from_snapshot=True)
-    restating.restate_balances(warehouse, MONTH, datetime(2018, 2, 1), from_snapshot=True)
+    restating.restate_balances(warehouse, MONTH, datetime(2018, 2, 1))
 
     assert len(warehouse.unused_folders(tables.BALANCES)) == (32 if becomes_ambiguous else 2)
     assert_same_rows(
@@ -203,6 +208,47 @@ def test_a_restatement_rewrites_earlier_days_only_to_drop_an_account(warehouse,
     )
 
 
+@pytest.mark.parametrize("runs", [[(1, 3)], [(1, 1), (2, 3)]], ids=["a quarter", "month by month"])
+def test_restating_january_equals_rebuilding_every_stored_month(warehouse, runs):
+    def close(postings) -> list[list]:
+        store(warehouse, {tables.POSTINGS: postings})
+        for first, last in runs:
+            closing.backfill(warehouse, date(2018, first, 1), date(2018, last, 1), from_snapshot=first == 1)
+        return [warehouse.read(table).collect() for table in marts]
+
+    # Account 3 has two versions, so any turnover makes it ambiguous; account 4 is so from February.
+    marts = (tables.TURNOVER, tables.BALANCES, tables.REJECTED_ACCOUNTS, tables.FORM101)
+    starts = [(1, jan(1)), (3, jan(1)), (3, jan(2)), (4, jan(1)), (4, date(2018, 2, 1))]
+    versions = [account(n, 40101, "А", first=first, last=date(2018, 12, 31)) for n, first in starts]
+    store(warehouse, {**worked_month.SOURCES, tables.ACCOUNTS: versions})
+    timely = [posting(date(2018, 2, 9), n, n, 1, 2) for n in (1, 4)]
+    late = [(jan(30), n, n, 5, 7, "2018-04-03") for n in (1, 3, 4)]
+    rebuilt = close(timely + late)
+    close(timely)
+    store(warehouse, {tables.POSTINGS: timely + late})
+    changed = restating.restate_balances(warehouse, MONTH, datetime(2018, 4, 1))
+
+    for table, rows in zip(marts, rebuilt):
+        assert_same_rows(warehouse.read(table), rows)
+    assert changed.where("account_rk = 1").count() == 2 + 28 + 31
+    assert_same_rows(warehouse.read(tables.RESTATED_BALANCES).drop("listed_at"), changed)
+
+
+def test_a_damaged_archive_is_not_restored_and_a_whole_one_only_once(warehouse):
+    postings = [(jan(2), 1, 2, 5, None, "2018-01-02"), (jan(2), 1, 2, None, 5, "2018-03-04")] * 2
+    store(warehouse, {tables.POSTINGS: [*postings, posting(jan(3), 1, 2, 7, 7)]})
+    exporting.archive_postings(warehouse)
+    whole, damaged = warehouse.folders(tables.POSTING_ARCHIVE)
+    # A made-up record that was never archived.
+    Path(urlparse(damaged).path, "more.csv").write_text("head\n03-01-2018;1;2;8;8\n")
+    warehouse.publish(warehouse.stage_truncate(tables.POSTINGS))
+    with pytest.raises(exporting.IncompleteExportError):
+        exporting.restore_postings(warehouse, [whole, damaged])
+    for _ in range(2):
+        exporting.restore_postings(warehouse, [whole])
+    assert_same_rows(warehouse.read(tables.POSTINGS), frame(warehouse.spark, tables.POSTINGS, postings))
+
+
 def test_restated_movements_equal_a_full_build(bank, awkward_dir, tmp_path):
     corrected = {tables.RATES: loaded_table(awkward_dir, feeds.RATES)}
     restating.fill_movements(bank)

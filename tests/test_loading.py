@@ -10,6 +10,7 @@ from saldora import tables
 from saldora.plain_sql import statements
 from saldora.schema import MONEY
 from saldora.sources import feeds
+from saldora.sources.undeclared import VALUE_TYPES
 from tests.support import csv_by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.support.csv_by_hand import loaded_table, read_files
@@ -90,14 +91,15 @@ def test_bad_records(result, data_dir):
     assert_same_rows(result, expected)
 
 
+def inferred(texts) -> str:
+    for name, value_type in (("integer", "bigint"), ("decimal", MONEY)):
+        if all(csv_by_hand.to_value(text, value_type) is not None for text in texts):
+            return name if texts else "empty"
+    return "text"
+
+
 @pytest.mark.query("extract_type_inference")
 def test_type_inference(result, data_dir):
-    def inferred(texts):
-        for name, value_type in (("integer", "bigint"), ("decimal", MONEY)):
-            if all(csv_by_hand.to_value(text, value_type) is not None for text in texts):
-                return name if texts else "empty"
-        return "text"
-
     expected = []
     for file in read_files(data_dir, *feeds.REGULAR_FEEDS):
         header, *records = file.split_lines or [None]
@@ -111,6 +113,33 @@ def test_type_inference(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.query("load_undeclared_csv")
+def test_undeclared_values(result, data_dir):
+    expected = []
+    for file in read_files(data_dir, *feeds.REGULAR_FEEDS):
+        header, *records = file.split_lines or [None]
+        numbered = zip(file.line_numbers[1:], records)
+        kept = {n: record for n, record in numbered if header and record and len(record) == len(header)}
+        for place, name in enumerate(header or []):
+            kind = inferred([record[place] for record in kept.values() if record[place] is not None])
+            for line_no, record in kept.items():
+                values = [
+                    csv_by_hand.to_value(record[place], value_type) if record[place] and kind == of else None
+                    for of, value_type in VALUE_TYPES.items()
+                ]
+                expected.append((file.row["feed"], file.file_id, line_no, place + 1, name, kind, *values))
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.query("currency_dictionary_reload")
+def test_dictionary_reload_equals_the_repair_on_the_last_sound_file(result, data_dir, tmp_path):
+    feed = feeds.CURRENCY_NAMES
+    files = [csv_by_hand.read_file(r) for r in csv_by_hand.pieced_files(data_dir) if r["feed"] == feed.name]
+    after_loading(data_dir, tmp_path)
+    write_dataset(tmp_path, {feed.table: csv_by_hand.load([], files, feed)[0]})
+    assert_matches_sql(result, str(tmp_path), "repair_balance_turnover")
+
+
 @pytest.mark.query("extracts_to_f101")
 def test_report_from_files_equals_report_on_loaded_tables(result, data_dir, tmp_path):
     loaded = after_loading(data_dir, tmp_path, *feeds.DETAIL_LAYER)

@@ -3,19 +3,32 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from saldora import tables
-from saldora.operators.skew import many_to_many_join
+from saldora.marts.balances import seed_balances
+from saldora.marts.turnover import daily_sums, standard_turnover
+from saldora.operators.graph import connected_components
+from saldora.operators.skew import Lanes, many_to_many_join
 from saldora.session import shared_folder
 from tests.support.compare import assert_same_rows
+from tests.support.event_log import recorded
 from tests.support.rows import jan, store
 from tests.support.running import QUERIES, largest_task_share, settings
+from tests.support.worked_month import SOURCES, YEAR_END, account, posting
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+ROUBLE_DAY = (tables.ACCOUNTS, tables.RATES, tables.SNAPSHOTS, tables.POSTINGS)
 UNSCALABLE = re.compile("CartesianProduct|NestedLoop|EvalPython|InPandas|SinglePartition")
 
 
+@pytest.fixture(params=[200_000, -1], ids=["checked broadcasts", "nothing fits a broadcast"])
+def any_lookup_size(request, monkeypatch):
+    monkeypatch.setattr("saldora.operators.skew.BROADCAST_ROWS", request.param)
+
+
 def plan_of(rows) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
@@ -34,7 +47,10 @@ def plan_of(rows) -> str:
         "extract_type_inference",
     ],
 )
-def test_queries_need_no_broadcast_no_python_and_no_single_task(spark, awkward_dir, name):
+def test_queries_need_no_broadcast_no_python_and_no_single_task(
+    spark, awkward_dir, name, monkeypatch
+):
+    monkeypatch.setattr("saldora.operators.skew.BROADCAST_ROWS", -1)
     with settings(spark, NO_BROADCASTS):
         plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert UNSCALABLE.findall(plan) == []
@@ -78,7 +94,77 @@ def test_a_mass_of_copies_is_split_on_either_side_of_a_left_join(spark, hot_side
     assert_same_rows(joined, left.join(right, "key", "left"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_more_partitions_make_rarer_keys_hot(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 250 = 0, -1, id) as key")
+    assert not Lanes.measure(rows, ["key"]).by_key_hash
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(Lanes.measure(rows, ["key"]).by_key_hash) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        # The stored tables are read for the merge, and again for the sizes that the query reports.
+        ("load_detail_layer", {tables.EXTRACT_FILES: 1, tables.SNAPSHOTS: 2, tables.ACCOUNTS: 2}),
+        ("turnover_period", {tables.POSTINGS: 1, tables.ACCOUNTS: 1}),
+        ("account_balance_turnover", {tables.RAW_BALANCES: 2, tables.RAW_ACCOUNTS: 2}),
+        ("fix_opening", {tables.RAW_BALANCES: 2, tables.RAW_ACCOUNTS: 2}),
+        ("loan_holiday_info", {tables.DEALS: 2, tables.HOLIDAYS: 2}),
+        ("postings_in_roubles", {tables.POSTINGS: 2}),
+        ("duplicate_postings", {tables.POSTINGS: 1}),
+        ("posting_reversals", {tables.POSTINGS: 1}),
+        ("stream_posting_dedup", {tables.POSTINGS: 1}),
+        ("stream_posting_files", {tables.EXTRACT_FILES: 1}),
+        ("stream_loan_holiday_info", {tables.DEALS: 1, tables.HOLIDAYS: 1}),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_jobs_read_their_large_inputs_no_more_than_they_must(spark, awkward_dir, tmp_path, name, passes):
+    with recorded(spark, tmp_path) as run:
+        QUERIES[name](spark, awkward_dir).write.format("noop").mode("append").save()
+    for table, most in passes.items():
+        stored = pq.read_metadata(f"{awkward_dir}/{table.name}.parquet").num_rows
+        assert 0 < run.rows_scanned(table) <= most * stored, table.name
+    assert not any(UNSCALABLE.search(node["nodeName"]) for node in run.nodes)
+
+
+def test_the_repair_reuses_the_partitions_of_its_join(spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        assert plan_of(QUERIES["fix_opening"](spark, awkward_dir)).count("hashpartitioning") == 2
+
+
+def test_no_task_takes_much_of_a_star(spark, tmp_path, any_lookup_size):
+    spokes = spark.range(1, 4001, 1, 8)
+    star = spokes.selectExpr("if(id % 2 = 0, id, 0) as source", "if(id % 2 = 0, 0, id) as target")
+    with settings(spark, NO_BROADCASTS | ALL_PARTITIONS), recorded(spark, tmp_path) as run:
+        assert {row[1:] for row in connected_components(star).collect()} == {(0, 4001)}
+    assert run.largest_shuffle_share(least_rows=1000) < 0.3
+
+
+def test_no_task_takes_much_of_a_day_in_roubles(spark, warehouse, tmp_path, any_lookup_size):
+    keys = range(3000)
+    store(
+        warehouse,
+        {
+            tables.RATES: SOURCES[tables.RATES],
+            tables.ACCOUNTS: [account(n, 40101, "А") for n in keys],
+            tables.SNAPSHOTS: [(YEAR_END, n, 34, 1) for n in keys],
+            tables.POSTINGS: [posting(jan(9), n, n, 1, 1) for n in keys],
+        },
+    )
+    with settings(spark, NO_BROADCASTS | ALL_PARTITIONS), recorded(spark, tmp_path) as run:
+        accounts, rates, snapshots, postings = map(warehouse.read, ROUBLE_DAY)
+        assert len(seed_balances(snapshots, rates, YEAR_END).collect()) == len(keys)
+        assert len(standard_turnover(daily_sums(postings), accounts, rates, [jan(1)]).collect()) == len(keys)
+    assert run.largest_shuffle_share(least_rows=1000) < 0.3
+
+
+@pytest.mark.parametrize(
+    ("given", "expected"),
+    [({"spark.checkpoint.dir": "hdfs:/shared"}, "hdfs:/shared"), ({}, "hdfs:/tables/checkpoints")],
+)
+def test_the_shared_folder_is_the_configured_one_or_lies_in_the_warehouse(given, expected):
+    chosen = [None]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    conf = {"spark.sql.warehouse.dir": "hdfs:/tables", **given}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == expected

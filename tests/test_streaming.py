@@ -14,10 +14,12 @@ from saldora.sources.warehouse import Warehouse
 from saldora.streaming import files, postings
 from saldora.streaming import tables as kept
 from saldora.streaming.balances import keep_openings_corrected
+from saldora.streaming.change_logs import read_current
 from saldora.streaming.loans import match_loan_holidays
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.csv_by_hand import read_files
 from tests.support.rows import arrow_table, dataset_rows, jan
+from tests.support.worked_month import posting
 
 BATCHES = 3
 
@@ -27,7 +29,8 @@ class CrashingWarehouse(Warehouse):
 
     def publish(self, *changes, progress=None) -> None:
         super().publish(*changes, progress=progress)
-        raise RuntimeError("made-up crash")
+        if any(job.startswith("stream ") for job in progress):
+            raise RuntimeError("made-up crash")
 
 
 def deliver(folder, table, rows, batch_no):
@@ -91,7 +94,7 @@ def test_posting_files(trickle, awkward_dir):
     delivered = read_files(awkward_dir, feeds.POSTINGS)
     unsound = [file.row for file in delivered if not file.sound]
     sound = [file.row["file_bytes"] for file in delivered if file.sound]
-    assert_same_rows(warehouse.read(kept.QUARANTINED_FILES), unsound)
+    assert_same_rows(warehouse.read(kept.QUARANTINED_FILES).drop("path"), unsound)
     assert dict(warehouse.read(tables.LOAD_LOG).groupBy("status").count().collect()) == {
         "SUCCESS": len(set(sound)),
         "SENT_AGAIN": len(sound) - len(set(sound)),
@@ -101,7 +104,7 @@ def test_posting_files(trickle, awkward_dir):
 
 def test_account_files(trickle, awkward_dir):
     warehouse = trickle(files.upsert_account_files, tables.EXTRACT_FILES, static=[tables.ACCOUNTS])
-    stored = warehouse.read(kept.TRACED_ACCOUNTS).select(*tables.ACCOUNTS.columns, "source_file_id")
+    stored = warehouse.read(tables.TRACED_ACCOUNTS).drop("source_arrived_at", "source_line_no")
     assert_same_rows(stored, traced_accounts(awkward_dir))
 
 
@@ -115,7 +118,8 @@ def test_positions(trickle, awkward_dir):
     static = [tables.ACCOUNTS, tables.SNAPSHOTS]
     job = postings.maintain_positions
     warehouse = trickle(job, tables.POSTINGS, static=static, arguments=[MONTH.eve])
-    assert_matches_sql(warehouse.read(kept.POSITIONS), awkward_dir, "stream_account_position")
+    positions = read_current(warehouse, kept.POSITIONS)
+    assert_matches_sql(positions, awkward_dir, "stream_account_position")
 
 
 def test_distinct_postings(trickle, awkward_dir):
@@ -138,7 +142,7 @@ def test_loan_holidays(trickle, awkward_dir):
 
 def test_corrected_openings(trickle, awkward_dir):
     warehouse = trickle(keep_openings_corrected, tables.RAW_BALANCES)
-    stored = warehouse.read(kept.CORRECTED_BALANCES).drop("delivered_in_sum", "previous_out_sum")
+    stored = warehouse.read(kept.CORRECTED_BALANCES).select(*tables.RAW_BALANCES.columns, "corrected")
     assert_matches_sql(stored, awkward_dir, "stream_fix_opening")
 
 
@@ -161,3 +165,38 @@ def test_a_late_day_takes_over_its_predecessor_and_revises_its_successor(
     assert [path[-10:] for path in warehouse.unused_folders(kept.CORRECTED_BALANCES)] == [
         "2018-01-05"
     ]
+
+
+def test_a_very_late_row_reads_only_the_days_up_to_its_successor(spark, warehouse, tmp_path, monkeypatch):
+    def run(batch_no, rows):
+        deliver(tmp_path, tables.RAW_BALANCES, rows, batch_no)
+        stream = stream_table(spark, str(tmp_path), tables.RAW_BALANCES)
+        keep_openings_corrected(warehouse, stream).awaitTermination()
+
+    def watched(table, partitions=None):
+        days_read.update(partitions if table is kept.CORRECTED_BALANCES else [])
+        return read(table, partitions)
+
+    run(0, [(1, jan(day), day - 1, day) for day in range(1, 32) if day != 2])
+    days_read, read = set(), warehouse.read
+    monkeypatch.setattr(warehouse, "read", watched)
+    run(1, [(1, jan(2), 1, 2)])
+    assert max(days_read) < jan(10)
+    assert read(kept.CORRECTED_BALANCES).where("corrected").isEmpty()
+
+
+def test_a_small_batch_writes_only_its_own_accounts_until_they_are_folded(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def run(batch_no, accounts) -> int:
+        deliver(tmp_path, tables.POSTINGS, [posting(jan(1), n, n, 1, 1) for n in accounts], batch_no)
+        stream = stream_table(spark, str(tmp_path), tables.POSTINGS)
+        postings.maintain_positions(warehouse, stream, MONTH.eve).awaitTermination()
+        return warehouse.read(kept.POSITIONS).count()
+
+    monkeypatch.setattr("saldora.streaming.change_logs.FOLD_AFTER_FOLDERS", 2)
+    assert (run(0, range(200)), run(1, [7])) == (200, 201)
+    assert warehouse.unused_folders(kept.POSITIONS) == []
+    assert run(2, [7]) == 201
+    legs = dict(read_current(warehouse, kept.POSITIONS).select("account_rk", "legs").collect())
+    assert legs == dict.fromkeys(range(200), 2) | {7: 6}

@@ -4,15 +4,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from saldora.controls.queries import constraint_violations
 from saldora.operators.constraints import ConstraintError, count_violations, require_valid
 from saldora.plans.rebuilding import rebuild
 from saldora.plans.steps import run_steps
 from saldora.session import side_by_side
 from saldora.sources.datasets import adopt_tables
+from saldora.sources.folders import Folder
 from saldora.sources.warehouse import Warehouse
-from saldora.tables import CURRENCIES, RAW_ACCOUNTS, SNAPSHOTS
+from saldora.tables import ACCOUNTS, CURRENCIES, POSTINGS, RAW_ACCOUNTS, SNAPSHOTS
 from tests.support.compare import assert_same_rows
 from tests.support.rows import dataset_rows, frame, jan, store, write_dataset
+from tests.support.running import Stopped, StoppingWarehouse
+from tests.support.worked_month import SOURCES, account
 
 TWO_DAYS = [(jan(1), 1, 34, 10), (jan(2), 1, 34, 20), (jan(2), 2, 34, 30)]
 
@@ -94,6 +98,26 @@ def test_a_finished_job_starts_again_from_its_first_step(warehouse):
     assert calls == ["a", "b", "a", "b"]
 
 
+def test_a_job_resumes_only_with_the_same_arguments(warehouse):
+    calls = []
+    steps = [lambda name=name: calls.append(name) or [] for name in "ab"]
+    for resumed_with in (1, 2):
+        with pytest.raises(Stopped):
+            run_steps(StoppingWarehouse(warehouse, publications=1), "job", steps, option=1)
+        run_steps(warehouse, "job", steps, option=resumed_with)
+    assert "".join(calls) == "ab" + "b" + "ab" + "ab"
+
+
+def test_opening_a_warehouse_does_not_walk_its_history(spark, warehouse, monkeypatch):
+    for mark in range(70):
+        warehouse.publish(progress={"job": mark})
+        assert Warehouse(spark, warehouse.root.location).progress("job") == mark
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda *a: probes.append(a) or exists(*a))
+    monkeypatch.setattr(Folder, "names", None)
+    assert Warehouse(spark, warehouse.root.location).progress("job") == 69 and len(probes) < 20
+
+
 def test_one_failing_task_does_not_stop_its_neighbours(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
@@ -121,3 +145,20 @@ def test_constraints_are_counted_and_enforced(spark):
 def test_the_datasets_keep_their_constraints(result):
     assert set(result["rule"].to_pylist()) == {"required", "length", "unique"}
     assert set(result["violations"].to_pylist()) == {0}
+
+
+def test_violations_in_a_dataset_are_found(spark, tmp_path):
+    broken = {
+        SNAPSHOTS: TWO_DAYS + TWO_DAYS[1:],
+        ACCOUNTS: [account(1, 40101, "АП")],
+        POSTINGS: [(jan(1), None, 2, 5, 5, "2018-01-01")],
+    }
+    found = constraint_violations(spark, write_dataset(tmp_path, SOURCES | broken))
+    assert_same_rows(
+        found.where("violations > 0").select("table_name", "rule", "column_name", "violations"),
+        [
+            (SNAPSHOTS.name, "unique", "on_date, account_rk", 2),
+            (ACCOUNTS.name, "length", "char_type", 1),
+            (POSTINGS.name, "required", "credit_account_rk", 1),
+        ],
+    )
