@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 
-# What markup says about a region.
-BOILERPLATE, UNKNOWN, CONTENT = -1, 0, 1
+# What markup says about a region. It is ELSEWHERE if it is unmarked and another holds the story.
+BOILERPLATE, ELSEWHERE, UNKNOWN, CONTENT = range(4)
 
 # HTML elements that lie inside a line of text, have no content, or end their own kind.
 INLINE = frozenset(
@@ -22,11 +22,11 @@ SELF_ENDING = frozenset("dd dt li option td th tr".split())
 # Elements, ARIA roles and words in class names or ids that mark a region.
 BOILERPLATE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply respond search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond search share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_WORDS = frozenset(["article", "content", "entry", "main", "post", "story"])
@@ -43,6 +43,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names such as has-sidebar or tag-social describe a page, not the element.
+ABOUT_THE_PAGE = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_][\w-]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -148,16 +150,16 @@ def _mark(tag: str, attributes: str) -> int:
     if "hidden" in values or INVISIBLE.search(values.get("style", "")):
         return BOILERPLATE
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in NAME_WORD.findall(names)}
+    words = {word.lower() for word in NAME_WORD.findall(ABOUT_THE_PAGE.sub("", names))}
     if words & BOILERPLATE_WORDS:
         return BOILERPLATE
     return CONTENT if tag in CONTENT_TAGS or words & CONTENT_WORDS else UNKNOWN
 
 
 def _settle_zones(elements: list[Element]) -> None:
-    """Boilerplate holds for all that it contains, with two exceptions that have the headline in them.
+    """Boilerplate holds for all that it contains, with two exceptions that contain the headline.
 
-    One is a wrapper round most of the page, whatever it is called. The other is an article's header.
+    One is a wrapper round most of the page, whatever its name. The other is an article's header.
     """
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
@@ -169,3 +171,6 @@ def _settle_zones(elements: list[Element]) -> None:
             if wraps_page or outer == CONTENT:
                 mark = UNKNOWN
         element.zone = outer if outer == BOILERPLATE or mark == UNKNOWN else mark
+    if any(e.tag in CONTENT_TAGS and e.zone == CONTENT and e.has_headline for e in elements if e.chars):
+        for element in elements:
+            element.zone = ELSEWHERE if element.zone == UNKNOWN else element.zone

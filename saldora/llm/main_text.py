@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from saldora.llm.batches import map_batches, ship_library
 from saldora.llm.frames import bounded_sample, column
-from saldora.llm.html_blocks import BOILERPLATE, CONTENT, UNKNOWN, Block, Element, read_blocks
+from saldora.llm.html_blocks import (
+    BOILERPLATE,
+    CONTENT,
+    ELSEWHERE,
+    UNKNOWN,
+    Block,
+    Element,
+    read_blocks,
+)
 from saldora.llm.min_cut import source_side
 
 # The features of a block, with the weights that fitting starts from and is drawn back to.
@@ -34,10 +42,10 @@ PRIOR_WEIGHTS = {
     "lies directly in the body": -1.5,
 }
 PRIOR_STRENGTH = 0.02
-NEWTON_STEPS = 8
+FITTING_STEPS = 64
 
 # Log-odds that markup adds, and those lost by parting two blocks so many DOM steps apart.
-ZONE_ODDS = {BOILERPLATE: -30.0, UNKNOWN: 0.0, CONTENT: 5.0}
+ZONE_ODDS = {BOILERPLATE: -30.0, ELSEWHERE: -6.0, UNKNOWN: 0.0, CONTENT: 5.0}
 SMOOTHNESS = (3.0, 2.5, 2.5, 0.8, 0.6, 0.2)
 CAPACITY_PER_ODDS = 100
 
@@ -76,7 +84,7 @@ def fit_block_classifier(
         labels, features = np.hsplit(np.array(drawn.to_pylist()), [1])
         # A quarter bounds the logistic curvature, which makes every step a descent.
         curvature = features.T @ features / len(drawn) / 4 + PRIOR_STRENGTH * np.eye(len(prior))
-        for _ in range(NEWTON_STEPS * len(prior)):
+        for _ in range(FITTING_STEPS):
             errors = (1 + np.tanh(features @ weights / 2)) / 2 - labels.ravel()
             gradient = features.T @ errors / len(drawn) + PRIOR_STRENGTH * (weights - prior)
             weights = weights - np.linalg.solve(curvature, gradient)

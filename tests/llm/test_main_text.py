@@ -22,10 +22,12 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
         <section id="comments"><article><p>{ASIDE * 9}</p></article></section></main>
         <aside><p>{ASIDE}</p></aside><footer><p>{ASIDE}</p></footer>""",
-    "named": f"""<div class="cookie-notice">{ASIDE}</div><div class="page has-sidebar">
+    "named": f"""<div class="cookie-notice">{ASIDE}</div><div class="page sidebar-right">
         <div class="postBody">{STORY}</div><div id="sidebar"><p>{ASIDE}</p></div></div>""",
     "unnamed": f"""<div>{LINKS}</div><div>Buy two now.</div><div><div>{STORY}</div></div>
         <div>{LINKS}</div><div>&copy; 2020 Somebody. <a href="/">Terms</a></div>""",
+    "beside an article": f"""<div><div><p>{ASIDE * 9}</p></div></div>
+        <article class="post has-comments tag-social">{STORY}</article>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "interrupted": f"""<form><article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{ASIDE}</div>
         <p>Yes<form><label>Mail</label><input><button>Send</button></form><p hidden>{ASIDE}
