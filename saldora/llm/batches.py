@@ -73,6 +73,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
     return stretches(np.asarray(pc.binary_length(texts).fill_null(0)), slice_bytes)
 
 
+def strings(texts: pa.Array) -> Iterator[str]:
+    """The texts one at a time. Null is empty, and bytes that are not UTF-8 are replaced."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.binary()))
+
+
 def stretches(sizes: np.ndarray, limit: float) -> Iterator[tuple[int, int]]:
     """Cut a sequence into index ranges that hold at most ``limit`` before their last item."""
     before = np.cumsum(sizes) - sizes

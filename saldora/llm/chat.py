@@ -37,7 +37,7 @@ class Role:
 
 @dataclass(frozen=True)
 class Template:
-    """The known ``roles``, and the markers before, between and after another role's name and text."""
+    """The known ``roles``, and the three markers round any other role's name and text."""
 
     roles: Mapping[str, Role]
     other_role: tuple[str, str, str] = ("[ROLE]", "[SAYS]", "[/ROLE]")
@@ -77,7 +77,7 @@ def chat_segments(
     role_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per turn: ``conv_id``, its ``position`` from 0, its ``segments`` and whether it is ``in_order``.
+    """Per turn: ``conv_id``, ``position`` from 0, ``segments``, and whether it is ``in_order``.
 
     A turn is out of order if the machine has no transition for it, or cannot stop after it though
     it is the last. It is formatted all the same, and the machine goes on from its role.
@@ -107,7 +107,10 @@ def chat_segments(
     )
     in_order = allowed & (~F.col("is_last") | _of_role(template, "may_end"))
     return _with_states(rows).select(
-        "conv_id", "position", segments.alias("segments"), in_order.eqNullSafe(True).alias("in_order")
+        "conv_id",
+        "position",
+        segments.alias("segments"),
+        in_order.eqNullSafe(True).alias("in_order"),
     )
 
 
@@ -117,8 +120,9 @@ def join_segments(segmented: DataFrame) -> DataFrame:
     It has the formatted ``text``, its ``segments``, whether the conversation is ``valid``, and if
     not the position of its ``first_fault``. Unlike those rows, an example must fit into one value.
     """
+    in_order = "sort_array(collect_list(struct(position, segments)))"
     gathered = segmented.groupBy("conv_id").agg(
-        F.expr("flatten(sort_array(collect_list(struct(position, segments))).segments) as segments"),
+        F.expr(f"flatten({in_order}.segments) as segments"),
         F.expr("min(if(in_order, null, position)) as first_fault"),
     )
     return gathered.selectExpr(
@@ -202,6 +206,8 @@ def _of_role(template: Template, attribute: str, role: str = "role") -> Column:
 
 def _map(values: Mapping[str, object]) -> Column:
     def literal(value: object) -> Column:
-        return F.lit(list(value)).cast("array<string>") if isinstance(value, tuple) else F.lit(value)
+        if isinstance(value, tuple):
+            return F.lit(list(value)).cast("array<string>")
+        return F.lit(value)
 
     return F.create_map(*(literal(part) for entry in values.items() for part in entry))

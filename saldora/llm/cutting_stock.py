@@ -25,7 +25,8 @@ Pattern = tuple[int, ...]
 def plan_patterns(demand: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How often to use which pattern, so that every length occurs exactly as often as demanded.
 
-    The program's solution is rounded down, then up where pieces remain; the rest is filled greedily.
+    The program's solution is rounded down, then up where pieces remain; the rest is filled
+    greedily.
     """
     left, plan = Counter(demand), Counter()
 
@@ -89,7 +90,8 @@ class _Master:
         touched = np.flatnonzero(np.abs(direction) > EPSILON**2)
         self._inverse[touched] -= np.outer(direction[touched], pivot_row)
         self.times = np.maximum(self.times - step * direction, 0)
-        self._inverse[leaving], self.times[leaving], self.patterns[leaving] = pivot_row, step, pattern
+        self._inverse[leaving] = pivot_row
+        self.times[leaving], self.patterns[leaving] = step, pattern
         self.prices -= gain * pivot_row
 
     def _rows(self, pattern: Pattern) -> np.ndarray:
@@ -97,7 +99,7 @@ class _Master:
 
 
 def _price(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, list[Pattern]]:
-    """The unbounded knapsack: its best value, and the best patterns round different first pieces."""
+    """The unbounded knapsack: its best value, and the best patterns for several first pieces."""
     price_of = np.zeros(capacity + 1)
     price_of[lengths] = np.maximum(prices, 0)
     value, last = np.zeros(capacity + 1), [0] * (capacity + 1)

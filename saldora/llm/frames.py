@@ -25,13 +25,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     """A small table that is part of the plan itself."""
     names = StructType.fromDDL(ddl).names
     listed = json.dumps([dict(zip(names, row)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), f"array<struct<{ddl}>>")))
+    parsed = F.from_json(F.lit(listed), f"array<struct<{ddl}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
 def bounded_sample(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """About ``size`` rows and never more, or all if there are fewer: those with the least hashes.
 
-    Rows whose hash is far too large are dropped in the scan, so that no task sends up ``size`` rows.
+    Rows whose hash is far too large are dropped in the scan, so that no task sends up ``size``
+    rows.
     """
     draw = F.pmod(F.xxhash64(F.lit("sample"), *key), F.lit(max(rows.count(), 1)))
     return rows.where(draw < 2 * size + 16).orderBy(draw, *key).limit(size)
@@ -45,8 +47,8 @@ def rank_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> D
     """
     lanes = F.lit(shuffle_partitions(rows.sparkSession))
     dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*order), lanes))
-    through = F.sum("count").over(Window.partitionBy(key).orderBy("lane"))
-    starts = dealt.groupBy(key, "lane").count().select(key, "lane", (through - F.col("count")).alias(name))
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("lane")) - F.col("count")
+    starts = dealt.groupBy(key, "lane").count().select(key, "lane", before.alias(name))
     in_lane = F.row_number().over(Window.partitionBy(key, "lane").orderBy(*order)) - 1
     joined = dealt.join(starts.hint("shuffle_hash"), [key, "lane"])
     return joined.withColumn(name, F.col(name) + in_lane).drop("lane")

@@ -1,4 +1,4 @@
-"""Cutting a web page into blocks of text, each with the element that holds it. Any input will do."""
+"""Cutting a web page into blocks of text, each with the element that holds it."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNOREC
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``mark`` is what its own markup says, and ``zone`` what holds once its ancestors are heard."""
+    """``mark`` is what its own markup says, and ``zone`` what holds given its ancestors."""
 
     tag: str
     parent: Element | None
@@ -85,7 +85,7 @@ def read_blocks(html: str) -> list[Block]:
 
 
 class _Page:
-    """The open elements and the unfinished block. Missing end tags are implied, stray ones ignored."""
+    """The open elements and the unfinished block. End tags may be missing or stray."""
 
     def __init__(self):
         self.blocks, self.elements = [], [Element("", None)]
@@ -171,6 +171,8 @@ def _settle_zones(elements: list[Element]) -> None:
             if wraps_page or outer == CONTENT:
                 mark = UNKNOWN
         element.zone = outer if outer == BOILERPLATE or mark == UNKNOWN else mark
-    if any(e.tag in CONTENT_TAGS and e.zone == CONTENT and e.has_headline for e in elements if e.chars):
+    if any(
+        e.tag in CONTENT_TAGS and e.zone == CONTENT and e.has_headline for e in elements if e.chars
+    ):
         for element in elements:
             element.zone = ELSEWHERE if element.zone == UNKNOWN else element.zone

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.llm.batches import map_batches, ship_library
+from saldora.llm.batches import map_batches, ship_library, strings
 from saldora.llm.frames import bounded_sample, column
 from saldora.llm.html_blocks import (
     BOILERPLATE,
@@ -70,7 +70,7 @@ def fit_block_classifier(
     def marked_blocks(batch: pa.RecordBatch):
         examples = [
             [float(block.element.zone == CONTENT), *features]
-            for blocks in map(read_blocks, _strings(batch["html"]))
+            for blocks in map(read_blocks, strings(batch["html"]))
             for block, features in zip(blocks, _features(blocks))
             if block.element.zone != UNKNOWN
         ]
@@ -102,7 +102,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, html_column: str = "ht
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
-        return pa.array((main_text(html, weights) for html in _strings(htmls)), pa.string())
+        return pa.array((main_text(html, weights) for html in strings(htmls)), pa.string())
 
     return pages.withColumn("text", extract(column(html_column)))
 
@@ -117,10 +117,6 @@ def main_text(html: str, weights: Weights) -> str:
     return " ".join(block.text for block, kept in zip(blocks, content) if kept)
 
 
-def _strings(htmls: pa.Array) -> Iterator[str]:
-    return ((html.as_py() or b"").decode(errors="replace") for html in htmls.cast(pa.binary()))
-
-
 def _features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
     page_chars = sum(len(block.text) for block in blocks)
     for block in blocks:
@@ -141,7 +137,8 @@ def _features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
 def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     """Join each block to the one before it, and to the last one under the same parent.
 
-    Markup that puts two blocks into different zones already parts them, so their edge is the weakest.
+    Markup that puts two blocks into different zones already parts them, so their edge is the
+    weakest.
     """
     last_under = {}
     for number, block in enumerate(blocks):
@@ -154,7 +151,7 @@ def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]
 
 
 def _steps(one: Element, other: Element) -> int:
-    """The length of the path between two elements, up to the last that ``SMOOTHNESS`` tells apart."""
+    """The length of the path between two elements, as far as ``SMOOTHNESS`` tells them apart."""
     farthest, heights = len(SMOOTHNESS) - 1, {}
     while one and len(heights) < farthest:
         heights[one], one = len(heights), one.parent

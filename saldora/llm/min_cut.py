@@ -7,9 +7,10 @@ def source_side(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]
     """The cheapest labelling: True for the nodes on the source's side of a minimum cut.
 
     A positive preference is the capacity from the source to a node, and a negative one that from
-    the node to the sink. An edge ``(one, other, capacity)`` costs its capacity if the labels differ.
-    Flow is pushed along shortest paths. A search that finds no way to the sink has found part of
-    the source's side, which is never searched again. Of equal cuts, the smallest side is returned.
+    the node to the sink. An edge ``(one, other, capacity)`` costs its capacity if the labels
+    differ. Flow is pushed along shortest paths. A search that finds no way to the sink has found
+    part of the source's side, which is never searched again. Of equal cuts, the smallest side is
+    returned.
     """
     spare = list(preferences)
     residual = [{} for _ in spare]

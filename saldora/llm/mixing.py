@@ -44,9 +44,10 @@ def plan_mix(
 ) -> DataFrame:
     """``rows`` with their ``source_size``, its ``target``, their ``rate`` and their ``copies``.
 
-    The sources share ``budget`` times the total size as in ``capped_targets``. ``weights`` are given
-    by source, where one left out weighs 0, or as a sequence that is dealt round the sources in code
-    point order. Null is a source of its own, the last. More than ``MAX_SOURCES`` are an error.
+    The sources share ``budget`` times the total size as in ``capped_targets``. ``weights`` are
+    given by source, where one left out weighs 0, or as a sequence that is dealt round the sources
+    in code point order. Null is a source of its own, the last. More than ``MAX_SOURCES`` are an
+    error.
 
     A null or negative size counts as 0, and such a row is taken once unless its source weighs 0.
     Copies follow from a hash of id and size, so reruns agree and repeated rows fare alike. Columns
@@ -138,14 +139,15 @@ def _survey(histogram: DataFrame) -> dict:
 def _solve_dual(
     histogram: DataFrame, sources: Mapping, targets: Mapping[Source, float], max_copies: int
 ) -> dict[Source, float]:
-    """The tilt of each source with a positive target. Sources are disjoint: the Hessian is diagonal."""
+    """The tilt of each source with a target. Sources are disjoint, so the Hessian is diagonal."""
     solved, moving = {}, {}
     for name, source in sources.items():
         if targets[name] > 0:
             gain = math.log(targets[name] / source.tokens)
             low, high = sorted([gain / source.longest, gain / source.shortest])
-            full = targets[name] >= max_copies * source.tokens
-            moving[name] = _Tilt(high + 1 if full else gain * source.tokens / source.squares, low, high)
+            is_used_up = targets[name] >= max_copies * source.tokens
+            start = high + 1 if is_used_up else gain * source.tokens / source.squares
+            moving[name] = _Tilt(start, low, high)
     for _ in range(MAX_NEWTON_STEPS):
         if not moving:
             break
@@ -176,7 +178,8 @@ def _draw() -> Column:
     """A row's place in the queue for one more copy (Rosén, 1997); null if its rate is whole."""
     chance, luck = "(rate - floor(rate))", f"((pmod(lot, {DRAWS}L) + 0.5d) / {DRAWS}L)"
     against, in_favour = f"{luck} * (1 - {chance})", f"(1 - {luck}) * {chance}"
-    return F.expr(f"if({chance} > 0, floor({DRAWS}L * {against} / ({against} + {in_favour})), null)")
+    place = f"floor({DRAWS}L * {against} / ({against} + {in_favour}))"
+    return F.expr(f"if({chance} > 0, {place}, null)")
 
 
 def _cutoffs(rated: DataFrame, bands: int) -> DataFrame:
@@ -189,7 +192,8 @@ def _cutoffs(rated: DataFrame, bands: int) -> DataFrame:
     rated = rated.withColumn("band", F.expr(f"draw div {width}L"))
     in_source = Window.partitionBy("source")
     summed = rated.groupBy("source", "target", "band").agg(
-        F.expr("sum(size * floor(rate)) as sure"), F.expr("sum(if(draw is null, 0, size)) as queued")
+        F.expr("sum(size * floor(rate)) as sure"),
+        F.expr("sum(if(draw is null, 0, size)) as queued"),
     )
     ahead = F.sum("queued").over(in_source.orderBy("band")) - F.col("queued")
     last_bands = (

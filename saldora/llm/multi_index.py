@@ -43,7 +43,7 @@ MAX_CENTROIDS = 1024
 
 @dataclass(frozen=True)
 class Codebooks:
-    """Centroids for the two halves. Cell ``i * len(second) + j`` pairs centroids ``i`` and ``j``."""
+    """Centroids for the two halves. Cell ``i * len(second) + j`` pairs ``i`` with ``j``."""
 
     first: np.ndarray
     second: np.ndarray
@@ -69,7 +69,7 @@ class Codebooks:
         return squared_lengths(self.first - front), squared_lengths(self.second - back)
 
     def walk(self, vector: np.ndarray) -> Iterator[int]:
-        """The multi-sequence algorithm: cells from the nearest on, without looking at all of them."""
+        """The multi-sequence algorithm: cells from the nearest on, without sorting them all."""
         front, back = (sorted(zip(d.tolist(), range(len(d)))) for d in self.distances(vector))
         frontier = [(front[0][0] + back[0][0], 0, 0)]
         while frontier:
@@ -108,7 +108,8 @@ class MultiIndex:
     ) -> MultiIndex:
         """Fit codebooks on at most ``sample_rows`` and index all rows.
 
-        ``trial_queries`` of the sample set the list length that finds ``recall`` of the ``k`` nearest.
+        ``trial_queries`` of the sample set the list length that finds ``recall`` of the ``k``
+        nearest.
         """
         survey = Survey.of(_usable(rows, id_column, vector_column), sample_rows)
         centroids = min(math.isqrt(survey.count // ROWS_PER_CELL) + 1, MAX_CENTROIDS)
@@ -118,7 +119,8 @@ class MultiIndex:
         sizes = np.zeros(codebooks.cell_count, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
         depths = _depths_of_neighbours(store, codebooks, sizes, survey.sample[:trial_queries], k)
-        return cls(store, codebooks, sizes, int(np.quantile(depths or [0], recall, method="higher")))
+        list_length = int(np.quantile(depths or [0], recall, method="higher"))
+        return cls(store, codebooks, sizes, list_length)
 
     def search(
         self,
@@ -128,11 +130,11 @@ class MultiIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> DataFrame:
-        """Per query its ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, distance as ``score``.
+        """The ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, distance as ``score``.
 
-        Entries with the query's own id are left out, and ties go to the smaller id. A repeated entry
-        can be listed repeatedly; of queries that share an id the greatest vector counts. With fewer
-        than ``k`` entries all are listed, and with none or without queries there are no rows.
+        Entries with the query's own id are left out, and ties go to the smaller id. A repeated
+        entry can be listed repeatedly; of queries that share an id the greatest vector counts. With
+        fewer than ``k`` entries all are listed, and with none or without queries there are no rows.
         """
         wanted = max(self.list_length, 4 * k)
         grid = queries.sparkSession.sparkContext.broadcast((self.codebooks, self.cell_sizes))
@@ -158,7 +160,8 @@ class MultiIndex:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    return usable_vectors(rows, id_column, vector_column, "double").where("exists(vector, x -> x != 0)")
+    vectors = usable_vectors(rows, id_column, vector_column, "double")
+    return vectors.where("exists(vector, x -> x != 0)")
 
 
 def _halves(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

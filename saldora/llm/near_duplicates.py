@@ -37,7 +37,8 @@ DISMISSING_LOG_ODDS = 16
 TILE_SKETCHES, TILE_TEXTS, TILE_BYTES = 1024, 256, 2 << 20
 
 SKETCHES = (
-    "id bigint, version bigint, load double, n_shingles bigint, fingerprint binary, registers binary"
+    "id bigint, version bigint, load double, n_shingles bigint, "
+    "fingerprint binary, registers binary"
 )
 SEATS = "group bigint, side int, id bigint, family bigint, load double"
 LINKS = "source bigint, target bigint"
@@ -78,7 +79,9 @@ def near_duplicate_groups(
     document, linked to whatever one of its texts is linked to. A row with a null id takes no part:
     it is kept, with a null component. Other columns are ignored. No rows give no rows.
     """
-    texts = docs.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
+    texts = docs.select(
+        column(id_column).cast("long").alias("id"), column(text_column).alias("text")
+    )
     texts = texts.withColumn("version", F.xxhash64("text"))
     load = F.greatest(F.octet_length("text") / TILE_BYTES, F.lit(1 / TILE_TEXTS))
     sketches = checkpoint_as_table(
@@ -118,7 +121,7 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_groups`` keeps; one of those equal in id and text."""
+    """The rows that ``near_duplicate_groups`` keeps; just one of those equal in id and text."""
     groups = near_duplicate_groups(docs, rule, id_column=id_column, text_column=text_column)
     affected = checkpoint_as_table(
         groups.groupBy(column(id_column).alias("id"))
@@ -139,8 +142,8 @@ def drop_near_duplicates(
 
 
 def _candidates(distinct: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The documents that share ``buckets``, with their texts. ``centrality`` sums the buckets' sizes."""
-    bands = distinct.select("id", "registers", F.expr(f"explode(sequence(0, {rule.bands - 1})) as band"))
+    """The documents that share ``buckets``, with texts. ``centrality`` sums the buckets' sizes."""
+    bands = distinct.withColumn("band", F.expr(f"explode(sequence(0, {rule.bands - 1}))"))
     members = bands.select("id", _bucket(rule))
     shared = members.groupBy("bucket").count().where("count > 1")
     reach = checkpoint_as_table(
@@ -158,7 +161,8 @@ def _candidates(distinct: DataFrame, texts: DataFrame, rule: Similarity) -> Data
 def _bucket(rule: Similarity) -> Column:
     """A hash of the registers of a ``band``, with the band's number in its lowest byte."""
     width = 2 * rule.band_size
-    return F.expr(f"shiftleft(xxhash64(substring(registers, band * {width} + 1, {width})), 8) | band").alias("bucket")
+    values = f"substring(registers, band * {width} + 1, {width})"
+    return F.expr(f"shiftleft(xxhash64({values}), 8) | band").alias("bucket")
 
 
 def _with_leaders(candidates: DataFrame) -> DataFrame:
@@ -253,7 +257,9 @@ def _links(rule: Similarity, tiles: Tiles) -> Iterator[tuple]:
     common = sets.overlaps(left, right)
     linked = 100 * common >= rule.percent * (sets.sizes[left] + sets.sizes[right] - common)
     families = tiles["family"][rows]
-    forest = list(_spanning_forest(families[left[linked]].tolist(), families[right[linked]].tolist()))
+    forest = list(
+        _spanning_forest(families[left[linked]].tolist(), families[right[linked]].tolist())
+    )
     if forest:
         yield np.array(forest).T
 

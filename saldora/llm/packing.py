@@ -63,7 +63,9 @@ def token_pieces(
         edges = np.append(bounds[doc] + starts, len(ids))
         return batch["id"].take(doc), starts, np.diff(edges), totals[doc], to_blobs(ids, edges)
 
-    texts = docs.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
+    texts = docs.select(
+        column(id_column).cast("long").alias("id"), column(text_column).alias("text")
+    )
     return map_batches(texts, cut, PIECES, "text", TOKENISED_AT_ONCE)
 
 
@@ -88,9 +90,11 @@ def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
 def assemble_sequences(placed: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
     """One row per sequence: its padded ``input_ids``, ``n_tokens``, and the pieces that it holds.
 
-    ``doc_ids``, ``starts`` and ``lengths`` describe the pieces in order, as an attention mask needs.
+    ``doc_ids``, ``starts`` and ``lengths`` describe the pieces in order, as an attention mask
+    needs.
     """
-    piece, is_full = "struct(offset, doc_id, start, length, ids)", F.col("length") == sequence_length
+    piece = "struct(offset, doc_id, start, length, ids)"
+    is_full = F.col("length") == sequence_length
     shared = placed.where(~is_full).groupBy("sequence_id").agg(
         F.expr(f"sort_array(collect_list({piece})) as pieces"), F.expr("sum(length) as n_tokens")
     )
@@ -112,7 +116,9 @@ def _place_by_patterns(short: DataFrame, sequence_length: int) -> tuple[DataFram
     unit = -(-sequence_length // MAX_UNITS)
     capacity = sequence_length // unit
     units = f"least((length + {unit - 1}) div {unit}, {capacity})"
-    short = short.withColumn("units", F.expr(f"if(length between 1 and {sequence_length}, {units}, 0)"))
+    short = short.withColumn(
+        "units", F.expr(f"if(length between 1 and {sequence_length}, {units}, 0)")
+    )
     demand = dict(short.groupBy("units").count().collect())
     if 0 in demand:
         raise ValueError(f"{demand[0]} pieces have no length from 1 to {sequence_length}")
@@ -139,8 +145,12 @@ def _number_as_stored(full: DataFrame, first: int) -> DataFrame:
     """Give stored pieces a ``sequence_id`` by their file and their position in it."""
     located = full.selectExpr("row", "xxhash64(_metadata.file_name) as file", "_metadata.row_index")
     files = located.groupBy("file").count()
-    starts = files.selectExpr("file", f"{first}L + sum(count) over (order by file) - count as before")
-    return lookup_join(located, starts, ["file"]).selectExpr("row", "before + row_index as sequence_id")
+    starts = files.selectExpr(
+        "file", f"{first}L + sum(count) over (order by file) - count as before"
+    )
+    return lookup_join(located, starts, ["file"]).selectExpr(
+        "row", "before + row_index as sequence_id"
+    )
 
 
 def _places(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:

@@ -1,4 +1,4 @@
-"""Exact search for the greatest inner products, with a pivot-distance index (Jagadish et al., 2005).
+"""Exact search for great inner products, with a pivot-distance index (Jagadish et al., 2005).
 
 A vector is keyed by its nearest pivot and its distance from it, and each pivot's vectors form
 annuli of rising distance. By the triangle inequality, no vector is closer to a query than the
@@ -60,12 +60,13 @@ class Pivots:
         """The annulus of each vector, and its distance from that annulus's pivot."""
         nearest = nearest_centroids(vectors, self.points)
         radii = np.sqrt(squared_lengths(vectors - self.points[nearest]))
-        return nearest * ANNULI_PER_PIVOT + (radii[:, None] > self.edges[nearest]).sum(axis=1), radii
+        annulus = (radii[:, None] > self.edges[nearest]).sum(axis=1)
+        return nearest * ANNULI_PER_PIVOT + annulus, radii
 
 
 @dataclass(frozen=True)
 class Annuli:
-    """Per annulus, over all its rows: their number, their extreme radii and greatest squared length."""
+    """Per annulus: its number of rows, their extreme radii and their greatest squared length."""
 
     pivots: np.ndarray
     sizes: np.ndarray
@@ -75,14 +76,15 @@ class Annuli:
 
     def promising(self, query: np.ndarray, rows: int) -> np.ndarray:
         """Annuli that hold at least ``rows``, from the pivots that score best themselves."""
-        order = np.argsort(-np.repeat((self.pivots * query).sum(axis=1), ANNULI_PER_PIVOT), kind="stable")
+        scores = np.repeat((self.pivots * query).sum(axis=1), ANNULI_PER_PIVOT)
+        order = np.argsort(-scores, kind="stable")
         order = order[self.sizes[order] > 0]
         return order[: np.searchsorted(np.cumsum(self.sizes[order]), rows) + ANNULI_PER_PIVOT]
 
     def bounds(self, query: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per annulus: the query's distance from its pivot, ``|q|^2 + |x|^2`` at most, the ceiling."""
+        """Per annulus: the distance to its pivot, ``|q|^2 + |x|^2`` at most, and its ceiling."""
         distances = np.sqrt(squared_lengths(self.pivots[cells // ANNULI_PER_PIVOT] - query))
-        gaps = np.maximum(np.maximum(distances - self.outer[cells], self.inner[cells] - distances), 0)
+        gaps = distances - np.clip(distances, self.inner[cells], self.outer[cells])
         squares = squared_lengths(query) + self.longest[cells]
         squares += SLACK * (squares + np.square(distances + self.outer[cells]))
         return distances, squares, (squares - np.square(gaps)) / 2
@@ -135,11 +137,11 @@ class PivotIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> DataFrame:
-        """Per query its ``k`` greatest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """The ``k`` greatest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-        Entries with the query's own id are left out, and ties go to the smaller id. A repeated entry
-        can be listed repeatedly; of queries that share an id the greatest vector counts. With fewer
-        than ``k`` entries all are listed, and with none or without queries there are no rows.
+        Entries with the query's own id are left out, and ties go to the smaller id. A repeated
+        entry can be listed repeatedly; of queries that share an id the greatest vector counts. With
+        fewer than ``k`` entries all are listed, and with none or without queries there are no rows.
         Integer vectors so long that a score might not fit 64 bits are an error.
         """
         shared = queries.sparkSession.sparkContext.broadcast(self.annuli)
@@ -157,7 +159,9 @@ class PivotIndex:
 
         usable = usable_vectors(queries, id_column, vector_column, self.element)
         asking = checkpoint_as_table(self.store.distinct_queries(usable))
-        first = checkpoint_as_table(ranked(self.store.search(asking, promising, expand), F.desc("score"), k))
+        first = checkpoint_as_table(
+            ranked(self.store.search(asking, promising, expand), F.desc("score"), k)
+        )
         bars = first.where(f"rank = {k}").selectExpr("query_id as id", "score as bar")
         second = self.store.search(asking.join(bars, "id", "left"), remaining, expand)
         return ranked(first.drop("rank").unionByName(second), F.desc("score"), k)
@@ -166,7 +170,7 @@ class PivotIndex:
 def _expand(
     annuli: Annuli, query: Probe, cells: np.ndarray, segment: Segment, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` in ``cells``. Every score found raises the bar and narrows what is left to read."""
+    """The best ``k`` in ``cells``. Good scores raise the bar and narrow what is left to read."""
     if query.vector.dtype.kind == "i":
         if squared_lengths(query.vector) * annuli.longest[cells].max() > 2.0**125:
             raise OverflowError(f"scores of query {query.id} may not fit 64 bits")
@@ -184,7 +188,8 @@ def _expand(
         found = np.einsum("ij,j->i", segment.vectors[low:high], query.vector)
         rivals = np.flatnonzero((found >= bar) & (segment.ids[low:high] != query.id))
         if len(rivals):
-            ids, scores = np.append(ids, segment.ids[low + rivals]), np.append(scores, found[rivals])
+            ids = np.append(ids, segment.ids[low + rivals])
+            scores = np.append(scores, found[rivals])
             best = least(-scores, ids, k)
             ids, scores = ids[best], scores[best]
             bar = scores[-1] if len(scores) == k else bar

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.llm.batches import bounds_of, ship_library, text_slices
+from saldora.llm.batches import bounds_of, ship_library, strings, text_slices
 from saldora.llm.frames import bounded_sample, column
 from saldora.llm.words import GOLDEN, Words, is_space, scramble
 from saldora.session import checkpoint_as_table
@@ -80,7 +80,8 @@ def fit_quality_model(
         )
     ).dropDuplicates(["draw"])
     draws, room = [], max_bytes
-    for draw, size in examples.select("draw", F.octet_length("text")).sort("draw").take(max_examples):
+    sizes = examples.select("draw", F.octet_length("text")).sort("draw")
+    for draw, size in sizes.take(max_examples):
         if size <= room:
             draws.append(draw)
             room -= size
@@ -155,7 +156,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[float, np.ndarray, np.ndarray]]
     pairs[bounds[1:] - 1] = END
     yield 1 / 3, pairs, bounds
 
-    framed = [f" {(t or b'').decode(errors='replace')} " for t in texts.cast(pa.binary()).to_pylist()]
+    framed = [f" {text} " for text in strings(texts)]
     bounds = bounds_of([len(text) for text in framed])
     codes = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32).copy()
     codes[is_space(codes)] = ord(" ")
@@ -164,4 +165,5 @@ def _features(texts: pa.Array) -> Iterator[tuple[float, np.ndarray, np.ndarray]]
         grams = ((grams ^ grams >> 15) + np.roll(codes, 1 - length)) * np.uint32(GOLDEN >> 32)
         grams[np.maximum(bounds[1:, None] - np.arange(1, length), bounds[:-1, None])] = END
         if length in CHARACTER_NGRAMS:
-            yield 1 / 3 / len(CHARACTER_NGRAMS), (grams >> 32 - BUCKET_BITS).astype(np.int64), bounds
+            rows = (grams >> 32 - BUCKET_BITS).astype(np.int64)
+            yield 1 / 3 / len(CHARACTER_NGRAMS), rows, bounds

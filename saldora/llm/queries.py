@@ -39,7 +39,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
     model = quality.fit_quality_model(docs, labels.where(f"not ({HELD_OUT})"))
     return quality.score_quality(docs, model).selectExpr(
-        "doc_id", f"{HELD_OUT} as held_out", "score", f"int(score >= {QUALITY_THRESHOLD}d) as predicted"
+        "doc_id",
+        f"{HELD_OUT} as held_out",
+        "score",
+        f"int(score >= {QUALITY_THRESHOLD}d) as predicted",
     )
 
 
@@ -52,25 +55,35 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "xxhash64(nvl(text, '')) as group",
     )
     return sharding.assign_shards(checkpoint_as_table(sized), shard_count=SHARD_COUNT).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' as law",
+        "shard",
+        "slot",
+        "int(null) as grown_shard",
     )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% takes from each document, with sources weighing 5, 2, 1, ..."""
-    sized = read_corpus(spark, data_dir).select("doc_id", "source", word_count("text").alias("size"))
+    sized = read_corpus(spark, data_dir).select(
+        "doc_id", "source", word_count("text").alias("size")
+    )
     planned = mixing.plan_mix(
         checkpoint_as_table(sized), SOURCE_WEIGHTS, budget=MIX_BUDGET, max_copies=MAX_COPIES
     )
     return planned.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies as taken", "source", "rate", "copies"
+        "doc_id", "size", "source_size", "target", "size * copies as taken", "source", "rate"
     )
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss text read back from the result."""
     examples = chat.join_segments(chat.chat_segments(turns))
-    read_back = examples.withColumns({"turns": chat.parse_turns("text"), "loss": chat.loss_text("segments")})
+    read_back = examples.withColumns(
+        {"turns": chat.parse_turns("text"), "loss": chat.loss_text("segments")}
+    )
     transcript = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
     return read_back.selectExpr(
         "conv_id",
@@ -94,7 +107,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1,024 tokens."""
     docs = read_corpus(spark, data_dir)
     pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_ID)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens")
+    digests = pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens"
+    )
     return packing.place_pieces(digests, SEQUENCE_LENGTH)
 
 

@@ -103,15 +103,17 @@ def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 class JointLikelihood:
-    """How likely pairs of sketches are, given their sets' sizes, as a function of the similarity."""
+    """How likely pairs of sketches are at each similarity, given the sizes of their sets."""
 
-    def __init__(self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray):
+    def __init__(
+        self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray
+    ):
         ahead, behind = np.count_nonzero(one > other, axis=1), np.count_nonzero(one < other, axis=1)
         self._counts = np.array([ahead, behind, one.shape[1] - ahead - behind])
         self._shares = np.array([size, other_size]) / (size + other_size)
 
     def estimate(self) -> np.ndarray:
-        """The most likely Jaccard similarity. The log-likelihood is concave, so bisection finds it."""
+        """The most likely Jaccard similarity, by bisection: the log-likelihood is concave."""
         width = self._shares.min(axis=0) / self._shares.max(axis=0) / 2
         similarity = width.copy()
         for _ in range(BISECTIONS):

@@ -52,7 +52,8 @@ def assign_shards(
     few groups. A null or negative size counts as 0, repeated rows each get a slot, ties fall by a
     hash, and existing ``shard`` and ``slot`` columns are replaced. No rows give no rows.
 
-    The three named columns are read several times, so they should be stored, not derived from texts.
+    The three named columns are read several times, so they should be stored, not derived from
+    texts.
     """
     if (capacity is None) == (shard_count is None) or (capacity or shard_count or 0) < 1:
         raise ValueError("give either a positive capacity or a positive shard_count")
@@ -63,10 +64,11 @@ def assign_shards(
         F.greatest(column(size_column).cast("long"), F.lit(0)).alias("size"),
     )
     spare_bits = f"greatest(length(bin(size)) - {SIZE_BITS}, 0)"
+    rounded_up = F.expr(f"shiftleft(shiftright(size - 1, {spare_bits}) + 1, {spare_bits})")
     groups = checkpoint_as_table(
         items.groupBy("group")
         .agg(F.expr("greatest(sum(size), 1) as size"))
-        .selectExpr("group", f"shiftleft(shiftright(size - 1, {spare_bits}) + 1, {spare_bits}) as size")
+        .withColumn("size", rounded_up)
     )
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
     plan = best_fit_decreasing(histogram, capacity or least_capacity(histogram, shard_count))
@@ -117,13 +119,17 @@ def least_capacity(histogram: Histogram, shard_count: int) -> int:
 
 
 def _follow(plan: Sequence[Run], ranked: DataFrame) -> DataFrame:
-    """Each group's shard, from its rank among the groups of its size."""
+    """Each group's shard, from its rank among the groups of its size.
+
+    A run ends a size or more than halves a shard's room, so the plan is small enough to broadcast.
+    """
     runs = ranked.sparkSession.sparkContext.broadcast(np.array(plan, np.int64).reshape(-1, 3))
 
     def look_up(batch: pa.RecordBatch):
         sizes, counts, shards = runs.value.T
         firsts = bounds_of(counts)
-        places = firsts[np.searchsorted(-sizes, -batch["size"].to_numpy())] + batch["rank"].to_numpy()
+        first_of_size = firsts[np.searchsorted(-sizes, -batch["size"].to_numpy())]
+        places = first_of_size + batch["rank"].to_numpy()
         return batch["group"], shards[np.searchsorted(firsts, places, "right") - 1].astype(np.int32)
 
     return map_batches(ranked, look_up, "group bigint, shard int")

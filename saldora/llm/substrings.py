@@ -99,7 +99,9 @@ def remove_repeated_passages(
 
     def by(key: str, table: DataFrame, function: Callable, ddl: str) -> DataFrame:
         arrow = arrow_schema(ddl)
-        return table.groupBy(key).applyInArrow(lambda got: pa.table(function(got), schema=arrow), ddl)
+        return table.groupBy(key).applyInArrow(
+            lambda got: pa.table(function(got), schema=arrow), ddl
+        )
 
     anchors = by("block", blocks, lambda texts: _Block(search, texts).distinct_anchors(), ANCHORS)
     shared = by("bucket", anchors, _shared_anchors, ANCHORS)
@@ -169,7 +171,7 @@ class _Block:
         return [pa.concat_arrays([c, pa.array([v], c.type)]) for c, v in zip(claimed, note)]
 
     def cut(self, verdicts: pa.Table) -> list:
-        """Remove the windows whose claim was lost, and the echoes of those or of other documents."""
+        """Remove the lost windows, their echoes, and the echoes of other documents."""
         lost, _ = from_blobs(verdicts.filter(~pc.field("are_echoes"))["starts"], np.uint32)
         echoes, _ = from_blobs(verdicts.filter(pc.field("are_echoes"))["starts"], np.uint32)
         echo, origin = echoes.reshape(-1, 2).T

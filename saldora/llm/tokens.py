@@ -43,7 +43,7 @@ class Encoder:
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, with no special tokens added, and each text's bounds. Null is empty."""
+        """All ids end to end, no special tokens added, and each text's bounds. Null is empty."""
         data, offsets = from_blobs(texts, np.uint8)
         cuts = _boundaries(data, offsets) if self._may_cut else np.unique(offsets)
         stretches = to_blobs(data, cuts).dictionary_encode()
@@ -56,7 +56,8 @@ class Encoder:
     def _look_up(self, distinct: np.ndarray) -> pa.Array:
         """The packed ids of each stretch.
 
-        A full memory forgets its newer half: common stretches are met early, so most of that is rare.
+        A full memory forgets its newer half: common stretches are met early, so most of that is
+        rare.
         """
         found = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         new = np.flatnonzero(np.equal(found, None))
@@ -69,12 +70,13 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
     def _encode_anew(self, stretch: bytes) -> bytes:
-        """A single word goes straight to the model, which spares two thirds of the library's work."""
+        """A single word goes straight to the model, which is about three times as fast."""
         if self._may_cut and _ONE_WORD.fullmatch(stretch):
             spelled = stretch.decode("latin-1").translate(_BYTE_CHARACTERS)
             ids = [token.id for token in self._model.tokenize(spelled)]
         else:
-            ids = self._tokenizer.encode(stretch.decode(errors="replace"), add_special_tokens=False).ids
+            text = stretch.decode(errors="replace")
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
 
@@ -92,7 +94,8 @@ def _splits_like_byte_level_bpe(definition: dict) -> bool:
         content = np.frombuffer(token["content"].encode(), np.uint8)
         in_context = token["lstrip"] or token["rstrip"] or token["single_word"]
         could_be_in_word = token["content"].strip().isalpha() or token["content"].isspace()
-        return not (in_context or could_be_in_word) and len(_boundaries(content, [0, len(content)])) == 2
+        would_be_cut = len(_boundaries(content, [0, len(content)])) > 2
+        return not (in_context or could_be_in_word or would_be_cut)
 
     return (
         definition["normalizer"] is None

@@ -36,15 +36,15 @@ def is_finite_vector(vector: Column | str) -> Column:
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, element: str) -> DataFrame:
     """The ``id`` and ``vector`` of the rows that have an id and a finite vector."""
-    return rows.where(column(id_column).isNotNull() & is_finite_vector(column(vector_column))).select(
-        column(id_column).cast("long").alias("id"),
-        column(vector_column).cast(f"array<{element}>").alias("vector"),
+    ids, vectors = column(id_column), column(vector_column)
+    return rows.where(ids.isNotNull() & is_finite_vector(vectors)).select(
+        ids.cast("long").alias("id"), vectors.cast(f"array<{element}>").alias("vector")
     )
 
 
 @dataclass(frozen=True)
 class Survey:
-    """The ``vectors`` of the commonest length, their ``count``, and a bounded ``sample`` of them."""
+    """The ``vectors`` of the commonest length, their ``count``, and a bounded ``sample``."""
 
     vectors: DataFrame
     count: int
@@ -75,7 +75,7 @@ def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's k-means over the distinct rows of ``sample``, of which there may be fewer than asked."""
+    """Lloyd's k-means over the distinct rows of ``sample``, which may be fewer than ``count``."""
     points = np.unique(sample, axis=0)
     centroids = np.random.default_rng(0).permutation(points)[:count]
     for _ in range(LLOYD_ROUNDS):
@@ -88,7 +88,7 @@ def fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
 
 def least(costs: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The positions of the ``k`` least costs, in order; ties go to the smaller id."""
-    close = np.flatnonzero(costs <= np.partition(costs, k)[k]) if len(costs) > k else np.arange(len(costs))
+    close = np.flatnonzero(costs <= (np.partition(costs, k)[k] if len(costs) > k else np.inf))
     return close[np.lexsort((ids[close], costs[close]))[:k]]
 
 
@@ -103,7 +103,9 @@ class Segment:
 
     def __init__(self, entries: pa.Table):
         entries = entries.sort_by([("cell", "ascending"), ("radius", "ascending")])
-        self.ids, self._cells, self.radii = (entries[c].to_numpy() for c in ("id", "cell", "radius"))
+        self.ids, self._cells, self.radii = (
+            entries[c].to_numpy() for c in ("id", "cell", "radius")
+        )
         self.vectors = matrix(entries["vector"])
 
     def bounds(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +127,7 @@ class Probe:
 
 @dataclass(frozen=True)
 class CellStore:
-    """Stored ``entries``: each row's id and vector, its cell, and its radius from the cell's centre."""
+    """Stored ``entries``: each row's id, vector, cell, and radius from the cell's centre."""
 
     entries: DataFrame
     dimensions: int
@@ -157,8 +159,8 @@ class CellStore:
     ) -> DataFrame:
         """``query_id``, ``vec_id`` and ``score`` of the best entries in each tile.
 
-        ``route`` lists the cells for a query. ``scan`` gets those of one segment, in the same order,
-        and returns ids and scores.
+        ``route`` lists the cells for a query. ``scan`` gets those of one segment, in the same
+        order, and returns ids and scores.
         """
         score_type = self.entries.schema["vector"].dataType.elementType.simpleString()
         if "bar" not in queries.columns:
@@ -184,7 +186,8 @@ class CellStore:
         return map_tiles(tiled, answer, f"query_id bigint, vec_id bigint, score {score_type}")
 
     def _probes(self, queries: DataFrame, route: Callable, score_type: str) -> DataFrame:
-        ddl = f"id bigint, vector array<{score_type}>, bar {score_type}, group bigint, cells array<int>"
+        query_fields = f"id bigint, vector array<{score_type}>, bar {score_type}"
+        ddl = f"{query_fields}, group bigint, cells array<int>"
         schema, width = arrow_schema(ddl), self.cells_per_segment
         ship_library(queries.sparkSession)
 
@@ -194,7 +197,9 @@ class CellStore:
                     cells = route(probe)
                     cells = cells[np.argsort(cells // width, kind="stable")]
                     starts = np.flatnonzero(run_starts(cells // width))
-                    lists = pa.ListArray.from_arrays(np.append(starts, len(cells)), cells.astype(np.int32))
+                    lists = pa.ListArray.from_arrays(
+                        np.append(starts, len(cells)), cells.astype(np.int32)
+                    )
                     asking = batch.take(np.full(len(starts), row)).columns
                     yield pa.record_batch([*asking, cells[starts] // width, lists], schema=schema)
 

@@ -12,7 +12,9 @@ DOCS = "doc_id bigint, text string"
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ta", "ré", "ßo", "vi", "dor", "pen", "ush"]
 
 # Names that the operators use for their own columns, and two that need quoting.
-CLASHING = ["row", "id", "group", "lane", "count", "rank", "block", "version", "name", "a.b", "c `d"]
+CLASHING = [
+    "row", "id", "group", "lane", "count", "rank", "block", "version", "name", "a.b", "c `d"
+]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -44,4 +46,6 @@ def keeps_clashing_columns(found) -> bool:
 
 
 def runs_python(rows) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+    )

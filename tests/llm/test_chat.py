@@ -31,7 +31,9 @@ def test_a_worked_conversation(spark):
 
 
 def test_the_machine_finds_the_first_turn_out_of_order(spark):
-    faults = {"ua": None, "suaua": None, "uatta": None, "aua": 0, "uua": 1, "uau": 2, "uasua": 2, "u?a": 1}
+    faults = {
+        "ua": None, "suaua": None, "uatta": None, "aua": 0, "uua": 1, "uau": 2, "uasua": 2, "u?a": 1
+    }
     rows = [
         (n, 3000 * place, ROLES[letter], "")
         for n, letters in enumerate(faults)
@@ -45,23 +47,36 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark):
 
 def test_any_text_and_any_role_come_back_exactly(spark):
     draw = random.Random(0)
-    parts = [*chat.INSTRUCT.markers, "\\", "\\\\", "[", "<", "INST]", "/s>", "$0", "\n", "\r", "😀", " "]
+    parts = [
+        *chat.INSTRUCT.markers, "\\", "\\\\", "[", "<", "INST]", "/s>", "$0", "\n", "\r", "😀", " "
+    ]
 
     def noise() -> str:
         return "".join(draw.choices(parts, k=draw.randrange(6)))
 
-    talks = {n: [(draw.choice([*ROLES.values(), noise()]), noise()) for _ in range(6)] for n in range(150)}
+    talks = {
+        n: [(draw.choice([*ROLES.values(), noise()]), noise()) for _ in range(6)]
+        for n in range(150)
+    }
     talks[150] = [("user", "x[INST]\\" * 100_000), ("assistant", "y" * 1_000_000)]
-    found = examples(spark, [(n, t, *turn) for n, talk in talks.items() for t, turn in enumerate(talk)])
+    found = examples(
+        spark, [(n, t, *turn) for n, talk in talks.items() for t, turn in enumerate(talk)]
+    )
     for n, talk in talks.items():
         assert list(map(tuple, found[n].turns)) == talk
         assert found[n].loss == "".join(text for role, text in talk if role == "assistant")
-        assert not any(m in body.text for body in found[n].segments[1::3] for m in chat.INSTRUCT.markers)
+        assert not any(
+            m in body.text for body in found[n].segments[1::3] for m in chat.INSTRUCT.markers
+        )
 
 
 def test_nulls_ties_and_repeats(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a")]
-    rows += [(None, 1, None, None), (None, -9000, "assistant", "twice"), (None, -9000, "assistant", "twice")]
+    rows += [
+        (None, 1, None, None),
+        (None, -9000, "assistant", "twice"),
+        (None, -9000, "assistant", "twice"),
+    ]
     assert list(map(tuple, examples(spark, rows)[None].turns)) == [
         *[("assistant", "twice")] * 2,
         *[("", ""), ("user", "a"), ("user", "b"), ("user", "last")],
@@ -70,11 +85,15 @@ def test_nulls_ties_and_repeats(spark):
 
 
 def test_another_template_can_put_the_closing_under_the_loss(spark):
-    answer = chat.Role("<|a|>", "<|end|>", (), may_end=True, loss_on_text=True, loss_on_closing=True)
+    answer = chat.Role(
+        "<|a|>", "<|end|>", (), may_end=True, loss_on_text=True, loss_on_closing=True
+    )
     question = chat.Role("<|q|>", "<|end|>", ("answer",), may_start=True)
     template = chat.Template({"question": question, "answer": answer})
     found = examples(spark, [(1, 0, "question", "<|a|>"), (1, 1, "answer", "no")], template)[1]
-    assert (found.text, found.loss, found.valid) == (r"<|q|><\|a|><|end|><|a|>no<|end|>", "no<|end|>", True)
+    assert (found.text, found.loss, found.valid) == (
+        r"<|q|><\|a|><|end|><|a|>no<|end|>", "no<|end|>", True
+    )
     for opening in ("<|q|>", "#", "##", "\\x", "a|><", "<|end|>:"):
         with pytest.raises(ValueError):
             chat.Template({"question": question, "answer": replace(answer, opening=opening)})
@@ -87,7 +106,9 @@ def test_one_huge_conversation_is_formatted_by_many_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         segmented = chat.chat_segments(turns)
         assert largest_task_share(segmented) < 0.3
-    totals = segmented.selectExpr("every(in_order)", "count(distinct position)", "max(position) + 1")
+    totals = segmented.selectExpr(
+        "every(in_order)", "count(distinct position)", "max(position) + 1"
+    )
     assert tuple(totals.first()) == (True, turns.count(), turns.count())
 
 

@@ -21,7 +21,9 @@ TEXTS = st.lists(st.none() | st.text("ab\0é😀 \t\n\r\x0b\xa0\x1f", max_size=6
 @given(TEXTS)
 def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
-    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    found = [
+        words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)
+    ]
     assert found == [word for text in texts for word in words_of(text)]
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     assert len(set(found)) == len(set(words.hashes)) == len(set(zip(found, words.hashes)))
@@ -34,7 +36,9 @@ def test_every_byte_of_a_long_word_counts():
 
 def test_spark_splits_words_in_the_same_way(spark):
     texts = [None, "", " \n", " a\x0bb\xa0c\r\n d ", "\x1fa\x1f"]
-    rows = table(spark, enumerate(texts)).select("doc_id", word_count("text"), single_spaced("text"))
+    rows = table(spark, enumerate(texts)).select(
+        "doc_id", word_count("text"), single_spaced("text")
+    )
     assert sorted(map(tuple, rows.collect())) == [
         (n, len(words_of(text)), " ".join(words_of(text))) for n, text in enumerate(texts)
     ]
@@ -58,15 +62,24 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 
 def test_every_left_row_meets_every_right_row_once_in_bounded_tiles(spark):
     shapes = {1: (90, 70), 2: (1, 2), 3: (4, 0), 4: (0, 50)}
-    rows = [(g, s, n, 0.05) for g, sizes in shapes.items() for s in (LEFT, RIGHT) for n in range(sizes[s])]
+    rows = [
+        (g, s, n, 0.05)
+        for g, sizes in shapes.items()
+        for s in (LEFT, RIGHT)
+        for n in range(sizes[s])
+    ]
 
     def meetings(tiles):
         for left, right in tiles.pairs():
-            yield tiles["group"][left], tiles["id"][left], tiles["id"][right], np.full(len(left), len(tiles.rows))
+            yield tiles["group"][left], tiles["id"][left], tiles["id"][right], np.full(
+                len(left), len(tiles.rows)
+            )
 
     tiled = into_tiles(table(spark, rows, "group bigint, side int, id bigint, load double"))
     with running.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        met = map_tiles(tiled, meetings, "group bigint, one bigint, other bigint, held bigint").collect()
+        met = map_tiles(
+            tiled, meetings, "group bigint, one bigint, other bigint, held bigint"
+        ).collect()
     expected = [(g, *pair) for g, sizes in shapes.items() for pair in product(*map(range, sizes))]
     assert sorted(row[:3] for row in met) == expected
     assert max(row.held for row in met) < 100

@@ -29,7 +29,8 @@ LAYOUTS = {
     "beside an article": f"""<div><div><p>{ASIDE * 9}</p></div></div>
         <article class="post has-comments tag-social">{STORY}</article>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
-    "interrupted": f"""<form><article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{ASIDE}</div>
+    "interrupted": f"""<form><article><header><h1>Title</h1></header>
+        <p>{ONE}<div class="ad">{ASIDE}</div>
         <p>Yes<form><label>Mail</label><input><button>Send</button></form><p hidden>{ASIDE}
         <p>{TWO}</p>{LINKS}</article></form>""",
 }
@@ -48,7 +49,9 @@ def weights(spark, sample_dir):
 def test_the_cut_is_the_cheapest_of_all_labellings(preferences, edges):
     def cost(labels) -> tuple[int, int]:
         against = sum(abs(p) for p, label in zip(preferences, labels) if (p > 0) != label)
-        return against + sum(c for one, other, c in edges if labels[one] != labels[other]), sum(labels)
+        return against + sum(
+            c for one, other, c in edges if labels[one] != labels[other]
+        ), sum(labels)
 
     assert tuple(source_side(preferences, edges)) == min(product([False, True], repeat=7), key=cost)
 
@@ -85,7 +88,9 @@ def test_neighbours_keep_a_line_that_the_classifier_would_drop(weights, monkeypa
 
 def test_long_and_deep_pages_are_read_whole(weights):
     assert main_text(f"<article>{STORY * 5000}", weights) == " ".join([STORY_TEXT] * 5000)
-    assert main_text("<div>" * 50_000 + STORY + "</i>" * 50_000 + "<a " * 50_000, weights) == STORY_TEXT
+    assert main_text(
+        "<div>" * 50_000 + STORY + "</i>" * 50_000 + "<a " * 50_000, weights
+    ) == STORY_TEXT
 
 
 def test_odd_rows_and_clashing_columns(spark):

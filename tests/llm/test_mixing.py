@@ -1,4 +1,4 @@
-"""Entropy balancing: the rates meet the targets, are exponential in size, and round to near them."""
+"""Entropy balancing: rates meet the targets, are exponential in size, and round to near them."""
 
 import math
 from collections import Counter, defaultdict
@@ -69,12 +69,16 @@ def test_odd_rows_and_clashing_columns(planned):
     assert len({row.copies for row in found if row.doc_id == 3004}) == 1
     taken = take_copies(planned)
     assert "rate" not in taken.columns
-    assert Counter(r.doc_id for r in taken.collect()) == Counter(r.doc_id for r in found for _ in range(r.copies))
+    assert Counter(r.doc_id for r in taken.collect()) == Counter(
+        r.doc_id for r in found for _ in range(r.copies)
+    )
 
 
 def test_a_rerun_on_other_partitions_agrees(spark, planned):
     again = plan_mix(table(spark, ROWS[::-1], SIZED, 7), WEIGHTS, budget=0.3, max_copies=3)
-    assert Counter(again.select("doc_id", "copies").collect()) == Counter(planned.select("doc_id", "copies").collect())
+    assert Counter(again.select("doc_id", "copies").collect()) == Counter(
+        planned.select("doc_id", "copies").collect()
+    )
 
 
 def test_no_rows_give_an_empty_mix(spark):

@@ -50,7 +50,9 @@ def test_sketches_merge_and_do_not_depend_on_their_batch():
     assert (sketches(range(3))[0] == one).all()
 
 
-@pytest.mark.parametrize(("size", "other_size", "common"), [(90, 90, 80), (900, 300, 200), (5, 5, 0)])
+@pytest.mark.parametrize(
+    ("size", "other_size", "common"), [(90, 90, 80), (900, 300, 200), (5, 5, 0)]
+)
 def test_the_estimate_is_close_and_tighter_than_counting_equal_registers(size, other_size, common):
     starts = range(0, 300 * 2000, 2000)
     one = sketches(*(range(s, s + size) for s in starts))
@@ -92,4 +94,6 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_sample_matches_its_statement(spark, sample_dir):
-    assert_matches_sql(near_duplicate_components(spark, sample_dir), sample_dir, "near_duplicate_components")
+    assert_matches_sql(
+        near_duplicate_components(spark, sample_dir), sample_dir, "near_duplicate_components"
+    )

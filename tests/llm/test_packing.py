@@ -44,7 +44,9 @@ def test_remembered_stretches_give_the_ids_of_whole_texts(name, monkeypatch):
     for size in (0, 500, 500, 3, 2000):
         texts = [None, "", *("".join(draw.choices(FRAGMENTS, k=20)) for _ in range(size))]
         ids, bounds = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(tokenizer, t) for t in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
+            ids_of(tokenizer, t) for t in texts
+        ]
 
 
 def test_column_generation_beats_greedy_filling():
@@ -71,12 +73,24 @@ def test_a_plan_holds_every_piece_once(demand):
 
 @pytest.mark.parametrize("length", [64, 5000])
 def test_documents_come_back_from_their_sequences(spark, length):
-    rows = [(n, made_up_text(n * 7 % 90, n)) for n in range(200)] + [(n, "the same") for n in range(200, 400)]
-    rows += [(400, None), (401, ""), (None, "no id"), (402, made_up_text(20_000, 0)), *[(403, "twice")] * 2]
-    pieces = token_pieces(with_clashing_columns(table(spark, rows), "start"), tokenizer_file(), length, 9)
+    rows = [(n, made_up_text(n * 7 % 90, n)) for n in range(200)] + [
+        (n, "the same") for n in range(200, 400)
+    ]
+    rows += [
+        (400, None),
+        (401, ""),
+        (None, "no id"),
+        (402, made_up_text(20_000, 0)),
+        *[(403, "twice")] * 2,
+    ]
+    pieces = token_pieces(
+        with_clashing_columns(table(spark, rows), "start"), tokenizer_file(), length, 9
+    )
     placed = place_pieces(with_clashing_columns(pieces, "units", "Offset"), length)
     assert keeps_clashing_columns(found := placed.collect())
-    assert max(fills(found)) <= length and len(fills(found)) <= 1.02 * sum(fills(found)) / length + 1
+    assert max(
+        fills(found)
+    ) <= length and len(fills(found)) <= 1.02 * sum(fills(found)) / length + 1
 
     parts = defaultdict(list)
     for row in assemble_sequences(placed, length, pad_id=70_000).collect():
@@ -107,4 +121,6 @@ def test_the_sample_is_packed_with_little_padding(spark, sample_dir):
             expected.append((row.doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
     found = packed_pieces(spark, sample_dir).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
-    assert max(fills(found)) == 1024 and len(fills(found)) <= math.ceil(1.01 * sum(fills(found)) / 1024)
+    assert max(fills(found)) == 1024 and len(fills(found)) <= math.ceil(
+        1.01 * sum(fills(found)) / 1024
+    )

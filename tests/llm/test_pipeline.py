@@ -51,7 +51,9 @@ def test_all_stages_but_the_last_keep_the_columns(after):
 def test_junk_goes_and_good_documents_stay(spark, sample_dir, after):
     dropped = after["input"].join(after["quality"], "doc_id", "left_anti")
     assert [row.doc_id for row in added_rows(dropped)] == [JUNK]
-    assert dropped.join(read_corpus(spark, sample_dir, "labels").where("quality = 1"), "doc_id").isEmpty()
+    assert dropped.join(
+        read_corpus(spark, sample_dir, "labels").where("quality = 1"), "doc_id"
+    ).isEmpty()
 
 
 def test_copies_go(after):
@@ -67,14 +69,18 @@ def test_the_quoted_passage_is_cut(after, added):
 
 def test_the_mix_has_half_as_many_words_again(after):
     before, mixed = (
-        sum(len(words_of(row.text)) for row in after[name].collect()) for name in ("substring_dedup", "mixing")
+        sum(
+            len(words_of(row.text)) for row in after[name].collect()
+        ) for name in ("substring_dedup", "mixing")
     )
     assert mixed == pytest.approx(1.5 * before, rel=0.01)
 
 
 def test_every_row_of_the_mix_is_packed(after):
     sequences = after["packing"].collect()
-    begun = Counter(n for row in sequences for n, start in zip(row.doc_ids, row.starts) if start == 0)
+    begun = Counter(
+        n for row in sequences for n, start in zip(row.doc_ids, row.starts) if start == 0
+    )
     assert begun == Counter(row.doc_id for row in after["mixing"].collect())
     assert sum(row.n_tokens for row in sequences) > 0.98 * 1024 * len(sequences)
 

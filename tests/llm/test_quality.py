@@ -52,7 +52,9 @@ def test_odd_rows_and_clashing_columns_are_scored_and_kept(spark, model):
     assert score_quality(table(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("docs", [[], [(1, "longer than the sample may be")]], ids=["none", "too long"])
+@pytest.mark.parametrize(
+    "docs", [[], [(1, "longer than the sample may be")]], ids=["none", "too long"]
+)
 def test_without_examples_everything_is_even(spark, docs):
     blank = fit_quality_model(table(spark, docs), table(spark, [(1, 0)], LABELS), max_bytes=10)
     assert blank.scores(pa.array(["any text", None])).tolist() == [0.5, 0.5]

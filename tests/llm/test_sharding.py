@@ -95,5 +95,7 @@ def test_the_sample_fills_forty_even_shards(spark, sample_dir):
     found = document_shards(spark, sample_dir).collect()
     sizes = loads(found)
     assert len(sizes) == 40 and max(sizes) < 1.02 * min(sizes)
-    assert {row.doc_id: row.size for row in found} == {n: len(t.encode()) + 16 for n, t in texts.items()}
+    assert {row.doc_id: row.size for row in found} == {
+        n: len(t.encode()) + 16 for n, t in texts.items()
+    }
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))

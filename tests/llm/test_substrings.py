@@ -27,16 +27,24 @@ def by_every_window(rows, window: int) -> Counter:
             owners.setdefault(tuple(words[start : start + window]), order)
     results = Counter()
     for doc_id, order, words in docs:
-        lost = [s for s in range(len(words) - window + 1) if owners[tuple(words[s : s + window])] < order]
+        lost = [
+            s
+            for s in range(len(words) - window + 1)
+            if owners[tuple(words[s : s + window])] < order
+        ]
         removed = frozenset(place for start in lost for place in range(start, start + window))
-        results[doc_id, len(words), removed, tuple(w for p, w in enumerate(words) if p not in removed)] += 1
+        results[
+            doc_id, len(words), removed, tuple(w for p, w in enumerate(words) if p not in removed)
+        ] += 1
     return results
 
 
 def summary(found) -> Counter:
     results = Counter()
     for row in found:
-        removed = frozenset(p for first, words in row.removed_spans for p in range(first, first + words))
+        removed = frozenset(
+            p for first, words in row.removed_spans for p in range(first, first + words)
+        )
         assert row.n_removed == len(removed)
         results[row.doc_id, row.n_words, removed, tuple(words_of(row.text))] += 1
     return results
@@ -53,7 +61,10 @@ def test_a_passage_is_found_at_every_shift_and_one_word_less_is_not(spark, windo
     for seed in range(300):
         passage = made_up_words(window - seed % 3 + 1, seed)
         for copy in range(2):
-            before, after = (made_up_words(draw.choice([0, draw.randrange(40)]), f"{seed}{copy}{s}") for s in "ba")
+            before, after = (
+                made_up_words(draw.choice([0, draw.randrange(40)]), f"{seed}{copy}{s}")
+                for s in "ba"
+            )
             texts.append(" ".join(before + passage + after))
     texts += [" ".join(draw.choices("ab", weights=[9, 1], k=90)) for _ in range(40)]
     draw.shuffle(texts)
@@ -86,7 +97,9 @@ def test_all_that_is_not_cut_stays_as_it_was(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_cut(spark, rows):
-    assert summary(remove_repeated_passages(table(spark, rows)).collect()) == by_every_window(rows, 50)
+    assert summary(
+        remove_repeated_passages(table(spark, rows)).collect()
+    ) == by_every_window(rows, 50)
 
 
 def test_the_sample_matches_its_statement(spark, sample_dir):

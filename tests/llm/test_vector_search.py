@@ -20,7 +20,9 @@ UNUSABLE = [None, [], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0,
 def clustered(count: int) -> np.ndarray:
     """Whole numbers round twenty centres; every third row is the same vector."""
     random = np.random.default_rng(0)
-    vectors = random.normal(0, 60, (20, 8))[random.integers(20, size=count)] + random.normal(0, 3, (count, 8))
+    vectors = random.normal(0, 60, (20, 8))[
+        random.integers(20, size=count)
+    ] + random.normal(0, 3, (count, 8))
     vectors[::3] = vectors[0]
     return vectors.round()
 
@@ -46,7 +48,9 @@ def lists(found) -> dict[int, list[tuple]]:
 
 
 def recall(found, expected) -> float:
-    return np.mean([len(set(found[query]) & set(best)) / len(best) for query, best in expected.items()])
+    return np.mean(
+        [len(set(found[query]) & set(best)) / len(best) for query, best in expected.items()]
+    )
 
 
 @pytest.fixture
@@ -66,7 +70,9 @@ def test_the_multi_index_finds_the_neighbours_in_a_part_of_the_rows(spark, small
     vectors = clustered(3000)
     rows = table(spark, enumerate(vectors.tolist()), REALS)
     index = MultiIndex.build(rows, sample_rows=800)
-    found, expected = lists(index.search(rows.where("vec_id % 20 = 0"))), brute_force(vectors, distances, 20)
+    found, expected = lists(
+        index.search(rows.where("vec_id % 20 = 0"))
+    ), brute_force(vectors, distances, 20)
     assert index.cell_sizes.sum() == 3000 and index.list_length < 1500
     assert recall(found, expected) >= 0.95 and found[60] == expected[60]
 
@@ -79,7 +85,9 @@ def test_the_pivot_index_is_exact_and_prunes(spark, small_tiles):
     found = lists(index.search(rows.where("vec_id % 20 = 0")))
     assert found == {query: [(n, -cost) for n, cost in best] for query, best in expected.items()}
     cells = np.flatnonzero(index.annuli.sizes)
-    assert np.mean([index.annuli.bounds(vectors[q], cells)[2] < best[-1][1] for q, best in found.items()]) > 0.3
+    assert np.mean(
+        [index.annuli.bounds(vectors[q], cells)[2] < best[-1][1] for q, best in found.items()]
+    ) > 0.3
 
 
 @pytest.mark.parametrize(
@@ -99,7 +107,9 @@ def test_the_pivot_index_is_exact_and_prunes(spark, small_tiles):
 def test_odd_vectors_ties_repeats_and_few_candidates(spark, kind, expected):
     usable = [(0, [0.0, 0.0]), (1, [3.0, 0.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [3.0, -4.0])]
     odd = [(None, [3.0, 0.0]), *enumerate(UNUSABLE, start=-10)]
-    rows = with_clashing_columns(table(spark, usable + odd, REALS), "vector", "cell", "score", "bar")
+    rows = with_clashing_columns(
+        table(spark, usable + odd, REALS), "vector", "cell", "score", "bar"
+    )
     assert lists(kind.build(rows).search(rows.where("nvl(vec_id, 0) != 3"))) == expected
 
 
@@ -118,8 +128,12 @@ def test_scores_beyond_64_bits_are_refused(spark):
 
 
 def test_recall_on_the_sample(spark, sample_dir):
-    vectors = np.array([row.embedding for row in sorted(read_corpus(spark, sample_dir, "embeddings").collect())])
-    assert recall(lists(nearest_neighbours(spark, sample_dir)), brute_force(vectors, distances, 100)) >= 0.9
+    vectors = np.array(
+        [row.embedding for row in sorted(read_corpus(spark, sample_dir, "embeddings").collect())]
+    )
+    assert recall(
+        lists(nearest_neighbours(spark, sample_dir)), brute_force(vectors, distances, 100)
+    ) >= 0.9
 
 
 def test_the_sample_matches_its_statement(spark, sample_dir):
