@@ -47,7 +47,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage of 50 words or more to its first document; drop those that lose all words."""
+    """Leave each passage of 50 words or more to its first document; drop those left empty."""
     cut = remove_repeated_passages(
         docs.select(carried(docs, without=["text"]), "doc_id", "text"), PASSAGE_WORDS
     )
@@ -83,7 +83,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to the dataset's documents, writing each result as Parquet."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = checkpoint_as_table(stage(spark, docs, sf_dir))
