@@ -13,7 +13,7 @@ from saldora.sources.feeds import REGULAR_FEEDS, Feed
 
 
 def validate_files(files: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS) -> DataFrame:
-    """The verdicts of ``check_files``, with each file's ``digest`` and whether it was ``resent``."""
+    """The verdicts of ``check_files``, with each file's ``digest`` and ``resent`` flag."""
     return flag_resent(checkpoint(check_files(file_lines(with_digest(files)), feeds)))
 
 

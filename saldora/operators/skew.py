@@ -100,7 +100,7 @@ class Lanes:
     def join(
         self, rows: DataFrame, lookup: DataFrame, key: list[str], how: str, by: Sequence[str] = ()
     ) -> DataFrame:
-        """Join the scattered ``rows`` to the replicated ``lookup``; a plain join if no key is hot."""
+        """Join the scattered ``rows`` to the replicated ``lookup``, or plainly if no key is hot."""
         if not self.by_key_hash:
             return rows.join(lookup, key, how)
         scattered, replicated = self.scatter(rows, key, by), self.replicate(lookup, key)
@@ -143,10 +143,10 @@ def counted_join(
 ) -> tuple[DataFrame, KeyCounts]:
     """``many_to_many_join``, and the counts of its result, which spare later steps their own pass.
 
-    Each side is read once for its keys and once for the join, which is a plain one if no key is hot.
-    Otherwise each side is scattered over its own lanes and replicated to the other's, so every pair
-    of rows meets exactly once. A key that is hot on the right has matches, so a left row that was
-    replicated to an empty lane is dropped there.
+    Each side is read once for its keys and once for the join, which is a plain one if no key is
+    hot. Otherwise each side is scattered over its own lanes and replicated to the other's, so every
+    pair of rows meets exactly once. A key that is hot on the right has matches, so a left row that
+    was replicated to an empty lane is dropped there.
     """
     right = right.dropna(subset=key)
     left_counts, right_counts = side_by_side(

@@ -119,14 +119,16 @@ def join_known(
 ) -> DataFrame:
     """Like the two left joins above, but facts whose key has no version at all are left out.
 
-    One join answers both questions. Each key comes with its versions in ``months``, which must cover
-    the facts; it has one per start date, so the calendar bounds their number.
+    One join answers both questions. Each key comes with its versions in ``months``, which must
+    cover the facts; it has one per start date, so the calendar bounds their number.
     """
     attributes = [name for name in versions.columns if name not in (key, *VALIDITY)]
     span = Period(min(months, default=date.max), max(months, default=date.min)).whole_months()
     relevant = f"valid_from <= date'{span.last}' and valid_to >= date'{span.first}'"
     version = f"struct({', '.join([*VALIDITY, *attributes])})"
-    per_key = versions.groupBy(key).agg(F.expr(f"collect_list(if({relevant}, {version}, null)) as _all"))
+    per_key = versions.groupBy(key).agg(
+        F.expr(f"collect_list(if({relevant}, {version}, null)) as _all")
+    )
     in_force = f"filter(_all, v -> {day} between v.valid_from and v.valid_to)"
     chosen = f"array_max({in_force})" if only_latest else f"explode_outer({in_force})"
     return (

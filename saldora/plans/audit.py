@@ -50,7 +50,7 @@ class LoadRun:
         return cls(warehouse, feed, last_id if warehouse.folders(LOAD_LOG) else F.lit(0))
 
     def stage_log(self, files: DataFrame) -> Change:
-        """Log a row per file, from its ``place`` in the run and whatever columns of the log it has."""
+        """Log a row per file, from its ``place`` in the run and the log columns that it has."""
         stamps = {
             "id": F.coalesce(self.last_id, F.lit(0)) + F.col("place"),
             "run_id": F.lit(self.run_id),
@@ -126,7 +126,7 @@ def stage_logged_days(
 def publish_with_list(
     warehouse: Warehouse, changes: Sequence[Change], table: Table, changed: DataFrame
 ) -> DataFrame:
-    """Publish ``changes`` together with the whole list of what they change, and return that list."""
+    """Publish ``changes`` with the whole list of what they change, and return that list."""
     listed = warehouse.stage_append(table, changed.withColumn(LISTED_AT.name, now()))
     warehouse.publish(*changes, listed)
     return warehouse.read_staged(listed).drop(LISTED_AT.name)

@@ -98,7 +98,7 @@ def close_month(warehouse: Warehouse, month: date) -> None:
 
 
 def continue_month(warehouse: Warehouse, month: date) -> None:
-    """Add a month to the turnover and balance marts, from the stored closing of the month before."""
+    """Add a month to the turnover and balance marts, from the stored closing before it."""
     period = Period.month(month)
     *steps, _ = closing_steps(warehouse, period, from_snapshot=False)
     run_steps(warehouse, f"continue {period}", steps, MART_SOURCES)

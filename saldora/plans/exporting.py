@@ -64,7 +64,9 @@ def stage_form101_import(warehouse: Warehouse, path: str) -> list[Change]:
     with load_run(warehouse, FORM101_COPY.name) as run:
         lines = checkpoint(whole_file_lines(warehouse.spark, feeds.FORM101_COPY, path))
         verdicts = check_files(lines, [feeds.FORM101_COPY])
-        files, fault = verdicts.selectExpr("count(*)", "min(file_name || ': ' || error_message)").first()
+        files, fault = verdicts.selectExpr(
+            "count(*)", "min(file_name || ': ' || error_message)"
+        ).first()
         if fault or not files:
             raise ConstraintError(fault or f"there is no file at {path}")
         copy = warehouse.stage_replace(FORM101_COPY, read_records(lines, feeds.FORM101_COPY))
@@ -123,13 +125,19 @@ def restore_postings(warehouse: Warehouse, day_folders: list[str]) -> None:
         if not files.has_files(feed):
             return
         places = (folder.rstrip("/").rpartition("/") for folder in day_folders)
-        stamps = spark.read.schema(STAMP_COLUMNS).parquet(*(f"{a}/{STAMPS}/{b}" for a, _, b in places))
+        stamps = spark.read.schema(STAMP_COLUMNS).parquet(
+            *(f"{a}/{STAMPS}/{b}" for a, _, b in places)
+        )
         distinct = files.records(feed).select(*POSTING_VALUES, _fingerprint())
-        stamped = repeat_rows(distinct.dropDuplicates(["fingerprint"]).join(stamps, "fingerprint"), "count")
+        stamped = repeat_rows(
+            distinct.dropDuplicates(["fingerprint"]).join(stamps, "fingerprint"), "count"
+        )
         restored = warehouse.stage_append(POSTINGS, stamped)
         sound, records = files.verdicts.selectExpr("every(sound)", "sum(record_count)").first()
         if not sound or warehouse.read_staged(restored).count() != records:
-            raise IncompleteExportError("the archived files are damaged or differ from their stamps")
+            raise IncompleteExportError(
+                "the archived files are damaged or differ from their stamps"
+            )
         warehouse.publish(restored, run.stage_log(with_status(files.verdicts)))
 
 

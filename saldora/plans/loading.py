@@ -90,7 +90,9 @@ def load_feeds(
     """
     feeds = list(dict.fromkeys(feeds))
     with load_run(warehouse, ", ".join(feed.name for feed in feeds)) as run:
-        files = CheckedFiles(lines if reload else not_logged(warehouse, lines), feeds, reject_others)
+        files = CheckedFiles(
+            lines if reload else not_logged(warehouse, lines), feeds, reject_others
+        )
 
         def apply(feed: Feed) -> None:
             warehouse.publish(*stage_feed(run, files, feed))
@@ -122,7 +124,9 @@ def load_undeclared(
         values = warehouse.stage_append(target, typed_values(fresh, feeds))
         kept = warehouse.read_staged(values).where("column_no = 1").groupBy("file_id").count()
         files = fresh.groupBy(*FILE_COLUMNS).agg(F.expr("count_if(not is_header) as records"))
-        counted = with_row_number(files.join(kept, "file_id", "left"), ascending(LOAD_ORDER), "place")
+        counted = with_row_number(
+            files.join(kept, "file_id", "left"), ascending(LOAD_ORDER), "place"
+        )
         entries = counted.selectExpr(
             "* except (feed)",
             f"'{SUCCESS}' as status",
@@ -197,14 +201,18 @@ def _stage_upsert(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tuple
     )
     wins = F.col("last").isNotNull()
     if feed.traced:
-        stored, new = (F.struct(*(f"{side}source_{n}" for n in RECORD_ORDER)) for side in ("", "last."))
+        stored, new = (
+            F.struct(*(f"{side}source_{n}" for n in RECORD_ORDER)) for side in ("", "last.")
+        )
         wins &= new >= stored
     touched = partitions_of(by_key, table)
     merged = (
         warehouse.read(table, touched)
         .withColumn("was_stored", F.lit(True))
         .join(by_key, key, "full")
-        .withColumns({name: F.when(wins, F.col(f"last.{name}")).otherwise(F.col(name)) for name in values})
+        .withColumns(
+            {name: F.when(wins, F.col(f"last.{name}")).otherwise(F.col(name)) for name in values}
+        )
         .withColumn("inserted_by", F.expr("if(was_stored, null, first_file)"))
     )
     counted = replace(table, fields=(*table.fields, Field("inserted_by", "bigint")))

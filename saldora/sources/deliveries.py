@@ -63,7 +63,8 @@ def file_lines(files: DataFrame) -> DataFrame:
 def joined_pieces(pieces: DataFrame, feed: Feed) -> DataFrame:
     """The files of a feed in ``tables.FILE_PIECES``, shaped like ``tables.EXTRACT_FILES``.
 
-    Each file becomes one value, so this is for small feeds; large files go through a landing folder.
+    Each file becomes one value, so this is for small feeds; large files go through a landing
+    folder.
     """
     mentioned = of_feeds(pieces, [feed]).select("file_id").distinct()
     in_order = "sort_array(collect_list(struct(piece_id, piece_bytes))).piece_bytes"

@@ -24,8 +24,8 @@ class LoadMode(Enum):
 class Feed:
     """Fields bind by position to the delivered fields of ``table``; the header is ignored.
 
-    An upsert writes the ``traced`` form of the table, if it has one. A row then remembers its record
-    and yields only to a later one, in whatever order files are loaded.
+    An upsert writes the ``traced`` form of the table, if it has one. A row then remembers its
+    record and yields only to a later one, in whatever order files are loaded.
     """
 
     table: Table

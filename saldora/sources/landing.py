@@ -85,7 +85,8 @@ class LandedFiles:
 
     @property
     def lines(self) -> DataFrame:
-        filled = self._numbered.where(f"if(header_no is null, number = 1, not {IS_BLANK})").selectExpr(
+        counts = f"if(header_no is null, number = 1, not {IS_BLANK})"
+        filled = self._numbered.where(counts).selectExpr(
             "*",
             "if(header_no is null, null, number) as line_no",
             "number = header_no as is_header",
@@ -112,7 +113,7 @@ def landed_lines(spark: SparkSession, feed: Feed, path: str | list[str]) -> Data
 
 
 def landing_zone(spark: SparkSession, root: str, feeds: Sequence[Feed] | None = None) -> DataFrame:
-    """The lines of all files under ``root``, or of some ``feeds``. Subfolders are named for feeds."""
+    """The lines of all files under ``root``, or of some ``feeds``. Each feed has its subfolder."""
     zone = Folder(spark, root)
     if not zone.exists(""):
         raise FileNotFoundError(root)
@@ -184,7 +185,7 @@ def _described(files: DataFrame, feed: Column) -> DataFrame:
 
 
 def _place_blocks(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
-    """Per block: the ``shift`` from serial to line number, its file's header, and what decodes it."""
+    """Per block: the ``shift`` from serial to line number, and its file's header and encodings."""
     file = "over (partition by file)"
     return (
         lines.groupBy("file", "modified", "block")

@@ -47,8 +47,8 @@ def typed_values(lines: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS) -> Dat
         .selectExpr(
             "* except (text)",
             *(
-                f"if(inferred_type = '{name}', {typed_value('text', value_type)}, null) as {name}_value"
-                for name, value_type in VALUE_TYPES.items()
+                f"if(inferred_type = '{name}', {typed_value('text', kind)}, null) as {name}_value"
+                for name, kind in VALUE_TYPES.items()
             ),
         )
     )
@@ -98,4 +98,6 @@ def infer_column_types(lines: DataFrame, feeds: Sequence[Feed] = REGULAR_FEEDS)
 
 
 def _records(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    return decoded(lines.where("not is_header"), feeds).withColumn("fields", fields_of("line", feeds))
+    return decoded(lines.where("not is_header"), feeds).withColumn(
+        "fields", fields_of("line", feeds)
+    )

@@ -100,7 +100,7 @@ class Warehouse:
         return self._urls(table, sorted(set(written) - set(self._content(table)["folders"])))
 
     def partitions(self, table: Table) -> Counter[str]:
-        """The partitions that the warehouse has written for the table, each with its folder count."""
+        """The partitions that the warehouse has written, each with its number of folders."""
         return Counter(map(_partition_of, self._content(table)["folders"]))
 
     def fingerprint(self, *tables: Table) -> str:

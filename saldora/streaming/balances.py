@@ -95,11 +95,13 @@ def _recomputed_days(arrived: DataFrame, neighbours: DataFrame) -> DataFrame:
         F.lag(F.expr("(effective_date as day, sums.closing as closing)")).over(by_day),
         F.coalesce(F.last("stored_previous", ignorenulls=True).over(backwards), "last_stored"),
     )
-    unchanged = "sums <=> stored_sums and struct(previous.day, previous.closing) <=> stored_previous"
+    unchanged = "sums <=> stored_sums and (previous.day, previous.closing) <=> stored_previous"
     return (
         stored.join(new, key, "full")
         .withColumn("sums", F.greatest("stored_sums", "new_sums"))
-        .withColumns({"previous": previous, "is_last": F.lead("effective_date").over(by_day).isNull()})
+        .withColumns(
+            {"previous": previous, "is_last": F.lead("effective_date").over(by_day).isNull()}
+        )
         .withColumn("corrected", F.expr("coalesce(sums.opening != previous.closing, false)"))
         .selectExpr(
             *key,

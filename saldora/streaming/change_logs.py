@@ -15,7 +15,9 @@ from saldora.sources.warehouse import Change, Warehouse
 FOLD_AFTER_FOLDERS = 32
 
 
-def read_current(warehouse: Warehouse, table: Table, partitions: Iterable | None = None) -> DataFrame:
+def read_current(
+    warehouse: Warehouse, table: Table, partitions: Iterable | None = None
+) -> DataFrame:
     """The rows of any table that count now."""
     rows = warehouse.read(table, partitions)
     return latest_rows(rows, table) if table.latest_by else rows
@@ -27,8 +29,11 @@ def latest_rows(rows: DataFrame, table: Table) -> DataFrame:
 
 def stage_changed_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[Change]:
     """Let ``rows`` supersede those of their keys. The changes must be published in this order."""
-    crowded = [p for p, folders in warehouse.partitions(table).items() if folders >= FOLD_AFTER_FOLDERS]
+    crowded = [
+        p for p, folders in warehouse.partitions(table).items() if folders >= FOLD_AFTER_FOLDERS
+    ]
     appended = warehouse.stage_append(table, rows)
     if not crowded:
         return [appended]
-    return [warehouse.stage_replace(table, read_current(warehouse, table, crowded), crowded), appended]
+    folded = warehouse.stage_replace(table, read_current(warehouse, table, crowded), crowded)
+    return [folded, appended]

@@ -52,14 +52,18 @@ def load_posting_files(
             )
         )
         repeats = outcomes.where("repeated").select("file_id")
-        records = checked_join(checked.records(feed), repeats, ["file_id"], "left_anti", ["line_no"])
+        records = checked_join(
+            checked.records(feed), repeats, ["file_id"], "left_anti", ["line_no"]
+        )
         postings = records.withColumnRenamed("arrived_at", "loaded_at")
         unsound = arrived.join(outcomes.where("not sound"), "file_id", "left_semi")
         unsound = union_all([unsound, QUARANTINED_FILES.empty(warehouse.spark)])
         return side_by_side(
             warehouse.spark,
             lambda: warehouse.stage_append(feed.table, postings),
-            lambda: warehouse.stage_append(LOADED_DIGESTS, outcomes.where("sound and not repeated")),
+            lambda: warehouse.stage_append(
+                LOADED_DIGESTS, outcomes.where("sound and not repeated")
+            ),
             lambda: warehouse.stage_append(QUARANTINED_FILES, unsound),
             lambda: run.stage_log(outcomes),
         )
@@ -88,7 +92,9 @@ def _of_feed(files: DataFrame, feed: feeds.Feed) -> DataFrame:
     return of_feeds(files, [feed]) if "file_bytes" in files.columns else files
 
 
-def _open(warehouse: Warehouse, batch: DataFrame, feed: feeds.Feed) -> tuple[DataFrame, CheckedFiles]:
+def _open(
+    warehouse: Warehouse, batch: DataFrame, feed: feeds.Feed
+) -> tuple[DataFrame, CheckedFiles]:
     """Read a batch, once: its files with their digests, and the check of those not yet logged."""
     if "file_bytes" in batch.columns:
         stored = checkpoint_as_table(batch)

@@ -97,8 +97,8 @@ def keep_distinct_postings(
 ) -> StreamingQuery:
     """Append each posting once, however much later it is repeated.
 
-    The target table is the memory: a batch is compared with its own booking days in it. The batch is
-    stored first, so the planner knows its size and only scans those days if it is small.
+    The target table is the memory: a batch is compared with its own booking days in it. The batch
+    is stored first, so the planner knows its size and only scans those days if it is small.
     """
     as_one = F.struct(*POSTING_VALUES).alias("posting")
 

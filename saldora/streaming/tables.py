@@ -67,7 +67,9 @@ ARRIVAL_HOURS = Table(
 LOADED_DIGESTS = Table("st_loaded_digest", (Field("feed", "string"), Field("digest", "string")))
 
 # An unsound file is kept with its bytes or, if it lies in a folder, with its path.
-QUARANTINED_FILES = Table("quarantined_file", (*tables.EXTRACT_FILES.fields, Field("path", "string")))
+QUARANTINED_FILES = Table(
+    "quarantined_file", (*tables.EXTRACT_FILES.fields, Field("path", "string"))
+)
 
 CORRECTED_BALANCES = Table(
     "dm_corrected_balance",
@@ -84,7 +86,11 @@ CORRECTED_BALANCES = Table(
 
 LAST_CLOSINGS = Table(
     "st_last_closing",
-    (Field("account_rk", "bigint"), Field("effective_date", "date"), Field("account_out_sum", MONEY)),
+    (
+        Field("account_rk", "bigint"),
+        Field("effective_date", "date"),
+        Field("account_out_sum", MONEY),
+    ),
     key=("account_rk",),
     partitioning=BY_ACCOUNT,
     latest_by=("effective_date", "account_out_sum"),

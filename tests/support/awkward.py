@@ -119,7 +119,7 @@ class Maker:
         ]
 
     def pieces(self) -> list[tuple]:
-        """Files cut anywhere, under ids that whole files have too. Only a first piece names the feed."""
+        """Files cut anywhere, with ids that whole files have too. First pieces name the feed."""
         faults = [(CURRENCY_NAMES, 0), (CURRENCY_NAMES, 0), (CURRENCY_NAMES, 60), (SNAPSHOTS, 0)]
         deliveries = [(feed.name, self.file(feed, count)) for feed, count in faults]
         deliveries += [(SNAPSHOTS.name, b""), ("no/such feed", b"A\n")]

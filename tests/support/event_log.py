@@ -39,7 +39,9 @@ class Recording:
             rows = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             totals[task["Stage ID"]] += rows
             peaks[task["Stage ID"]] = max(peaks[task["Stage ID"]], rows)
-        return max((peaks[s] / total for s, total in totals.items() if total >= least_rows), default=0)
+        return max(
+            (peaks[s] / total for s, total in totals.items() if total >= least_rows), default=0
+        )
 
     @property
     def _tasks(self) -> list[dict]:

@@ -143,7 +143,9 @@ def test_deals_and_holidays_hold_on_their_first_and_last_day(run):
 
     def holiday(deal_rk, actual_finish) -> dict:
         dates = {"start": jan(1), "finish": jan(31), "fact_finish": actual_finish}
-        return held(deal_rk, jan(1), None, **{f"loan_holiday_{k}_date": d for k, d in dates.items()})
+        return held(
+            deal_rk, jan(1), None, **{f"loan_holiday_{k}_date": d for k, d in dates.items()}
+        )
 
     contents = {
         tables.DEALS: [

@@ -83,7 +83,9 @@ def test_turnover_can_keep_one_sided_days(warehouse):
 
 
 def run_on_landing(command: str, warehouse, landing, feed: str) -> None:
-    cli.main([command, warehouse.root.location, str(landing), *["--feeds"] * (command == "load"), feed])
+    cli.main(
+        [command, warehouse.root.location, str(landing), *["--feeds"] * (command == "load"), feed]
+    )
 
 
 @pytest.mark.parametrize("commands", [("load", "stream"), ("stream", "load")], ids=" then ".join)
@@ -98,7 +100,9 @@ def test_a_load_and_a_stream_of_one_folder_store_each_file_once(warehouse, tmp_p
 
 def test_an_older_account_file_still_loses_after_a_batch_load(warehouse, tmp_path):
     (folder := tmp_path / tables.ACCOUNTS.name).mkdir()
-    for command, key, number, arrival in [("stream", 1, "new", 20), ("load", 2, "other", 30), ("stream", 1, "old", 10)]:
+    for command, key, number, arrival in [
+        ("stream", 1, "new", 20), ("load", 2, "other", 30), ("stream", 1, "old", 10)
+    ]:
         (folder / number).write_text(f"head\n2018-01-01;2018-01-31;{key};{number};А;34;643\n")
         os.utime(folder / number, (arrival, arrival))
         run_on_landing(command, warehouse, tmp_path, folder.name)
@@ -110,7 +114,9 @@ def test_an_older_account_file_still_loses_after_a_batch_load(warehouse, tmp_pat
 def test_a_streamed_file_is_never_one_value(spark, warehouse, tmp_path):
     (folder := tmp_path / tables.POSTINGS.name).mkdir()
     (folder / "large.csv").write_text("head\n" + "09-01-2018;1;2;5;7\n" * 500)
-    limits = {"spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "3000"}
+    limits = {
+        "spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "3000"
+    }
     with settings(spark, limits):
         run_on_landing("stream", warehouse, tmp_path, folder.name)
     assert warehouse.read(tables.POSTINGS).count() == 500

@@ -159,7 +159,11 @@ def test_an_account_rejected_in_january_stays_out_and_january_stays_as_it_is(amb
     assert_same_rows(bank.read(tables.BALANCES).groupBy("account_rk").count(), [(1, 60), (4, 31)])
     assert_same_rows(
         bank.read(tables.REJECTED_ACCOUNTS, [february]).drop("from_date"),
-        [(2, "several_openings", True), (3, "several_turnover_rows", True), (4, "both_types", False)],
+        [
+            (2, "several_openings", True),
+            (3, "several_turnover_rows", True),
+            (4, "both_types", False),
+        ],
     )
 
 

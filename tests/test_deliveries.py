@@ -103,7 +103,9 @@ def test_a_long_integer_among_decimals_makes_a_column_text(spark):
 def test_every_visible_file_is_loaded_or_logged_once_and_in_order(warehouse, tmp_path):
     # Made-up deliveries; the last two belong to no feed.
     content = b"head\n09-01-2018;1;2;5;7\n"
-    names = ["ft_posting_f/B.CSV", "ft_posting_f/x/a b.txt", "ft_posting_f/c.csv.gz", "odd/d.csv", "e"]
+    names = [
+        "ft_posting_f/B.CSV", "ft_posting_f/x/a b.txt", "ft_posting_f/c.csv.gz", "odd/d.csv", "e"
+    ]
     for arrival, name in enumerate([*names, "ft_posting_f/.partial"]):
         (path := tmp_path / "the zone" / name).parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)

@@ -213,7 +213,9 @@ def test_restating_january_equals_rebuilding_every_stored_month(warehouse, runs)
     def close(postings) -> list[list]:
         store(warehouse, {tables.POSTINGS: postings})
         for first, last in runs:
-            closing.backfill(warehouse, date(2018, first, 1), date(2018, last, 1), from_snapshot=first == 1)
+            closing.backfill(
+                warehouse, date(2018, first, 1), date(2018, last, 1), from_snapshot=first == 1
+            )
         return [warehouse.read(table).collect() for table in marts]
 
     # Account 3 has two versions, so any turnover makes it ambiguous; account 4 is so from February.
@@ -246,7 +248,9 @@ def test_a_damaged_archive_is_not_restored_and_a_whole_one_only_once(warehouse):
         exporting.restore_postings(warehouse, [whole, damaged])
     for _ in range(2):
         exporting.restore_postings(warehouse, [whole])
-    assert_same_rows(warehouse.read(tables.POSTINGS), frame(warehouse.spark, tables.POSTINGS, postings))
+    assert_same_rows(
+        warehouse.read(tables.POSTINGS), frame(warehouse.spark, tables.POSTINGS, postings)
+    )
 
 
 def test_restated_movements_equal_a_full_build(bank, awkward_dir, tmp_path):

@@ -119,22 +119,34 @@ def test_undeclared_values(result, data_dir):
     for file in read_files(data_dir, *feeds.REGULAR_FEEDS):
         header, *records = file.split_lines or [None]
         numbered = zip(file.line_numbers[1:], records)
-        kept = {n: record for n, record in numbered if header and record and len(record) == len(header)}
+        kept = {
+            n: record for n, record in numbered if header and record and len(record) == len(header)
+        }
         for place, name in enumerate(header or []):
-            kind = inferred([record[place] for record in kept.values() if record[place] is not None])
+            kind = inferred(
+                [record[place] for record in kept.values() if record[place] is not None]
+            )
             for line_no, record in kept.items():
                 values = [
-                    csv_by_hand.to_value(record[place], value_type) if record[place] and kind == of else None
+                    csv_by_hand.to_value(
+                        record[place], value_type
+                    ) if record[place] and kind == of else None
                     for of, value_type in VALUE_TYPES.items()
                 ]
-                expected.append((file.row["feed"], file.file_id, line_no, place + 1, name, kind, *values))
+                expected.append(
+                    (file.row["feed"], file.file_id, line_no, place + 1, name, kind, *values)
+                )
     assert_same_rows(result, expected)
 
 
 @pytest.mark.query("currency_dictionary_reload")
 def test_dictionary_reload_equals_the_repair_on_the_last_sound_file(result, data_dir, tmp_path):
     feed = feeds.CURRENCY_NAMES
-    files = [csv_by_hand.read_file(r) for r in csv_by_hand.pieced_files(data_dir) if r["feed"] == feed.name]
+    files = [
+        csv_by_hand.read_file(r)
+        for r in csv_by_hand.pieced_files(data_dir)
+        if r["feed"] == feed.name
+    ]
     after_loading(data_dir, tmp_path)
     write_dataset(tmp_path, {feed.table: csv_by_hand.load([], files, feed)[0]})
     assert_matches_sql(result, str(tmp_path), "repair_balance_turnover")

@@ -119,7 +119,9 @@ def test_more_partitions_make_rarer_keys_hot(spark):
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_jobs_read_their_large_inputs_no_more_than_they_must(spark, awkward_dir, tmp_path, name, passes):
+def test_jobs_read_their_large_inputs_no_more_than_they_must(
+    spark, awkward_dir, tmp_path, name, passes
+):
     with recorded(spark, tmp_path) as run:
         QUERIES[name](spark, awkward_dir).write.format("noop").mode("append").save()
     for table, most in passes.items():
@@ -155,7 +157,9 @@ def test_no_task_takes_much_of_a_day_in_roubles(spark, warehouse, tmp_path, any_
     with settings(spark, NO_BROADCASTS | ALL_PARTITIONS), recorded(spark, tmp_path) as run:
         accounts, rates, snapshots, postings = map(warehouse.read, ROUBLE_DAY)
         assert len(seed_balances(snapshots, rates, YEAR_END).collect()) == len(keys)
-        assert len(standard_turnover(daily_sums(postings), accounts, rates, [jan(1)]).collect()) == len(keys)
+        assert len(
+            standard_turnover(daily_sums(postings), accounts, rates, [jan(1)]).collect()
+        ) == len(keys)
     assert run.largest_shuffle_share(least_rows=1000) < 0.3
 
 

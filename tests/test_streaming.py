@@ -142,7 +142,9 @@ def test_loan_holidays(trickle, awkward_dir):
 
 def test_corrected_openings(trickle, awkward_dir):
     warehouse = trickle(keep_openings_corrected, tables.RAW_BALANCES)
-    stored = warehouse.read(kept.CORRECTED_BALANCES).select(*tables.RAW_BALANCES.columns, "corrected")
+    stored = warehouse.read(kept.CORRECTED_BALANCES).select(
+        *tables.RAW_BALANCES.columns, "corrected"
+    )
     assert_matches_sql(stored, awkward_dir, "stream_fix_opening")
 
 
@@ -167,7 +169,9 @@ def test_a_late_day_takes_over_its_predecessor_and_revises_its_successor(
     ]
 
 
-def test_a_very_late_row_reads_only_the_days_up_to_its_successor(spark, warehouse, tmp_path, monkeypatch):
+def test_a_very_late_row_reads_only_the_days_up_to_its_successor(
+    spark, warehouse, tmp_path, monkeypatch
+):
     def run(batch_no, rows):
         deliver(tmp_path, tables.RAW_BALANCES, rows, batch_no)
         stream = stream_table(spark, str(tmp_path), tables.RAW_BALANCES)
@@ -189,7 +193,9 @@ def test_a_small_batch_writes_only_its_own_accounts_until_they_are_folded(
     spark, warehouse, tmp_path, monkeypatch
 ):
     def run(batch_no, accounts) -> int:
-        deliver(tmp_path, tables.POSTINGS, [posting(jan(1), n, n, 1, 1) for n in accounts], batch_no)
+        deliver(
+            tmp_path, tables.POSTINGS, [posting(jan(1), n, n, 1, 1) for n in accounts], batch_no
+        )
         stream = stream_table(spark, str(tmp_path), tables.POSTINGS)
         postings.maintain_positions(warehouse, stream, MONTH.eve).awaitTermination()
         return warehouse.read(kept.POSITIONS).count()
