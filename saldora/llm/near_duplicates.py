@@ -4,7 +4,9 @@
 2. Those that agree in a whole band of registers share a bucket.
 3. Each is compared with one leader, the most central document in its buckets. That settles a group
    of near copies of any size in linear time.
-4. Where a bucket still holds several families, all their remaining pairs are examined, in tiles.
+4. Where a bucket still holds several families, documents with too many shingles of their own to be
+   linked are set aside. That empties the buckets of a common passage, also in linear time.
+5. All remaining pairs of different families are examined, in tiles.
 
 A comparison first estimates the similarity by maximum likelihood. Unless that rules a link out, it
 is decided on the full sets. No bucket is capped, and tasks return a spanning forest, not pairs.
@@ -26,7 +28,7 @@ from saldora.llm.tiles import LEFT, RIGHT, Tiles, into_tiles, map_tiles
 from saldora.llm.words import sequence_hashes
 from saldora.operators.graph import connected_components
 from saldora.operators.merge import union_all
-from saldora.operators.skew import checked_join, salted_join
+from saldora.operators.skew import checked_join, lookup_join, salted_join
 from saldora.session import checkpoint_as_table
 
 # A pair is dismissed unseen if its estimate is e^16 times as likely as the threshold. That happens
@@ -103,7 +105,8 @@ def near_duplicate_groups(
     to_leaders = checkpoint_as_table(_confirm(_seats_by_leader(followers), candidates, rule))
     families = followers.join(to_leaders.toDF("id", "family"), "id", "left")
     families = families.withColumn("family", F.coalesce("family", "id"))
-    across = _confirm(_seats_across(families, candidates, rule), candidates, rule)
+    seats = _seats_across(families, candidates, rule)
+    across = checkpoint_as_table(_confirm(seats, candidates, rule))
     links = union_all([copies.where("source != target").drop("fingerprint"), to_leaders, across])
     components = connected_components(links).selectExpr("node as id", "smallest")
     return sketches.join(components, "id", "left").select(
@@ -202,16 +205,40 @@ def _seats_across(families: DataFrame, candidates: DataFrame, rule: Similarity)
         .agg(F.expr("max(struct(count, family)).family as largest"), F.expr("count(*) as families"))
         .where("families > 1")
     )
-    sides = f"explode(if(family = largest, array({RIGHT}), array({LEFT}, {RIGHT}))) as side"
-    sided = checkpoint_as_table(
-        salted_join(members, mixed, ["group"], by=["id"]).selectExpr(
-            *members.columns, "family != largest as stray", f"{1 / TILE_SKETCHES}d as load", sides
-        )
+    unsettled = checkpoint_as_table(salted_join(members, mixed, ["group"], by=["id"]))
+    involved = lookup_join(candidates, unsettled.select("id").distinct(), ["id"], "left_semi")
+    sided = lookup_join(unsettled, _loners(involved, rule), ["id"], "left_anti").selectExpr(
+        *members.columns,
+        "family != largest as stray",
+        f"{1 / TILE_SKETCHES}d as load",
+        f"explode(if(family = largest, array({RIGHT}), array({LEFT}, {RIGHT}))) as side",
     )
     tiled = into_tiles(sided).join(candidates.select("id", "n_shingles", "registers"), "id")
     return checkpoint_as_table(map_tiles(tiled, partial(_screen, rule), SEATS).distinct())
 
 
+def _loners(documents: DataFrame, rule: Similarity) -> DataFrame:
+    """The ids that share too few shingles with all the others together to be linked with any."""
+
+    def shingles(batch: pa.RecordBatch) -> tuple:
+        sets = ShingleSets.of(batch["text"], rule.shingle_words)
+        return np.repeat(batch["id"].to_numpy(), sets.sizes), sets.hashes.view(np.int64)
+
+    own = (
+        map_batches(documents.select("id", "text"), shingles, "id bigint, shingle bigint", "text")
+        .groupBy("shingle")
+        .agg(F.expr("min(id) as id"), F.expr("count(*) as holders"))
+        .where("holders = 1")
+    )
+    return (
+        union_all([own, documents.select("id", "n_shingles")])
+        .groupBy("id")
+        .agg(F.expr("sum(n_shingles) - count(shingle) as shared"), F.expr("min(n_shingles) as n"))
+        .where(f"100 * shared < {rule.percent} * n")
+        .select("id")
+    )
+
+
 def _confirm(seats: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
     """Links between the families of the left and right documents of each group."""
     contents = candidates.select("id", "n_shingles", "registers", "text")
