@@ -3,5 +3,6 @@
 Cleaning: ``main_text``, ``quality``. Deduplication: ``near_duplicates``, ``substrings``.
 Shaping: ``mixing``, ``chat``, ``packing``, ``sharding``. Search: ``multi_index``, ``pivot_index``.
 
-The rest of the library does not depend on this package.
+Ids are integers, and texts of any length are processed whole. The rest of the library does not
+depend on this package.
 """

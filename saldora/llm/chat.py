@@ -24,7 +24,7 @@ TURNS_PER_STRETCH = 4096
 
 @dataclass(frozen=True)
 class Role:
-    """A state: the markers round its turns, who may speak next, and what is under the loss."""
+    """A state: the markers around its turns, who may speak next, and what is under the loss."""
 
     opening: str
     closing: str
@@ -37,7 +37,7 @@ class Role:
 
 @dataclass(frozen=True)
 class Template:
-    """The known ``roles``, and the three markers round any other role's name and text."""
+    """The known ``roles``, and the three markers around any other role's name and text."""
 
     roles: Mapping[str, Role]
     other_role: tuple[str, str, str] = ("[ROLE]", "[SAYS]", "[/ROLE]")
@@ -83,8 +83,8 @@ def chat_segments(
     it is the last. It is formatted all the same, and the machine goes on from its role.
 
     Turns go by number, null last; ties go by role, then text, and repeated rows are all kept. A
-    null role or text is empty, and rows with a null id form one conversation. Other columns are
-    ignored. No rows give no rows.
+    null role or text is empty, no text is shortened, and rows with a null id form one conversation.
+    Other columns are ignored. No rows give no rows.
     """
     rows = turns.select(
         column(id_column).alias("conv_id"),

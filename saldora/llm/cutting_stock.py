@@ -12,11 +12,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-# Pricing ends when the program is proven this close to its optimum, or after so many rounds. Any
+# Pricing ends when the program is proven this close to its optimum, or after so many tries. Any
 # basis covers every piece, so ending early can only cost padding.
 RELATIVE_GAP = 2e-4
-MAX_ROUNDS = 150
-COLUMNS_PER_ROUND = 40
+MAX_PRICINGS = 150
+COLUMNS_PER_PRICING = 40
 EPSILON = 1e-7
 
 Pattern = tuple[int, ...]
@@ -54,7 +54,7 @@ def solve_relaxation(demand: Mapping[int, int], capacity: int) -> list[tuple[Pat
         return []
     master = _Master(demand, capacity)
     lower_bound = sum(length * count for length, count in demand.items()) / capacity
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_PRICINGS):
         best_value, patterns = _price(master.lengths, master.prices, capacity)
         objective = master.times.sum()
         lower_bound = max(lower_bound, objective / best_value)
@@ -116,7 +116,7 @@ def _price(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[floa
             room -= last[room]
         return tuple(sorted(pieces, reverse=True))
 
-    promising = np.argsort(-(prices + value[capacity - lengths]))[:COLUMNS_PER_ROUND]
+    promising = np.argsort(-(prices + value[capacity - lengths]))[:COLUMNS_PER_PRICING]
     return value[capacity], [completed(int(length)) for length in lengths[promising]]
 
 

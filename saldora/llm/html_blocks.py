@@ -159,7 +159,7 @@ def _mark(tag: str, attributes: str) -> int:
 def _settle_zones(elements: list[Element]) -> None:
     """Boilerplate holds for all that it contains, with two exceptions that contain the headline.
 
-    One is a wrapper round most of the page, whatever its name. The other is an article's header.
+    One is a wrapper of most of the page, whatever its name. The other is an article's header.
     """
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars

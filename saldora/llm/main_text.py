@@ -96,7 +96,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, html_column: str = "ht
 
     Every row is kept, repeats too, and an existing ``text`` is replaced. The text is empty for a
     null page or one without content. Pages of any length and with broken markup are read whole. A
-    block that is as cheap to drop as to keep is dropped.
+    block that is as cheap to drop as to keep is dropped. No rows give no rows.
     """
     ship_library(pages.sparkSession)
 

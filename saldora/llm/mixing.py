@@ -6,8 +6,9 @@ the limit on copies, with one ``tilt`` per source that minimises the convex dual
 on that dual is one aggregation. Rates are then rounded to whole copies by order sampling, which
 keeps each source within half a document of its target.
 
-Only one row per source reaches the planner, and the documents themselves are never shuffled.
-Everything runs as Spark SQL expressions.
+Long documents thus move most: a source is thinned or repeated mainly through them. Only one row per
+source reaches the planner, and the documents themselves are never shuffled. Everything runs as
+Spark SQL expressions.
 """
 
 import math
@@ -45,13 +46,13 @@ def plan_mix(
     """``rows`` with their ``source_size``, its ``target``, their ``rate`` and their ``copies``.
 
     The sources share ``budget`` times the total size as in ``capped_targets``. ``weights`` are
-    given by source, where one left out weighs 0, or as a sequence that is dealt round the sources
+    given by source, where one left out weighs 0, or as a sequence that is cycled over the sources
     in code point order. Null is a source of its own, the last. More than ``MAX_SOURCES`` are an
     error.
 
-    A null or negative size counts as 0, and such a row is taken once unless its source weighs 0.
-    Copies follow from a hash of id and size, so reruns agree and repeated rows fare alike. Columns
-    named like the new ones are replaced. No rows give no rows.
+    A null or negative size counts as 0, and such a row is taken once unless its source weighs 0. A
+    row is never cut, however large. Copies follow from a hash of id and size, so reruns agree and
+    repeated rows fare alike. Columns named like the new ones are replaced. No rows give no rows.
     """
     items = rows.select(
         carried(rows, without=OUTPUTS),
@@ -62,7 +63,7 @@ def plan_mix(
     sized = checkpoint_as_table(items.drop("row"))
     counted = sized.groupBy("source", "size").agg(F.expr("count(*) as docs"))
     histogram = checkpoint_as_table(counted.coalesce(task_count(sized)))
-    sources = _survey(histogram)
+    sources = _source_totals(histogram)
     if not isinstance(weights, Mapping):
         weights = dict(zip(sorted(sources, key=lambda s: (s is None, s)), cycle(weights)))
     sizes = {name: source.tokens for name, source in sources.items()}
@@ -122,7 +123,7 @@ class _Tilt:
             self.value = math.copysign(math.sqrt(self.low * self.high), self.low)
 
 
-def _survey(histogram: DataFrame) -> dict:
+def _source_totals(histogram: DataFrame) -> dict:
     per_source = histogram.groupBy("source").agg(
         F.expr("sum(docs) as docs"),
         F.expr("sum(docs * size) as tokens"),

@@ -25,7 +25,7 @@ from saldora.llm.vectors import (
     CellStore,
     Probe,
     Segment,
-    Survey,
+    Sampled,
     fit_centroids,
     least,
     matrix,
@@ -111,14 +111,14 @@ class MultiIndex:
         ``trial_queries`` of the sample set the list length that finds ``recall`` of the ``k``
         nearest.
         """
-        survey = Survey.of(_usable(rows, id_column, vector_column), sample_rows)
-        centroids = min(math.isqrt(survey.count // ROWS_PER_CELL) + 1, MAX_CENTROIDS)
-        codebooks = Codebooks.fit(survey.sample, centroids)
-        store = CellStore.build(survey, codebooks.cell_count, codebooks.locate)
+        sampled = Sampled.of(_usable(rows, id_column, vector_column), sample_rows)
+        centroids = min(math.isqrt(sampled.count // ROWS_PER_CELL) + 1, MAX_CENTROIDS)
+        codebooks = Codebooks.fit(sampled.sample, centroids)
+        store = CellStore.build(sampled, codebooks.cell_count, codebooks.locate)
         counted = store.entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.cell_count, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        depths = _depths_of_neighbours(store, codebooks, sizes, survey.sample[:trial_queries], k)
+        depths = _depths_of_neighbours(store, codebooks, sizes, sampled.sample[:trial_queries], k)
         list_length = int(np.quantile(depths or [0], recall, method="higher"))
         return cls(store, codebooks, sizes, list_length)
 

@@ -77,9 +77,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: its id, ``n_shingles``, the least id linked to it as ``component_id``, and ``kept``.
 
-    A null text or one without words has no shingles and no links. Rows that share an id are one
-    document, linked to whatever one of its texts is linked to. A row with a null id takes no part:
-    it is kept, with a null component. Other columns are ignored. No rows give no rows.
+    A null text or one without words has no shingles and no links; a long one counts whole. Rows
+    that share an id are one document, linked to whatever one of its texts is linked to. A row with
+    a null id takes no part: it is kept, with a null component. Other columns are ignored. No rows
+    give no rows.
     """
     texts = docs.select(
         column(id_column).cast("long").alias("id"), column(text_column).alias("text")
@@ -124,7 +125,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps; just one of those equal in id and text."""
+    """The rows that ``near_duplicate_groups`` keeps; just one of those equal in id and text.
+
+    All columns come back unchanged, whatever they are called.
+    """
     groups = near_duplicate_groups(docs, rule, id_column=id_column, text_column=text_column)
     affected = checkpoint_as_table(
         groups.groupBy(column(id_column).alias("id"))

@@ -47,9 +47,10 @@ def token_pieces(
 ) -> DataFrame:
     """Each whole text as token ids followed by ``end_id``, cut into pieces that fit a sequence.
 
-    A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the ``doc_tokens``
-    of the whole document and its ``ids``. A null or empty text gives the end id alone. Every row is
-    cut on its own, whether its id is repeated or null. Other columns are ignored.
+    A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the ``doc_tokens`` of
+    the whole document and its ``ids``. A null or empty text gives the end id alone. Every row is
+    cut on its own, whether its id is repeated or null. Other columns are ignored. No rows give no
+    rows.
     """
     text = Path(tokenizer_file).read_text(encoding="utf-8")
     definition, job = docs.sparkSession.sparkContext.broadcast(text), uuid4().hex

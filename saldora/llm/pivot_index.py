@@ -23,7 +23,7 @@ from saldora.llm.vectors import (
     CellStore,
     Probe,
     Segment,
-    Survey,
+    Sampled,
     fit_centroids,
     least,
     nearest_centroids,
@@ -114,10 +114,10 @@ class PivotIndex:
         """Choose pivots from at most ``sample_rows`` and index all rows."""
         integral = isinstance(rows.schema[vector_column].dataType.elementType, IntegralType)
         element = "bigint" if integral else "double"
-        survey = Survey.of(usable_vectors(rows, id_column, vector_column, element), sample_rows)
-        pivots = Pivots.fit(survey.sample, min(math.isqrt(survey.count) // 8 + 1, MAX_PIVOTS))
+        sampled = Sampled.of(usable_vectors(rows, id_column, vector_column, element), sample_rows)
+        pivots = Pivots.fit(sampled.sample, min(math.isqrt(sampled.count) // 8 + 1, MAX_PIVOTS))
         cell_count = len(pivots.points) * ANNULI_PER_PIVOT
-        store = CellStore.build(survey, cell_count, pivots.locate)
+        store = CellStore.build(sampled, cell_count, pivots.locate)
         measured = store.entries.groupBy("cell").agg(
             F.count("*"),
             F.min("radius"),

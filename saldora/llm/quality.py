@@ -66,9 +66,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a repeatable sample of at most ``max_examples`` whole texts and ``max_bytes``.
 
-    Only the text is an input of the model. Labels other than 0 and 1, null ids and labels without
-    a document are ignored, repeated rows count once, and a null text is an empty one. Without any
-    example the model scores everything 0.5.
+    Only the text is an input of the model. Labels other than 0 and 1, null ids and labels without a
+    document are ignored, repeated rows count once, and a null text is an empty one. A text for
+    which the sample has no room left is passed over, not cut. Other columns are ignored. Without
+    any example the model scores everything 0.5.
     """
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     marks = labels.select(column(id_column).alias("id"), column(label_column).alias("label"))
@@ -94,7 +95,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     """``docs`` with the ``score`` of each whole text: its chance, from 0 to 1, of being good.
 
     Every row is kept, repeats too, and an existing ``score`` is replaced. Equal texts score alike;
-    null scores as the empty text does.
+    null scores as the empty text does, and a text of any length is read to its end. No rows give no
+    rows.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

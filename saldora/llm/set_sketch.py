@@ -21,7 +21,7 @@ from saldora.llm.words import GOLDEN, Words, scramble, sequence_hashes
 # With these, 16-bit registers serve sets of up to 10^18 elements.
 BASE, RATE, TOP_LEVEL = 1.001, 20.0, 0xFFFF
 
-POINTS_PER_ROUND = 1 << 16
+POINTS_AT_ONCE = 1 << 16
 BISECTIONS = 12
 
 
@@ -82,7 +82,7 @@ def sketch(sets: ShingleSets, registers: int) -> np.ndarray:
     owners = np.repeat(np.arange(len(minima)), sets.sizes)
     seeds, reached, drawn = sets.hashes, np.zeros(len(owners)), 0
     while len(seeds):
-        width = min(max(POINTS_PER_ROUND // len(seeds), 1), 2 * drawn + 1)
+        width = min(max(POINTS_AT_ONCE // len(seeds), 1), 2 * drawn + 1)
         steps = np.arange(drawn + 1, drawn + width + 1, dtype=np.uint64) * GOLDEN
         bits = scramble(steps[:, None] + seeds)
         points = -np.log((bits.astype(np.uint32) + 0.5) / 2**32)

@@ -4,7 +4,7 @@ A difference cover is a set of residues whose differences give every residue of
 two copies of a passage are shifted, within one period both reach a word whose position is in the
 cover. So it is enough to hash short *anchors* at those positions: any window that two documents
 share contains an anchor that they share. Shared anchors are then extended to the full windows
-round them, and each of those belongs to the document with the smallest id.
+around them, and each of those belongs to the document with the smallest id.
 
 Texts are shuffled once, into blocks of a few megabytes. A block sends each distinct hash once, in
 packed arrays, so a passage in a third of all documents costs one entry per block, and documents
@@ -74,7 +74,8 @@ def remove_repeated_passages(
     along and leaves all else as it was. Windows are judged on the input, by 96-bit fingerprints.
 
     Repeats inside a document stay, and so do rows that share an id. A null id is the greatest. A
-    null text stays null and has no words. No rows give no rows.
+    null text stays null and, like an empty one, has no words. A long text is searched whole, in one
+    block. No rows give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -154,7 +155,7 @@ class _Block:
         A window is claimed at its first occurrence in the block. The later ones, its echoes, go in
         a row for a bucket of this block alone, from where they come back unread.
         """
-        starts = self._windows_round(self._repeated_anchors(shared))
+        starts = self._windows_around(self._repeated_anchors(shared))
         hashes, checks = (
             sequence_hashes(self.words.hashes, starts, self.search.window, seed) for seed in (1, 2)
         )
@@ -195,7 +196,7 @@ class _Block:
         starts, anchors = self._anchors()
         return starts[_occurs_twice(np.append(anchors, buckets << 32 | keys))[: len(starts)]]
 
-    def _windows_round(self, anchors: np.ndarray) -> np.ndarray:
+    def _windows_around(self, anchors: np.ndarray) -> np.ndarray:
         """The starts of all whole windows that contain one of ``anchors``."""
         words, period = self.words, self.search.period
         reached = np.zeros(len(words) + period, bool)

@@ -26,7 +26,7 @@ from saldora.session import checkpoint_as_table, task_count
 TILE_COMPONENTS = 1 << 19
 TILE_QUERIES = 1024
 ROWS_AT_ONCE = 2048
-LLOYD_ROUNDS = 10
+LLOYD_STEPS = 10
 
 
 def is_finite_vector(vector: Column | str) -> Column:
@@ -43,7 +43,7 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, element:
 
 
 @dataclass(frozen=True)
-class Survey:
+class Sampled:
     """The ``vectors`` of the commonest length, their ``count``, and a bounded ``sample``."""
 
     vectors: DataFrame
@@ -51,7 +51,7 @@ class Survey:
     sample: np.ndarray
 
     @classmethod
-    def of(cls, vectors: DataFrame, sample_rows: int) -> Survey:
+    def of(cls, vectors: DataFrame, sample_rows: int) -> Sampled:
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == length)
@@ -78,7 +78,7 @@ def fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's k-means over the distinct rows of ``sample``, which may be fewer than ``count``."""
     points = np.unique(sample, axis=0)
     centroids = np.random.default_rng(0).permutation(points)[:count]
-    for _ in range(LLOYD_ROUNDS):
+    for _ in range(LLOYD_STEPS):
         nearest = nearest_centroids(points, centroids)
         sizes = np.bincount(nearest, minlength=len(centroids))[:, None]
         sums = np.column_stack([np.bincount(nearest, axis, len(centroids)) for axis in points.T])
@@ -134,16 +134,16 @@ class CellStore:
     cells_per_segment: int
 
     @classmethod
-    def build(cls, survey: Survey, cell_count: int, locate: Callable) -> CellStore:
+    def build(cls, sampled: Sampled, cell_count: int, locate: Callable) -> CellStore:
         """``locate`` gives the cells and radii of a matrix of vectors."""
-        vector_type = survey.vectors.schema["vector"].dataType.simpleString()
+        vector_type = sampled.vectors.schema["vector"].dataType.simpleString()
         entries = map_batches(
-            survey.vectors,
+            sampled.vectors,
             lambda batch: (batch["id"], batch["vector"], *locate(matrix(batch["vector"]))),
             f"id bigint, vector {vector_type}, cell bigint, radius double",
         )
-        dimensions = survey.sample.shape[1]
-        segments = 1 + 2 * survey.count * dimensions // TILE_COMPONENTS
+        dimensions = sampled.sample.shape[1]
+        segments = 1 + 2 * sampled.count * dimensions // TILE_COMPONENTS
         return cls(checkpoint_as_table(entries), dimensions, -(-cell_count // segments))
 
     def distinct_queries(self, queries: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ UNUSABLE = [None, [], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0,
 
 
 def clustered(count: int) -> np.ndarray:
-    """Whole numbers round twenty centres; every third row is the same vector."""
+    """Whole numbers near twenty centres; every third row is the same vector."""
     random = np.random.default_rng(0)
     vectors = random.normal(0, 60, (20, 8))[
         random.integers(20, size=count)
