@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, with the operators of ``saldora.llm``.
 
 Each stage takes the session, the documents that the stage before kept, and the dataset folder. All
-but the last return the columns that they were given. A document with a null or empty text is scored
-like any other and, if kept, ends as the end id alone. No documents give no sequences.
+but the last return exactly the columns that they were given, whatever further ones those include.
+Every stage reads texts of any length whole, and gives no rows for no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -34,7 +34,11 @@ PASSAGE_WORDS = 50
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the dataset's labels rejects."""
+    """Drop the documents that a classifier trained on the dataset's labels rejects.
+
+    A score right on the threshold stays. A null text is scored as an empty one, and repeated rows
+    fare alike. Without any usable label, all documents stay.
+    """
     labels = read_corpus(spark, sf_dir, "labels").where(f"not ({HELD_OUT})")
     model = quality.fit_quality_model(docs, labels)
     scored = quality.score_quality(docs.select(carried(docs), "text"), model)
@@ -42,12 +46,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose 5-word shingles overlap in 80%, keep the one with the least id."""
+    """Of documents whose 5-word shingles overlap in 80%, keep the one with the least id.
+
+    Of repeated rows one stays. Documents without words or without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage of 50 words or more to its first document; drop those left empty."""
+    """Leave each passage of 50 words or more to its first document; drop those left empty.
+
+    ``n_chars`` is counted again where something was cut. Null and empty texts stay as they are,
+    rows that share an id take nothing from each other, and a null id comes last.
+    """
     cut = remove_repeated_passages(
         docs.select(carried(docs, without=["text"]), "doc_id", "text"), PASSAGE_WORDS
     )
@@ -60,14 +71,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources' words are in proportion to their weights."""
+    """Leave out or repeat documents until the sources' words are in proportion to their weights.
+
+    Null is a source of its own. A document without words is taken once, and repeated rows fare
+    alike.
+    """
     sized = docs.select(carried(docs), "doc_id", "source", word_count("text").alias("size"))
     planned = mixing.plan_mix(sized, SOURCE_WEIGHTS, budget=MIX_BUDGET, max_copies=MAX_COPIES)
     return mixing.take_copies(planned).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and pack the pieces into padded sequences."""
+    """Tokenise every row and pack the pieces into padded sequences.
+
+    Each repeat of a document is packed on its own. A null or empty text gives the end id alone.
+    """
     pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_ID)
     placed = packing.place_pieces(pieces, SEQUENCE_LENGTH)
     return packing.assemble_sequences(placed, SEQUENCE_LENGTH, pad_id=END_ID)
