@@ -24,17 +24,8 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with the rows of ``batch``, which has one per key, replacing or joining its own.
-
-    Nulls in the batch overwrite. Columns that the batch lacks keep their stored value, and are
-    null in new rows.
-    """
-    key = list(key)
-    kept_columns = [name for name in stored.columns if name not in batch.columns]
-    untouched = stored.join(batch.select(*key), key, "left_anti")
-    if kept_columns:
-        batch = batch.join(stored.select(*key, *kept_columns), key, "left")
-    return untouched.unionByName(batch)
+    """``stored`` with the rows of ``batch``, one per key, replacing or joining its own."""
+    return stored.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
 
 
 def count_changes(before: DataFrame, after: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -179,10 +179,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def checked_join(
-    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner", by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: list[str],
+    how: str = "inner",
+    by: Sequence[str] = (),
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join a narrow ``lookup`` that is cheap to count: by broadcast if it is small, else salted."""
-    if fits_broadcast(lookup):
+    """Join a narrow ``lookup`` by broadcast if it is small, and salted otherwise.
+
+    It is counted, unless its number of rows is known, so it should be stored or cheap to compute.
+    """
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how, by)
 

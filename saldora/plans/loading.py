@@ -19,7 +19,7 @@ from saldora.plans.audit import FAILED, SUCCESS, LoadRun, load_run
 from saldora.schema import Field
 from saldora.session import checkpoint, checkpoint_as_table, side_by_side
 from saldora.sources.deliveries import FILE_COLUMNS, of_feeds
-from saldora.sources.extracts import bad_records, check_files, decoded, of_sound_files, read_records
+from saldora.sources.extracts import bad_records, check_files, decoded, read_records
 from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER, REGULAR_FEEDS, Feed, LoadMode
 from saldora.sources.landing import landing_zone
 from saldora.sources.undeclared import typed_values
@@ -48,7 +48,7 @@ class CheckedFiles:
         self.verdicts = with_row_number(verdicts, ascending(LOAD_ORDER), "place")
         self.others = self.verdicts.where(~is_declared)
         per_feed = self.verdicts.groupBy(F.when(is_declared, F.col("feed")).alias("feed")).agg(
-            F.expr("every(sound) as all_sound"),
+            F.expr("count_if(not sound) as unsound"),
             F.expr("max_by(file_id, if(sound, place, null)) as last_sound"),
         )
         self._summaries = {summary.feed: summary for summary in per_feed.collect()}
@@ -63,8 +63,9 @@ class CheckedFiles:
     def records(self, feed: Feed) -> DataFrame:
         """The typed records of the feed's sound files."""
         lines = of_feeds(self._lines, [feed])
-        if self.has_files(feed) and not self._summaries[feed.name].all_sound:
-            lines = of_sound_files(lines, self.verdicts)
+        if count := self.has_files(feed) and self._summaries[feed.name].unsound:
+            unsound = of_feeds(self.verdicts, [feed]).where("not sound").select("file_id")
+            lines = checked_join(lines, unsound, ["file_id"], "left_anti", ["line_no"], count)
         return read_records(lines, feed)
 
 

@@ -17,7 +17,6 @@ from saldora.functions.csv_fields import (
     split_fields,
     typed_value,
 )
-from saldora.operators.skew import checked_join
 from saldora.schema import Field
 from saldora.sources.deliveries import LINE_COLUMNS, of_feeds, per_feed
 from saldora.sources.feeds import Feed
@@ -63,12 +62,6 @@ def bad_records(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def of_sound_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The lines of the files that the checkpointed ``verdicts`` do not reject."""
-    unsound = verdicts.where("not sound").select("file_id")
-    return checked_join(lines, unsound, ["file_id"], "left_anti", by=["line_no"])
-
-
 def read_records(sound_lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of sound files, with ``arrived_at``, ``file_id`` and ``line_no``."""
 

@@ -43,6 +43,7 @@ def test_landed_files_are_judged_like_stored_ones(spark, awkward_dir, tmp_path):
 
 def test_an_empty_landing_zone_has_no_lines_and_a_missing_one_is_an_error(spark, tmp_path):
     assert landing_zone(spark, str(tmp_path)).isEmpty()
+    assert landing_zone(spark, str(tmp_path), [feeds.RATES]).isEmpty()
     (tmp_path / feeds.RATES.name).mkdir()
     assert landing_zone(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
