@@ -2,8 +2,8 @@
 
 The input is a histogram: how many pieces there are of each length. A pattern is a multiset of
 lengths that fits the capacity. A linear program chooses how often to use each pattern, and a
-knapsack over its dual prices finds the patterns worth adding. The work depends on the capacity
-alone, not on the number of pieces.
+knapsack over its dual prices finds the patterns worth adding. The work is bounded by the capacity,
+whatever the number of pieces.
 """
 
 from bisect import bisect_right
@@ -12,10 +12,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-# Pricing ends when the program is proven this close to its optimum, or after so many tries. Any
-# basis covers every piece, so ending early can only cost padding.
+# Pricing ends when the program is proven this close to its optimum, or after an effort in keeping
+# with the number of sequences at stake. Any basis covers every piece, so that can only cost padding.
 RELATIVE_GAP = 2e-4
-MAX_PRICINGS = 150
+LEAST_PRICINGS, SEQUENCES_PER_PRICING, MOST_PRICINGS = 150, 1000, 20_000
+PRICINGS_PER_INVERSION = 200
 COLUMNS_PER_PRICING = 40
 EPSILON = 1e-7
 
@@ -54,7 +55,10 @@ def solve_relaxation(demand: Mapping[int, int], capacity: int) -> list[tuple[Pat
         return []
     master = _Master(demand, capacity)
     lower_bound = sum(length * count for length, count in demand.items()) / capacity
-    for _ in range(MAX_PRICINGS):
+    pricings = min(LEAST_PRICINGS + int(lower_bound) // SEQUENCES_PER_PRICING, MOST_PRICINGS)
+    for pricing in range(pricings):
+        if pricing % PRICINGS_PER_INVERSION == 0:
+            master.invert()
         best_value, patterns = _price(master.lengths, master.prices, capacity)
         objective = master.times.sum()
         lower_bound = max(lower_bound, objective / best_value)
@@ -72,7 +76,11 @@ class _Master:
         self.lengths = np.array(sorted(demand))
         self.patterns, times = map(list, zip(*_greedy_basis(demand, capacity)))
         self.times = np.array(times)
-        columns = [np.bincount(self._rows(p), minlength=len(demand)) for p in self.patterns]
+        self._inverse = self.prices = None
+
+    def invert(self) -> None:
+        """Work out the basis's inverse and the dual prices afresh, free of rounding drift."""
+        columns = [np.bincount(self._rows(p), minlength=len(self.lengths)) for p in self.patterns]
         self._inverse = np.linalg.inv(np.column_stack(columns))
         self.prices = self._inverse.sum(axis=0)
 
