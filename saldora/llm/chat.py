@@ -187,7 +187,7 @@ def _with_states(rows: DataFrame) -> DataFrame:
     )
     in_stretch = Window.partitionBy("stretch").orderBy("turn", "role", "text")
     return (
-        rows.join(entries.hint("shuffle_hash"), "stretch")
+        rows.join(entries, "stretch")
         .withColumn("state", F.coalesce(F.lag("role").over(in_stretch), "entry_state"))
         .withColumn("position", F.col("turns_before") + F.row_number().over(in_stretch) - 1)
         .withColumn("is_last", F.expr("position = all_turns - 1"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from saldora.llm.batches import bounds_of, ship_library, strings, text_slices
 from saldora.llm.frames import bounded_sample, column
 from saldora.llm.words import GOLDEN, Words, is_space, scramble
-from saldora.session import checkpoint_as_table
+from saldora.operators.skew import checked_join
+from saldora.session import checkpoint, checkpoint_as_table
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
@@ -73,8 +74,8 @@ def fit_quality_model(
     """
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     marks = labels.select(column(id_column).alias("id"), column(label_column).alias("label"))
-    marks = marks.where("label in (0, 1)").distinct().join(texts.select("id").distinct(), "id")
-    chosen = F.broadcast(bounded_sample(marks, ["id", "label"], max_examples))
+    marked = checked_join(texts.select("id"), marks.where("label in (0, 1)"), ["id"]).distinct()
+    chosen = F.broadcast(bounded_sample(checkpoint(marked), ["id", "label"], max_examples))
     examples = checkpoint_as_table(
         texts.join(chosen, "id").selectExpr(
             "xxhash64(id, label, text) as draw", "coalesce(text, '') as text", "int(label) as label"
