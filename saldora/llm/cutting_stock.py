@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 
 # Pricing ends when the program is proven this close to its optimum, or after an effort in keeping
-# with the number of sequences at stake. Any basis covers every piece, so that can only cost padding.
+# with the number of sequences at stake. Any basis covers every piece; only padding suffers.
 RELATIVE_GAP = 2e-4
 LEAST_PRICINGS, SEQUENCES_PER_PRICING, MOST_PRICINGS = 150, 1000, 20_000
 PRICINGS_PER_INVERSION = 200

@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets are folded into one.
 2. Those that agree in a whole band of registers share a bucket.
 3. Each is compared with one leader, the most central document in its buckets. That settles a group
-   of near copies of any size in linear time.
+   of near copies of any size in linear time. A crowd that its leader refuses gets a new one.
 4. Where a bucket still holds several families, documents with too many shingles of their own to be
    linked are set aside. That empties the buckets of a common passage, also in linear time.
 5. All remaining pairs of different families are examined, in tiles.
@@ -12,6 +12,7 @@ A comparison first estimates the similarity by maximum likelihood. Unless that r
 is decided on the full sets. No bucket is capped, and tasks return a spanning forest, not pairs.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -38,6 +39,9 @@ DISMISSING_LOG_ODDS = 16
 # What one side of a tile holds at most.
 TILE_SKETCHES, TILE_TEXTS, TILE_BYTES = 1024, 256, 2 << 20
 
+# From this many refused followers on, a new leader costs less than examining their pairs.
+CROWD = 2048
+
 SKETCHES = (
     "id bigint, version bigint, load double, n_shingles bigint, "
     "fingerprint binary, registers binary"
@@ -102,13 +106,11 @@ def near_duplicate_groups(
         by=["source"],
     )
     candidates = _candidates(distinct, texts, rule)
-    followers = _with_leaders(candidates)
-    to_leaders = checkpoint_as_table(_confirm(_seats_by_leader(followers), candidates, rule))
-    families = followers.join(to_leaders.toDF("id", "family"), "id", "left")
-    families = families.withColumn("family", F.coalesce("family", "id"))
+    families = _families(candidates, rule)
+    to_leaders = families.selectExpr("id as source", "family as target")
     seats = _seats_across(families, candidates, rule)
     across = checkpoint_as_table(_confirm(seats, candidates, rule))
-    links = union_all([copies.where("source != target").drop("fingerprint"), to_leaders, across])
+    links = union_all([copies.drop("fingerprint"), to_leaders, across]).where("source != target")
     components = connected_components(links).selectExpr("node as id", "smallest")
     return sketches.join(components, "id", "left").select(
         F.col("id").alias(id_column),
@@ -172,6 +174,28 @@ def _bucket(rule: Similarity) -> Column:
     return F.expr(f"shiftleft(xxhash64({values}), 8) | band").alias("bucket")
 
 
+def _families(candidates: DataFrame, rule: Similarity) -> DataFrame:
+    """Each candidate's ``leader``, and its ``family``: that leader if they are linked, else itself.
+
+    The refused choose leaders among themselves for as long as that keeps shrinking their crowds.
+    """
+    settled, waiting, crowded_before = [], candidates, math.inf
+    while True:
+        followers = _with_leaders(waiting)
+        links = _confirm(_seats_by_leader(followers), waiting, rule).toDF("id", "family")
+        judged = checkpoint_as_table(
+            followers.join(links, "id", "left").withColumn("family", F.coalesce("family", "id"))
+        )
+        refused = judged.where("family != leader")
+        crowds = refused.groupBy("leader").count().where(f"count > {CROWD}")
+        crowded = crowds.select(F.sum("count")).first()[0]
+        if not crowded or crowded > 0.9 * crowded_before:
+            return union_all([*settled, judged])
+        settled.append(judged.where("family = leader"))
+        waiting = checked_join(candidates, refused.select("id"), ["id"], "left_semi")
+        crowded_before = crowded
+
+
 def _with_leaders(candidates: DataFrame) -> DataFrame:
     standing = F.expr("struct(centrality, id, load) as standing")
     members = candidates.select("id", "load", standing, F.expr("explode(buckets) as bucket"))

@@ -11,6 +11,7 @@ import pytest
 from saldora.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from saldora.llm.queries import near_duplicate_components
 from saldora.llm.set_sketch import JointLikelihood, ShingleSets, merge, sketch
+from saldora.llm.tiles import LEFT, into_tiles
 from tests.llm.support import (
     keeps_clashing_columns,
     made_up_text,
@@ -81,6 +82,23 @@ def test_loose_groups_chains_and_shared_passages_in_small_tiles(spark, monkeypat
     assert sorted(map(tuple, found.collect())) == by_every_pair(rows)
 
 
+def test_two_similar_crowds_and_a_common_passage_become_two_families_and_loners(spark, monkeypatch):
+    def watched(rows):
+        screened.extend(rows.where(f"side = {LEFT}").collect() if "stray" in rows.columns else [])
+        return into_tiles(rows)
+
+    screened = []
+    monkeypatch.setattr("saldora.llm.near_duplicates.CROWD", 50)
+    monkeypatch.setattr("saldora.llm.near_duplicates.into_tiles", watched)
+    texts = [f"{made_up_text(170, 1)} {made_up_text(30, n % 2 + 2)} end{n}" for n in range(200)]
+    texts += [f"{made_up_text(70, 4)} {made_up_text(30, n + 5)}" for n in range(40)]
+    rows = list(enumerate(texts))
+    assert sorted(
+        map(tuple, near_duplicate_groups(table(spark, rows)).collect())
+    ) == by_every_pair(rows)
+    assert len({row.family for row in screened}) <= 2
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     one, other = made_up_text(50, 1), made_up_text(50, 2)
     stay = [(1, one), (4, None), (5, ""), (None, one)]
