@@ -91,9 +91,8 @@ def load_feeds(
     """
     feeds = list(dict.fromkeys(feeds))
     with load_run(warehouse, ", ".join(feed.name for feed in feeds)) as run:
-        files = CheckedFiles(
-            lines if reload else not_logged(warehouse, lines), feeds, reject_others
-        )
+        due = lines if reload else not_logged(warehouse, lines)
+        files = CheckedFiles(due, feeds, reject_others)
 
         def apply(feed: Feed) -> None:
             warehouse.publish(*stage_feed(run, files, feed))
