@@ -62,7 +62,11 @@ def test_ambiguous_accounts_are_listed_and_get_no_rows(spark):
     assert balances.daily_balances(rolled).isEmpty()
     assert_same_rows(
         balances.ambiguous_accounts(rolled, FIVE_DAYS).drop("from_date"),
-        [(1, "several_openings"), (2, "several_turnover_rows"), (3, "both_types")],
+        [
+            (1, "several_openings", False),
+            (2, "several_turnover_rows", False),
+            (3, "both_types", False),
+        ],
     )
 
 
