@@ -1,6 +1,8 @@
 """Running numpy code inside Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -21,11 +23,21 @@ from saldora.sources.folders import Folder
 # Arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+# Spark's default of 64 MB is held several times over, outside the heap and in every worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _supplied_contexts = WeakSet()
 _supplying = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library and, unless the session says otherwise, small batches."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once, so that it need not be installed there."""
     package = Path(__file__).parents[1]
     with _supplying:
@@ -41,6 +53,13 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def release_free_memory() -> None:
+    """Return what the allocators have kept. A worker outlives its tasks, so their peaks add up."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -56,10 +75,11 @@ def map_batches(
 
     With ``sliced_by``, the function gets about ``slice_bytes`` of that text column at a time.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_free_memory()
         for batch in filter(len, batches):
             parts = text_slices(batch[sliced_by], slice_bytes) if sliced_by else [(0, len(batch))]
             for start, end in parts:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.llm.batches import map_batches, ship_library, strings
+from saldora.llm.batches import map_batches, prepare_workers, strings
 from saldora.llm.frames import bounded_sample, column
 from saldora.llm.html_blocks import (
     BOILERPLATE,
@@ -98,7 +98,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, html_column: str = "ht
     null page or one without content. Pages of any length and with broken markup are read whole. A
     block that is as cheap to drop as to keep is dropped. No rows give no rows.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:

@@ -11,7 +11,6 @@ Token ids are kept as bytes: little-endian unsigned 32-bit integers, as training
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from saldora.llm.batches import map_batches, ranges, to_blobs
 from saldora.llm.cutting_stock import Pattern, plan_patterns
 from saldora.llm.frames import carried, column, literal_rows, rank_within
-from saldora.llm.tokens import worker_encoder
+from saldora.llm.tokens import Encoder
 from saldora.operators.skew import lookup_join
 from saldora.session import checkpoint_as_table
 
@@ -52,11 +51,11 @@ def token_pieces(
     cut on its own, whether its id is repeated or null. Other columns are ignored. No rows give no
     rows.
     """
-    text = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition, job = docs.sparkSession.sparkContext.broadcast(text), uuid4().hex
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
 
     def cut(batch: pa.RecordBatch):
-        ids, bounds = worker_encoder(definition.value, job).encode(batch["text"])
+        ids, bounds = encoder.value.encode(batch["text"])
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         totals = np.diff(bounds)
         counts = -(-totals // sequence_length)

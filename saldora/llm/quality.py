@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.llm.batches import bounds_of, ship_library, strings, text_slices
+from saldora.llm.batches import bounds_of, prepare_workers, strings, text_slices
 from saldora.llm.frames import bounded_sample, column
 from saldora.llm.words import GOLDEN, Words, is_space, scramble
 from saldora.operators.skew import checked_join
@@ -99,7 +99,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     null scores as the empty text does, and a text of any length is read to its end. No rows give no
     rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

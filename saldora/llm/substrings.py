@@ -27,9 +27,9 @@ from saldora.llm.batches import (
     arrow_schema,
     bounds_of,
     from_blobs,
+    prepare_workers,
     ranges,
     run_starts,
-    ship_library,
     to_blobs,
 )
 from saldora.llm.frames import carried, column
@@ -80,7 +80,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     results = StructType.fromDDL(RESULTS)
     rows = docs.select(
         carried(docs.withColumn(text_column, F.lit("")), without=results.names[1:]),

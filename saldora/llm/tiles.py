@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldora.llm.batches import arrow_schema, ranges, run_starts, ship_library, stretches
+from saldora.llm.batches import arrow_schema, prepare_workers, ranges, run_starts, stretches
 from saldora.operators.skew import checked_join
 from saldora.session import checkpoint, shuffle_partitions, task_count
 
@@ -75,7 +75,7 @@ def map_tiles(
 ) -> DataFrame:
     """Shuffle rows to their tiles and return the batches of columns that ``compare`` yields."""
     spark = tiled.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

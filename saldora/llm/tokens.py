@@ -8,7 +8,7 @@ each distinct stretch is encoded once and remembered. Other tokenizers get whole
 import json
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from saldora.llm.batches import bounds_of, from_blobs, ranges, to_blobs
 from saldora.llm.words import is_space
 
 # What one Python worker remembers; an entry costs its text, its ids and this overhead.
-MEMORY_BYTES, ENTRY_BYTES = 160 << 20, 120
+MEMORY_BYTES, ENTRY_BYTES = 64 << 20, 120
 
 _ENDS_WORD = np.isin(np.arange(256), list(b'.,!?;:"#$%&()*+-/=@'))
 
@@ -31,17 +31,32 @@ _BYTE_CHARACTERS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256
 
 
 class Encoder:
-    """A tokenizer with a bounded memory of the stretches that it has encoded."""
+    """A tokenizer with a bounded memory of the stretches that it has encoded.
+
+    Broadcast it: a Python worker then keeps its memory from task to task, and frees it with the
+    job.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._definition = definition.encode()
         self._may_cut = _splits_like_byte_level_bpe(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _model(self):
+        """The model without its own cache, which would only repeat ours and is never freed."""
+        model = self._tokenizer.model
+        model._resize_cache(0)
+        return model
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, no special tokens added, and each text's bounds. Null is empty."""
         data, offsets = from_blobs(texts, np.uint8)
@@ -80,12 +95,6 @@ class Encoder:
         return array("I", ids).tobytes()
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str, job: str) -> Encoder:
-    """The encoder that the tasks of one ``job`` share inside a Python worker."""
-    return Encoder(definition)
-
-
 def _splits_like_byte_level_bpe(definition: dict) -> bool:
     """Whether ``_boundaries`` holds for this tokenizer, added tokens included."""
     splitter = definition["pre_tokenizer"] or {}
@@ -102,6 +111,7 @@ def _splits_like_byte_level_bpe(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and definition["model"].get("type") == "BPE"
         and not definition["model"].get("dropout")
         and all(map(stays_whole, definition["added_tokens"]))
     )

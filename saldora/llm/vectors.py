@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.llm.batches import arrow_schema, map_batches, ranges, run_starts, ship_library
+from saldora.llm.batches import arrow_schema, map_batches, prepare_workers, ranges, run_starts
 from saldora.llm.frames import bounded_sample, column
 from saldora.llm.tiles import LEFT, RIGHT, Tiles, into_tiles, map_tiles
 from saldora.operators.merge import union_all
@@ -189,7 +189,7 @@ class CellStore:
         query_fields = f"id bigint, vector array<{score_type}>, bar {score_type}"
         ddl = f"{query_fields}, group bigint, cells array<int>"
         schema, width = arrow_schema(ddl), self.cells_per_segment
-        ship_library(queries.sparkSession)
+        prepare_workers(queries.sparkSession)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from saldora.llm.batches import BATCH_SETTING
 from saldora.llm.queries import passage_dedup
 from saldora.llm.substrings import COVERS, remove_repeated_passages
 from tests.llm.support import (
@@ -16,6 +17,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.compare import assert_matches_sql
+from tests.support.running import settings
 
 
 def by_every_window(rows, window: int) -> Counter:
@@ -69,7 +71,8 @@ def test_a_passage_is_found_at_every_shift_and_one_word_less_is_not(spark, windo
     texts += [" ".join(draw.choices("ab", weights=[9, 1], k=90)) for _ in range(40)]
     draw.shuffle(texts)
     rows = list(enumerate(texts, start=-100))
-    found = remove_repeated_passages(table(spark, rows), window, block_bytes=20_000).collect()
+    with settings(spark, {BATCH_SETTING: "3000"}):
+        found = remove_repeated_passages(table(spark, rows), window, block_bytes=20_000).collect()
     assert summary(found) == by_every_window(rows, window)
 
 
