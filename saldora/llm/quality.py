@@ -5,8 +5,9 @@ average of its rows, and a softmax layer turns that into the chance of good qual
 learned by stochastic gradient descent on a bounded sample; scoring is one pass without a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle
 
 import numpy as np
@@ -31,7 +32,7 @@ END, STUTTER = 0, 1
 # Every average includes this many zero vectors, so that a few words say little either way.
 NEUTRAL_FEATURES = 4
 
-Example = tuple[np.ndarray, np.ndarray]
+FEATURE = np.dtype([("row", np.int32), ("weight", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -40,18 +41,14 @@ class QualityModel:
     output: np.ndarray
     bias: np.ndarray
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The softmax's chance of good quality for each text.
+    @property
+    def scores(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from texts to the softmax's chance of good quality.
 
-        The layers are linear, so the embeddings' effects on the log-odds are averaged instead.
+        The layers are linear, so it needs only each embedding's effect on the log-odds.
         """
-        effect = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        odds = np.full(len(texts), float(self.bias[1] - self.bias[0]))
-        for start, end in text_slices(texts):
-            for share, rows, bounds in _features(texts[start:end]):
-                sums = np.add.reduceat(effect.take(rows), bounds[:-1], dtype=np.float64)
-                odds[start:end] += share * sums / (np.diff(bounds) + NEUTRAL_FEATURES)
-        return (1 + np.tanh(odds / 2)) / 2
+        effects = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        return partial(_chances, effects, float(self.bias[1] - self.bias[0]))
 
 
 def fit_quality_model(
@@ -89,7 +86,7 @@ def fit_quality_model(
             room -= size
     wanted = F.expr(f"draw in ({', '.join(['null', *(f'{draw}L' for draw in draws)])})")
     sample = sorted(examples.where(wanted).collect())
-    return _descend([_example(row.text) for row in sample], [row.label for row in sample], steps)
+    return _descend(_examples(row.text for row in sample), [row.label for row in sample], steps)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
@@ -100,16 +97,25 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     rows.
     """
     prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.scores)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts))
+        return pa.array(shared.value(texts))
 
     return docs.withColumn("score", score(column(text_column)))
 
 
-def _descend(examples: Sequence[Example], labels: Sequence[int], steps: int) -> QualityModel:
+def _chances(effects: np.ndarray, prior: float, texts: pa.Array) -> np.ndarray:
+    odds = np.full(len(texts), prior)
+    for start, end in text_slices(texts):
+        for share, rows, bounds in _features(texts[start:end]):
+            sums = np.add.reduceat(effects.take(rows), bounds[:-1], dtype=np.float64)
+            odds[start:end] += share * sums / (np.diff(bounds) + NEUTRAL_FEATURES)
+    return (1 + np.tanh(odds / 2)) / 2
+
+
+def _descend(examples: Sequence[np.ndarray], labels: Sequence[int], steps: int) -> QualityModel:
     """Stochastic gradient descent on the cross-entropy, at a falling rate.
 
     Good and bad examples take turns, since bad ones are rare. Each step sees a random half of the
@@ -122,7 +128,7 @@ def _descend(examples: Sequence[Example], labels: Sequence[int], steps: int) ->
     classes = [np.flatnonzero(np.equal(labels, label)) for label in sorted(set(labels))]
     for step, members in zip(range(steps), cycle(classes)):
         chosen = random.choice(members)
-        rows, weights = examples[chosen]
+        rows, weights = examples[chosen]["row"], examples[chosen]["weight"]
         chances = np.where(rows > STUTTER, np.float32(0.5), np.float32(1))
         seen = random.random(len(rows)) < chances
         rows, weights = rows[seen], (weights / chances)[seen]
@@ -138,12 +144,20 @@ def _descend(examples: Sequence[Example], labels: Sequence[int], steps: int) ->
     return QualityModel(embeddings, output, bias)
 
 
-def _example(text: str) -> Example:
-    """The embedding rows of a text, and their weights in its average."""
-    families = list(_features(pa.array([text], pa.string())))
-    rows, place = np.unique(np.concatenate([b for _, b, _ in families]), return_inverse=True)
-    weights = [np.full(len(b), share / (len(b) + NEUTRAL_FEATURES)) for share, b, _ in families]
-    return rows.astype(np.int32), np.bincount(place, np.concatenate(weights)).astype(np.float32)
+def _examples(texts: Iterable[str]) -> list[np.ndarray]:
+    """Each text's embedding rows with their weights in its average.
+
+    They share one buffer, which unlike many small ones goes back to the system when it is freed.
+    """
+    packed, counts = bytearray(), []
+    for text in texts:
+        kinds = list(_features(pa.array([text], pa.string())))
+        rows, place = np.unique(np.concatenate([r for _, r, _ in kinds]), return_inverse=True)
+        weights = [np.full(len(r), share / (len(r) + NEUTRAL_FEATURES)) for share, r, _ in kinds]
+        summed = np.bincount(place, np.concatenate(weights))
+        packed += np.rec.fromarrays([rows, summed], FEATURE).tobytes()
+        counts.append(len(rows))
+    return np.split(np.frombuffer(packed, FEATURE), bounds_of(counts)[1:-1])
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
