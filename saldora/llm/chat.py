@@ -80,7 +80,8 @@ def chat_segments(
     """Per turn: ``conv_id``, ``position`` from 0, ``segments``, and whether it is ``in_order``.
 
     A turn is out of order if the machine has no transition for it, or cannot stop after it though
-    it is the last. It is formatted all the same, and the machine goes on from its role.
+    it is the last. It is formatted all the same, and the machine goes on from its role. Rows are
+    partitioned by their ``stretch`` of turns, which ``is_whole`` if the conversation has no other.
 
     Turns go by number, null last; ties go by role, then text, and repeated rows are all kept. A
     null role or text is empty, no text is shortened, and rows with a null id form one conversation.
@@ -111,6 +112,8 @@ def chat_segments(
         "position",
         segments.alias("segments"),
         in_order.eqNullSafe(True).alias("in_order"),
+        "stretch",
+        "is_whole",
     )
 
 
@@ -119,13 +122,15 @@ def join_segments(segmented: DataFrame) -> DataFrame:
 
     It has the formatted ``text``, its ``segments``, whether the conversation is ``valid``, and if
     not the position of its ``first_fault``. Unlike those rows, an example must fit into one value.
+    A whole stretch is joined where it lies, so only longer conversations are shuffled again.
     """
-    in_order = "sort_array(collect_list(struct(position, segments)))"
-    gathered = segmented.groupBy("conv_id").agg(
-        F.expr(f"flatten({in_order}.segments) as segments"),
+    gathering = (
+        F.expr("flatten(sort_array(collect_list(struct(position, segments))).segments) segments"),
         F.expr("min(if(in_order, null, position)) as first_fault"),
     )
-    return gathered.selectExpr(
+    short = segmented.where("is_whole").groupBy("stretch", "is_whole").agg(*gathering)
+    long = segmented.where("not is_whole").groupBy("conv_id").agg(*gathering)
+    return long.union(short.select("stretch.conv_id", "segments", "first_fault")).selectExpr(
         "conv_id",
         "array_join(segments.text, '') as text",
         "segments",
@@ -170,8 +175,8 @@ def loss_text(segments: Column | str) -> Column:
 def _with_states(rows: DataFrame) -> DataFrame:
     """Add each turn's ``position``, the ``state`` that it finds (null at first) and ``is_last``.
 
-    The machine runs over each stretch of turns separately. One summary row per stretch tells the
-    next stretch the state and the position to begin with.
+    The machine runs over each stretch of turns separately. Where a conversation has several, one
+    summary row per stretch tells the next one the state and the position to begin with.
     """
     rows = rows.withColumn("stretch", F.expr(f"struct(conv_id, turn div {TURNS_PER_STRETCH} as n)"))
     stretches = Window.partitionBy("stretch.conv_id").orderBy("stretch.n")
@@ -182,15 +187,19 @@ def _with_states(rows: DataFrame) -> DataFrame:
             "stretch",
             F.lag("last_role").over(stretches).alias("entry_state"),
             (F.sum("turns").over(stretches) - F.col("turns")).alias("turns_before"),
-            F.sum("turns").over(Window.partitionBy("stretch.conv_id")).alias("all_turns"),
+            F.lead("turns").over(stretches).alias("turns_next"),
         )
+        .where("turns_before > 0 or turns_next > 0")
     )
-    in_stretch = Window.partitionBy("stretch").orderBy("turn", "role", "text")
-    return (
-        rows.join(entries, "stretch")
-        .withColumn("state", F.coalesce(F.lag("role").over(in_stretch), "entry_state"))
-        .withColumn("position", F.col("turns_before") + F.row_number().over(in_stretch) - 1)
-        .withColumn("is_last", F.expr("position = all_turns - 1"))
+    entered = rows.join(entries, "stretch", "left").withColumn("is_whole", F.isnull("turns_before"))
+    in_stretch = Window.partitionBy("stretch", "is_whole").orderBy("turn", "role", "text")
+    return entered.withColumns(
+        {
+            "conv_id": F.col("stretch.conv_id"),
+            "state": F.coalesce(F.lag("role").over(in_stretch), "entry_state"),
+            "position": F.zeroifnull("turns_before") + F.row_number().over(in_stretch) - 1,
+            "is_last": F.isnull(F.lead("role").over(in_stretch)) & F.isnull("turns_next"),
+        }
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 from saldora.llm import chat
 from saldora.llm.queries import chat_digests
 from tests.llm.support import runs_python, table, with_clashing_columns
+from tests.support.event_log import recorded
 from tests.support.running import largest_task_share, settings
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -30,12 +31,13 @@ def test_a_worked_conversation(spark):
     assert (found.valid, found.loss) == (True, "</s>\\")
 
 
-def test_the_machine_finds_the_first_turn_out_of_order(spark):
+@pytest.mark.parametrize("step", [1, 3000], ids=["one stretch", "several stretches"])
+def test_the_machine_finds_the_first_turn_out_of_order(spark, step):
     faults = {
         "ua": None, "suaua": None, "uatta": None, "aua": 0, "uua": 1, "uau": 2, "uasua": 2, "u?a": 1
     }
     rows = [
-        (n, 3000 * place, ROLES[letter], "")
+        (n, step * place, ROLES[letter], "")
         for n, letters in enumerate(faults)
         for place, letter in enumerate(letters)
     ]
@@ -112,6 +114,17 @@ def test_one_huge_conversation_is_formatted_by_many_tasks(spark):
     assert tuple(totals.first()) == (True, turns.count(), turns.count())
 
 
+def test_ordinary_conversations_are_shuffled_once(spark, tmp_path):
+    turns = spark.range(20_000).selectExpr(
+        "id div 100 as conv_id", "id % 100 as turn", "'user' as role", "string(id) as text"
+    )
+    with recorded(spark, tmp_path) as recording:
+        assert len(chat.join_segments(chat.chat_segments(turns)).toArrow()) == 200
+    tasks = [event["Task Metrics"] for event in recording.events if "Task Metrics" in event]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert 20_000 <= shuffled < 22_000
+
+
 def test_digests_are_made_without_python(spark):
     digests = chat_digests(table(spark, [(7, 0, "user", "é"), (7, 1, "assistant", "</s>😀")], TURNS))
     assert not runs_python(digests)
