@@ -19,6 +19,7 @@ from saldora.llm.queries import (
     END_ID,
     HELD_OUT,
     MAX_COPIES,
+    MAX_PADDING,
     MIX_BUDGET,
     QUALITY_THRESHOLD,
     SEQUENCE_LENGTH,
@@ -87,7 +88,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each repeat of a document is packed on its own. A null or empty text gives the end id alone.
     """
     pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_ID)
-    placed = packing.place_pieces(pieces, SEQUENCE_LENGTH)
+    placed = packing.place_pieces(pieces, SEQUENCE_LENGTH, MAX_PADDING)
     return packing.assemble_sequences(placed, SEQUENCE_LENGTH, pad_id=END_ID)
 
 

@@ -21,12 +21,16 @@ def carried(rows: DataFrame, without: Iterable[str] = ()) -> Column:
     return F.struct(*(column(c) for c in rows.columns if c.lower() not in replaced)).alias("row")
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A small table that is part of the plan itself."""
+def literal_structs(rows: Iterable[Sequence], ddl: str) -> Column:
+    """A constant array with a struct for each of ``rows``."""
     names = StructType.fromDDL(ddl).names
     listed = json.dumps([dict(zip(names, row)) for row in rows])
-    parsed = F.from_json(F.lit(listed), f"array<struct<{ddl}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    return F.from_json(F.lit(listed), f"array<struct<{ddl}>>")
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A small table that is part of the plan itself."""
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_structs(rows, ddl)))
 
 
 def bounded_sample(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:

@@ -1,15 +1,15 @@
 """Packing tokenised documents into training sequences of a fixed length, with little padding.
 
-A document is cut only at multiples of the sequence length, so one that fits a sequence is never
-divided. Full pieces are sequences as they are, and are never shuffled. Spark counts the others by
-length, ``cutting_stock`` plans patterns for that histogram, and each piece takes the place that its
-rank among the pieces of its length points to.
+A document is cut at multiples of the sequence length. Full pieces are sequences as they are, and
+are never shuffled. Spark counts the others by length, ``cutting_stock`` plans patterns for that
+histogram, and each piece takes the place that its rank among the pieces of its length points to.
+Only where the best patterns leave more padding than is allowed are some pieces cut further.
 
 Token ids are kept as bytes: little-endian unsigned 32-bit integers, as training loaders map them.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.llm.batches import map_batches, ranges, to_blobs
-from saldora.llm.cutting_stock import Pattern, plan_patterns
+from saldora.llm.cutting_stock import plan_patterns
 from saldora.llm.frames import carried, column, literal_rows, rank_within
+from saldora.llm.gap_filling import Plan, fill_gaps, sequences_to_keep
 from saldora.llm.tokens import Encoder
 from saldora.operators.skew import lookup_join
 from saldora.session import checkpoint_as_table
@@ -69,21 +70,27 @@ def token_pieces(
     return map_batches(texts, cut, PIECES, "text", TOKENISED_AT_ONCE)
 
 
-def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, sequence_length: int, max_padding: float = 1.0) -> DataFrame:
     """``pieces`` with their ``sequence_id`` and their ``offset`` there, both gapless from 0.
 
     They need ``doc_id``, ``start`` and a ``length`` from 1 to ``sequence_length``; any other length
     is an error. Further columns are carried along, except those named like the new ones. Repeated
     pieces each get a place, and ties fall by a hash. No pieces give no rows.
+
+    By default no piece is divided. A lower ``max_padding`` divides just enough of them, by their
+    ``ids``, to leave at most that share of padding, or else less than one sequence of it.
     """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding is a share from 0 to 1")
     items = pieces.select(
         carried(pieces, without=["sequence_id", "offset"]),
         *("doc_id", "start", "length"),
         F.expr(f"int(length <=> {sequence_length}) as is_full"),
     )
     stored = checkpoint_as_table(items, "is_full", compression="zstd")
-    short, shared_sequences = _place_by_patterns(stored.where("is_full = 0"), sequence_length)
-    full = _number_as_stored(stored.where("is_full = 1"), shared_sequences)
+    short, full = stored.where("is_full = 0"), stored.where("is_full = 1")
+    short, shared_sequences = _place_by_patterns(short, sequence_length, max_padding, full.count())
+    full = _number_as_stored(full, shared_sequences)
     return short.union(full.withColumn("offset", F.lit(0))).select("row.*", "sequence_id", "offset")
 
 
@@ -111,7 +118,9 @@ def assemble_sequences(placed: DataFrame, sequence_length: int, pad_id: int) ->
     )
 
 
-def _place_by_patterns(short: DataFrame, sequence_length: int) -> tuple[DataFrame, int]:
+def _place_by_patterns(
+    short: DataFrame, sequence_length: int, max_padding: float, full_sequences: int
+) -> tuple[DataFrame, int]:
     """The places of the pieces that share sequences, and the number of those sequences."""
     unit = -(-sequence_length // MAX_UNITS)
     capacity = sequence_length // unit
@@ -122,7 +131,7 @@ def _place_by_patterns(short: DataFrame, sequence_length: int) -> tuple[DataFram
     demand = dict(short.groupBy("units").count().collect())
     if 0 in demand:
         raise ValueError(f"{demand[0]} pieces have no length from 1 to {sequence_length}")
-    plan = plan_patterns(demand, capacity)
+    plan = sorted(plan_patterns(demand, capacity).items(), key=lambda use: (-sum(use[0]), use))
     # The plan has a few patterns per distinct length, so its size is bounded by MAX_UNITS.
     places = F.broadcast(literal_rows(short.sparkSession, _places(plan), PLACES))
     placed = (
@@ -131,14 +140,18 @@ def _place_by_patterns(short: DataFrame, sequence_length: int) -> tuple[DataFram
         .where("rank >= first_rank and rank < end_rank")
         .selectExpr(
             "row",
+            "units",
             "first_sequence + (rank - first_rank) div per_sequence as sequence_id",
             "first_unit + (rank - first_rank) % per_sequence * units as offset",
         )
     )
+    kept = sequences_to_keep(plan, capacity, max_padding, full_sequences)
+    if kept < sum(times for _, times in plan):
+        placed = fill_gaps(placed, plan, kept, capacity, unit)
     if unit > 1:
         through = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("offset"))
         placed = placed.withColumn("offset", through - F.col("row.length"))
-    return placed, plan.total()
+    return placed.drop("units"), kept
 
 
 def _number_as_stored(full: DataFrame, first: int) -> DataFrame:
@@ -153,10 +166,10 @@ def _number_as_stored(full: DataFrame, first: int) -> DataFrame:
     )
 
 
-def _places(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
+def _places(plan: Plan) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern: which ranks it takes, and where the first of them goes."""
     ranks, sequence = Counter(), 0
-    for pattern, times in sorted(plan.items(), reverse=True):
+    for pattern, times in plan:
         position = 0
         for units, count in Counter(pattern).items():
             yield units, ranks[units], ranks[units] + times * count, count, sequence, position

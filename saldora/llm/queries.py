@@ -21,7 +21,7 @@ QUALITY_THRESHOLD = 0.3
 
 SHARD_COUNT, ROW_OVERHEAD_BYTES = 40, 16
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_COPIES = (5, 2, 1), 1.5, 2
-TOKENIZER, SEQUENCE_LENGTH, END_ID = "byte_bpe_50k.json", 1024, 0
+TOKENIZER, SEQUENCE_LENGTH, END_ID, MAX_PADDING = "byte_bpe_50k.json", 1024, 0, 0.005
 IS_QUERY, NEIGHBOURS = "vec_id % 100 = 0", 10
 
 
@@ -107,10 +107,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1,024 tokens."""
     docs = read_corpus(spark, data_dir)
     pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_ID)
-    digests = pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens"
+    return packing.place_pieces(pieces, SEQUENCE_LENGTH, MAX_PADDING).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) as ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
-    return packing.place_pieces(digests, SEQUENCE_LENGTH)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,17 @@ def fills(placed) -> list[int]:
     return list(ends.values())
 
 
+def read_back(placed, length: int) -> dict[int | None, list[int]]:
+    """Each document's ids as the assembled sequences hold them, after checking their padding."""
+    parts = defaultdict(list)
+    for row in assemble_sequences(placed, length, pad_id=70_000).collect():
+        *held, padding = np.split(np.frombuffer(row.input_ids, "<u4"), np.cumsum(row.lengths))
+        assert padding.tolist() == [70_000] * (length - row.n_tokens)
+        for doc_id, start, ids in zip(row.doc_ids, row.starts, held):
+            parts[doc_id].append((start, ids.tolist()))
+    return {n: [i for _, ids in sorted(held) for i in ids] for n, held in parts.items()}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_stretches_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr("saldora.llm.tokens.MEMORY_BYTES", 20_000)
@@ -88,22 +99,35 @@ def test_documents_come_back_from_their_sequences(spark, length):
     )
     placed = place_pieces(with_clashing_columns(pieces, "units", "Offset"), length)
     assert keeps_clashing_columns(found := placed.collect())
-    assert max(
-        fills(found)
-    ) <= length and len(fills(found)) <= 1.02 * sum(fills(found)) / length + 1
-
-    parts = defaultdict(list)
-    for row in assemble_sequences(placed, length, pad_id=70_000).collect():
-        *held, padding = np.split(np.frombuffer(row.input_ids, "<u4"), np.cumsum(row.lengths))
-        assert padding.tolist() == [70_000] * (length - row.n_tokens)
-        for doc_id, start, ids in zip(row.doc_ids, row.starts, held):
-            parts[doc_id].append((start, ids.tolist()))
+    assert max(fills(found)) <= length
+    assert len(fills(found)) <= 1.02 * sum(fills(found)) / length + 1
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    assert {n: [i for _, ids in sorted(held) for i in ids] for n, held in parts.items()} == {
+    assert read_back(placed, length) == {
         n: [*ids_of(tokenizer, text), 9] * times for (n, text), times in Counter(rows).items()
     }
 
 
+@pytest.mark.parametrize("length, max_padding", [(1024, 0.01), (64, 0), (5003, 0.01)])
+def test_copies_that_fit_no_pattern_are_divided_among_the_gaps(spark, length, max_padding):
+    draw = random.Random(length)
+    shares = [0.6] * 150 + [draw.uniform(0.5, 1) for _ in range(100)] + [0, 0.1, 0.1, 2.7]
+    rows = [(n, " a b c" * int(share * length / 3)) for n, share in enumerate(shares)]
+    pieces = token_pieces(table(spark, rows), tokenizer_file(), length, 9)
+    placed = place_pieces(with_clashing_columns(pieces, "run", "low"), length, max_padding)
+    assert keeps_clashing_columns(found := placed.collect())
+    assert max(fills(found)) <= length
+    assert len(fills(found)) <= math.ceil(sum(fills(found)) / length / (1 - max_padding))
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert read_back(placed, length) == {n: [*ids_of(tokenizer, text), 9] for n, text in rows}
+
+
+def test_pieces_stay_whole_unless_padding_is_limited(spark):
+    pieces = spark.range(30).selectExpr("id as doc_id", "0L as start", "40L as length")
+    assert fills(place_pieces(pieces, 64).collect()) == [40] * 30
+    with pytest.raises(ValueError, match="share"):
+        place_pieces(pieces, 64, max_padding=5)
+
+
 def test_no_documents_give_no_sequences_and_an_overlong_piece_is_refused(spark):
     nothing = place_pieces(token_pieces(table(spark, []), tokenizer_file(), 64, 0), 64)
     assert assemble_sequences(nothing, 64, 0).collect() == []
@@ -121,6 +145,5 @@ def test_the_sample_is_packed_with_little_padding(spark, sample_dir):
             expected.append((row.doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
     found = packed_pieces(spark, sample_dir).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
-    assert max(fills(found)) == 1024 and len(fills(found)) <= math.ceil(
-        1.01 * sum(fills(found)) / 1024
-    )
+    assert max(fills(found)) == 1024
+    assert len(fills(found)) <= math.ceil(1.01 * sum(fills(found)) / 1024)
