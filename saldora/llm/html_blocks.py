@@ -18,9 +18,12 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SELF_ENDING = frozenset("dd dt li option td th tr".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Elements, ARIA roles and words in class names or ids that mark a region.
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
+BOILERPLATE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav object select video".split()
+)
 BOILERPLATE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
@@ -47,6 +50,13 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ABOUT_THE_PAGE = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_][\w-]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Headings after which the readers speak.
+COMMENTS_HEADING = re.compile(
+    r"(?:\d+|reader|user) (?:comments?|replies|responses)|comments ?\(\d+\)"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -66,6 +76,10 @@ class Block:
     link_chars: int
     element: Element
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?。"
+
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space made single."""
@@ -91,6 +105,7 @@ class _Page:
         self.blocks, self.elements = [], [Element("", None)]
         self._current, self._open = self.elements[0], defaultdict(int)
         self._texts, self._link_chars, self._link_holder = [], 0, None
+        self._left_to_readers = set()
 
     def add_text(self, text: str) -> None:
         self._texts.append(text := _decoded(text))
@@ -101,7 +116,7 @@ class _Page:
         mark = _mark(tag, attributes)
         if tag == "a":
             self._link_holder = self._current if "href" in attributes.lower() else None
-        if tag in INLINE and (mark != BOILERPLATE or tag in VOID):
+        if tag in INLINE and (mark != BOILERPLATE or tag in VOID or self._open["pre"]):
             return
         if tag == "br":
             self._texts.append(" ")
@@ -110,6 +125,8 @@ class _Page:
         in_line = tag in INLINE or tag in VOID or tag in ("button", "label", "select")
         if (self._current.tag == "p" and not in_line) or (tag == self._current.tag in SELF_ENDING):
             self.close(self._current.tag)
+        if self._current in self._left_to_readers:
+            mark = BOILERPLATE
         if tag not in VOID and not attributes.endswith(('"/', "'/", " /")):
             self._current = Element(tag, self._current, mark, has_headline=tag in ("h1", "main"))
             self.elements.append(self._current)
@@ -132,8 +149,23 @@ class _Page:
             if text := " ".join("".join(self._texts).split()):
                 self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
                 self._current.chars += len(text)
+                if self._current.tag in SUBHEADINGS:
+                    self._read_heading(text)
             self._texts, self._link_chars = [], 0
 
+    def _read_heading(self, text: str) -> None:
+        """A heading over comments takes the rest of its container along.
+
+        A bare "Comments" may be a section of the story, unless it opens a container. A count that
+        neither opens one nor follows a sentence is a mere note under the headline.
+        """
+        heading = self._current
+        opens_container = self.elements[-2] is heading.parent
+        if COMMENTS_HEADING.fullmatch(text) or (opens_container and text.lower() == "comments"):
+            heading.mark = BOILERPLATE
+            if len(self.blocks) > 1 and (opens_container or self.blocks[-2].ends_sentence):
+                self._left_to_readers.add(heading.parent)
+
 
 def _decoded(text: str) -> str:
     """A reference with hundreds of digits names no character, and is too long to parse."""
@@ -149,7 +181,11 @@ def _mark(tag: str, attributes: str) -> int:
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     if "hidden" in values or INVISIBLE.search(values.get("style", "")):
         return BOILERPLATE
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    if values.get("aria-label", "").strip("\"'").lower() in BOILERPLATE_WORDS:
+        return BOILERPLATE
+    # The id of a heading repeats its words, as in binary-search, and says nothing of its purpose.
+    naming = ("class", "role") if tag == "h1" or tag in SUBHEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in naming)
     words = {word.lower() for word in NAME_WORD.findall(ABOUT_THE_PAGE.sub("", names))}
     if words & BOILERPLATE_WORDS:
         return BOILERPLATE
@@ -157,22 +193,45 @@ def _mark(tag: str, attributes: str) -> int:
 
 
 def _settle_zones(elements: list[Element]) -> None:
+    """Work out the zones from the marks, and from where the headline and the text are."""
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.has_headline |= element.has_headline
+    _inherit_zones(elements)
+    stories = [
+        e for e in elements if e.tag in CONTENT_TAGS and e.zone == CONTENT and e.has_headline
+    ]
+    if any(story.chars for story in stories):
+        _narrow_to(max(stories, key=lambda story: (story.tag == "article", story.chars)))
+        elements[0].zone = ELSEWHERE
+        _inherit_zones(elements)
+    elif all(e.zone == BOILERPLATE for e in elements if e.mark == CONTENT or e.tag in ("h1", "p")):
+        _assume_headline(next((e for e in elements if e.mark == CONTENT), None))
+        _inherit_zones(elements)
+
+
+def _inherit_zones(elements: list[Element]) -> None:
     """Boilerplate holds for all that it contains, with two exceptions that contain the headline.
 
     One is a wrapper of most of the page, whatever its name. The other is an article's header.
     """
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.has_headline |= element.has_headline
     for element in elements[1:]:
         outer, mark = element.parent.zone, element.mark
         if mark == BOILERPLATE and element.has_headline:
             wraps_page = element.tag != "header" and 2 * element.chars > elements[0].chars
             if wraps_page or outer == CONTENT:
-                mark = UNKNOWN
+                element.mark = mark = UNKNOWN
         element.zone = outer if outer == BOILERPLATE or mark == UNKNOWN else mark
-    if any(
-        e.tag in CONTENT_TAGS and e.zone == CONTENT and e.has_headline for e in elements if e.chars
-    ):
-        for element in elements:
-            element.zone = ELSEWHERE if element.zone == UNKNOWN else element.zone
+
+
+def _narrow_to(story: Element) -> None:
+    """Regions that consist mostly of ``story`` owe their mark to it; their rest is not content."""
+    around = story.parent
+    while around and 2 * story.chars > around.chars:
+        around.mark, around = UNKNOWN, around.parent
+
+
+def _assume_headline(content: Element | None) -> None:
+    """Let marked content stand in for the headline, on a page of which no prose would be left."""
+    while content and (content.tag == "form" or content.tag not in BOILERPLATE_TAGS):
+        content.has_headline, content = True, content.parent

@@ -126,7 +126,7 @@ def _features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             1.0,
             math.log(min(len(block.text), 2000)),
             block.link_chars / len(block.text),
-            float(block.text[-1] in ".!?。"),
+            float(block.ends_sentence),
             float(element.tag in ("p", "pre", "blockquote")),
             float(element.tag in ("h1", "h2", "h3")),
             container.chars / page_chars,

@@ -33,6 +33,18 @@ LAYOUTS = {
         <p>{ONE}<div class="ad">{ASIDE}</div>
         <p>Yes<form><label>Mail</label><input><button>Send</button></form><p hidden>{ASIDE}
         <p>{TWO}</p>{LINKS}</article></form>""",
+    "wrapped, without a headline": f"""<nav>{LINKS}</nav><form><div class="layout sidebar-left">
+        <article>{STORY.replace("h1", "h2")}</article><aside>{ASIDE}</aside></div></form>""",
+    "with anchors and code": f"""<article><h1 id="binary-search">Title</h1><p>{ONE}</p>
+        <pre><code><span class="token comment">Yes</span></code></pre><p>{TWO}</p></article>""",
+    "with media": f"""<article>{STORY}<video src="x">Your browser shows no videos.</video>
+        <div aria-label="Advertisement"><p>{ASIDE}</p></div></article>""",
+    "counted comments": f"<div>{STORY}<h3>2 Comments</h3><div>{ASIDE}</div><p>{ASIDE}</p></div>",
+    "comments in the article": f"""<article>{STORY}
+        <section><h2>Comments</h2><article><p>{ASIDE}</p></article></section></article>""",
+    "count under the headline": f"""<article><h1>Title</h1><h6>2 comments</h6>
+        <p>{ONE}</p><p>Yes</p><p>{TWO}</p></article>""",
+    "teaser": f"<main><article>{STORY}</article><div><h3>More</h3><p>{ASIDE}</p></div></main>",
 }
 
 
@@ -49,9 +61,8 @@ def weights(spark, sample_dir):
 def test_the_cut_is_the_cheapest_of_all_labellings(preferences, edges):
     def cost(labels) -> tuple[int, int]:
         against = sum(abs(p) for p, label in zip(preferences, labels) if (p > 0) != label)
-        return against + sum(
-            c for one, other, c in edges if labels[one] != labels[other]
-        ), sum(labels)
+        parted = sum(c for one, other, c in edges if labels[one] != labels[other])
+        return against + parted, sum(labels)
 
     assert tuple(source_side(preferences, edges)) == min(product([False, True], repeat=7), key=cost)
 
@@ -79,6 +90,17 @@ def test_only_the_story_is_left(weights, layout):
     assert main_text(page, weights) == main_text(page, list(PRIOR_WEIGHTS.values())) == STORY_TEXT
 
 
+def test_a_section_of_the_story_may_be_about_comments(weights):
+    page = f"<article><h1>Title</h1><p>{ONE}</p><h2>Comments</h2><p>{TWO}</p></article>"
+    assert main_text(page, weights) == f"Title {ONE} Comments {TWO}"
+
+
+def test_comments_and_teasers_do_not_stand_in_for_a_missing_story(weights):
+    other = f"<article><p>{ASIDE}</p></article>"
+    assert main_text(f"<article></article><div id='comments'>{other}</div>", weights) == ""
+    assert main_text(f"<aside>{other}</aside>", weights) == ""
+
+
 def test_neighbours_keep_a_line_that_the_classifier_would_drop(weights, monkeypatch):
     page = f"<body><div><p>{ONE}</p><div>Ok</div><p>{TWO}</p></div></body>"
     assert main_text(page, weights) == f"{ONE} Ok {TWO}"
@@ -88,9 +110,8 @@ def test_neighbours_keep_a_line_that_the_classifier_would_drop(weights, monkeypa
 
 def test_long_and_deep_pages_are_read_whole(weights):
     assert main_text(f"<article>{STORY * 5000}", weights) == " ".join([STORY_TEXT] * 5000)
-    assert main_text(
-        "<div>" * 50_000 + STORY + "</i>" * 50_000 + "<a " * 50_000, weights
-    ) == STORY_TEXT
+    deep = "<div>" * 50_000 + STORY + "</i>" * 50_000 + "<a " * 50_000
+    assert main_text(deep, weights) == STORY_TEXT
 
 
 def test_odd_rows_and_clashing_columns(spark):
