@@ -93,9 +93,8 @@ def test_two_similar_crowds_and_a_common_passage_become_two_families_and_loners(
     texts = [f"{made_up_text(170, 1)} {made_up_text(30, n % 2 + 2)} end{n}" for n in range(200)]
     texts += [f"{made_up_text(70, 4)} {made_up_text(30, n + 5)}" for n in range(40)]
     rows = list(enumerate(texts))
-    assert sorted(
-        map(tuple, near_duplicate_groups(table(spark, rows)).collect())
-    ) == by_every_pair(rows)
+    grouped = near_duplicate_groups(table(spark, rows))
+    assert sorted(map(tuple, grouped.collect())) == by_every_pair(rows)
     assert len({row.family for row in screened}) <= 2
 
 

@@ -100,9 +100,8 @@ def test_all_that_is_not_cut_stays_as_it_was(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_cut(spark, rows):
-    assert summary(
-        remove_repeated_passages(table(spark, rows)).collect()
-    ) == by_every_window(rows, 50)
+    cut = remove_repeated_passages(table(spark, rows))
+    assert summary(cut.collect()) == by_every_window(rows, 50)
 
 
 def test_the_sample_matches_its_statement(spark, sample_dir):

@@ -131,9 +131,8 @@ def test_recall_on_the_sample(spark, sample_dir):
     vectors = np.array(
         [row.embedding for row in sorted(read_corpus(spark, sample_dir, "embeddings").collect())]
     )
-    assert recall(
-        lists(nearest_neighbours(spark, sample_dir)), brute_force(vectors, distances, 100)
-    ) >= 0.9
+    nearest = lists(nearest_neighbours(spark, sample_dir))
+    assert recall(nearest, brute_force(vectors, distances, 100)) >= 0.9
 
 
 def test_the_sample_matches_its_statement(spark, sample_dir):
