@@ -93,6 +93,10 @@ class Lanes:
         salt = f"spark_partition_id() + bigint(hash({', '.join(['0', *by])}))"
         return self._with_lane(rows, f"int(pmod({salt}, {self._lane_count(key)}))")
 
+    def assign(self, rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+        """Put each row into the lane that the integer ``by`` alone names, so equal values meet."""
+        return self._with_lane(rows, f"int(pmod({by}, {self._lane_count(key)}))")
+
     def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Repeat each row in every lane of its key."""
         return self._with_lane(rows, f"explode(sequence(0, {self._lane_count(key)} - 1))")
@@ -202,12 +206,17 @@ def lookup_join(
     return checked_join(rows, checkpoint(lookup), key, how)
 
 
-def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Undo a ``groupBy().count()``: give each row ``copies`` times, sharing out large counts."""
+def repeat_rows(
+    rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK, *, in_place: bool = False
+) -> DataFrame:
+    """Undo a ``groupBy().count()``: give each row ``copies`` times, sharing out large counts.
+
+    Rows whose copies are known to be spread evenly can stay ``in_place``, which needs no shuffle.
+    """
     columns = [name for name in rows.columns if name != copies]
+    shares = rows.withColumn("_first", F.expr(f"explode(sequence(1L, {copies}, {per_task}L))"))
     return (
-        rows.withColumn("_first", F.expr(f"explode(sequence(1L, {copies}, {per_task}L))"))
-        .repartition(*columns, "_first")
+        (shares if in_place else shares.repartition(*columns, "_first"))
         .selectExpr("*", f"explode(sequence(_first, least({copies}, _first + {per_task - 1})))")
         .select(*columns)
     )

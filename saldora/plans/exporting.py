@@ -4,34 +4,22 @@ An export is written to a new folder and then takes the place of the earlier one
 finds half of it. ``Warehouse.folders`` tells where the current export lies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldora.functions.money import total
 from saldora.functions.periods import Period
 from saldora.operators.constraints import ConstraintError
 from saldora.operators.ordering import with_row_number
-from saldora.operators.skew import repeat_rows
 from saldora.plans.audit import SUCCESS, load_run
 from saldora.plans.loading import CheckedFiles, not_logged, with_status
+from saldora.plans.stamps import read_stamps, with_stamps, write_stamps
 from saldora.session import checkpoint, side_by_side
 from saldora.sources import feeds
 from saldora.sources.extracts import check_files, read_records
 from saldora.sources.landing import landed_lines, whole_file_lines
 from saldora.sources.warehouse import Change, Warehouse
-from saldora.tables import (
-    FORM101,
-    FORM101_COPY,
-    FORM101_EXPORT,
-    POSTING_ARCHIVE,
-    POSTING_VALUES,
-    POSTINGS,
-)
-
-# The posting feed has no field for ``loaded_at``, so the archive keeps it in this folder, beside
-# its folders of days: how many postings of each fingerprint had each stamp.
-STAMPS = "_stamps"
-STAMP_COLUMNS = "fingerprint array<bigint>, loaded_at timestamp_ntz, count bigint"
+from saldora.tables import FORM101, FORM101_COPY, FORM101_EXPORT, POSTING_ARCHIVE, POSTINGS
 
 
 class IncompleteExportError(RuntimeError):
@@ -103,7 +91,7 @@ def archive_postings(warehouse: Warehouse, period: Period | None = None) -> Data
             raise IncompleteExportError("the archive's control totals differ from the table's")
         if archive.folders:
             written = f"{POSTING_ARCHIVE.name}/{archive.folders[0].partition('/')[0]}"
-            _write_stamps(postings, warehouse.root.url(f"{written}/{STAMPS}"))
+            write_stamps(postings, found, warehouse.root.url(written))
         entries = with_row_number(found, [F.asc("oper_date")], "place").selectExpr(
             "place",
             f"concat('{POSTING_ARCHIVE.name}/', oper_date) as file_name",
@@ -121,18 +109,12 @@ def restore_postings(warehouse: Warehouse, day_folders: list[str]) -> None:
     """
     spark, feed = warehouse.spark, feeds.POSTINGS
     with load_run(warehouse, feed.name) as run:
-        files = CheckedFiles(not_logged(warehouse, landed_lines(spark, feed, day_folders)), [feed])
+        lines = not_logged(warehouse, landed_lines(spark, feed, day_folders))
+        files = CheckedFiles(lines, [feed], stored=True)
         if not files.has_files(feed):
             return
-        places = (folder.rstrip("/").rpartition("/") for folder in day_folders)
-        stamps = spark.read.schema(STAMP_COLUMNS).parquet(
-            *(f"{a}/{STAMPS}/{b}" for a, _, b in places)
-        )
-        distinct = files.records(feed).select(*POSTING_VALUES, _fingerprint())
-        stamped = repeat_rows(
-            distinct.dropDuplicates(["fingerprint"]).join(stamps, "fingerprint"), "count"
-        )
-        restored = warehouse.stage_append(POSTINGS, stamped)
+        stamped = with_stamps(files.records(feed), read_stamps(spark, day_folders))
+        restored = warehouse.stage_append(POSTINGS, stamped, arranged=True)
         sound, records = files.verdicts.selectExpr("every(sound)", "sum(record_count)").first()
         if not sound or warehouse.read_staged(restored).count() != records:
             raise IncompleteExportError(
@@ -149,14 +131,3 @@ def control_totals(postings: DataFrame) -> DataFrame:
         total("debet_amount").alias("debet_total"),
         F.expr("count_if(credit_amount is null) + count_if(debet_amount is null) as null_amounts"),
     )
-
-
-def _write_stamps(postings: DataFrame, url: str) -> None:
-    stamps = postings.groupBy(F.col("oper_date").alias("day"), _fingerprint(), "loaded_at").count()
-    stamps.hint("rebalance", "day").write.partitionBy("day").parquet(url)
-
-
-def _fingerprint() -> Column:
-    """128 bits of a posting's values. A hash passes over nulls, so it is told where one stands."""
-    values = [*POSTING_VALUES, F.isnull("credit_amount")]
-    return F.array(*(F.xxhash64(F.lit(seed), *values) for seed in (1, 2))).alias("fingerprint")

@@ -34,11 +34,20 @@ class CheckedFiles:
     """The files of ``feeds``, decoded once into a table by feed, and a verdict on each.
 
     The verdicts have a ``place`` in load order. Files of other feeds are left alone, unless
-    ``reject_others`` gives them a verdict too.
+    ``reject_others`` gives them a verdict too. The lines of a single feed need no such table if
+    they are ``stored`` already, as landed lines are.
     """
 
-    def __init__(self, lines: DataFrame, feeds: Sequence[Feed], reject_others: bool = False):
-        self._lines = checkpoint_as_table(decoded(lines, feeds).drop("raw_line"), "feed")
+    def __init__(
+        self,
+        lines: DataFrame,
+        feeds: Sequence[Feed],
+        reject_others: bool = False,
+        *,
+        stored: bool = False,
+    ):
+        texts = decoded(lines, feeds).drop("raw_line")
+        self._lines = texts if stored else checkpoint_as_table(texts, "feed")
         verdicts = check_files(self._lines, feeds)
         is_declared = F.col("feed").isin([feed.name for feed in feeds])
         if reject_others:

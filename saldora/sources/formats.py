@@ -22,18 +22,19 @@ def reader(spark: SparkSession, table: Table) -> DataFrameReader:
     )
 
 
-def writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+def writer(rows: DataFrame, table: Table, arranged: bool = False) -> DataFrameWriter:
     """Write in the table's format and folder layout.
 
     Rebalancing gives every partition a few well-sized files: Spark merges small partitions into
-    one task and splits a large one over many.
+    one task and splits a large one over many. Rows that are so ``arranged`` already stay in place.
     """
     rows = table.conform(rows)
     layout = table.partitioning
     if layout:
         if layout.derived_from:
             rows = rows.withColumn(layout.column, F.expr(layout.derived_from))
-        rows = rows.hint("rebalance", layout.column)
+        if not arranged:
+            rows = rows.hint("rebalance", layout.column)
     if table.csv is None:
         output = rows.write.format("parquet")
     else:

@@ -111,9 +111,12 @@ class Warehouse:
         """The mark that ``job`` last published."""
         return self._latest()["progress"].get(job)
 
-    def stage_append(self, table: Table, rows: DataFrame) -> Change:
-        """Add rows, whether or not the table has them already."""
-        return Change(table, self._write(table, rows), replaces=frozenset())
+    def stage_append(self, table: Table, rows: DataFrame, *, arranged: bool = False) -> Change:
+        """Add rows, whether or not the table has them already.
+
+        Rows ``arranged`` in even tasks of a few partitions each are written without a shuffle.
+        """
+        return Change(table, self._write(table, rows, arranged), replaces=frozenset())
 
     def stage_replace(
         self, table: Table, rows: DataFrame, partitions: Iterable | None = None
@@ -198,9 +201,9 @@ class Warehouse:
         reader = formats.reader(self.spark, table).option("basePath", self.root.url(table.name))
         return reader.load(urls).selectExpr(*table.columns)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> tuple[str, ...]:
         folder = f"write={uuid4().hex}"
-        formats.writer(rows, table).save(self.root.url(f"{table.name}/{folder}"))
+        formats.writer(rows, table, arranged).save(self.root.url(f"{table.name}/{folder}"))
         if table.partitioning is None:
             return (folder,)
         return tuple(f"{folder}/{name}" for name in self.root.names(f"{table.name}/{folder}"))

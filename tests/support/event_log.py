@@ -32,6 +32,16 @@ class Recording:
         updates = (update for task in self._tasks for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
+    @property
+    def rows_shuffled(self) -> int:
+        metrics = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks)
+        return sum(written["Shuffle Records Written"] for written in metrics)
+
+    @property
+    def rows_written(self) -> int:
+        metrics = (task["Task Metrics"]["Output Metrics"] for task in self._tasks)
+        return sum(written["Records Written"] for written in metrics)
+
     def largest_shuffle_share(self, least_rows: int) -> float:
         """The greatest share that one task read of any shuffle with at least so many rows."""
         totals, peaks = Counter(), Counter()
