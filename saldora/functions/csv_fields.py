@@ -68,7 +68,7 @@ def field_text(field: str) -> str:
 def typed_value(text: str, value_type: str, date_format: str = ISO_DATE) -> str:
     """The value of a field that ``is_of_type``. Decimals are rounded half away from zero."""
     if value_type == "date" and date_format != ISO_DATE:
-        text = f"regexp_replace({text}, r'{_date_pattern(date_format)}', {_iso_order(date_format)})"
+        text = _in_iso_order(text, date_format)
     return f"try_cast({text} as {value_type})"
 
 
@@ -96,6 +96,13 @@ def _spell_date(date_format: str, parts: Mapping[str, str]) -> str:
     return pattern
 
 
-def _iso_order(date_format: str) -> str:
-    groups = sorted(DATE_PARTS, key=date_format.index)
-    return "'" + "-".join(f"${groups.index(part) + 1}" for part in ("yyyy", "MM", "dd")) + "'"
+def _in_iso_order(text: str, date_format: str) -> str:
+    """A date with one kind of separator is cut there, which is much faster than a pattern."""
+    parts = sorted(DATE_PARTS, key=date_format.index)
+    places = [parts.index(part) + 1 for part in ("yyyy", "MM", "dd")]
+    for mark in ".-/":
+        if date_format == mark.join(parts):
+            fronts = (f"substring_index({text}, '{mark}', {place})" for place in places)
+            return " || '-' || ".join(f"substring_index({front}, '{mark}', -1)" for front in fronts)
+    groups = "-".join(f"${place}" for place in places)
+    return f"regexp_replace({text}, r'{_date_pattern(date_format)}', '{groups}')"

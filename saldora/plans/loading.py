@@ -17,7 +17,7 @@ from saldora.operators.ordering import ascending, with_row_number
 from saldora.operators.skew import checked_join
 from saldora.plans.audit import FAILED, SUCCESS, LoadRun, load_run
 from saldora.schema import Field
-from saldora.session import checkpoint, checkpoint_as_table, side_by_side
+from saldora.session import checkpoint_as_table, side_by_side
 from saldora.sources.deliveries import FILE_COLUMNS, of_feeds
 from saldora.sources.extracts import bad_records, check_files, decoded, read_records
 from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER, REGULAR_FEEDS, Feed, LoadMode
@@ -29,6 +29,9 @@ from saldora.tables import LOAD_LOG, QUARANTINED_RECORDS, UNDECLARED_VALUES
 LOAD_ORDER = ("feed", "arrived_at", "file_id")
 RECORD_ORDER = ("arrived_at", "file_id", "line_no")
 
+# Spark sizes tasks by bytes and files. Lines compress so well that only the files bound them.
+LINES_PER_FILE = 100_000
+
 
 class CheckedFiles:
     """The files of ``feeds``, decoded once into a table by feed, and a verdict on each.
@@ -46,8 +49,9 @@ class CheckedFiles:
         *,
         stored: bool = False,
     ):
-        texts = decoded(lines, feeds).drop("raw_line")
-        self._lines = texts if stored else checkpoint_as_table(texts, "feed")
+        self._lines = decoded(lines, feeds).drop("raw_line")
+        if not stored:
+            self._lines = checkpoint_as_table(self._lines, "feed", maxRecordsPerFile=LINES_PER_FILE)
         verdicts = check_files(self._lines, feeds)
         is_declared = F.col("feed").isin([feed.name for feed in feeds])
         if reject_others:
@@ -199,14 +203,15 @@ def _stage_upsert(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tuple
     Return the change and the ``count`` of inserts per ``file_id``. One join gives both: its result
     is written with a further column, which only this function reads.
     """
-    table, key = feed.traced or feed.table, list(feed.table.key)
+    table = feed.traced or feed.table
+    # Spark sorts fastest when the first column tells most rows apart, which a date does not.
+    dates = {field.name for field in table.fields if field.type == "date"}
+    key = sorted(feed.table.key, key=lambda name: name in dates)
     sourced = records.withColumns({f"source_{name}": F.col(name) for name in RECORD_ORDER})
     values = [name for name in table.columns if name in sourced.columns and name not in key]
-    by_key = checkpoint(
-        sourced.groupBy(*key).agg(
-            F.max_by(F.struct(*values), F.struct(*RECORD_ORDER)).alias("last"),
-            F.expr("min(struct(arrived_at, file_id)).file_id as first_file"),
-        )
+    by_key = sourced.groupBy(*key).agg(
+        F.max_by(F.struct(*values), F.struct(*RECORD_ORDER)).alias("last"),
+        F.expr("min(struct(arrived_at, file_id)).file_id as first_file"),
     )
     wins = F.col("last").isNotNull()
     if feed.traced:
@@ -214,7 +219,7 @@ def _stage_upsert(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tuple
             F.struct(*(f"{side}source_{n}" for n in RECORD_ORDER)) for side in ("", "last.")
         )
         wins &= new >= stored
-    touched = partitions_of(by_key, table)
+    touched = partitions_of(records, table)
     merged = (
         warehouse.read(table, touched)
         .withColumn("was_stored", F.lit(True))

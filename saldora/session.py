@@ -1,7 +1,9 @@
 """The Spark session, its shared folder for intermediate results, and concurrent work in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LOWERING = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -69,6 +73,21 @@ def checkpoint_as_table(rows: DataFrame, partition_by: str | None = None, **opti
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def sizes_at_most(spark: SparkSession, ceilings: Mapping[str, int]) -> Iterator[None]:
+    """Lower settings that are numbers of bytes for a while. Threads that do so take turns."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _LOWERING:
+        earlier = {name: spark.conf.get(name) for name in ceilings}
+        try:
+            for name, ceiling in ceilings.items():
+                spark.conf.set(name, min(as_bytes(earlier[name]), ceiling))
+            yield
+        finally:
+            for name, value in earlier.items():
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

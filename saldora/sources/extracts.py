@@ -29,14 +29,19 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     unsound file, an ``error_message`` that names its first fault.
     """
     details = [name for name in lines.columns if name not in (*LINE_COLUMNS, "line")]
+    # Plainly good records shrink to one row per file first. Only suspects are examined and sorted.
+    own = ("if(is_suspect, line_no, 0) as line_no", "if(is_suspect, line, '') as line")
     return (
         _screened(lines, feeds)
-        .select(*details, "line_no", "is_header", F.inline_outer(_first_fault(feeds)))
+        .groupBy(*details, "is_header", "is_suspect", *map(F.expr, own))
+        .agg(F.expr("count(*) as lines"))
+        .withColumn("fields", _suspect_fields(feeds))
+        .select(*details, "line_no", "is_header", "lines", F.inline_outer(_first_fault(feeds)))
         .groupBy(*details)
         .agg(
             F.expr("count_if(is_header) > 0 as has_header"),
-            F.expr("count_if(not is_header) as record_count"),
-            F.expr("count(reason) as bad_records"),
+            F.expr("coalesce(sum(lines) filter (where not is_header), 0) as record_count"),
+            F.expr("coalesce(sum(lines) filter (where reason is not null), 0) as bad_records"),
             F.expr("min(if(reason is null, null, struct(line_no, reason, column_name))) as fault"),
         )
         .selectExpr(
@@ -53,7 +58,8 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def bad_records(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every bad record with its original bytes, the ``reason`` and the column that is at fault."""
-    return _screened(lines, feeds).select(
+    screened = _screened(lines, feeds).withColumn("fields", _suspect_fields(feeds))
+    return screened.select(
         "file_id",
         "line_no",
         "feed",
@@ -93,17 +99,18 @@ def fields_of(line: str, feeds: Sequence[Feed]) -> Column:
 
 
 def _screened(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Lines with ``is_suspect`` and, for those that are, their ``fields``."""
+    """Lines with ``is_suspect``, which marks the records that are not plainly good."""
     plainly_good = per_feed(
         feeds,
         lambda feed: feed,
         lambda feed: F.expr(is_plainly_good("line", feed.table.delivered_fields, feed.dialect)),
     )
-    return (
-        decoded(lines, feeds)
-        .withColumn("is_suspect", F.expr("is_header <=> false") & ~plainly_good.eqNullSafe(True))
-        .withColumn("fields", F.when(F.col("is_suspect"), fields_of("line", feeds)))
-    )
+    is_suspect = F.expr("is_header <=> false") & ~plainly_good.eqNullSafe(True)
+    return decoded(lines, feeds).withColumn("is_suspect", is_suspect)
+
+
+def _suspect_fields(feeds: Sequence[Feed]) -> Column:
+    return F.when(F.col("is_suspect"), fields_of("line", feeds))
 
 
 def _first_fault(feeds: Sequence[Feed]) -> Column:

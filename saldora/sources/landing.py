@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from saldora.functions.charsets import RAW, UTF8, first_encoding, fits, raw_text
 from saldora.operators.merge import union_all
-from saldora.operators.skew import checked_join
+from saldora.operators.skew import checked_join, fits_broadcast
 from saldora.schema import Field, Table
-from saldora.session import checkpoint
+from saldora.session import checkpoint, sizes_at_most
 from saldora.sources.deliveries import FILE_COLUMNS, LINE_COLUMNS, per_feed
 from saldora.sources.feeds import ALL_FEEDS, Feed
 from saldora.sources.folders import Folder
@@ -28,6 +28,13 @@ from saldora.tables import EXTRACT_FILES
 MANIFEST = Table("_manifest", (Field("stored_as", "string"), *EXTRACT_FILES.fields[:-1]))
 
 FILES_PER_BATCH = 10_000
+LARGE_FILE_BYTES = 2**20
+
+# Left to itself Spark gives a task millions of lines of a large file, or just 32 small files.
+TEXT_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": 32 * 2**20,
+    "spark.sql.files.openCostInBytes": 64 * 2**10,
+}
 
 # For the bytes between two line feeds.
 IS_BLANK = "content in (X'', X'0D')"
@@ -54,16 +61,16 @@ class LandedFiles:
         manifest: DataFrame | None = None,
     ):
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        stored = checkpoint(
-            text.selectExpr(
-                "xxhash64(input_file_name()) as file",
-                "_metadata.file_block_start as block",
-                "_metadata.file_modification_time as modified",
-                "_metadata.file_size as size",
-                "monotonically_increasing_id() as serial",
-                "binary(value) as content",
-            )
+        scan = text.selectExpr(
+            "xxhash64(input_file_name()) as file",
+            "_metadata.file_block_start as block",
+            "_metadata.file_modification_time as modified",
+            "_metadata.file_size as size",
+            "monotonically_increasing_id() as serial",
+            "binary(value) as content",
         )
+        with sizes_at_most(spark, TEXT_SPLITS):
+            stored = checkpoint(scan)
         tried = list(dict.fromkeys(name for known in feeds for name in known.encodings))
         blocks = _described(_listed(text).join(_place_blocks(stored, tried), "file", "left"), feed)
         if manifest is not None:
@@ -76,7 +83,7 @@ class LandedFiles:
             lambda names: first_encoding({n: f"nvl(fits_{tried.index(n)}, true)" for n in names}),
         )
         self._blocks = checkpoint(blocks.withColumn("encoding", encoding))
-        placed = checked_join(stored, self._blocks, ["file", "block"])
+        placed = _with_blocks(stored, self._blocks)
         self._numbered = placed.selectExpr("*", "serial + shift as number")
 
     @classmethod
@@ -184,11 +191,21 @@ def _described(files: DataFrame, feed: Column) -> DataFrame:
     ).drop("modified")
 
 
+def _with_blocks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each line with its block. Very many small files do not make the large ones be shuffled."""
+    key, is_large = ["file", "size", "block"], F.col("size") >= LARGE_FILE_BYTES
+    if fits_broadcast(blocks):
+        return lines.join(F.broadcast(blocks), key)
+    return union_all(
+        checked_join(lines.where(part), blocks.where(part), key) for part in (is_large, ~is_large)
+    )
+
+
 def _place_blocks(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
     """Per block: the ``shift`` from serial to line number, and its file's header and encodings."""
     file = "over (partition by file)"
     return (
-        lines.groupBy("file", "modified", "block")
+        lines.groupBy("file", "modified", "size", "block")
         .agg(
             F.expr("count(*) as lines"),
             F.expr("max(serial) as last_serial"),
@@ -201,6 +218,7 @@ def _place_blocks(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
         .selectExpr(
             "file",
             "modified",
+            "size",
             "block",
             "shift",
             f"min(first_filled + shift) {file} as header_no",

@@ -42,6 +42,18 @@ class Recording:
         metrics = (task["Task Metrics"]["Output Metrics"] for task in self._tasks)
         return sum(written["Records Written"] for written in metrics)
 
+    def largest_scan(self, column: str) -> int:
+        """The most values of a column that one task read from files."""
+        counters = {
+            metric["accumulatorId"]
+            for node in self.nodes
+            if f"{column}:" in node["metadata"].get("ReadSchema", "")
+            for metric in node["metrics"]
+            if metric["name"] == "number of output rows"
+        }
+        updates = (update for task in self._tasks for update in task["Task Info"]["Accumulables"])
+        return max(int(update["Update"]) for update in updates if update["ID"] in counters)
+
     def largest_shuffle_share(self, least_rows: int) -> float:
         """The greatest share that one task read of any shuffle with at least so many rows."""
         totals, peaks = Counter(), Counter()

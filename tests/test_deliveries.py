@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from saldora import tables
-from saldora.plans.loading import load_landing_zone
+from saldora.plans.loading import load_feed, load_landing_zone
 from saldora.sources import feeds
 from saldora.sources.deliveries import LINES_PER_CHUNK, file_lines
 from saldora.sources.extracts import bad_records, check_files, read_records
@@ -15,6 +15,7 @@ from saldora.sources.landing import landed_lines, landing_zone
 from saldora.sources.undeclared import infer_column_types, read_undeclared
 from tests.support.compare import assert_same_rows
 from tests.support.csv_by_hand import read_files, to_value
+from tests.support.event_log import recorded
 from tests.support.rows import frame, jan
 from tests.support.running import settings
 
@@ -127,6 +128,49 @@ def test_every_visible_file_is_loaded_or_logged_once_and_in_order(warehouse, tmp
     )
 
 
+def test_no_task_loads_most_of_a_large_file(spark, warehouse, tmp_path):
+    # Made-up balances in one packed file, which cannot be split. The last corrects the first.
+    count = 400_000
+    records = (b"9.01.2018;%d;643;1\n" % account for account in range(count))
+    (folder := tmp_path / "zone" / feeds.SNAPSHOTS.name).mkdir(parents=True)
+    content = b"".join([b"head\n", *records, b"09.1.2018;0;643;5\n"])
+    (folder / "large.csv.gz").write_bytes(gzip.compress(content))
+    lines = landing_zone(spark, str(folder.parent))
+    with recorded(spark, tmp_path) as run:
+        load_feed(warehouse, lines, feeds.SNAPSHOTS)
+
+    assert run.largest_scan("line") < 0.6 * count
+    assert run.rows_shuffled < 2.1 * count
+    days = warehouse.read(tables.SNAPSHOTS).groupBy("on_date").sum("balance_out")
+    assert_same_rows(days, [(jan(9), count + 4)])
+
+
+def test_small_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number}.csv").write_text("head\n")
+    given = {"spark.sql.files.maxPartitionBytes": "64m", "spark.sql.files.openCostInBytes": "32m"}
+    with settings(spark, given):
+        lines = landed_lines(spark, feeds.POSTINGS, str(tmp_path))
+        assert {name: spark.conf.get(name) for name in given} == given
+    assert lines.count() == 200
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 8
+
+
+def test_many_small_files_do_not_make_a_large_one_be_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("saldora.operators.skew.BROADCAST_ROWS", 30)
+    (folder := tmp_path / "zone").mkdir()
+    # Made-up postings.
+    sizes = {"large": 60_000, **{f"small {number}": 2 for number in range(40)}}
+    for name, size in sizes.items():
+        (folder / name).write_text("09-01-2018;1;2;5;7\n" * size)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded(spark, tmp_path) as run:
+            lines = landed_lines(spark, feeds.POSTINGS, str(folder))
+            found = lines.groupBy("file_name").sum("line_no").collect()
+    assert dict(found) == {name: size * (size + 1) // 2 for name, size in sizes.items()}
+    assert run.rows_shuffled < 1000
+
+
 def test_an_undeclared_file_gets_its_own_names_and_types(spark, tmp_path):
     # A made-up file with two deliberately broken records.
     text = 'code,"sum, net",,имя\n007,1.5,,Ёж\n8,-2,,"a,b"\ntoo,short\n9,1,,"open\n'
