@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.operators.merge import union_all
@@ -19,7 +19,7 @@ from saldora.plans.audit import FAILED, SUCCESS, LoadRun, load_run
 from saldora.schema import Field
 from saldora.session import checkpoint_as_table, side_by_side
 from saldora.sources.deliveries import FILE_COLUMNS, of_feeds
-from saldora.sources.extracts import bad_records, check_files, decoded, read_records
+from saldora.sources.extracts import bad_records, check_files, decoded, read_records, with_text
 from saldora.sources.feeds import ALL_FEEDS, DETAIL_LAYER, REGULAR_FEEDS, Feed, LoadMode
 from saldora.sources.landing import landing_zone
 from saldora.sources.undeclared import typed_values
@@ -49,13 +49,14 @@ class CheckedFiles:
         *,
         stored: bool = False,
     ):
-        self._lines = decoded(lines, feeds).drop("raw_line")
-        if not stored:
-            self._lines = checkpoint_as_table(self._lines, "feed", maxRecordsPerFile=LINES_PER_FILE)
-        verdicts = check_files(self._lines, feeds)
         is_declared = F.col("feed").isin([feed.name for feed in feeds])
+        lines = with_text(lines, feeds) if reject_others else decoded(lines, feeds)
+        self._lines = others = lines.drop("raw_line")
+        if not stored:
+            self._lines, others = _store_by_feed(self._lines, is_declared)
+        verdicts = check_files(self._lines, feeds, [feed for feed in feeds if feed.rewrites_days])
         if reject_others:
-            others = lines.where(~is_declared).select(*FILE_COLUMNS).distinct()
+            others = others.where(~is_declared).select(*FILE_COLUMNS).distinct()
             reason = "'no table is declared for this feed' as error_message"
             verdicts = union_all([verdicts, others.selectExpr("*", "false as sound", reason)])
         self.verdicts = with_row_number(verdicts, ascending(LOAD_ORDER), "place")
@@ -81,6 +82,15 @@ class CheckedFiles:
             lines = checked_join(lines, unsound, ["file_id"], "left_anti", ["line_no"], count)
         return read_records(lines, feed)
 
+    def partitions(self, feed: Feed) -> list | None:
+        """The partitions that the feed's ``records`` fall into; None if its table has none."""
+        if not feed.rewrites_days:
+            return partitions_of(self.records(feed), feed.table)
+        # Records are held back by their file's id, so those of a file without one never are.
+        applied = of_feeds(self.verdicts, [feed]).where("sound or file_id is null")
+        days = applied.select(F.explode("days").alias(feed.table.partitioning.expression))
+        return partitions_of(days, feed.table)
+
 
 def load_landing_zone(warehouse: Warehouse, root: str, *, reload: bool = False) -> str:
     """Load all feeds from a folder with one subfolder each. Any other file is logged as failed."""
@@ -179,7 +189,7 @@ def stage_feed(run: LoadRun, files: CheckedFiles, feed: Feed) -> list[Change]:
         last_file = records.where(F.col("file_id") == files.last_sound(feed))
         change = warehouse.stage_replace(feed.table, last_file)
     else:
-        change, inserts = _stage_upsert(warehouse, feed, records)
+        change, inserts = _stage_upsert(warehouse, feed, records, files.partitions(feed))
         verdicts = verdicts.join(inserts, "file_id", "left").selectExpr(
             "*",
             "coalesce(count, 0) as inserted_count",
@@ -197,7 +207,22 @@ def with_status(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumns({"status": F.expr(f"if(sound, '{SUCCESS}', '{FAILED}')"), **counts})
 
 
-def _stage_upsert(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tuple[Change, DataFrame]:
+def _store_by_feed(lines: DataFrame, is_declared: Column) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the lines of the declared feeds, and a row for each file of another feed."""
+    # Another feed's name need not be fit for a folder, so it takes the place of the file's text.
+    kept = lines.where(is_declared | F.expr("is_header is not false")).withColumns(
+        {
+            "feed": F.when(is_declared, F.col("feed")),
+            "line": F.when(is_declared, F.col("line")).otherwise(F.col("feed")),
+        }
+    )
+    table = checkpoint_as_table(kept, "feed", maxRecordsPerFile=LINES_PER_FILE)
+    return table.where(is_declared), table.where("feed is null").withColumn("feed", F.col("line"))
+
+
+def _stage_upsert(
+    warehouse: Warehouse, feed: Feed, records: DataFrame, touched: list | None
+) -> tuple[Change, DataFrame]:
     """A key's last record wins. Its first is an insert if the key is new; all others update.
 
     Return the change and the ``count`` of inserts per ``file_id``. One join gives both: its result
@@ -219,7 +244,6 @@ def _stage_upsert(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tuple
             F.struct(*(f"{side}source_{n}" for n in RECORD_ORDER)) for side in ("", "last.")
         )
         wins &= new >= stored
-    touched = partitions_of(records, table)
     merged = (
         warehouse.read(table, touched)
         .withColumn("was_stored", F.lit(True))

@@ -22,23 +22,27 @@ from saldora.sources.deliveries import LINE_COLUMNS, of_feeds, per_feed
 from saldora.sources.feeds import Feed
 
 
-def check_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def check_files(lines: DataFrame, feeds: Sequence[Feed], dated: Sequence[Feed] = ()) -> DataFrame:
     """One verdict per file, without loading anything.
 
     The file's own columns come with ``record_count``, ``bad_records``, ``sound`` and, for an
-    unsound file, an ``error_message`` that names its first fault.
+    unsound file, an ``error_message`` that names its first fault. For the ``dated`` feeds, whose
+    records begin with a date, the same pass also lists each file's ``days``.
     """
     details = [name for name in lines.columns if name not in (*LINE_COLUMNS, "line")]
     # Plainly good records shrink to one row per file first. Only suspects are examined and sorted.
     own = ("if(is_suspect, line_no, 0) as line_no", "if(is_suspect, line, '') as line")
+    day_field = [_day_field(dated).alias("day_field")] if dated else []
+    days = [F.collect_set(_day_of("day_field", dated)).alias("days")] if dated else []
     return (
         _screened(lines, feeds)
-        .groupBy(*details, "is_header", "is_suspect", *map(F.expr, own))
+        .groupBy(*details, "is_header", "is_suspect", *map(F.expr, own), *day_field)
         .agg(F.expr("count(*) as lines"))
         .withColumn("fields", _suspect_fields(feeds))
-        .select(*details, "line_no", "is_header", "lines", F.inline_outer(_first_fault(feeds)))
+        .select("*", F.inline_outer(_first_fault(feeds)))
         .groupBy(*details)
         .agg(
+            *days,
             F.expr("count_if(is_header) > 0 as has_header"),
             F.expr("coalesce(sum(lines) filter (where not is_header), 0) as record_count"),
             F.expr("coalesce(sum(lines) filter (where reason is not null), 0) as bad_records"),
@@ -85,10 +89,15 @@ def read_records(sound_lines: DataFrame, feed: Feed) -> DataFrame:
 
 def decoded(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The lines of ``feeds`` with their text as ``line``, which is null if it does not decode."""
+    return with_text(of_feeds(lines, feeds), feeds)
+
+
+def with_text(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Like ``decoded``, but the lines of other feeds stay."""
     if "line" in lines.columns:
-        return of_feeds(lines, feeds)
+        return lines
     encodings = [name for feed in feeds for name in feed.encodings]
-    return of_feeds(lines, feeds).withColumn("line", decode_raw("raw_line", "encoding", encodings))
+    return lines.withColumn("line", decode_raw("raw_line", "encoding", encodings))
 
 
 def fields_of(line: str, feeds: Sequence[Feed]) -> Column:
@@ -109,6 +118,22 @@ def _screened(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return decoded(lines, feeds).withColumn("is_suspect", is_suspect)
 
 
+def _day_field(feeds: Sequence[Feed]) -> Column:
+    """A record's first field. No date holds a separator, so the line need not be split."""
+    first = per_feed(
+        feeds, lambda feed: feed.dialect.separator, lambda sep: F.substring_index("line", sep, 1)
+    )
+    return F.when(~F.col("is_header"), first)
+
+
+def _day_of(field: str, feeds: Sequence[Feed]) -> Column:
+    return per_feed(
+        feeds,
+        lambda feed: feed.dialect.date_format,
+        lambda date_format: F.expr(typed_value(field_text(field), "date", date_format)),
+    )
+
+
 def _suspect_fields(feeds: Sequence[Feed]) -> Column:
     return F.when(F.col("is_suspect"), fields_of("line", feeds))
 

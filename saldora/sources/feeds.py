@@ -38,6 +38,14 @@ class Feed:
     def name(self) -> str:
         return self.table.name
 
+    @property
+    def rewrites_days(self) -> bool:
+        """Whether it upserts into daily partitions, and each record begins with its day."""
+        if self.mode is not LoadMode.UPSERT or self.table.partitioning is None:
+            return False
+        first = self.table.delivered_fields[0]
+        return first.type == "date" and first.name == self.table.partitioning.expression
+
 
 SNAPSHOTS = Feed(tables.SNAPSHOTS, LoadMode.UPSERT, CsvDialect(";", "dd.MM.yyyy"))
 POSTINGS = Feed(tables.POSTINGS, LoadMode.APPEND, CsvDialect(";", "dd-MM-yyyy"))

@@ -1,6 +1,7 @@
 """What Spark really ran, from an event log in a scratch folder."""
 
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -32,6 +33,19 @@ class Recording:
         updates = (update for task in self._tasks for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
+    def values_scanned(self, column: str) -> int:
+        """The values of a column that were read from files or checkpoints, over all jobs."""
+        counters = {
+            metric["accumulatorId"]
+            for node in self.nodes
+            if node["nodeName"].startswith("Scan")
+            and re.search(rf"\b{column}#", node["simpleString"])
+            for metric in node["metrics"]
+            if metric["name"] == "number of output rows"
+        }
+        updates = (update for task in self._tasks for update in task["Task Info"]["Accumulables"])
+        return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
     @property
     def rows_shuffled(self) -> int:
         metrics = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from saldora import tables
-from saldora.plans.loading import load_feed, load_landing_zone
+from saldora.plans.loading import load_feed, load_feeds, load_landing_zone
 from saldora.sources import feeds
 from saldora.sources.deliveries import LINES_PER_CHUNK, file_lines
 from saldora.sources.extracts import bad_records, check_files, read_records
@@ -16,7 +16,7 @@ from saldora.sources.undeclared import infer_column_types, read_undeclared
 from tests.support.compare import assert_same_rows
 from tests.support.csv_by_hand import read_files, to_value
 from tests.support.event_log import recorded
-from tests.support.rows import frame, jan
+from tests.support.rows import frame, jan, store
 from tests.support.running import settings
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -145,6 +145,57 @@ def test_no_task_loads_most_of_a_large_file(spark, warehouse, tmp_path):
     assert_same_rows(days, [(jan(9), count + 4)])
 
 
+def test_lines_are_read_once_to_be_checked_and_once_to_be_loaded(spark, warehouse, tmp_path):
+    # Made-up balances, and a file of no feed.
+    count = 1000
+    (folder := tmp_path / "zone" / feeds.SNAPSHOTS.name).mkdir(parents=True)
+    records = (f"{1 + n % 3}.01.2018;{n};643;1\n" for n in range(count))
+    (folder / "balances.csv").write_text("".join(["head\n", *records]))
+    (folder.parent / "notes.txt").write_text("one\ntwo\n")
+    with recorded(spark, tmp_path) as run:
+        load_landing_zone(warehouse, str(folder.parent))
+
+    passes = {column: run.values_scanned(column) // count for column in ("content", "line")}
+    assert passes == {"content": 2, "line": 2}
+    assert warehouse.read(tables.SNAPSHOTS).count() == count
+
+
+def test_only_the_days_of_loaded_records_are_rewritten(spark, warehouse):
+    store(warehouse, {tables.SNAPSHOTS: [(jan(day), 1, 643, 1) for day in range(1, 7)]})
+    before = set(warehouse.folders(tables.SNAPSHOTS))
+    # Made-up balances: a header like a record, a quoted day, and deliberately broken files.
+    sound = b'04.01.2018;1;643;9\n1.1.2018;1;643;2\n01.01.2018;2;;\n"02.01.2018";1;643;3\n'
+    contents = [
+        *[(1, sound)] * 2,
+        (2, b"head\n05.01.2018;1;643;9\nno day;1;643;9\n;;;\n\xff\n"),
+        (3, b""),
+        (4, b"head"),
+        (None, b"head\n03.01.2018;2;643;no sum\n"),
+    ]
+    files = [(n, feeds.SNAPSHOTS.name, "b.csv", jan(9), content) for n, content in contents]
+    load_feed(warehouse, file_lines(frame(spark, tables.EXTRACT_FILES, files)), feeds.SNAPSHOTS)
+
+    kept = before.intersection(warehouse.folders(tables.SNAPSHOTS))
+    assert sorted(folder[-10:] for folder in kept) == [str(jan(day)) for day in (4, 5, 6)]
+    loaded = [(jan(1), 1, 2), (jan(1), 2, None), (jan(2), 1, 3), (jan(3), 2, None)]
+    assert_same_rows(
+        warehouse.read(tables.SNAPSHOTS).drop("currency_rk"),
+        [*loaded, *((jan(day), 1, 1) for day in range(3, 7))],
+    )
+
+
+def test_files_of_other_feeds_are_logged_under_their_own_feed(spark, warehouse):
+    # Made-up files, of feeds whose names no folder could have.
+    contents = {"": b"a\nb", "a/b=c": b"", "я" * 300: b"\n\n", "007": b"\n\xff\nb", None: b"a"}
+    files = [(n, feed, "f", jan(1), content) for n, (feed, content) in enumerate(contents.items())]
+    lines = file_lines(frame(spark, tables.EXTRACT_FILES, files * 2))
+    load_feeds(warehouse, lines, reject_others=True)
+    assert_same_rows(
+        warehouse.read(tables.LOAD_LOG).select("file_id", "feed", "status"),
+        [(n, feed, "FAILED") for n, feed in enumerate(contents) if feed is not None],
+    )
+
+
 def test_small_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
     for number in range(200):
         (tmp_path / f"{number}.csv").write_text("head\n")
