@@ -5,9 +5,10 @@ on every day on which a version with a known type holds, end date included; afte
 again from 0. Rouble balances accumulate rouble turnover and are never revalued.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.accounts import ACTIVE, PASSIVE, has_known_type, signed_movement
@@ -16,6 +17,7 @@ from saldora.functions.periods import Period, each_day
 from saldora.marts.dimensions import stated_rates, with_rates
 from saldora.operators.merge import union_all
 from saldora.operators.temporal import in_force_on, join_latest_in_force, touching, with_validity
+from saldora.session import bytes_per_task
 from saldora.tables import BALANCES
 
 # Each balance with the debit and credit turnover that move it.
@@ -24,6 +26,9 @@ MOVED_BY = {
     "balance_out_rub": ("debet_amount_rub", "credit_amount_rub"),
 }
 
+# A mart row without compression: a date, a key and two amounts of 23 digits.
+ROW_BYTES = 4 + 8 + 2 * 10
+
 
 def seed_balances(snapshots: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The snapshot of ``day`` as mart rows, converted by its own currency; a missing rate is 1."""
@@ -104,6 +109,39 @@ def balance_spans(
     )
 
 
+def arranged_by_week(spans: DataFrame, period: Period) -> DataFrame:
+    """Cut checkpointed ``spans`` into the weeks of ``period``, and give each task part of one week.
+
+    Their ``daily_balances`` can then be written in place, so that an unchanged balance is shuffled
+    once a week instead of once a day. Spark would size the tasks by their spans; here they are
+    sized by the daily rows that come of them. Weeks are counted from the period's first day.
+    """
+    start, end = f"date'{period.first}'", f"date'{period.last}'"
+
+    def week_of(day: str) -> str:
+        return f"int(datediff({day}, {start}) div 7)"
+
+    def cut_to(first: str, last: str) -> dict[str, Column]:
+        return {
+            "first_day": F.expr(f"greatest(first_day, {first})"),
+            "last_day": F.expr(f"least(last_day, {last})"),
+        }
+
+    each_week = F.expr(f"explode(sequence({week_of('first_day')}, {week_of('last_day')}))")
+    pieces = (
+        spans.withColumns(cut_to(start, end))
+        .where("ambiguity is null and first_day <= last_day")
+        .withColumn("week", each_week)
+        .withColumns(cut_to(f"date_add({start}, 7 * week)", f"date_add({start}, 7 * week + 6)"))
+    )
+    daily_rows = F.expr("sum(datediff(last_day, first_day) + 1)")
+    sizes = {n: rows * ROW_BYTES for n, rows in pieces.groupBy("week").agg(daily_rows).collect()}
+    task_size = bytes_per_task(spans.sparkSession, sum(sizes.values()))
+    lanes = math.ceil(max(sizes.values(), default=1) / task_size)
+    task = F.expr(f"{week_of('first_day')} * {lanes} + pmod(hash(account_rk), {lanes})")
+    return pieces.drop("week").repartitionById((max(sizes, default=0) + 1) * lanes, task)
+
+
 def daily_balances(spans: DataFrame) -> DataFrame:
     """The mart rows of ``balance_spans``, the eve included. Ambiguous accounts get none at all."""
     clear = spans.where("ambiguity is null")

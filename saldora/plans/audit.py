@@ -94,16 +94,18 @@ def stage_logged_days(
     days: Sequence[date],
     procedure: Column,
     log_date: Column | None = None,
+    *,
+    arranged: bool = False,
 ) -> list[Change]:
     """Replace ``days`` of a mart, and log each of them that got rows.
 
     ``procedure`` and ``log_date`` may depend on the column ``day``. Ids rise with every call and,
-    within a call, with the day.
+    within a call, with the day. For ``arranged`` see ``Warehouse.stage_append``.
     """
     if not days:
         return []
     started = now()
-    change = warehouse.stage_replace(table, rows, days)
+    change = warehouse.stage_replace(table, rows, days, arranged=arranged)
     last_id = warehouse.read(PROCEDURE_LOG).selectExpr("coalesce(max(log_id), 0)").scalar()
     entries = (
         warehouse.read_staged(change)

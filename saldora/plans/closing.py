@@ -152,11 +152,13 @@ def stage_balances(warehouse: Warehouse, period: Period, *, from_snapshot: bool)
     if not seeded and (rejected := history.rejected_before(period)) is not None:
         spans = balances.with_earlier_rejections(spans, rejected)
     spans = checkpoint(spans)
-    rows = balances.daily_balances(spans).where(written.contains("on_date"))
+    rows = balances.daily_balances(balances.arranged_by_week(spans, written))
     procedure = balance_procedure([period.eve])
     mart, *others = side_by_side(
         warehouse.spark,
-        lambda: stage_logged_days(warehouse, BALANCES, rows, written.days, procedure),
+        lambda: stage_logged_days(
+            warehouse, BALANCES, rows, written.days, procedure, arranged=True
+        ),
         lambda: warehouse.stage_replace(
             REJECTED_ACCOUNTS, balances.ambiguous_accounts(spans, period), period.days
         ),

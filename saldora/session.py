@@ -100,6 +100,13 @@ def task_count(rows: DataFrame) -> int:
     return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def bytes_per_task(spark: SparkSession, total_bytes: int) -> float:
+    """The size of task that the session's settings aim at for a shuffle of so many bytes."""
+    advised = _size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    least = _size_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    return max(min(total_bytes / spark.sparkContext.defaultParallelism, advised), least)
+
+
 def side_by_side[Result](spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark work at once, so that small tables do not wait for large ones.
 
@@ -108,3 +115,8 @@ def side_by_side[Result](spark: SparkSession, *tasks: Callable[[], Result]) -> l
     with ThreadPoolExecutor(max_workers=len(tasks) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
+
+
+def _size_setting(spark: SparkSession, name: str) -> int:
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return as_bytes(spark.conf.get(name))

@@ -119,11 +119,19 @@ class Warehouse:
         return Change(table, self._write(table, rows, arranged), replaces=frozenset())
 
     def stage_replace(
-        self, table: Table, rows: DataFrame, partitions: Iterable | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable | None = None,
+        *,
+        arranged: bool = False,
     ) -> Change:
-        """Replace the whole table, or just ``partitions``, also those that get no rows."""
+        """Replace the whole table, or just ``partitions``, also those that get no rows.
+
+        For ``arranged`` see ``stage_append``.
+        """
         replaced = _as_text(partitions)
-        folders = self._write(table, rows)
+        folders = self._write(table, rows, arranged)
         if replaced is not None and (strays := set(map(_partition_of, folders)) - replaced):
             raise ValueError(f"rows for {table.name} lie in other partitions: {sorted(strays)}")
         return Change(table, folders, replaced)

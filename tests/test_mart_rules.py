@@ -70,6 +70,31 @@ def test_ambiguous_accounts_are_listed_and_get_no_rows(spark):
     )
 
 
+@pytest.mark.parametrize("first", [YEAR_END, jan(1)], ids=["with the eve", "without it"])
+def test_cutting_spans_into_weeks_changes_no_balance(spark, first):
+    versions = [
+        *[account(1, 40101, "А", last=jan(7))] * 2,
+        account(1, 40101, "А", first=jan(14)),
+        account(2, 40101, "П", first=jan(9), last=jan(3)),
+        account(3, 40101, "А"),
+        (jan(1), jan(31), None, None, "П"),
+    ]
+    opening = [(YEAR_END, 1, 5, 5), (YEAR_END, 2), (YEAR_END, None, 7), *[(YEAR_END, 3, 1, 1)] * 2]
+    turnover = [(jan(day), 1, day, day, 1, None) for day in (6, 7, 8, 21, 22, 31)]
+    rolled = balances.balance_spans(
+        frame(spark, tables.ACCOUNTS, versions),
+        frame(spark, tables.BALANCES, opening),
+        frame(spark, tables.TURNOVER, turnover),
+        Period.month(jan(1)),
+    )
+    written = Period(first, jan(31))
+    assert_same_rows(
+        balances.daily_balances(balances.arranged_by_week(rolled, written)),
+        balances.daily_balances(rolled).where(written.contains("on_date")),
+    )
+    assert balances.arranged_by_week(rolled.limit(0), written).isEmpty()
+
+
 def test_overlapping_rates_double_turnover_and_a_missing_one_is_one(spark):
     moves = [posting(jan(day), 1, 1, 10, 10) for day in (1, 3)]
     rows = standard_turnover(

@@ -11,6 +11,7 @@ from saldora.marts.balances import seed_balances
 from saldora.marts.turnover import daily_sums, standard_turnover
 from saldora.operators.graph import connected_components
 from saldora.operators.skew import Lanes, many_to_many_join
+from saldora.plans.closing import fill_balances
 from saldora.session import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.event_log import recorded
@@ -163,6 +164,24 @@ def test_no_task_takes_much_of_a_day_in_roubles(spark, warehouse, tmp_path, any_
     assert run.largest_shuffle_share(least_rows=1000) < 0.3
 
 
+@pytest.mark.parametrize(("task_size", "files_per_day"), [("64m", 1), ("40k", 3)])
+def test_balances_are_shuffled_by_week_to_tasks_sized_by_their_daily_rows(
+    spark, warehouse, tmp_path, task_size, files_per_day
+):
+    keys = range(500)
+    store(warehouse, {tables.ACCOUNTS: [account(n, 40101, "А") for n in keys]})
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": task_size,
+    }
+    with settings(spark, sizes), recorded(spark, tmp_path) as run:
+        fill_balances(warehouse, jan(1), jan(31), from_snapshot=True)
+    mart = warehouse.read(tables.BALANCES)
+    assert mart.count() == 31 * len(keys)
+    assert run.rows_shuffled < 8 * len(keys)
+    assert len(mart.inputFiles()) == 31 * files_per_day
+
+
 @pytest.mark.parametrize(
     ("given", "expected"),
     [({"spark.checkpoint.dir": "hdfs:/shared"}, "hdfs:/shared"), ({}, "hdfs:/tables/checkpoints")],
