@@ -183,6 +183,8 @@ def _eventful_days(
     """One row per account and day on which it is seeded, starts a version or has turnover.
 
     The two balance columns hold the opening on the eve, and debit less credit on any other day.
+    Nearly all such days come as one row, so grouping them would cost a shuffle and shrink nothing.
+    They are merged in the account's order of days instead, which the running balances need anyway.
     """
     until = f"least(valid_to, date'{period.last}')"
     starts = (
@@ -204,12 +206,19 @@ def _eventful_days(
         "1 as moved",
     )
     carried = ("active_until", "passive_until", *MOVED_BY)
+    by_day = Window.partitionBy("account_rk").orderBy("first_day")
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
     return (
         union_all([starts, seeded, moved])
-        .groupBy("account_rk", F.col("on_date").alias("first_day"))
-        .agg(
-            F.expr("count(seeded) as opening_rows"),
-            F.expr("count(moved) as turnover_rows"),
-            *(F.expr(f"max({name}) as {name}") for name in carried),
+        .withColumnRenamed("on_date", "first_day")
+        .select(
+            "account_rk",
+            "first_day",
+            F.count("seeded").over(same_day).alias("opening_rows"),
+            F.count("moved").over(same_day).alias("turnover_rows"),
+            *(F.max(name).over(same_day).alias(name) for name in carried),
+            F.lag("first_day").over(by_day).alias("previous_day"),
         )
+        .where("previous_day is distinct from first_day")
+        .drop("previous_day")
     )

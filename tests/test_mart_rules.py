@@ -70,6 +70,23 @@ def test_ambiguous_accounts_are_listed_and_get_no_rows(spark):
     )
 
 
+def test_all_that_happens_to_an_account_on_one_day_makes_one_span(spark):
+    keyless = (jan(1), jan(5), None, None, "П")
+    versions = [account(1, 40101, "А", last=jan(2)), *[account(1, 40101, "А"), keyless] * 2]
+    opening = [(YEAR_END, 1, 100, None), (YEAR_END, None, 7, 7)]
+    turnover = [(jan(1), 1, 1, 1, 5, 5), (jan(3), 1), (jan(1), None, 3, None, 1, 1)]
+    assert_same_rows(
+        spans(spark, versions, opening, turnover),
+        [
+            (1, YEAR_END, YEAR_END, 100, None, None),
+            (1, jan(1), jan(2), 104, 4, None),
+            (1, jan(3), jan(5), 104, 4, None),
+            (None, YEAR_END, YEAR_END, 7, 7, None),
+            (None, jan(1), jan(5), 9, 7, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize("first", [YEAR_END, jan(1)], ids=["with the eve", "without it"])
 def test_cutting_spans_into_weeks_changes_no_balance(spark, first):
     versions = [

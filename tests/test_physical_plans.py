@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from saldora import tables
-from saldora.marts.balances import seed_balances
+from saldora.defaults import MONTH
+from saldora.marts.balances import balance_spans, seed_balances
 from saldora.marts.turnover import daily_sums, standard_turnover
 from saldora.operators.graph import connected_components
 from saldora.operators.skew import Lanes, many_to_many_join
@@ -15,7 +16,7 @@ from saldora.plans.closing import fill_balances
 from saldora.session import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.event_log import recorded
-from tests.support.rows import jan, store
+from tests.support.rows import frame, jan, store
 from tests.support.running import QUERIES, largest_task_share, settings
 from tests.support.worked_month import SOURCES, YEAR_END, account, posting
 
@@ -136,6 +137,17 @@ def test_the_repair_reuses_the_partitions_of_its_join(spark, awkward_dir):
         assert plan_of(QUERIES["fix_opening"](spark, awkward_dir)).count("hashpartitioning") == 2
 
 
+def test_balances_are_rolled_in_one_shuffle(spark):
+    spans = balance_spans(
+        frame(spark, tables.ACCOUNTS, SOURCES[tables.ACCOUNTS]),
+        frame(spark, tables.BALANCES, [(YEAR_END, 1, 5, 5)]),
+        frame(spark, tables.TURNOVER, [(jan(9), 1, 1, 1, 2, 2)]),
+        MONTH,
+    )
+    plan = plan_of(spans)
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
+
+
 def test_no_task_takes_much_of_a_star(spark, tmp_path, any_lookup_size):
     spokes = spark.range(1, 4001, 1, 8)
     star = spokes.selectExpr("if(id % 2 = 0, id, 0) as source", "if(id % 2 = 0, 0, id) as target")
